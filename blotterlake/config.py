@@ -1,6 +1,6 @@
 """What a run works on, and the size limits that switch operators to their large-data methods."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -22,6 +22,7 @@ class JobConfig:
         series_start: Observations of economic series before this day are ignored.
         bronze_table: Name of the all-text table; a name with a dot may lie in another namespace.
         silver_table: Name of the typed and enriched table.
+        archive_start_year: First file to ingest from the text archive, which has tables of its own.
     """
 
     namespace: str | None = None
@@ -30,6 +31,16 @@ class JobConfig:
     series_start: date = date(2022, 1, 1)
     bronze_table: str = "bronze_occurrences"
     silver_table: str = "silver_occurrences"
+    archive_start_year: int = 2015
+
+    def for_archive(self) -> "JobConfig":
+        """The same run aimed at the text archive: its first year, and tables named ``<table>_archive``."""
+        return replace(
+            self,
+            start_year=self.archive_start_year,
+            bronze_table=f"{self.bronze_table}_archive",
+            silver_table=f"{self.silver_table}_archive",
+        )
 
 
 DEFAULTS = JobConfig()

@@ -11,8 +11,6 @@ from blotterlake.sources.archive import Archive
 from blotterlake.sources.tables import Namespace
 from blotterlake.sources.year_table import YearTable
 
-ARCHIVE_DEFAULTS = replace(DEFAULTS, start_year=2015, bronze_table="bronze_archive", silver_table="silver_archive")
-
 _ACCENTED_COLUMNS = {"DATA_OCORRÊNCIA_BO": "data_ocorrencia_bo", "DESC_PERÍODO": "desc_periodo"}
 _MAIN_COLUMNS = """line_id bigint, file_year int, ano string, num_bo string, cidade string, bairro string,
     logradouro string, `DATA_OCORRÊNCIA_BO` string, `DESC_PERÍODO` string, descr_conduta string,
@@ -34,7 +32,7 @@ def load_archive(namespace: Namespace, archive: Archive, config: JobConfig) -> Y
     return bronze
 
 
-def bronze_archive_load(spark: SparkSession, data_dir: str, config: JobConfig = ARCHIVE_DEFAULTS) -> DataFrame:
+def bronze_archive_load(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Ingest the text archive into one all-text table, and return its main columns."""
-    bronze = load_archive(Namespace.open(spark, config.namespace), Archive.read(spark, data_dir), config)
+    bronze = load_archive(Namespace.open(spark, config.namespace), Archive.read(spark, data_dir), config.for_archive())
     return bronze.read_as(_MAIN_COLUMNS).withColumnsRenamed(_ACCENTED_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.names import normalize_header, rename_year_header
 from blotterlake.operators.lookup import Lookup
-from blotterlake.plans.bronze.archive import ARCHIVE_DEFAULTS, load_archive
+from blotterlake.plans.bronze.archive import load_archive
 from blotterlake.plans.indicators.lookups import INDICATOR_SCHEMA, by_day, landed_downloads, store_lookups, stored_lookups
 from blotterlake.plans.silver.rules import REPORT_DATE, reading_of, to_silver
 from blotterlake.sources.archive import Archive
@@ -70,8 +70,9 @@ def silver_rebuild(spark: SparkSession, data_dir: str, config: JobConfig = DEFAU
     return silver.read_as(silver_schema())
 
 
-def silver_from_archive(spark: SparkSession, data_dir: str, config: JobConfig = ARCHIVE_DEFAULTS) -> DataFrame:
+def silver_from_archive(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Make silver of the text archive, taking names and types from the headers found. No indicators."""
+    config = config.for_archive()
     namespace = Namespace.open(spark, config.namespace)
     bronze = load_archive(namespace, Archive.read(spark, data_dir), config)
     silver = YearTable.named(namespace, config.silver_table)

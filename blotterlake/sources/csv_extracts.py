@@ -7,28 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from blotterlake.sources.extracts import Delivery, to_bronze
 from blotterlake.sources.folders import partition_folders
 
-# Quotes are doubled rather than escaped, outer blanks are data, and naming the line separator keeps
-# the parser from rewriting line breaks inside cells.
-_FORMAT = {
-    "header": True,
-    "sep": ";",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+SEPARATOR = ";"
+
+# Quotes are doubled rather than escaped, and outer blanks are data.
+_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Cells may hold line breaks, so one task reads a whole file; this bounds what it gets.
 _ROWS_PER_FILE = 500_000
 
 
-def write_csv_extracts(extract: DataFrame, folder: str) -> None:
+def write_csv_extracts(extract: DataFrame, folder: str, separator: str = SEPARATOR) -> None:
     """Write one folder of text files per year. Null is an empty cell; the empty text is ``""``."""
     writer = extract.write.partitionBy("file_year").options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(folder)
+    writer.csv(folder, sep=separator, lineSep="\n")
 
 
-def read_csv_extracts(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+def read_csv_extracts(
+    spark: SparkSession, folder: str, year: int | None = None, separator: str = SEPARATOR
+) -> DataFrame:
     """Read one year or all years, with names from the headers and every cell as text.
 
     Files that are read together must have the same header; a differing one is an error.
@@ -36,10 +32,11 @@ def read_csv_extracts(spark: SparkSession, folder: str, year: int | None = None)
     # By default Spark reads both an empty cell and "" as null. With a null marker that no cell
     # holds, only the empty cell is.
     reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
-    return reader.option("basePath", folder).csv(folder if year is None else f"{folder}/file_year={year}")
+    path = folder if year is None else f"{folder}/file_year={year}"
+    return reader.option("basePath", folder).csv(path, sep=separator)
 
 
-def csv_delivery(spark: SparkSession, folder: str, number: int) -> Delivery:
+def csv_delivery(spark: SparkSession, folder: str, number: int, separator: str = SEPARATOR) -> Delivery:
     """A folder of text extracts as a download. Each year is read by its own header."""
     years = frozenset(int(year) for (year,) in partition_folders(spark, folder, ["file_year"]))
-    return Delivery(number, years, lambda year: to_bronze(read_csv_extracts(spark, folder, year)))
+    return Delivery(number, years, lambda year: to_bronze(read_csv_extracts(spark, folder, year, separator)))

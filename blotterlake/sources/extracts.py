@@ -33,15 +33,18 @@ class Delivery:
 
 
 def to_bronze(extract: DataFrame) -> DataFrame:
-    """Landed rows as bronze rows, under the upper-case headers that the files are published with.
+    """Landed rows as bronze rows, under the headers that the files are published with.
 
-    Typed cells become text. ``ANO_BO`` becomes ``ano``; where it is null or absent, the year of the
-    file stands in.
+    Those are upper case, so a header that landing put wholly in lower case is restored. Typed cells
+    become text. ``ANO_BO`` becomes ``ano``; where it is null or absent, the year of the file stands in.
     """
     typed = [f for f in extract.schema if f.name not in LINEAGE_COLUMNS and f.dataType.typeName() != "string"]
     if typed:
         extract = extract.withColumns({f.name: cell_text(F.col(quoted(f.name)), f.dataType) for f in typed})
-    headers = rename_year_header([name if name in LINEAGE_COLUMNS else name.upper() for name in extract.columns])
+    headers = extract.columns
+    if all(name == name.lower() for name in headers):
+        headers = [name if name in LINEAGE_COLUMNS else name.upper() for name in headers]
+    headers = rename_year_header(headers)
     stated_year = YEAR_COLUMN if YEAR_COLUMN in headers else "NULL"
     return extract.toDF(*headers).withColumn(YEAR_COLUMN, year_text(stated_year))
 
