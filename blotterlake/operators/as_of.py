@@ -6,24 +6,32 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotterlake.functions.periods import month_number
 from blotterlake.operators.lookup import Lookup
 
+_PERIOD_DAYS = 16
 
-def join_as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Add to each row the other columns of its keys' latest state on or before the row's ``day``.
 
-    ``states`` has one row per keys and date ``since``. Each state is listed under the months in which
-    it is in force, so the join is on keys and month and a row meets at most 31 states. The rows are
-    never sorted or grouped, and so no key's rows have to fit in one task.
+def until_next(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make spans of states that begin ``since`` distinct times: each holds ``until`` its keys' next one."""
+    return states.withColumn("until", F.lead("since").over(Window.partitionBy(*keys).orderBy("since")))
+
+
+def join_as_of(rows: DataFrame, spans: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Add to each row the other columns of its keys' span, ``since`` up to ``until``, that holds its ``day``.
+
+    The calendar is cut into periods of 16 days, and each span is listed under those that it overlaps.
+    The join is on keys and period, so a row meets at most 16 spans. The rows are never sorted or grouped
+    by key, and so no key's rows have to fit in one task.
     """
-    # The last state has no end. All days from today on share one list, which keeps the months finite;
+    # The last span has no end. All days from today on share one period, which keeps its list finite;
     # which day that is has no effect on the result.
-    horizon = f"DATE '{date.today()}'"
-    months = F.sequence(month_number(f"least(since, {horizon})"), month_number(f"least(until - 1, {horizon})"))
-    spans = states.withColumn("until", F.lead("since").over(Window.partitionBy(*keys).orderBy("since")))
-    joined = Lookup(spans.withColumn("month", F.explode(months)), [*keys, "month"]).join(
-        rows.withColumn("month", month_number(f"least({day}, {horizon})")),
-        condition=f"{day} >= since AND (until IS NULL OR {day} < until)",
+    horizon = date.today()
+
+    def period(of_day: str) -> str:
+        return f"unix_date(least({of_day}, DATE '{horizon}')) DIV {_PERIOD_DAYS}"
+
+    listed = spans.withColumn("period", F.expr(f"explode(sequence({period('since')}, {period('until - 1')}))"))
+    joined = Lookup(listed, [*keys, "period"]).join(
+        rows.withColumn("period", F.expr(period(day))), condition=f"{day} >= since AND (until IS NULL OR {day} < until)"
     )
-    return joined.drop("month", "since", "until")
+    return joined.drop("period", "since", "until")

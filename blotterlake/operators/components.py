@@ -31,13 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, leader)")
         priority = F.xxhash64("leader", F.lit(len(merges)))
         merges.append(Lookup(choices.groupBy("node").agg(F.min_by("leader", priority).alias("leader")), ["node"]))
-        half_moved = merges[-1].join(edges.selectExpr("a AS node", "b"), spread_by=["b"])
-        moved = merges[-1].join(half_moved.selectExpr("node AS was", "leader AS a", "b AS node"), spread_by=["was"])
+        half_moved = merges[-1].join(edges.selectExpr("a AS node", "b"))
+        moved = merges[-1].join(half_moved.selectExpr("node AS was", "leader AS a", "b AS node"))
         edges = _simplified(moved.selectExpr("a", "leader AS b"))
 
     labels = edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
     for merge in reversed(merges):
-        labelled = Lookup(labels.withColumnRenamed("node", "leader"), ["leader"]).join(merge.frame, spread_by=["node"])
+        labelled = Lookup(labels.withColumnRenamed("node", "leader"), ["leader"]).join(merge.frame)
         labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
     return labels
 

@@ -1,21 +1,25 @@
 """Putting series of mixed frequency on a daily grid.
 
-A series has at most one observation per day, so the calendar bounds every window here.
+A value holds until its series' next observation, even if it is null. A value of a daily series, and the
+last of any series, hold for their own day only. A series has at most one observation per day, so the
+calendar bounds every window here.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotterlake.functions.periods import DAILY
 
 
-def carry_forward(observations: DataFrame, series: Sequence[str], until: date | None = None, only: str = "true") -> DataFrame:
+def carry_forward(
+    observations: DataFrame, series: Sequence[str], until: date | None = None, only: str = "true"
+) -> DataFrame:
     """Repeat each observation on every day ``data`` before the series' next one.
 
-    ``observed_on`` keeps the observation's own date. An observed null is carried like any value.
+    ``observed_on`` keeps the observation's own date.
 
     Args:
         observations: One row per series and date ``data``.
@@ -23,11 +27,11 @@ def carry_forward(observations: DataFrame, series: Sequence[str], until: date |
         until: The day to which last observations are carried. By default they are not extended.
         only: SQL condition for the observations to carry; the others keep just their own day.
     """
-    day_before_next = F.date_sub(F.lead("data").over(Window.partitionBy(*series).orderBy("data")), 1)
-    spans = observations.withColumn("carried_to", F.coalesce(day_before_next, F.greatest("data", F.lit(until))))
-    days = F.expr(f"explode(sequence(0, if({only}, datediff(carried_to, data), 0)))")
-    spread = spans.withColumn("age", days).withColumnRenamed("data", "observed_on")
-    return spread.withColumn("data", F.date_add("observed_on", "age")).drop("carried_to", "age")
+    steps = _with_following_date(observations, series)
+    last_day = F.coalesce(F.date_sub("following", 1), F.greatest("data", F.lit(until)))
+    ages = F.expr(f"explode(sequence(0, if({only}, datediff(last_day, data), 0)))")
+    days = steps.withColumn("last_day", last_day).withColumn("age", ages).withColumnRenamed("data", "observed_on")
+    return days.withColumn("data", F.date_add("observed_on", "age")).drop("following", "last_day", "age")
 
 
 def fill_by_class(observations: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -35,21 +39,60 @@ def fill_by_class(observations: DataFrame, series: Sequence[str]) -> DataFrame:
     return carry_forward(observations, series, only=f"classe != '{DAILY}'")
 
 
-def widen_on_anchor(observations: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """One row per group and day that the group's ``anchor`` covers, with one column per series.
+def merge_timelines(observations: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Each group's series side by side, one row per span of days in which none of them changes.
 
-    The anchor is the group's series with the lowest ``posicao``. Other series lose the days that it
-    lacks and are null on those they do not cover. Only the observations are shuffled: the fill and the
-    pivot reuse their partitioning.
+    A span runs from ``since`` to the day before ``until``; a group's last span has no end.
 
     Args:
-        observations: The keys with ``serie``, ``posicao``, ``classe``, ``data`` and ``valor``.
+        observations: The keys with ``serie``, ``classe``, ``data`` and ``valor``.
         keys: The columns that make a group of series.
         columns: The name of the output column for each series that is to have one.
     """
+    return _spans(observations.repartition(*keys), keys, _series_values(keys, columns))
+
+
+def widen_on_anchor(observations: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Like ``merge_timelines``, but with one row per day ``data`` that the group's ``anchor`` covers.
+
+    The anchor is the group's series with the lowest ``posicao``. Other series lose the days that it
+    lacks and are null on those they do not cover. The days are listed last, so only observations are
+    shuffled and sorted.
+    """
     anchor = F.min(F.struct("posicao", "serie")).over(Window.partitionBy(*keys))["serie"]
-    days = fill_by_class(observations.withColumn("anchor", anchor), [*keys, "serie"])
-    serie, valor = F.col("serie"), F.col("valor")
-    values = (F.max(F.when(serie == name, valor)).alias(column) for name, column in columns.items())
-    wide = days.groupBy(*keys, "data", "anchor").agg(F.expr("bool_or(serie = anchor) AS anchored"), *values)
-    return wide.where("anchored").drop("anchored")
+    values = [_in_force(keys, F.expr("serie = anchor"), "serie").alias("anchor"), *_series_values(keys, columns)]
+    spans = _spans(observations.repartition(*keys).withColumn("anchor", anchor), keys, values)
+    ages = F.expr("explode(sequence(0, datediff(until, since) - 1))")
+    days = spans.where("anchor IS NOT NULL").withColumn("age", ages).withColumnRenamed("since", "data")
+    return days.withColumn("data", F.date_add("data", "age")).drop("until", "age")
+
+
+def _with_following_date(observations: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add the date of the series' ``following`` observation. Two on one date fail the job."""
+    following = F.lead("data").over(Window.partitionBy(*series).orderBy("data"))
+    refusal = f"raise_error(concat_ws(' ', 'Two observations of', {', '.join(series)}, 'are dated', data))"
+    checked = F.expr(f"if(following = data, {refusal}, following)")
+    return observations.withColumn("following", following).withColumn("following", checked)
+
+
+def _spans(observations: DataFrame, keys: Sequence[str], values: Sequence[Column]) -> DataFrame:
+    """List the days on which a value ``begins`` or lapses, and keep the state after each day's last change."""
+    lapses = f"following IS NULL OR (classe = '{DAILY}' AND following > data + 1)"
+    changes = (
+        _with_following_date(observations, [*keys, "serie"])
+        .withColumn("begins", F.expr(f"explode(if({lapses}, array(true, false), array(true)))"))
+        .withColumn("since", F.expr("if(begins, data, data + 1)"))
+    )
+    until = F.lead("since").over(Window.partitionBy(*keys).orderBy("since"))
+    return changes.select(*keys, "since", until.alias("until"), *values).where("until IS NULL OR until > since")
+
+
+def _series_values(keys: Sequence[str], columns: Mapping[str, str]) -> list[Column]:
+    return [_in_force(keys, F.col("serie") == name, "valor").alias(column) for name, column in columns.items()]
+
+
+def _in_force(keys: Sequence[str], is_series: Column, value: str) -> Column:
+    """One series' ``value`` as of its latest change; null if that change was a lapse."""
+    so_far = Window.partitionBy(*keys).orderBy("since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.when(is_series, F.expr(f"struct(if(begins, {value}, NULL) AS value)"))
+    return F.last(change, ignorenulls=True).over(so_far)["value"]

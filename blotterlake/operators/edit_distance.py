@@ -40,8 +40,8 @@ def similar_names(names: DataFrame, max_edits: int, bucket_names: int = BUCKET_N
             return union_by_name(found).distinct()
 
         sides = (listed, seekers)
-        found.append(_compare(*(crowded.join(side, "left_anti", spread_by=["name"]) for side in sides), max_edits))
-        listed, seekers = (written(_trim(crowded.join(side, "inner", spread_by=["name"]))) for side in sides)
+        found.append(_compare(*(crowded.join(side, "left_anti") for side in sides), max_edits))
+        listed, seekers = (written(_trim(crowded.join(side, "inner"))) for side in sides)
 
 
 def _cut(entries: DataFrame, max_edits: int, shifts: int) -> DataFrame:

@@ -14,6 +14,9 @@ from blotterlake.sources.scratch import checkpointed
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
+# Values of these types come out the same when a task is run again; a sum of doubles need not.
+_EXACT_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
+
 
 class Lookup:
     """A table with one row, or a bounded few, per key. It is computed once and measured on the way.
@@ -29,36 +32,38 @@ class Lookup:
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], null_keys_match: bool = False):
         measures = Observation()
-        row_bytes = F.expr(f"{_ROW_OVERHEAD_BYTES} + {_struct_bytes('', frame.schema)}")
-        self.frame = checkpointed(frame.observe(measures, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
-        self.row_count: int = measures.get["rows"]
-        self._fits_in_memory = (measures.get["bytes"] or 0) <= broadcast_bytes(frame.sparkSession)
+        total_bytes = F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {_struct_bytes('', frame.schema)}), 0) AS bytes")
+        self.frame = checkpointed(frame.observe(measures, F.expr("count(*) AS rows"), total_bytes))
+        measured = measures.get
+        self.row_count: int = measured["rows"]
+        self._fits_in_memory = measured["bytes"] <= broadcast_bytes(frame.sparkSession)
         self._keys = list(keys)
         self._equals = "<=>" if null_keys_match else "="
 
-    def join(
-        self, rows: DataFrame, how: str = "left", condition: str = "true", spread_by: Sequence[str] = ("row_id",)
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "left", condition: str = "true") -> DataFrame:
         """Join the lookup's other columns to the rows.
 
         Args:
-            rows: The large side, with the key columns under the same names.
+            rows: The large side, with the key columns under the same names. The rows of a crowded key
+                can be spread only if they differ in some column, such as an id.
             how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
             condition: What a lookup row must satisfy besides the keys, as SQL over both sides.
-            spread_by: Columns of ``rows`` that differ among the rows of one key. The salt is their
-                hash and not a random number, so that a retried task sends each row the same way.
         """
         if self._fits_in_memory:
-            keys, lookup, strategy = self._keys, self.frame, "broadcast"
-        else:
-            hot = checkpointed(hot_keys(rows, self._keys))
-            rows = self._salted(rows, hot, F.pmod(F.hash(*spread_by), F.expr("coalesce(parts, 1)")))
-            lookup = self._salted(self.frame, hot, F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
-            keys, strategy = [*self._keys, "salt"], "merge"
+            return self._join_on(self._keys, rows, F.broadcast(self.frame), how, condition)
+
+        # The salt is a hash and not a random number, so that a retried task sends each row the same way.
+        row_hash = F.hash(*(quoted(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)))
+        hot = checkpointed(hot_keys(rows, self._keys))
+        spread = self._salted(rows, hot, F.coalesce(F.pmod(row_hash, F.col("parts")), F.lit(0)))
+        copied = self._salted(self.frame, hot, F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
+        return self._join_on([*self._keys, "salt"], spread, copied.hint("merge"), how, condition).drop("salt")
+
+    def _join_on(self, keys: list[str], rows: DataFrame, lookup: DataFrame, how: str, condition: str) -> DataFrame:
         renamed = {key: f"lookup_{key}" for key in keys}
-        matches = " AND ".join([*(f"{key} {self._equals} {other}" for key, other in renamed.items()), f"({condition})"])
-        joined = rows.join(lookup.withColumnsRenamed(renamed).hint(strategy), F.expr(matches), how)
-        return joined.drop(*renamed.values(), "salt")
+        equal_keys = " AND ".join(f"{key} {self._equals} {other}" for key, other in renamed.items())
+        joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(f"{equal_keys} AND ({condition})"), how)
+        return joined.drop(*renamed.values())
 
     def _salted(self, side: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
         sized = side.join(F.broadcast(hot), F.xxhash64(*self._keys) == F.col("key_hash"), "left")

@@ -42,7 +42,7 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], spli
     carried = {f"carried_{name}": replace(running, value=f"whole_{name}") for name, running in columns.items()}
     border_groups = _scan(summaries, keys, ["slice"], carried).dropna("all", subset=list(carried))
     joined = Lookup(border_groups.select(*slice_keys, *carried), slice_keys, null_keys_match=True).join(
-        _scan(sliced, slice_keys, order, columns), spread_by=order
+        _scan(sliced, slice_keys, order, columns)
     )
     combined = {name: F.expr(_COMBINE[running.function].format(name, f"carried_{name}")) for name, running in columns.items()}
     return joined.withColumns(combined).drop(*carried)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.casts import GAP_TEXT
-from blotterlake.operators.frames import with_schema
+from blotterlake.operators.frames import local_frame, with_schema
 from blotterlake.plans.bronze.ingest import BRONZE_SCHEMA, WIDENED_BRONZE_SCHEMA
 from blotterlake.sources.csv_extracts import read_csv_extracts, write_csv_extracts
 from blotterlake.sources.extracts import landed_bronze, to_bronze
@@ -15,11 +15,14 @@ from blotterlake.sources.scratch import new_folder
 from blotterlake.sources.tables import Namespace
 from blotterlake.sources.year_table import YearTable
 
+# Backfilled sheets belong to no download.
+BACKFILL_DELIVERY = 0
 
-def backfill_sheet(bronze: YearTable, sheet: DataFrame, year: int, delivery: int, origin: str) -> None:
+
+def backfill_sheet(bronze: YearTable, sheet: DataFrame, year: int) -> None:
     """Save a sheet of typed cells as a year of bronze, whether or not that year is loaded already."""
     rows = to_bronze(sheet.fillna(GAP_TEXT).withColumn("file_year", F.lit(year)))
-    bronze.replace_year(rows.withColumns({"delivery": F.lit(delivery), "origin": F.lit(origin)}), year)
+    bronze.replace_year(rows.withColumn("delivery", F.lit(BACKFILL_DELIVERY)), year)
 
 
 def reload_file(bronze: YearTable, delivered: DataFrame, file_year: int) -> None:
@@ -33,20 +36,29 @@ def reload_file(bronze: YearTable, delivered: DataFrame, file_year: int) -> None
         bronze.replace_file(rows, file_year)
 
 
-def bronze_sheet_backfill(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS, year: int = 2021) -> DataFrame:
-    """Add the typed sheet of an earlier year to a full bronze table; ``origin`` names each row's source."""
+def _existing_bronze(spark: SparkSession, data_dir: str, config: JobConfig) -> YearTable:
+    """The bronze table as it stands; a namespace without one gets every row of the first download."""
     bronze = YearTable.named(Namespace.open(spark, config.namespace), config.bronze_table)
-    bronze.overwrite(landed_bronze(spark, data_dir).withColumn("origin", F.lit("occurrences")))
-    sheet = f"sheet_{year}"
-    backfill_sheet(bronze, read_as_found(spark, data_dir, sheet), year, delivery=0, origin=sheet)
-    return bronze.read_as(f"origin string, {BRONZE_SCHEMA}, flagrante string")
+    if not bronze.exists():
+        bronze.overwrite(landed_bronze(spark, data_dir))
+    return bronze
 
 
-def bronze_reload_by_file(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS, reloads: int = 2) -> DataFrame:
-    """Reload the current year's file into a full bronze table, repeatedly, without piling up rows."""
-    bronze = YearTable.named(Namespace.open(spark, config.namespace), config.bronze_table)
-    bronze.overwrite(landed_bronze(spark, data_dir))
-    reissued = landed_bronze(spark, data_dir, 2)
+def bronze_sheet_backfill(
+    spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS, year: int = 2021
+) -> DataFrame:
+    """Add the typed sheet of an earlier year to bronze, and return bronze with each row's ``origin``."""
+    bronze, sheet = _existing_bronze(spark, data_dir, config), f"sheet_{year}"
+    backfill_sheet(bronze, read_as_found(spark, data_dir, sheet), year)
+    origin = f"if(delivery = {BACKFILL_DELIVERY}, concat('sheet_', file_year), 'occurrences') AS origin"
+    return bronze.read_as(f"delivery int, {BRONZE_SCHEMA}, flagrante string").selectExpr(origin, "* EXCEPT (delivery)")
+
+
+def bronze_reload_by_file(
+    spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS, reloads: int = 2
+) -> DataFrame:
+    """Reload the current year's file into bronze, repeatedly, without piling up rows."""
+    bronze, reissued = _existing_bronze(spark, data_dir, config), landed_bronze(spark, data_dir, 2)
     for _ in range(reloads):
         reload_file(bronze, reissued, config.current_year)
     return bronze.read_as(WIDENED_BRONZE_SCHEMA)
@@ -55,9 +67,8 @@ def bronze_reload_by_file(spark: SparkSession, data_dir: str, config: JobConfig
 def extract_csv_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the yearly files as delimited text to a new folder, and return what reading them gives."""
     folder = folder or new_folder(spark, "extracts")
-    extract = read_landed(spark, data_dir, "occurrences")
-    write_csv_extracts(extract, folder)
+    write_csv_extracts(read_landed(spark, data_dir, "occurrences"), folder)
     if not partition_folders(spark, folder, ["file_year"]):
-        return extract.limit(0)
+        return local_frame(spark, [], SCHEMAS["occurrences"])
     read_back = read_csv_extracts(spark, folder).withColumn("row_id", F.col("row_id").cast("bigint"))
     return with_schema(read_back, SCHEMAS["occurrences"])

@@ -50,7 +50,7 @@ def lagged_correlations(silver: DataFrame, indicators: DataFrame, study: tuple[d
     months = counts.groupBy("rubrica").agg(F.expr(by_month)).selectExpr("*", study_months)
     series = months.selectExpr("rubrica", "month", "coalesce(by_month[month], 0) AS count")
 
-    pairs = Lookup(lagged, ["month"]).join(series, spread_by=["rubrica"]).withColumn("y", F.expr("if(x IS NULL, NULL, count)"))
+    pairs = Lookup(lagged, ["month"]).join(series).withColumn("y", F.expr("if(x IS NULL, NULL, count)"))
     defined = "count(x) >= 3 AND min(x) < max(x) AND min(y) < max(y)"
     return pairs.groupBy("rubrica", "indicator", "lag_months").agg(
         F.expr("int(count(x)) AS months"),
@@ -74,7 +74,7 @@ def within_city_slopes(silver: DataFrame, monthly: DataFrame, study: tuple[date,
 
     named = silver.where(are_named("rubrica"))
     counts = named.groupBy("rubrica", "cidade", F.trunc(REPORT_DATE, "month").alias("month")).count()
-    return panel.join(counts, spread_by=["rubrica"]).groupBy("rubrica").agg(
+    return panel.join(counts).groupBy("rubrica").agg(
         F.lit(cities).cast("bigint").alias("cities"),
         F.lit(size).cast("bigint").alias("entries"),
         F.expr("sum(if(x IS NULL, 0, count)) AS row_count"),
@@ -107,7 +107,7 @@ def daily_count_models(silver: DataFrame, indicators: DataFrame, min_active_days
         return pa.table({"rubrica": days["rubrica"][:1], "day_count": [exposure.sum()], "row_count": [counts.sum()], **coefficients})
 
     daily = silver.where(are_named("rubrica")).groupBy("rubrica", REPORT_DATE).count()
-    active = study_days.join(daily, "inner", spread_by=["rubrica"])
+    active = study_days.join(daily, "inner")
     frequent = active.withColumn("days", F.count("*").over(Window.partitionBy("rubrica"))).where(f"days >= {min_active_days}")
     schema = ", ".join(["rubrica string, day_count bigint, row_count bigint", *(f"{name} double" for name in _COEFFICIENTS)])
     return frequent.groupBy("rubrica").applyInArrow(fit, schema)

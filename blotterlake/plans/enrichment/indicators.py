@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS
 from blotterlake.functions.casts import read_decimal
-from blotterlake.functions.periods import DAILY, frequency_class
-from blotterlake.operators.as_of import join_as_of
-from blotterlake.operators.daily_fill import carry_forward
+from blotterlake.functions.periods import frequency_class
+from blotterlake.operators.as_of import join_as_of, until_next
+from blotterlake.operators.daily_fill import carry_forward, merge_timelines
 from blotterlake.operators.frames import keep_greatest, select_once
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.indicators.lookups import INDICATOR_SERIES
-from blotterlake.plans.series.points import RECENCY, SERIES, current_observations, read_points, valid_points
+from blotterlake.plans.series.points import RECENCY, current_observations, read_points, valid_points
 from blotterlake.plans.silver.rules import REPORT_DATE, read_silver
-from blotterlake.sources.landed import read_landed
-from blotterlake.sources.responses import parse_responses
+from blotterlake.sources.responses import landed_responses, parse_responses
 
 # One series of each frequency class that cities publish: credit rate, prices, output and income.
 LOCAL_SERIES = ("Taxa_Credito_Diaria", "Precos_Mensal", "Producao_Trimestral", "Renda_Anual")
 
 
-def with_latest_values(silver: DataFrame, responses: DataFrame, catalog: DataFrame, start: date = DEFAULTS.series_start) -> DataFrame:
+def with_latest_values(
+    silver: DataFrame, responses: DataFrame, catalog: DataFrame, start: date = DEFAULTS.series_start
+) -> DataFrame:
     """Add each indicator's latest readable value on or before the report date, however old, as a decimal.
 
     A series is taken from its latest usable response, so one failed download does not blank it.
@@ -37,8 +38,8 @@ def with_latest_values(silver: DataFrame, responses: DataFrame, catalog: DataFra
     last_day = responses.selectExpr("date(max(fetched_at))").first()[0] or start
     values = (F.expr(f"max(if(serie = '{series}', valor, NULL)) AS {series.lower()}") for series in INDICATOR_SERIES)
     days = carry_forward(readable, ["serie"], until=last_day).groupBy("data").agg(*values)
-    keyed = silver.withColumn("data", F.expr(f"if({REPORT_DATE} > DATE '{last_day}', DATE '{last_day}', {REPORT_DATE})"))
-    return Lookup(days, ["data"]).join(keyed).drop("data")
+    lookup_day = F.when(F.col(REPORT_DATE) > last_day, last_day).otherwise(F.col(REPORT_DATE))
+    return Lookup(days, ["data"]).join(silver.withColumn("data", lookup_day)).drop("data")
 
 
 def with_city_values(silver: DataFrame, observations: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -48,16 +49,9 @@ def with_city_values(silver: DataFrame, observations: DataFrame, series: Sequenc
     for their own day only. The series are merged into one timeline of changes per city, so the rows
     are joined once, and no daily grid is built.
     """
-    following = F.lead("data").over(Window.partitionBy(*SERIES).orderBy("data"))
-    steps = observations.repartition("cidade").withColumns({"following": following, "classe": frequency_class("serie")})
-    lapses = f"following IS NULL OR (classe = '{DAILY}' AND following > data + 1)"
-    begins, ends = "struct(data AS since, valor)", "struct(data + 1 AS since, string(NULL) AS valor)"
-    changes = steps.selectExpr(*SERIES, f"inline(if({lapses}, array({begins}, {ends}), array({begins})))")
-
-    so_far = Window.partitionBy("cidade").orderBy("since")
-    latest = (F.max(F.when(F.col("serie") == name, F.struct("since", "valor"))).over(so_far) for name in series)
-    states = changes.select("cidade", "since", *(value["valor"].alias(name.lower()) for name, value in zip(series, latest)))
-    return join_as_of(silver, states.distinct(), ["cidade"], REPORT_DATE)
+    classified = observations.withColumn("classe", frequency_class("serie"))
+    spans = merge_timelines(classified, ["cidade"], {name: name.lower() for name in series})
+    return join_as_of(silver, spans, ["cidade"], REPORT_DATE)
 
 
 def with_value_as_known(silver: DataFrame, points: DataFrame, column: str) -> DataFrame:
@@ -68,13 +62,15 @@ def with_value_as_known(silver: DataFrame, points: DataFrame, column: str) -> Da
     known = points.withColumn("since", F.expr("date(fetched_at) + 1"))
     news = known.groupBy("cidade", "since").agg(F.max(F.struct("data", *RECENCY, "valor")).alias("point"))
     best = news.withColumn("point", F.max("point").over(Window.partitionBy("cidade").orderBy("since")))
-    states = best.selectExpr("cidade", "since", "point.data AS observed_on", "point.fetched_at", f"point.valor AS {column}")
-    return join_as_of(silver, states, ["cidade"], REPORT_DATE)
+    states = best.selectExpr(
+        "cidade", "since", "point.data AS observed_on", "point.fetched_at", f"point.valor AS {column}"
+    )
+    return join_as_of(silver, until_next(states, ["cidade"]), ["cidade"], REPORT_DATE)
 
 
 def enrich_latest_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each occurrence the latest value of each indicator, closing weekend and trailing gaps."""
-    responses, catalog = (read_landed(spark, data_dir, name) for name in ("series_responses", "series_catalog"))
+    responses, catalog = landed_responses(spark, data_dir)
     return with_latest_values(read_silver(spark, data_dir, "row_id", REPORT_DATE), responses, catalog)
 
 

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.periods import DAILY, FREQUENCIES, frequency_class
 from blotterlake.plans.indicators.lookups import latest_downloads, store_lookups
-from blotterlake.sources.landed import read_landed
-from blotterlake.sources.responses import parse_responses
+from blotterlake.sources.responses import landed_responses, parse_responses
 from blotterlake.sources.scratch import checkpointed
 from blotterlake.sources.tables import Namespace, Table
 
 
 def unpack_responses(responses: DataFrame, catalog: DataFrame, quarantine: Table, start: date) -> DataFrame:
     """One row per series, usable response and record. Other responses go to ``quarantine`` with a reason."""
-    parsed = parse_responses(responses.join(catalog, "codigo", "left"), start)
+    parsed = checkpointed(parse_responses(responses.join(catalog, "codigo", "left"), start))
     judged = parsed.select(*responses.columns, F.expr("if(serie IS NULL, 'uncatalogued', defect) AS reason"))
     quarantine.overwrite(judged.where("reason IS NOT NULL"))
     records = parsed.where("serie IS NOT NULL").selectExpr("response_id", "serie", "fetched_at", "inline(records)")
@@ -56,11 +55,11 @@ def _describe_writes(downloads: DataFrame) -> DataFrame:
 def series_response_records(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Parse every fetched payload into one long table of observations, quarantining those that fail."""
     quarantine = Namespace.open(spark, config.namespace).table("series_responses_quarantine")
-    responses, catalog = (read_landed(spark, data_dir, name) for name in ("series_responses", "series_catalog"))
+    responses, catalog = landed_responses(spark, data_dir)
     return unpack_responses(responses, catalog, quarantine, config.series_start)
 
 
 def indicator_refresh_replay(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Show what each lookup held after every past refresh, failed downloads included."""
-    responses, catalog = (read_landed(spark, data_dir, name) for name in ("series_responses", "series_catalog"))
+    responses, catalog = landed_responses(spark, data_dir)
     return replay_refreshes(Namespace.open(spark, config.namespace), responses, catalog, config.series_start)

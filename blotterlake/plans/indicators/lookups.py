@@ -13,8 +13,7 @@ from blotterlake.functions.periods import FREQUENCIES, frequency_class
 from blotterlake.operators.daily_fill import widen_on_anchor
 from blotterlake.operators.frames import keep_greatest, local_frame, union_by_name, with_schema
 from blotterlake.session import side_by_side
-from blotterlake.sources.landed import read_landed
-from blotterlake.sources.responses import parse_responses
+from blotterlake.sources.responses import landed_responses, parse_responses
 from blotterlake.sources.scratch import checkpointed
 from blotterlake.sources.tables import Namespace, Table
 
@@ -47,7 +46,8 @@ def latest_downloads(responses: DataFrame, catalog: DataFrame, start: date, per:
     Superseded responses are dropped before any payload is parsed.
     """
     latest = keep_greatest(responses, [*per, "codigo"], ["fetched_at", "response_id"])
-    return parse_responses(catalog.withColumn("classe", frequency_class("serie")).join(latest, "codigo", "left"), start)
+    classified = catalog.withColumn("classe", frequency_class("serie"))
+    return parse_responses(classified.join(latest, "codigo", "left"), start)
 
 
 def stacked_lookups(downloads: DataFrame, series: Sequence[str] = INDICATOR_SERIES) -> DataFrame:
@@ -77,15 +77,16 @@ def store_lookups(namespace: Namespace, downloads: DataFrame) -> dict[str, str]:
     catalog = sorted(downloads.select("posicao", "serie", "classe", "left_out").collect())
     left_out = {series.serie: series.left_out for series in catalog if series.left_out}
     for name, reason in left_out.items():
-        log.log(logging.INFO if reason == "no_frequency_class" else logging.WARNING, "Series %s left out: %s", name, reason)
+        level = logging.INFO if reason == "no_frequency_class" else logging.WARNING
+        log.log(level, "Series %s left out: %s", name, reason)
 
     kept = [series for series in catalog if not series.left_out]
     stacked = checkpointed(stacked_lookups(downloads, [series.serie for series in kept]))
 
     def store(frequency: str) -> None:
         columns = (quoted(series.serie.lower()) for series in kept if series.classe == frequency)
-        # A lookup has one row per day, so it makes one small sorted file.
-        rows = stacked.where(f"classe = '{frequency}'").select("data", *columns).coalesce(1).sortWithinPartitions("data")
+        # The fill leaves the days of a class in one partition, so this gives one sorted file.
+        rows = stacked.where(f"classe = '{frequency}'").select("data", *columns).sortWithinPartitions("data")
         lookup_table(namespace, frequency).overwrite(rows)
 
     with side_by_side(namespace.spark, store, {series.classe for series in kept}) as writes:
@@ -103,7 +104,7 @@ def stored_lookups(namespace: Namespace) -> DataFrame:
 
 def landed_downloads(spark: SparkSession, data_dir: str, start: date = DEFAULTS.series_start) -> DataFrame:
     """The latest download of every series in a data folder."""
-    return latest_downloads(read_landed(spark, data_dir, "series_responses"), read_landed(spark, data_dir, "series_catalog"), start)
+    return latest_downloads(*landed_responses(spark, data_dir), start)
 
 
 def landed_indicators(spark: SparkSession, data_dir: str, start: date = DEFAULTS.series_start) -> DataFrame:

@@ -34,7 +34,7 @@ def monthly_totals(silver: DataFrame, indicators: DataFrame) -> DataFrame:
     totals = count_reports(silver.withColumn("report_month", F.trunc(REPORT_DATE, "month")), "report_month", "cidade", "rubrica")
     rates = (read_decimal(F.col(name)).alias(name) for name in ("ipca_mensal", "selic_meta_anual"))
     months = indicators.where("day(data) = 1").select(F.col("data").alias("report_month"), *rates)
-    return Lookup(months, ["report_month"]).join(totals, spread_by=["cidade", "rubrica"])
+    return Lookup(months, ["report_month"]).join(totals)
 
 
 def hierarchy_totals(silver: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def yearly_rates(silver: DataFrame, populations: DataFrame) -> DataFrame:
     spans = yearly.withColumn("until", F.lead("since").over(Window.partitionBy("cidade").orderBy("since")))
     totals = silver.dropna(subset=REPORT_DATE).groupBy("cidade", F.year(REPORT_DATE).alias("report_year"), "rubrica").count()
     joined = Lookup(spans, ["cidade"]).join(
-        totals, condition="report_year >= since AND (until IS NULL OR report_year < until)", spread_by=["report_year", "rubrica"]
+        totals, condition="report_year >= since AND (until IS NULL OR report_year < until)"
     )
     return joined.selectExpr("cidade", "report_year", "rubrica", "count AS row_count", "population", "1e5 * count / double(population) AS rate")
 
@@ -93,7 +93,7 @@ def registration_flows(silver: DataFrame) -> DataFrame:
     counted = count_reports(stations.where(are_named("responsible", "nome_delegacia")), "responsible", "nome_delegacia")
     flows = checkpointed(counted.drop("row_count"))
     territories = Lookup(flows.groupBy("responsible").agg(F.sum("reports").alias("total")), ["responsible"])
-    return territories.join(flows, spread_by=["nome_delegacia"]).selectExpr(
+    return territories.join(flows).selectExpr(
         "responsible", "nome_delegacia AS registered_at", "reports", "reports / total AS share"
     )
 
@@ -112,7 +112,7 @@ def headings_together(silver: DataFrame) -> DataFrame:
     pairs = partners.groupBy("rubrica_a", "rubrica_b").agg(F.sum("count").alias("reports_both"))
     for side in "ab":
         keyed = pairs.withColumn("rubrica", F.col(f"rubrica_{side}"))
-        pairs = singles.join(keyed, spread_by=["rubrica_a", "rubrica_b"]).withColumnRenamed("reports", f"reports_{side}")
+        pairs = singles.join(keyed).withColumnRenamed("reports", f"reports_{side}")
     all_reports = sets.selectExpr("sum(count)").scalar()
     return pairs.drop("rubrica").withColumn("lift", F.expr("double(reports_both)") * all_reports / F.expr("double(reports_a) * reports_b"))
 

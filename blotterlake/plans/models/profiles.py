@@ -40,7 +40,7 @@ def group_by_mix(silver: DataFrame, profiles: int = PROFILES, seed_neighbourhood
     shares = checkpointed(sized.where(f"row_count >= {MIN_ROWS}").withColumn("share", F.expr("count / row_count")).drop("count"))
 
     seeds = Lookup(_seed(shares, profiles, seed_neighbourhoods), _PLACE)
-    grouped = seeds.join(shares, spread_by=["rubrica"])
+    grouped = seeds.join(shares)
     while True:
         measured = written(_measure(grouped, profiles))
         places = measured.where("leads")
@@ -87,7 +87,7 @@ def _measure(grouped: DataFrame, profiles: int) -> DataFrame:
         f"sum(share * (share - 2 * sum_{n} / {size}D)) {over_place} + {square / size**2}D" if size else "double(NULL)"
         for n, (size, square) in zip(numbers, totals)
     )
-    measured = by_heading.join(grouped, spread_by=_PLACE).selectExpr(*grouped.columns, f"array({squares}) AS squares")
+    measured = by_heading.join(grouped).selectExpr(*grouped.columns, f"array({squares}) AS squares")
     nearest = f"if(own <= array_min(squares) + {_NOISE}, profile, int(array_position(squares, array_min(squares))))"
     return measured.withColumn("own", F.expr("get(squares, profile - 1)")).withColumn("nearest", F.expr(nearest)).drop("squares")
 

@@ -74,7 +74,7 @@ def build_gazetteer(silver: DataFrame) -> DataFrame:
     spellings = _correct(spellings, "street", _typo_links(streets, SAME_STREET_METRES))
 
     places = Lookup(_totals(spellings, "city", "street"), ["city", "street"])
-    return places.join(spellings, spread_by=["cidade", "logradouro"]).selectExpr(
+    return places.join(spellings).selectExpr(
         "cidade",
         "logradouro",
         "row_count",
@@ -127,7 +127,7 @@ def _correct(spellings: DataFrame, column: str, links: DataFrame) -> DataFrame:
     links = checkpointed(links)
     direct = links.join(links.selectExpr("scope", "variant AS target"), ["scope", "target"], "left_anti")
     best = direct.groupBy("scope", F.col("variant").alias(column)).agg(F.expr("max(struct(target_rows, target)).target AS target"))
-    linked = Lookup(best, ["scope", column]).join(spellings, spread_by=["cidade", "logradouro"])
+    linked = Lookup(best, ["scope", column]).join(spellings)
     corrections = {column: F.coalesce("target", column), "corrected": F.expr("corrected OR target IS NOT NULL")}
     return linked.withColumns(corrections).drop("target")
 

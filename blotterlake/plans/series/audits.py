@@ -1,6 +1,7 @@
 """What a forward fill would hide in the per-city series: conflicts, gaps and revisions."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,25 +10,35 @@ from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.casts import read_decimal
 from blotterlake.functions.periods import DAILY, frequency_class, periods_begun
 from blotterlake.operators.frames import keep_greatest
+from blotterlake.operators.lookup import Lookup
 from blotterlake.operators.ordered_scan import Running, scan_groups
 from blotterlake.operators.skew import has_hot_key
-from blotterlake.plans.series.points import OBSERVATION, SERIES, current_observations, dated_points, read_points, valid_points
+from blotterlake.plans.series.points import (
+    OBSERVATION,
+    SERIES,
+    current_observations,
+    dated_points,
+    read_points,
+    valid_points,
+)
 from blotterlake.sources.tables import Namespace
 
 
 def repeated_dates(points: DataFrame) -> DataFrame:
     """The dates of a series that have several rows, and whether one fetch contradicts itself on them."""
-    distinct_points = dated_points(points).where("data IS NOT NULL").groupBy(*OBSERVATION, "fetched_at", "valor", "point_id").count()
-    answers = distinct_points.groupBy(*OBSERVATION, "fetched_at", "valor").agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("points")
+    # Most dates have one row. A plain count sets them aside before the costly distinct counts.
+    as_written = [*SERIES, "data_obs"]
+    counted = points.groupBy(*as_written).agg(F.count("*").alias("row_count"))
+    repeated = Lookup(dated_points(counted.where("row_count > 1")).where("data IS NOT NULL"), as_written)
+    return (
+        repeated.join(points, "inner")
+        .groupBy(*OBSERVATION, "row_count")
+        .agg(
+            F.expr("count(DISTINCT point_id) AS points"),
+            F.expr("count(DISTINCT struct(valor)) AS distinct_values"),
+            F.expr("count(DISTINCT struct(fetched_at, valor)) > count(DISTINCT fetched_at) AS same_fetch_conflict"),
+        )
     )
-    dates = answers.groupBy(*OBSERVATION).agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("sum(points) AS points"),
-        F.expr("count(DISTINCT valor) + int(bool_or(valor IS NULL)) AS distinct_values"),
-        F.expr("count(*) > count(DISTINCT fetched_at) AS same_fetch_conflict"),
-    )
-    return dates.where("row_count > 1")
 
 
 def series_gaps(points: DataFrame, start: date = DEFAULTS.series_start) -> DataFrame:
@@ -53,11 +64,10 @@ def value_versions(points: DataFrame, start: date = DEFAULTS.series_start) -> Da
     """Every value that an observation has had, numbered, with the time during which it was in force."""
     split = has_hot_key(points, [*SERIES, "data_obs"])
     fetches = keep_greatest(valid_points(points, start), [*OBSERVATION, "fetched_at"], ["point_id"])
-    compared = scan_groups(fetches, OBSERVATION, ["fetched_at"], split, previous=Running("max", "struct(fetched_at, valor)"))
+    in_fetch_order = partial(scan_groups, keys=OBSERVATION, order=["fetched_at"], split=split)
+    compared = in_fetch_order(fetches, previous=Running("max", "struct(fetched_at, valor)"))
     changes = compared.where("previous IS NULL OR NOT previous.valor <=> valor").drop("previous", "point_id")
-    versions = scan_groups(
-        changes, OBSERVATION, ["fetched_at"], split, earlier=Running("sum", "1"), valid_to=Running("min", "fetched_at", after=True)
-    )
+    versions = in_fetch_order(changes, earlier=Running("sum", "1"), valid_to=Running("min", "fetched_at", after=True))
     return versions.selectExpr(
         *OBSERVATION, "int(coalesce(earlier, 0) + 1) AS version_no", "valor", "fetched_at AS valid_from", "valid_to"
     )
@@ -68,9 +78,9 @@ def series_duplicate_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_dates(read_points(spark, data_dir))
 
 
-def series_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gap_audit(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Reveal the skipped periods, unreadable values and stale ends of every series."""
-    return series_gaps(read_points(spark, data_dir))
+    return series_gaps(read_points(spark, data_dir), config.series_start)
 
 
 def series_revision_history(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:

@@ -49,7 +49,7 @@ def hot_zones(silver: DataFrame) -> DataFrame:
         F.count("*").alias("zone_cells"),
         F.sum("row_count").alias("zone_rows"),
     )
-    return Lookup(zones, ["component"]).join(zoned, spread_by=["node"]).drop("node", "component")
+    return Lookup(zones, ["component"]).join(zoned).drop("node", "component")
 
 
 def grid_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:

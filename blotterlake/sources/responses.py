@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.functions.casts import read_day_first_date
+from blotterlake.sources.landed import read_landed
 
 _RECORDS = "array<struct<data: string, valor: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,6 +20,11 @@ _DEFECT = """CASE
 END"""
 
 
+def landed_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The responses of a data folder, and the catalogue that names their codes."""
+    return read_landed(spark, data_dir, "series_responses"), read_landed(spark, data_dir, "series_catalog")
+
+
 def parse_responses(responses: DataFrame, start: date) -> DataFrame:
     """Add each response's ``records`` and, if it is not usable, its ``defect``.
 
