@@ -1,22 +1,28 @@
-"""The command line: the scheduled monthly run, single jobs, and housekeeping."""
+"""The command line: the scheduled monthly run and its stages, single jobs, and housekeeping."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.jobs import JOBS
-from blotterlake.plans.indicators.lookups import latest_downloads
+from blotterlake.plans.bronze.ingest import ingest
+from blotterlake.plans.indicators.lookups import latest_downloads, store_lookups
 from blotterlake.plans.monthly.run import run_month
+from blotterlake.plans.silver.rebuild import rebuild_silver
 from blotterlake.session import session_builder
-from blotterlake.sources.csv_extracts import csv_delivery
+from blotterlake.sources.csv_extracts import SEPARATOR, csv_delivery
+from blotterlake.sources.extracts import Delivery, as_landed
+from blotterlake.sources.landed import write_landed
 from blotterlake.sources.series_files import read_series_files, series_catalog
 from blotterlake.sources.tables import Namespace
+from blotterlake.sources.workbooks import workbook_delivery, workbook_files
+from blotterlake.sources.year_table import YearTable
 
 log = logging.getLogger(__name__)
 
@@ -30,16 +36,46 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _monthly(options: argparse.Namespace) -> None:
-    spark, config = _session(options), _config(options)
-    delivery = csv_delivery(spark, options.extracts, options.delivery, options.separator)
-    downloads = latest_downloads(read_series_files(spark, options.series), series_catalog(spark), config.series_start)
-    run_month(Namespace.open(spark, config.namespace), delivery, downloads, config)
+    """Ingest a download, refresh the indicator lookups and rebuild silver."""
+    run_month(_namespace(options), _delivery(options), _downloads(options), _config(options))
+
+
+def _bronze(options: argparse.Namespace) -> None:
+    """Only ingest a download of the yearly files."""
+    namespace = _namespace(options)
+    with namespace.exclusive_run():
+        ingest(YearTable.named(namespace, options.bronze_table), _delivery(options), _config(options))
+
+
+def _indicators(options: argparse.Namespace) -> None:
+    """Only refresh the indicator lookups."""
+    namespace = _namespace(options)
+    with namespace.exclusive_run():
+        store_lookups(namespace, _downloads(options))
+
+
+def _silver(options: argparse.Namespace) -> None:
+    """Only rebuild silver, from the stored bronze table and lookups."""
+    namespace = _namespace(options)
+    with namespace.exclusive_run():
+        rebuild_silver(namespace, _config(options))
+
+
+def _land(options: argparse.Namespace) -> None:
+    """Turn a download into a new folder of landed tables, which the single jobs read."""
+    spark, delivery = _session(), _delivery(options)
+    if not delivery.years:
+        raise FileNotFoundError(f"There are no yearly {options.format} files in {options.extracts}.")
+    write_landed(as_landed(delivery), options.data_dir, "occurrences")
+    write_landed(read_series_files(spark, options.series), options.data_dir, "series_responses")
+    write_landed(series_catalog(spark), options.data_dir, "series_catalog")
 
 
 def _run(options: argparse.Namespace) -> None:
+    """Run one job on a folder of landed tables."""
     job = JOBS[options.job]
     settings = {"config": _config(options)} if "config" in inspect.signature(job).parameters else {}
-    result = job(_session(options), options.data_dir, **settings)
+    result = job(_session(), options.data_dir, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -47,22 +83,49 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
+    """List the jobs."""
     for name, job in JOBS.items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    """Say what one job does and returns."""
+    print(inspect.getdoc(JOBS[options.job]))
+
+
 def _superseded(options: argparse.Namespace) -> None:
-    namespace = Namespace.open(_session(options), options.namespace)
+    """List the folders that a table no longer reads, and that can be deleted."""
+    namespace = _namespace(options)
     with namespace.exclusive_run():
         for folder in namespace.table(options.table).superseded_folders():
             print(folder)
 
 
-def _session(options: argparse.Namespace) -> SparkSession:
-    spark = session_builder().getOrCreate()
-    if options.namespace and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+def _unlock(options: argparse.Namespace) -> None:
+    """Free a namespace that a killed run still holds."""
+    _namespace(options).release()
+
+
+def _session() -> SparkSession:
+    return session_builder().getOrCreate()
+
+
+def _namespace(options: argparse.Namespace) -> Namespace:
+    spark = _session()
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("This session has no metastore, so later runs will not find the tables of %s", options.namespace)
-    return spark
+    return Namespace.open(spark, options.namespace)
+
+
+def _delivery(options: argparse.Namespace) -> Delivery:
+    if options.format == "csv":
+        return csv_delivery(_session(), options.extracts, options.delivery, options.separator)
+    return workbook_delivery(workbook_files(_session(), options.extracts), options.delivery)
+
+
+def _downloads(options: argparse.Namespace) -> DataFrame:
+    spark = _session()
+    return latest_downloads(read_series_files(spark, options.series), series_catalog(spark), options.series_start)
 
 
 def _config(options: argparse.Namespace) -> JobConfig:
@@ -73,37 +136,57 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotterlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    monthly = commands.add_parser("monthly", help="ingest a download, refresh the lookups and rebuild silver")
-    monthly.add_argument("extracts", help="folder of delimited yearly files, each in a folder file_year=<year>")
-    monthly.add_argument("series", help="folder of downloaded series, each in a file <code>.json")
-    monthly.add_argument("--separator", default=";", help="between the cells of the yearly files (default: ;)")
-    monthly.add_argument(
+    def add(command: Callable, *argument_groups: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for add_arguments in argument_groups:
+            add_arguments(subparser)
+        return subparser
+
+    add(_monthly, _namespace_argument, _extract_arguments, _series_argument, _config_options)
+    add(_bronze, _namespace_argument, _extract_arguments, _config_options)
+    add(_indicators, _namespace_argument, _series_argument, _config_options)
+    add(_silver, _namespace_argument, _config_options)
+    add(_land, _extract_arguments, _series_argument, _data_dir_argument)
+    run = add(_run, _job_argument, _data_dir_argument, _config_options)
+    run.add_argument("--namespace", help="where the job keeps its tables (default: a new one in scratch space)")
+    run.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
+    add(_list)
+    add(_describe, _job_argument)
+    add(_superseded, _namespace_argument).add_argument("table")
+    add(_unlock, _namespace_argument)
+    return parser
+
+
+def _namespace_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("namespace", help="catalog namespace of the tables")
+
+
+def _extract_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("extracts", help="folder of yearly files: <name with year>.xlsx, or file_year=<year>/*.csv")
+    parser.add_argument("--format", choices=["xlsx", "csv"], default="xlsx", help="of the files (default: xlsx)")
+    parser.add_argument("--separator", default=SEPARATOR, help="between the cells of csv files (default: %(default)s)")
+    parser.add_argument(
         "--delivery",
         type=int,
         default=f"{date.today():%Y%m}",
         help="number of this download; repeat it to resume a failed run (default: this year and month)",
     )
-    _add_config_options(monthly, namespace_required=True)
-    monthly.set_defaults(command=_monthly)
 
-    run = commands.add_parser("run", help="run one job on a folder of landed tables")
-    run.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs that 'list' shows")
-    run.add_argument("data_dir", help="folder with one <table>.parquet per landed table")
-    run.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
-    _add_config_options(run, namespace_required=False)
-    run.set_defaults(command=_run)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+def _series_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("series", help="folder of downloaded series, each in a file <code>.json")
 
-    superseded = commands.add_parser("superseded", help="list the folders that a table no longer reads")
-    superseded.add_argument("namespace")
-    superseded.add_argument("table")
-    superseded.set_defaults(command=_superseded)
-    return parser
+
+def _data_dir_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("data_dir", help="folder with one <table>.parquet per landed table")
+
+
+def _job_argument(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs that 'list' shows")
 
 
-def _add_config_options(parser: argparse.ArgumentParser, namespace_required: bool) -> None:
-    parser.add_argument("--namespace", required=namespace_required, help="catalog namespace of the tables")
+def _config_options(parser: argparse.ArgumentParser) -> None:
     for option, parse, default, meaning in (
         ("--start-year", int, DEFAULTS.start_year, "first yearly file to ingest"),
         ("--current-year", int, date.today().year, "the open year, which every run reloads"),
@@ -111,5 +194,7 @@ def _add_config_options(parser: argparse.ArgumentParser, namespace_required: boo
         ("--bronze-table", str, DEFAULTS.bronze_table, "name of the all-text table"),
         ("--silver-table", str, DEFAULTS.silver_table, "name of the typed and enriched table"),
         ("--archive-start-year", int, DEFAULTS.archive_start_year, "first file of the text archive to ingest"),
+        ("--last-full-month", date.fromisoformat, DEFAULTS.last_full_month, "first day of the last complete month"),
+        ("--forecast-from", date.fromisoformat, DEFAULTS.forecast_from, "first day of the first month to predict"),
     ):
         parser.add_argument(option, type=parse, default=default, help=f"{meaning} (default: %(default)s)")

@@ -23,6 +23,8 @@ class JobConfig:
         bronze_table: Name of the all-text table; a name with a dot may lie in another namespace.
         silver_table: Name of the typed and enriched table.
         archive_start_year: First file to ingest from the text archive, which has tables of its own.
+        last_full_month: The latest month that the files cover in full, named by its first day.
+        forecast_from: The first month that models predict; they learn only from earlier reports.
     """
 
     namespace: str | None = None
@@ -32,6 +34,13 @@ class JobConfig:
     bronze_table: str = "bronze_occurrences"
     silver_table: str = "silver_occurrences"
     archive_start_year: int = 2015
+    last_full_month: date = date(2025, 9, 1)
+    forecast_from: date = date(2025, 7, 1)
+
+    @property
+    def covered_months(self) -> tuple[date, date]:
+        """The first and the last month that the files cover in full."""
+        return date(self.start_year, 1, 1), self.last_full_month
 
     def for_archive(self) -> "JobConfig":
         """The same run aimed at the text archive: its first year, and tables named ``<table>_archive``."""

@@ -15,7 +15,8 @@ def split_cells(line: Column) -> Column:
     an ordinary character. Spark's CSV parser is not used because it repairs broken quoting silently.
     """
     raw_cells = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_CELL});"))
-    return F.when(~line.contains('"'), F.split(line, ";", -1)).when(line.rlike(_LINE), F.transform(raw_cells, _unquoted))
+    without_quotes = F.when(~line.contains('"'), F.split(line, ";", -1))
+    return without_quotes.when(line.rlike(_LINE), F.transform(raw_cells, _unquoted))
 
 
 def _unquoted(cell: Column) -> Column:

@@ -19,10 +19,14 @@ def rename_year_header(headers: Sequence[str | None]) -> list[str | None]:
     return [YEAR_COLUMN if i == first else header for i, header in enumerate(headers)]
 
 
+def without_accents(header: str) -> str:
+    """The header decomposed, and without its combining marks."""
+    return "".join(c for c in unicodedata.normalize("NFKD", header) if unicodedata.category(c)[0] != "M")
+
+
 def normalize_header(header: str) -> str:
     """The header without accents and with ``DESC_`` spelled out. ``DESCR_`` and letter case stay."""
-    letters = (c for c in unicodedata.normalize("NFKD", header) if unicodedata.category(c)[0] != "M")
-    return "".join(letters).replace("DESC_", "DESCRICAO_")
+    return without_accents(header).replace("DESC_", "DESCRICAO_")
 
 
 def colliding_names(names: Iterable[str | None]) -> set[str]:

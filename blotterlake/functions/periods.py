@@ -20,9 +20,14 @@ def frequency_of(series_name: str) -> str | None:
     return next((name for word, name in _FREQUENCY_WORDS.items() if word in series_name), None)
 
 
-def month_number(day: str) -> Column:
+def month_of(day: Column | str) -> Column:
+    """A day's month, named by its first day."""
+    return F.trunc(day, "month")
+
+
+def month_number(day: Column | str) -> Column:
     """Months since the start of the calendar."""
-    return F.expr(f"year({day}) * 12 + month({day}) - 1")
+    return F.year(day) * 12 + F.month(day) - 1
 
 
 def periods_begun(frequency: str, day: str) -> Column:

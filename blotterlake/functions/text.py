@@ -15,10 +15,12 @@ def cleaned(text: Column | str) -> Column:
     return F.upper(F.trim(text))
 
 
-def folded(text: Column | str) -> Column:
-    """The text without accents, case and surplus white space, for comparing spellings."""
-    decomposed = F.when(F.isnotnull(text), F.java_method(F.lit(_UNICODE_NORMALIZER), F.lit("decompose"), text, F.lit(True)))
-    unaccented = F.regexp_replace(decomposed, r"\p{M}+", "")
+def folded(column: str) -> Column:
+    """The column's text without accents, case and surplus white space, for comparing spellings."""
+    text = F.col(column)
+    decomposed = F.java_method(F.lit(_UNICODE_NORMALIZER), F.lit("decompose"), text, F.lit(True))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    unaccented = F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{M}+", "")).otherwise(text)
     return F.trim(F.regexp_replace(F.upper(unaccented), r"\s+", " "))
 
 

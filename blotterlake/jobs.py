@@ -5,8 +5,8 @@ from blotterlake.plans.economy import associations
 from blotterlake.plans.enrichment import indicators
 from blotterlake.plans.estimates import sampling, summaries
 from blotterlake.plans.indicators import history, lookups
-from blotterlake.plans.marts import totals, trends
-from blotterlake.plans.models import forecasts, offence_class, patrols, profiles
+from blotterlake.plans.marts import publication, totals, trends
+from blotterlake.plans.models import forecasts, nowcast, offence_class, patrols, profiles
 from blotterlake.plans.monthly import run
 from blotterlake.plans.quality import columns, rows
 from blotterlake.plans.repair import gazetteer, reports, spellings, values
@@ -35,6 +35,7 @@ _ALL_JOBS = (
     run.monthly_run,
     run.monthly_rerun_new_columns,
     rows.silver_key_violations,
+    rows.report_number_gaps,
     rows.silver_quarantine,
     rows.repeated_row_removal,
     rows.release_diff,
@@ -64,6 +65,7 @@ _ALL_JOBS = (
     totals.rates_per_100k,
     totals.jurisdiction_flows,
     totals.offence_pairs,
+    publication.publishable_counts,
     trends.year_over_year_change,
     trends.rolling_daily_counts,
     trends.weekday_hour_profile,
@@ -85,6 +87,7 @@ _ALL_JOBS = (
     offence_class.offence_class_model,
     forecasts.city_month_forecast,
     forecasts.cell_risk_model,
+    nowcast.offence_count_nowcast,
     patrols.patrol_centres,
     profiles.neighbourhood_profiles,
     occurrences.stream_bronze_append,

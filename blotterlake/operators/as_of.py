@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotterlake.operators.lookup import Lookup
@@ -16,6 +16,11 @@ def until_next(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     return states.withColumn("until", F.lead("since").over(Window.partitionBy(*keys).orderBy("since")))
 
 
+def in_span(time: str) -> Column:
+    """Whether the column ``time`` lies in a span, which includes its ``since`` but not its ``until``."""
+    return F.expr(f"{time} >= since AND (until IS NULL OR {time} < until)")
+
+
 def join_as_of(rows: DataFrame, spans: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Add to each row the other columns of its keys' span, ``since`` up to ``until``, that holds its ``day``.
 
@@ -31,7 +36,5 @@ def join_as_of(rows: DataFrame, spans: DataFrame, keys: Sequence[str], day: str)
         return f"unix_date(least({of_day}, DATE '{horizon}')) DIV {_PERIOD_DAYS}"
 
     listed = spans.withColumn("period", F.expr(f"explode(sequence({period('since')}, {period('until - 1')}))"))
-    joined = Lookup(listed, [*keys, "period"]).join(
-        rows.withColumn("period", F.expr(period(day))), condition=f"{day} >= since AND (until IS NULL OR {day} < until)"
-    )
-    return joined.drop("period", "since", "until")
+    placed = rows.withColumn("period", F.expr(period(day)))
+    return Lookup(listed, [*keys, "period"]).join(placed, "left", in_span(day)).drop("period", "since", "until")

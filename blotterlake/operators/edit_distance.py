@@ -1,17 +1,17 @@
 """An exact edit-distance self-join by recursive partitioning (after Pass-Join: Li et al., VLDB 2011)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotterlake.operators.frames import union_by_name
 from blotterlake.operators.lookup import Lookup
 from blotterlake.sources.scratch import checkpointed, written
 
-BUCKET_NAMES = 64
+BUCKET_NAMES = 128
 
 
 def similar_names(names: DataFrame, max_edits: int, bucket_names: int = BUCKET_NAMES) -> DataFrame:
-    """All pairs of names in one ``scope`` that are at most ``max_edits`` edits apart.
+    """The pairs of names in one ``scope`` that are at most ``max_edits`` edits apart.
 
     If a name is cut into ``max_edits + 1`` pieces, a near match holds one of them unchanged and close
     to the same place, so only names that share a piece are compared. Many names share pieces such as
@@ -20,6 +20,8 @@ def similar_names(names: DataFrame, max_edits: int, bucket_names: int = BUCKET_N
 
     Args:
         names: One row per ``scope`` and ``name``, with a ``payload`` of any type to carry along.
+        max_edits: The most insertions, deletions and substitutions of single code points.
+        bucket_names: Trades comparisons against passes; the result is the same for any value.
 
     Returns:
         ``scope``, ``name_a``, ``payload_a``, ``name_b``, ``payload_b`` and ``distance``, with
@@ -27,21 +29,21 @@ def similar_names(names: DataFrame, max_edits: int, bucket_names: int = BUCKET_N
     """
     whole = checkpointed(names).selectExpr("scope", "name", "payload", "xxhash64(scope) AS bucket", "name AS rest")
     # ``width`` is the length of what is left of the shorter name; a name seeks one no longer than itself.
-    listed = whole.withColumn("width", F.length("rest"))
-    seekers = whole.withColumn("width", F.expr(f"explode(sequence(greatest(length(rest) - {max_edits}, 0), length(rest)))"))
+    length = F.length("rest")
+    listed = whole.withColumn("width", length)
+    seekers = whole.withColumn("width", F.explode(F.sequence(F.greatest(length - max_edits, F.lit(0)), length)))
 
     found = []
     while True:
         listed, seekers = _cut(listed, max_edits, shifts=0), _cut(seekers, max_edits, shifts=max_edits)
         # Names that share all but ``max_edits`` letters match one another anyway, and cannot be cut further.
-        crowded = Lookup(_crowded_buckets(listed.where(f"width > {max_edits}"), bucket_names), ["bucket"])
+        crowded = Lookup(_crowded_buckets(listed.where(F.col("width") > max_edits), bucket_names), ["bucket"])
         if crowded.row_count == 0:
-            found.append(_compare(listed, seekers, max_edits))
-            return union_by_name(found).distinct()
+            return union_by_name([*found, _compare(listed, seekers, max_edits)]).distinct()
 
-        sides = (listed, seekers)
-        found.append(_compare(*(crowded.join(side, "left_anti") for side in sides), max_edits))
-        listed, seekers = (written(_trim(crowded.join(side, "inner"))) for side in sides)
+        found.append(_compare(crowded.join(listed, "left_anti"), crowded.join(seekers, "left_anti"), max_edits))
+        listed = written(_trim(crowded.join(listed, "inner")))
+        seekers = written(_trim(crowded.join(seekers, "inner")))
 
 
 def _cut(entries: DataFrame, max_edits: int, shifts: int) -> DataFrame:
@@ -73,38 +75,36 @@ def _cut(entries: DataFrame, max_edits: int, shifts: int) -> DataFrame:
 
 def _crowded_buckets(listed: DataFrame, bucket_names: int) -> DataFrame:
     """The buckets with too many names, and the lengths of the ``head`` and ``tail`` that all their rests share."""
-
-    def shared_start(text: str) -> str:
-        same = f"zip_with(split(min({text}), ''), split(max({text}), ''), (one, other) -> one <=> other)"
-        return f"int(array_position(array_append({same}, false), false)) - 1"
-
     buckets = listed.groupBy("bucket").agg(
         F.count("*").alias("names"),
-        F.expr(shared_start("rest")).alias("head"),
-        F.expr(shared_start("reverse(rest)")).alias("tail"),
+        _shared_start(F.col("rest")).alias("head"),
+        _shared_start(F.reverse("rest")).alias("tail"),
     )
-    return buckets.where(f"names > {bucket_names}").drop("names")
+    return buckets.where(F.col("names") > bucket_names).drop("names")
+
+
+def _shared_start(text: Column) -> Column:
+    """How many first letters all texts of a group share: as many as the least and the greatest do."""
+    same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(same, False), False).cast("int") - 1
 
 
 def _trim(entries: DataFrame) -> DataFrame:
     """Drop the head and tail. Cutting equally many letters off two texts never moves them further apart."""
-    trimmed = {"rest": F.expr("substr(rest, head + 1, length(rest) - head - tail)"), "width": F.expr("width - head - tail")}
-    return entries.withColumns(trimmed).drop("head", "tail")
+    rest = F.expr("substr(rest, head + 1, length(rest) - head - tail)")
+    return entries.withColumns({"rest": rest, "width": F.expr("width - head - tail")}).drop("head", "tail")
 
 
 def _compare(listed: DataFrame, seekers: DataFrame, max_edits: int) -> DataFrame:
-    one, other = (
-        side.selectExpr("bucket", "scope", f"struct(name, payload) AS {role}")
-        for side, role in ((seekers, "one"), (listed, "other"))
-    )
-    # Names of equal length find each other both ways; one way is enough.
-    met = one.join(other.hint("merge"), ["bucket", "scope"]).where(
-        "one.name > other.name OR length(one.name) > length(other.name)"
-    )
-    close = met.withColumn("distance", F.levenshtein("one.name", "other.name", max_edits)).where("distance > 0")
-    ordered = close.selectExpr(
-        "scope", "if(one.name < other.name, one, other) AS a", "if(one.name < other.name, other, one) AS b", "distance"
-    )
-    return ordered.selectExpr(
-        "scope", "a.name AS name_a", "a.payload AS payload_a", "b.name AS name_b", "b.payload AS payload_b", "distance"
+    one = seekers.select("bucket", "scope", F.struct("name", "payload").alias("one"))
+    other = listed.select("bucket", "scope", F.struct("name", "payload").alias("other"))
+    return (
+        one.join(other.hint("merge"), ["bucket", "scope"])
+        # Names of equal length find each other both ways; one way is enough.
+        .where("one.name > other.name OR length(one.name) > length(other.name)")
+        .withColumn("distance", F.levenshtein("one.name", "other.name", max_edits))
+        .where("distance > 0")
+        .withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})
+        .select("scope", "a.*", "b.*", "distance")
+        .toDF("scope", "name_a", "payload_a", "name_b", "payload_b", "distance")
     )

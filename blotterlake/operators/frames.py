@@ -22,8 +22,8 @@ def with_schema(rows: DataFrame, schema: str) -> DataFrame:
     present = {name.lower() for name in rows.columns}
     columns = []
     for field in StructType.fromDDL(schema):
-        value = quoted(field.name) if field.name.lower() in present else f"CAST(NULL AS {field.dataType.simpleString()})"
-        columns.append(f"{value} AS {quoted(field.name)}")
+        name, null = quoted(field.name), f"CAST(NULL AS {field.dataType.simpleString()})"
+        columns.append(f"{name if field.name.lower() in present else null} AS {name}")
     return rows.selectExpr(*columns)
 
 

@@ -26,7 +26,8 @@ def best_clustering(
     origin = np.average(distinct, axis=0, weights=weights)
     distinct = distinct - origin
     random = np.random.default_rng(0)
-    starts = [*(start - origin for start in starts), *(_drawn_start(distinct, weights, k, random) for _ in range(restarts))]
+    starts = [start - origin for start in starts]
+    starts += [_drawn_start(distinct, weights, k, random) for _ in range(restarts)]
     _, centres, labels = min((_lloyd(distinct, weights, start) for start in starts), key=lambda fit: fit[0])
     return centres + origin, labels[position]
 
@@ -34,10 +35,13 @@ def best_clustering(
 def band_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     """The means of ``k`` bands of equal weight, cut from the points in order of their coordinates."""
     order = np.lexsort(points.T[::-1])
-    weight_so_far = np.concatenate([[0], np.cumsum(weights[order])])
-    cuts = np.linspace(0, weight_so_far[-1], k + 1)
-    sums = (np.interp(cuts, weight_so_far, np.concatenate([[0], np.cumsum((axis * weights)[order])])) for axis in points.T)
-    return np.column_stack([np.diff(sum_at_cut) / np.diff(cuts) for sum_at_cut in sums])
+
+    def running_sum(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(values[order])])
+
+    cuts = np.linspace(0, weights.sum(), k + 1)
+    sums_at_cuts = (np.interp(cuts, running_sum(weights), running_sum(axis * weights)) for axis in points.T)
+    return np.column_stack([np.diff(sums) / np.diff(cuts) for sums in sums_at_cuts])
 
 
 def _drawn_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

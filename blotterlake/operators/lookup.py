@@ -40,15 +40,16 @@ class Lookup:
         self._keys = list(keys)
         self._equals = "<=>" if null_keys_match else "="
 
-    def join(self, rows: DataFrame, how: str = "left", condition: str = "true") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "left", condition: Column | None = None) -> DataFrame:
         """Join the lookup's other columns to the rows.
 
         Args:
             rows: The large side, with the key columns under the same names. The rows of a crowded key
                 can be spread only if they differ in some column, such as an id.
             how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-            condition: What a lookup row must satisfy besides the keys, as SQL over both sides.
+            condition: What a lookup row must satisfy besides the keys, over the columns of both sides.
         """
+        condition = F.lit(True) if condition is None else condition
         if self._fits_in_memory:
             return self._join_on(self._keys, rows, F.broadcast(self.frame), how, condition)
 
@@ -59,11 +60,10 @@ class Lookup:
         copied = self._salted(self.frame, hot, F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
         return self._join_on([*self._keys, "salt"], spread, copied.hint("merge"), how, condition).drop("salt")
 
-    def _join_on(self, keys: list[str], rows: DataFrame, lookup: DataFrame, how: str, condition: str) -> DataFrame:
+    def _join_on(self, keys: list[str], rows: DataFrame, lookup: DataFrame, how: str, condition: Column) -> DataFrame:
         renamed = {key: f"lookup_{key}" for key in keys}
-        equal_keys = " AND ".join(f"{key} {self._equals} {other}" for key, other in renamed.items())
-        joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(f"{equal_keys} AND ({condition})"), how)
-        return joined.drop(*renamed.values())
+        equal_keys = F.expr(" AND ".join(f"{key} {self._equals} {other}" for key, other in renamed.items()))
+        return rows.join(lookup.withColumnsRenamed(renamed), equal_keys & condition, how).drop(*renamed.values())
 
     def _salted(self, side: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
         sized = side.join(F.broadcast(hot), F.xxhash64(*self._keys) == F.col("key_hash"), "left")

@@ -1,30 +1,41 @@
 """Running aggregates over ordered groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotterlake.operators.lookup import Lookup
 from blotterlake.sources.scratch import checkpointed
 
-_COMBINE = {"min": "least({0}, {1})", "max": "greatest({0}, {1})", "sum": "coalesce({0} + {1}, {0}, {1})"}
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Running:
-    """The ``min``, ``max`` or ``sum`` of a SQL value over the rows of a group before the current one.
+    """An aggregate of ``value`` over the rows of a group before the current one.
 
     With ``after`` it covers the rows after it instead. It is null where there are no such values.
     """
 
-    function: str
-    value: str
+    function: Literal["min", "max", "sum"]
+    value: Column
     after: bool = False
 
+    def aggregate(self) -> Column:
+        """The aggregate over whatever rows it is given."""
+        return F.call_function(self.function, self.value)
+
+    def combine(self, one: Column, other: Column) -> Column:
+        """The aggregate over two sets of rows, from that over each."""
+        if self.function == "sum":
+            return F.coalesce(one + other, one, other)
+        return F.least(one, other) if self.function == "min" else F.greatest(one, other)
 
-def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], split: bool, **columns: Running) -> DataFrame:
+
+def scan_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], split: bool, **columns: Running
+) -> DataFrame:
     """Add running aggregates per ``keys``, whose rows ``order`` must order totally.
 
     Without ``split`` this is a window. With it, the sorted rows are cut into slices of even size, so
@@ -34,26 +45,23 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], spli
     if not split:
         return _scan(rows, keys, order, columns)
 
+    # The checkpoint fixes each row's slice, which a recomputation could draw differently.
     sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
     slice_keys = [*keys, "slice"]
-    summaries = sliced.groupBy(*slice_keys).agg(
-        *(F.expr(f"{running.function}({running.value}) AS whole_{name}") for name, running in columns.items())
-    )
-    carried = {f"carried_{name}": replace(running, value=f"whole_{name}") for name, running in columns.items()}
-    border_groups = _scan(summaries, keys, ["slice"], carried).dropna("all", subset=list(carried))
-    joined = Lookup(border_groups.select(*slice_keys, *carried), slice_keys, null_keys_match=True).join(
-        _scan(sliced, slice_keys, order, columns)
-    )
-    combined = {name: F.expr(_COMBINE[running.function].format(name, f"carried_{name}")) for name, running in columns.items()}
-    return joined.withColumns(combined).drop(*carried)
-
-
-def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
-    # Spark recomputes a frame that reaches to the group's end for every row, so "after" sorts backwards.
-    def window(running: Running) -> str:
-        ordering = ", ".join(f"{name} {'DESC' if running.after else 'ASC'}" for name in order)
-        return f"PARTITION BY {', '.join(keys)} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    return rows.withColumns(
-        {name: F.expr(f"{running.function}({running.value}) OVER ({window(running)})") for name, running in columns.items()}
-    )
+    summaries = sliced.groupBy(*slice_keys).agg(*(running.aggregate().alias(name) for name, running in columns.items()))
+    carried = {f"carried_{name}": replace(running, value=F.col(name)) for name, running in columns.items()}
+    straddling = _scan(summaries, keys, ["slice"], carried).dropna("all", subset=list(carried))
+
+    other_slices = Lookup(straddling.select(*slice_keys, *carried), slice_keys, null_keys_match=True)
+    scanned = other_slices.join(_scan(sliced, slice_keys, order, columns))
+    combined = {name: running.combine(F.col(name), F.col(f"carried_{name}")) for name, running in columns.items()}
+    return scanned.withColumns(combined).drop("slice", *carried)
+
+
+def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    def so_far(running: Running) -> Column:
+        # Spark recomputes a frame that reaches to the group's end for every row, so "after" sorts backwards.
+        ordered = Window.partitionBy(*keys).orderBy(*map(F.desc if running.after else F.asc, order))
+        return running.aggregate().over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+    return rows.withColumns({name: so_far(running) for name, running in columns.items()})

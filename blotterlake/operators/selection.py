@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotterlake.config import task_rows
@@ -11,7 +11,7 @@ from blotterlake.operators.lookup import Lookup
 _BITS_PER_PASS = 18
 
 
-def select_by_rank(rows: DataFrame, keys: Sequence[str], rank: str, low_bits: int) -> DataFrame:
+def select_by_rank(rows: DataFrame, keys: Sequence[str], rank: Column, low_bits: int) -> DataFrame:
     """Each group's ``value`` of a given rank, such as its median, with its number of ``group_rows``.
 
     A histogram of the values' high bits shows which bucket holds that rank. Only that bucket's rows are
@@ -21,7 +21,7 @@ def select_by_rank(rows: DataFrame, keys: Sequence[str], rank: str, low_bits: in
         rows: The key columns, a bigint ``value`` and a ``row_id``. They are read once per pass,
             usually twice.
         keys: The group columns; null is a key of its own.
-        rank: SQL over ``group_rows`` for the wanted position, counted from 1 in ascending order.
+        rank: The wanted position, counted from 1 in ascending order, in terms of ``group_rows``.
         low_bits: How many bits the first histogram ignores. Choose it to leave some thousands of
             buckets per group.
     """
@@ -30,7 +30,7 @@ def select_by_rank(rows: DataFrame, keys: Sequence[str], rank: str, low_bits: in
 
     rows = rows.withColumn("bucket", F.shiftright("value", low_bits))
     histogram = rows.groupBy(*keys, "bucket").count()
-    histogram = histogram.withColumn("group_rows", F.sum("count").over(group)).withColumn("rank", F.expr(rank))
+    histogram = histogram.withColumn("group_rows", F.sum("count").over(group)).withColumn("rank", rank)
     while True:
         chosen = histogram.withColumn("rank", F.col("rank") - rows_before).where("rank BETWEEN 1 AND count")
         if low_bits == 0:

@@ -33,6 +33,9 @@ def load_archive(namespace: Namespace, archive: Archive, config: JobConfig) -> Y
 
 
 def bronze_archive_load(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Ingest the text archive into one all-text table, and return its main columns."""
+    """Ingest the text archive into one all-text table, and return its main columns.
+
+    Files unite by column name, ignoring case but not accents. ``filled_cells`` counts all of a line's.
+    """
     bronze = load_archive(Namespace.open(spark, config.namespace), Archive.read(spark, data_dir), config.for_archive())
     return bronze.read_as(_MAIN_COLUMNS).withColumnsRenamed(_ACCENTED_COLUMNS)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.names import rename_year_header
+from blotterlake.operators.frames import local_frame
 from blotterlake.session import side_by_side
 from blotterlake.sources.extracts import Delivery, landed_bronze, landed_delivery
 from blotterlake.sources.landed import ADDED_COLUMNS, SOURCE_COLUMNS, extract_schema
 from blotterlake.sources.scratch import checkpointed
-from blotterlake.sources.tables import Namespace
-from blotterlake.sources.year_table import YEAR_KEY, YearTable, with_year_key
+from blotterlake.sources.tables import Namespace, Staged
+from blotterlake.sources.year_table import OTHER_YEARS, YEAR_KEY, YearTable, with_year_key
 
 log = logging.getLogger(__name__)
 
@@ -56,37 +57,51 @@ def ingest(bronze: YearTable, delivery: Delivery, config: JobConfig) -> list[int
     The files are written side by side but published in order, because a file can bring rows of a later
     year, which then counts as loaded. A failed write raises, with all earlier years in place.
     """
+    listed = delivery.years | delivery.earlier_years
 
     def due(years: Collection[int]) -> list[int]:
-        listed, loaded = delivery.years | delivery.earlier_years, bronze.loaded_years()
-        return [year for year in sorted(years) if action_for(year, listed, loaded, config) in (Action.LOAD, Action.RELOAD)]
+        loaded = bronze.loaded_years()
+        return sorted(y for y in years if action_for(y, listed, loaded, config) in (Action.LOAD, Action.RELOAD))
+
+    def stage(year: int) -> Staged:
+        return bronze.stage(delivery.read(year).withColumn("delivery", F.lit(delivery.number)))
 
-    files = {year: delivery.read(year).withColumn("delivery", F.lit(delivery.number)) for year in due(delivery.years)}
     published = []
-    with side_by_side(bronze.spark, lambda year: bronze.stage(files[year]), files) as staged:
-        for year in files:
+    with side_by_side(bronze.spark, stage, due(delivery.years)) as writes:
+        for year, write in writes.items():
             if due([year]):
-                bronze.publish_year(staged[year].result(), year)
+                bronze.publish_year(write.result(), year)
                 published.append(year)
-    log.info("Delivery %d offered %s; loaded %s into %s", delivery.number, sorted(delivery.years), published, bronze.name)
+            else:
+                log.warning("The file of %d is skipped: an earlier file brought rows that state this year", year)
+    log.info("Delivery %d offered %s; %s took %s", delivery.number, sorted(delivery.years), bronze.name, published)
     return published
 
 
 def plan_ingestion(offered: DataFrame, stored: DataFrame, config: JobConfig) -> DataFrame:
     """One row per offered file: its size, its rows of other years, what bronze holds and the action."""
-    in_files = offered.selectExpr("file_year", "1 AS file_rows", "int(ano != string(file_year)) AS foreign_rows", "0 AS bronze_rows")
-    in_bronze = with_year_key(stored).where(f"{YEAR_KEY} != 0").selectExpr(YEAR_KEY, "0", "0", "1")
-    totals = (F.sum(name).alias(name) for name in in_files.columns[1:])
-    years = checkpointed(in_files.union(in_bronze).groupBy("file_year").agg(*totals).where("file_rows > 0"))
-
-    bronze_rows = dict(years.select("file_year", "bronze_rows").collect())
-    loaded = {year for year, rows in bronze_rows.items() if rows}
-    actions = (F.lit(item) for year in bronze_rows for item in (year, action_for(year, bronze_rows, loaded, config).value))
-    return years.withColumn("action", F.create_map(*actions).cast("map<int,string>")[F.col("file_year")])
+    files = offered.groupBy("file_year").agg(
+        F.count("*").alias("file_rows"), F.count_if(F.expr("ano != string(file_year)")).alias("foreign_rows")
+    )
+    held = (
+        with_year_key(stored)
+        .where(F.col(YEAR_KEY) != OTHER_YEARS)
+        .groupBy(F.col(YEAR_KEY).alias("file_year"))
+        .agg(F.count("*").alias("bronze_rows"))
+    )
+    counted = checkpointed(files.join(held, "file_year", "left").fillna({"bronze_rows": 0}))
+
+    listed = dict(counted.select("file_year", "bronze_rows").collect())
+    loaded = {year for year, bronze_rows in listed.items() if bronze_rows}
+    actions = [(year, action_for(year, listed, loaded, config).value) for year in listed]
+    return counted.join(local_frame(counted.sparkSession, actions, "file_year int, action string"), "file_year")
 
 
 def bronze_first_load(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Ingest the yearly files into a new bronze table, and return it with every value as it arrived."""
+    """Ingest the yearly files into a new bronze table, and return it with every value as it arrived.
+
+    Files are taken from the start year to the current one, and stop at the first year that has none.
+    """
     bronze = YearTable.named(Namespace.open(spark, config.namespace), config.bronze_table)
     ingest(bronze, landed_delivery(spark, data_dir), config)
     return bronze.read_as(BRONZE_SCHEMA)
@@ -105,5 +120,8 @@ def bronze_monthly_refresh(spark: SparkSession, data_dir: str, config: JobConfig
 
 
 def bronze_load_plan(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Dry run: what ingesting the first download would do to a bronze that holds only the second."""
+    """Dry run: what ingesting the first download would do to a bronze that holds only the second.
+
+    One row per yearly file with the ``action`` that it would get. Nothing is written.
+    """
     return plan_ingestion(landed_bronze(spark, data_dir, 1), landed_bronze(spark, data_dir, 2), config)

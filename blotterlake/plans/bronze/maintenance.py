@@ -47,7 +47,10 @@ def _existing_bronze(spark: SparkSession, data_dir: str, config: JobConfig) -> Y
 def bronze_sheet_backfill(
     spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS, year: int = 2021
 ) -> DataFrame:
-    """Add the typed sheet of an earlier year to bronze, and return bronze with each row's ``origin``."""
+    """Add the typed sheet of an earlier year to bronze, and return bronze with each row's ``origin``.
+
+    Cells become the text that a yearly file would hold, with ``nan`` and ``NaT`` for gaps.
+    """
     bronze, sheet = _existing_bronze(spark, data_dir, config), f"sheet_{year}"
     backfill_sheet(bronze, read_as_found(spark, data_dir, sheet), year)
     origin = f"if(delivery = {BACKFILL_DELIVERY}, concat('sheet_', file_year), 'occurrences') AS origin"
@@ -57,7 +60,10 @@ def bronze_sheet_backfill(
 def bronze_reload_by_file(
     spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS, reloads: int = 2
 ) -> DataFrame:
-    """Reload the current year's file into bronze, repeatedly, without piling up rows."""
+    """Reload the current year's file into bronze, repeatedly, without piling up rows.
+
+    Returns bronze. Rows of other files stay, even those that state the current year.
+    """
     bronze, reissued = _existing_bronze(spark, data_dir, config), landed_bronze(spark, data_dir, 2)
     for _ in range(reloads):
         reload_file(bronze, reissued, config.current_year)
@@ -65,7 +71,10 @@ def bronze_reload_by_file(
 
 
 def extract_csv_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export the yearly files as delimited text to a new folder, and return what reading them gives."""
+    """Export the yearly files as delimited text to a new folder, and return what reading them gives.
+
+    Nothing is lost on the way: nulls, empty texts, outer blanks, quotes and line breaks all survive.
+    """
     folder = folder or new_folder(spark, "extracts")
     write_csv_extracts(read_landed(spark, data_dir, "occurrences"), folder)
     if not partition_folders(spark, folder, ["file_year"]):

@@ -7,10 +7,13 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
+from blotterlake.functions.aggregates import sum_if
 from blotterlake.functions.casts import read_decimal
+from blotterlake.functions.periods import month_of
 from blotterlake.functions.text import are_named
 from blotterlake.operators.lookup import Lookup
 from blotterlake.operators.poisson import fit_poisson
@@ -18,8 +21,6 @@ from blotterlake.plans.indicators.lookups import INDICATORS, landed_indicators
 from blotterlake.plans.series.points import month_end_values, read_points
 from blotterlake.plans.silver.rules import REPORT_DATE, read_silver
 
-# The first and last month that the yearly files cover in full.
-STUDY_MONTHS = (date(2022, 1, 1), date(2025, 9, 1))
 LONGEST_LAG_MONTHS = 6
 MIN_ACTIVE_DAYS = 100
 
@@ -27,58 +28,75 @@ _CONDITIONS = ("selic", "ipca", "weekend")
 _COEFFICIENTS = ("intercept", *(f"{name}_coef" for name in _CONDITIONS))
 
 
-def lagged_correlations(silver: DataFrame, indicators: DataFrame, study: tuple[date, date] = STUDY_MONTHS) -> DataFrame:
+def lagged_correlations(silver: DataFrame, indicators: DataFrame, study: tuple[date, date]) -> DataFrame:
     """Pearson correlation of each heading's monthly count with each indicator's mean, some months earlier.
 
-    It is null with fewer than three months in common, or if either side is constant.
+    ``study`` names the first and last month of counts. The correlation is null with fewer than three
+    months in common, or if either side is constant.
     """
-    study_months = "explode(sequence(DATE '{}', DATE '{}', INTERVAL 1 MONTH)) AS month".format(*study)
+    study_month = F.explode(F.sequence(*map(F.lit, study), F.expr("INTERVAL 1 MONTH")))
+    means = Lookup(_lagged_means(indicators, study_month), ["month"])
+    pairs = means.join(_monthly_counts(silver, study_month)).withColumn("y", F.when(F.isnotnull("x"), F.col("count")))
+    defined = F.expr("count(x) >= 3 AND min(x) < max(x) AND min(y) < max(y)")
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    return pairs.groupBy("rubrica", "indicator", "lag_months").agg(
+        F.count("x").cast("int").alias("months"), F.when(defined, pearson).alias("correlation")
+    )
+
 
-    values = indicators.unpivot("data", list(INDICATORS), "indicator", "valor")
-    means = values.groupBy("indicator", F.trunc("data", "month").alias("earlier")).agg(
-        F.avg(read_decimal(F.col("valor"))).cast("double").alias("x")
+def _lagged_means(indicators: DataFrame, study_month: Column) -> DataFrame:
+    """Per indicator, lag and study month, the indicator's mean ``x`` over the month that long before."""
+    means = (
+        indicators.unpivot("data", list(INDICATORS), "indicator", "valor")
+        .groupBy("indicator", month_of("data").alias("earlier"))
+        .agg(F.avg(read_decimal(F.col("valor"))).cast("double").alias("x"))
     )
-    lags = (
-        silver.sparkSession.range(0, LONGEST_LAG_MONTHS + 1, numPartitions=1)
-        .selectExpr("int(id) AS lag_months", f"explode(array{INDICATORS}) AS indicator")
-        .selectExpr("*", study_months)
+    return (
+        indicators.sparkSession.range(0, LONGEST_LAG_MONTHS + 1, numPartitions=1)
+        .select(F.col("id").cast("int").alias("lag_months"), F.explode(F.lit(list(INDICATORS))).alias("indicator"))
+        .withColumn("month", study_month)
+        .withColumn("earlier", F.add_months("month", -F.col("lag_months")))
+        .join(means, ["indicator", "earlier"], "left")
     )
-    lagged = lags.withColumn("earlier", F.expr("add_months(month, -lag_months)")).join(means, ["indicator", "earlier"], "left")
 
-    counts = silver.where(are_named("rubrica")).groupBy("rubrica", F.trunc(REPORT_DATE, "month").alias("month")).count()
-    by_month = "map_from_entries(collect_list(struct(month, count)) FILTER (WHERE month IS NOT NULL)) AS by_month"
-    months = counts.groupBy("rubrica").agg(F.expr(by_month)).selectExpr("*", study_months)
-    series = months.selectExpr("rubrica", "month", "coalesce(by_month[month], 0) AS count")
 
-    pairs = Lookup(lagged, ["month"]).join(series).withColumn("y", F.expr("if(x IS NULL, NULL, count)"))
-    defined = "count(x) >= 3 AND min(x) < max(x) AND min(y) < max(y)"
-    return pairs.groupBy("rubrica", "indicator", "lag_months").agg(
-        F.expr("int(count(x)) AS months"),
-        F.expr(f"if({defined}, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL) AS correlation"),
+def _monthly_counts(silver: DataFrame, study_month: Column) -> DataFrame:
+    """Each heading's ``count`` in every study month."""
+    dated_count = F.when(F.isnotnull("month"), F.struct("month", "count"))
+    return (
+        silver.where(are_named("rubrica"))
+        .groupBy("rubrica", month_of(REPORT_DATE).alias("month"))
+        .count()
+        .groupBy("rubrica")
+        .agg(F.map_from_entries(F.collect_list(dated_count)).alias("by_month"))
+        .withColumn("month", study_month)
+        .selectExpr("rubrica", "month", "coalesce(by_month[month], 0) AS count")
     )
 
 
-def within_city_slopes(silver: DataFrame, monthly: DataFrame, study: tuple[date, date] = STUDY_MONTHS) -> DataFrame:
+def within_city_slopes(silver: DataFrame, monthly: DataFrame, study: tuple[date, date]) -> DataFrame:
     """Per heading, the least-squares slope of a city's monthly count on its ``value``, with a level per city.
 
     With each city's mean taken out of the values, the slope is sum(x * y) / sum(x * x). Months without
     rows add nothing to that, so the panel need not be filled with zeros for every heading.
     """
-    entries = monthly.where(F.col("month").between(*study)).dropna(subset="value")
-    city = Window.partitionBy("cidade")
-    # In decimals, a value that equals its city's mean gives exactly zero.
-    deviation = (F.col("value") * F.col("months") - F.sum("value").over(city)).cast("double") / F.col("months")
-    centred = entries.withColumn("months", F.count("*").over(city).cast("int")).withColumn("x", deviation)
+    city, value, months = Window.partitionBy("cidade"), F.col("value"), F.col("months")
+    centred = (
+        monthly.where(F.col("month").between(*study) & value.isNotNull())
+        .withColumn("months", F.count("*").over(city).cast("int"))
+        # In decimals, a value that equals its city's mean gives exactly zero.
+        .withColumn("x", (value * months - F.sum(value).over(city)).cast("double") / months)
+    )
     panel = Lookup(centred.select("cidade", "month", "x"), ["cidade", "month"])
-    cities, size, spread = panel.frame.selectExpr("count(DISTINCT cidade)", "count(*)", "coalesce(sum(x * x), 0)").first()
+    cities, entries, spread = panel.frame.selectExpr("count(DISTINCT cidade)", "count(*)", "sum(x * x)").first()
 
     named = silver.where(are_named("rubrica"))
-    counts = named.groupBy("rubrica", "cidade", F.trunc(REPORT_DATE, "month").alias("month")).count()
-    return panel.join(counts).groupBy("rubrica").agg(
+    counts = panel.join(named.groupBy("rubrica", "cidade", month_of(REPORT_DATE).alias("month")).count())
+    return counts.groupBy("rubrica").agg(
         F.lit(cities).cast("bigint").alias("cities"),
-        F.lit(size).cast("bigint").alias("entries"),
-        F.expr("sum(if(x IS NULL, 0, count)) AS row_count"),
-        F.try_divide(F.expr("sum(coalesce(x, 0) * count)"), F.lit(spread)).alias("slope"),
+        F.lit(entries).cast("bigint").alias("entries"),
+        sum_if("x IS NOT NULL").alias("row_count"),
+        F.try_divide(F.expr("sum(coalesce(x, 0) * count)"), F.lit(spread or 0.0)).alias("slope"),
     )
 
 
@@ -92,38 +110,56 @@ def daily_count_models(silver: DataFrame, indicators: DataFrame, min_active_days
         F.col("data").alias(REPORT_DATE),
         read_decimal(F.col("selic_meta_anual")).cast("double").alias("selic"),
         read_decimal(F.col("ipca_mensal")).cast("double").alias("ipca"),
-        F.expr("double(weekday(data) >= 5) AS weekend"),
+        (F.weekday("data") >= 5).cast("double").alias("weekend"),
     )
     study_days = Lookup(conditions.dropna(), [REPORT_DATE])
-    days_under = {tuple(row[:-1]): row[-1] for row in sorted(study_days.frame.groupBy(*_CONDITIONS).count().collect())}
+    pools = np.array(sorted(study_days.frame.groupBy(*_CONDITIONS).count().collect()))
 
-    def fit(days: pa.Table) -> pa.Table:
-        rows_under = dict.fromkeys(days_under, 0)
-        for *condition, count in zip(*(days[name].to_pylist() for name in (*_CONDITIONS, "count"))):
-            rows_under[tuple(condition)] += count
-        inputs, exposure, counts = (np.array(list(values)) for values in (days_under, days_under.values(), rows_under.values()))
-        beta = fit_poisson(inputs, exposure, counts)
-        coefficients = {name: pa.array([None if beta is None else beta[i]], pa.float64()) for i, name in enumerate(_COEFFICIENTS)}
-        return pa.table({"rubrica": days["rubrica"][:1], "day_count": [exposure.sum()], "row_count": [counts.sum()], **coefficients})
+    def fit(heading: pa.Table) -> pa.Table:
+        inputs, days = pools[:, :-1], pools[:, -1]
+        seen = {tuple(pool[name] for name in _CONDITIONS): pool["rows"] for pool in heading.to_pylist()}
+        counts = np.array([seen.get(tuple(condition), 0) for condition in inputs])
+        beta = pa.array([fit_poisson(inputs, days, counts)], pa.list_(pa.float64()))
+        totals = {"day_count": [int(days.sum())], "row_count": [int(counts.sum())]}
+        return pa.table({"rubrica": heading["rubrica"][:1], **totals, "beta": beta})
 
     daily = silver.where(are_named("rubrica")).groupBy("rubrica", REPORT_DATE).count()
-    active = study_days.join(daily, "inner")
-    frequent = active.withColumn("days", F.count("*").over(Window.partitionBy("rubrica"))).where(f"days >= {min_active_days}")
-    schema = ", ".join(["rubrica string, day_count bigint, row_count bigint", *(f"{name} double" for name in _COEFFICIENTS)])
-    return frequent.groupBy("rubrica").applyInArrow(fit, schema)
+    fitted = (
+        study_days.join(daily, "inner")
+        .groupBy("rubrica", *_CONDITIONS)
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("days"))
+        .withColumn("active_days", F.sum("days").over(Window.partitionBy("rubrica")))
+        .where(F.col("active_days") >= min_active_days)
+        .groupBy("rubrica")
+        .applyInArrow(fit, "rubrica string, day_count bigint, row_count bigint, beta array<double>")
+    )
+    return fitted.withColumns({name: F.col("beta")[i] for i, name in enumerate(_COEFFICIENTS)}).drop("beta")
 
 
-def indicator_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how each offence's monthly count moves with each indicator, up to six months earlier."""
-    return lagged_correlations(read_silver(spark, data_dir, "rubrica", REPORT_DATE), landed_indicators(spark, data_dir))
+def indicator_lag_correlation(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Measure how each offence's monthly count moves with each indicator, up to six months earlier.
 
+    One row per heading, indicator and lag, with the number of ``months`` that the correlation rests on.
+    """
+    silver = read_silver(spark, data_dir, "rubrica", REPORT_DATE)
+    return lagged_correlations(silver, landed_indicators(spark, data_dir, config.series_start), config.covered_months)
+
+
+def city_panel_regression(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Estimate how each offence's monthly count moves with local employment, within cities.
+
+    One row per heading. Each city has a level of its own, so a city's size does not pass for an effect.
+    """
+    silver = read_silver(spark, data_dir, "rubrica", "cidade", REPORT_DATE)
+    employment = month_end_values(read_points(spark, data_dir, "Emprego_Mensal"), config.series_start)
+    return within_city_slopes(silver, employment, config.covered_months)
 
-def city_panel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how each offence's monthly count moves with local employment, within cities."""
-    employment = month_end_values(read_points(spark, data_dir, "Emprego_Mensal"))
-    return within_city_slopes(read_silver(spark, data_dir, "rubrica", "cidade", REPORT_DATE), employment)
 
+def indicator_count_regression(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Fit each offence's daily count to the interest rate target and inflation, allowing for weekends.
 
-def indicator_count_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each offence's daily count to the interest rate target and inflation, allowing for weekends."""
-    return daily_count_models(read_silver(spark, data_dir, "rubrica", REPORT_DATE), landed_indicators(spark, data_dir))
+    One row per heading seen on at least 100 days that have both indicators. The coefficients are those
+    of a log-linear Poisson model, and are null where the data do not determine them.
+    """
+    silver = read_silver(spark, data_dir, "rubrica", REPORT_DATE)
+    return daily_count_models(silver, landed_indicators(spark, data_dir, config.series_start))

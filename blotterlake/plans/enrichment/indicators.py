@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotterlake.config import DEFAULTS
+from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.casts import read_decimal
 from blotterlake.functions.periods import frequency_class
 from blotterlake.operators.as_of import join_as_of, until_next
@@ -68,19 +68,30 @@ def with_value_as_known(silver: DataFrame, points: DataFrame, column: str) -> Da
     return join_as_of(silver, until_next(states, ["cidade"]), ["cidade"], REPORT_DATE)
 
 
-def enrich_latest_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each occurrence the latest value of each indicator, closing weekend and trailing gaps."""
-    responses, catalog = landed_responses(spark, data_dir)
-    return with_latest_values(read_silver(spark, data_dir, "row_id", REPORT_DATE), responses, catalog)
+def enrich_latest_known(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Give each occurrence the latest value of each indicator, closing weekend and trailing gaps.
+
+    One row per silver row, with the seven indicators as decimals. Unreadable values are passed over.
+    """
+    silver = read_silver(spark, data_dir, "row_id", REPORT_DATE)
+    return with_latest_values(silver, *landed_responses(spark, data_dir), config.series_start)
 
 
-def enrich_local_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each occurrence its own city's daily, monthly, quarterly and annual indicator."""
-    observations = current_observations(read_points(spark, data_dir, *LOCAL_SERIES))
+def enrich_local_series(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Give each occurrence its own city's daily, monthly, quarterly and annual indicator.
+
+    One row per silver row. City names match exactly; an unmatched city or date gives nulls.
+    """
+    observations = current_observations(read_points(spark, data_dir, *LOCAL_SERIES), config.series_start)
     return with_city_values(read_silver(spark, data_dir, "row_id", "cidade", REPORT_DATE), observations, LOCAL_SERIES)
 
 
-def enrich_point_in_time(spark: SparkSession, data_dir: str, series: str = "Precos_Mensal") -> DataFrame:
-    """Give each occurrence its city's price change as it was known on the report date."""
-    points = valid_points(read_points(spark, data_dir, series))
+def enrich_point_in_time(
+    spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS, series: str = "Precos_Mensal"
+) -> DataFrame:
+    """Give each occurrence its city's price change as it was known on the report date.
+
+    One row per silver row, with the date and the fetch time of the point that it got.
+    """
+    points = valid_points(read_points(spark, data_dir, series), config.series_start)
     return with_value_as_known(read_silver(spark, data_dir, "row_id", "cidade", REPORT_DATE), points, series.lower())

@@ -24,13 +24,19 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = SAMP
     for, so no stratum is sorted.
     """
     lots = checkpointed(rows.withColumn("value", F.xxhash64(F.lit(seed), "row_id")))
-    sample_rows = f"(group_rows + {one_in - 1}) DIV {one_in}"
-    cuts = select_by_rank(lots, strata, sample_rows, _BUCKET_BITS).selectExpr(
-        *strata, "value AS highest_lot", "group_rows AS stratum_rows", f"{sample_rows} AS sample_rows"
+    sample_rows = F.expr(f"(group_rows + {one_in - 1}) DIV {one_in}")
+    cuts = (
+        select_by_rank(lots, strata, sample_rows, _BUCKET_BITS)
+        .withColumn("sample_rows", sample_rows)
+        .withColumnsRenamed({"group_rows": "stratum_rows", "value": "highest_lot"})
     )
-    return Lookup(cuts, strata, null_keys_match=True).join(lots, "inner", "value <= highest_lot").drop("value", "highest_lot")
+    drawn = Lookup(cuts, strata, null_keys_match=True).join(lots, "inner", F.col("value") <= F.col("highest_lot"))
+    return drawn.drop("value", "highest_lot")
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable 1% sample of silver that covers every file and offence."""
+    """Draw a repeatable 1% sample of silver that covers every file and offence.
+
+    Every heading of every file gives at least one row, and the same input always gives the same sample.
+    """
     return stratified_sample(read_silver(spark, data_dir, "row_id", "file_year", "rubrica"), ["file_year", "rubrica"])

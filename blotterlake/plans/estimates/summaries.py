@@ -30,7 +30,7 @@ def report_sketches(silver: DataFrame) -> DataFrame:
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated distinct reports overall (``depth`` 0), per city (1) and per city and year (2)."""
     levels = sketches.rollup("cidade", "report_year").agg(
-        F.expr("2 - bit_count(grouping_id()) AS depth"),
+        (2 - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_reports"),
     )
@@ -39,11 +39,14 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 
 def delay_quantiles(silver: DataFrame) -> DataFrame:
     """Per city and heading, the median, 90th and 99th percentile of the days from event to report."""
-    delays = silver.withColumn("delay", F.datediff(REPORT_DATE, EVENT_DATE)).where("delay >= 0")
-    groups = delays.groupBy("cidade", "rubrica").agg(
-        F.count("*").alias("row_count"), F.expr(f"approx_percentile(delay, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS days")
+    quantiles = F.approx_percentile("delay", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return (
+        silver.withColumn("delay", F.datediff(REPORT_DATE, EVENT_DATE))
+        .where("delay >= 0")
+        .groupBy("cidade", "rubrica")
+        .agg(F.count("*").alias("row_count"), quantiles.alias("days"))
+        .selectExpr("cidade", "rubrica", "row_count", "days[0] AS p50", "days[1] AS p90", "days[2] AS p99")
     )
-    return groups.selectExpr("cidade", "rubrica", "row_count", "days[0] AS p50", "days[1] AS p90", "days[2] AS p99")
 
 
 def frequent_streets(silver: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
@@ -52,22 +55,33 @@ def frequent_streets(silver: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFr
     The counts are in fact exact: per-task counts of streets merge across the whole cluster, whereas
     sketches of this precision would all have to be merged in one task.
     """
-    streets = silver.where(are_named("cidade", "logradouro")).groupBy("cidade", "logradouro").agg(F.count("*").alias("approx_rows"))
-    with_total = streets.withColumn("total_rows", streets.selectExpr("sum(approx_rows)").scalar())
+    street = ("cidade", "logradouro")
+    streets = silver.where(are_named(*street)).groupBy(*street).agg(F.count("*").alias("approx_rows"))
+    with_total = streets.withColumn("total_rows", streets.select(F.sum("approx_rows")).scalar())
     return with_total.where(f"approx_rows > total_rows DIV {one_in}")
 
 
 def approx_distinct_reports(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Store a sketch of the reports of each city and year, and estimate totals from the stored sketches."""
+    """Store a sketch of the reports of each city and year, and estimate totals from the stored sketches.
+
+    Overwrites the table ``report_sketches``. Unlike counts, sketches of groups that share reports can
+    be combined, so any total is had without reading silver again.
+    """
     sketches = report_sketches(read_silver(spark, data_dir, *REPORT, "cidade", REPORT_DATE))
     return roll_up_sketches(Namespace.open(spark, config.namespace).table("report_sketches").overwrite(sketches))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of the time from offence to report, per city and heading."""
+    """Estimate the median and tail of the time from offence to report, per city and heading.
+
+    Each quantile is a delay in days that occurs in its group. Negative delays are left out.
+    """
     return delay_quantiles(read_silver(spark, data_dir, "cidade", "rubrica", REPORT_DATE, EVENT_DATE))
 
 
 def approx_frequent_streets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the streets that hold a noticeable share of all offences."""
+    """Find the streets that hold a noticeable share of all offences.
+
+    One row per street with more than one in 10,000 of the ``total_rows`` that name a city and street.
+    """
     return frequent_streets(read_silver(spark, data_dir, "cidade", "logradouro"))

@@ -19,7 +19,8 @@ def unpack_responses(responses: DataFrame, catalog: DataFrame, quarantine: Table
     judged = parsed.select(*responses.columns, F.expr("if(serie IS NULL, 'uncatalogued', defect) AS reason"))
     quarantine.overwrite(judged.where("reason IS NOT NULL"))
     records = parsed.where("serie IS NOT NULL").selectExpr("response_id", "serie", "fetched_at", "inline(records)")
-    return records.select("response_id", "serie", "data", frequency_class("serie").alias("classe"), "valor", "fetched_at")
+    classified = records.withColumn("classe", frequency_class("serie"))
+    return classified.select("response_id", "serie", "data", "classe", "valor", "fetched_at")
 
 
 def replay_refreshes(namespace: Namespace, responses: DataFrame, catalog: DataFrame, start: date) -> DataFrame:
@@ -53,13 +54,20 @@ def _describe_writes(downloads: DataFrame) -> DataFrame:
 
 
 def series_response_records(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Parse every fetched payload into one long table of observations, quarantining those that fail."""
+    """Parse every fetched payload into one long table of observations, quarantining those that fail.
+
+    A response with any defect gives no rows at all, and goes to ``series_responses_quarantine``.
+    """
     quarantine = Namespace.open(spark, config.namespace).table("series_responses_quarantine")
     responses, catalog = landed_responses(spark, data_dir)
     return unpack_responses(responses, catalog, quarantine, config.series_start)
 
 
 def indicator_refresh_replay(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Show what each lookup held after every past refresh, failed downloads included."""
+    """Show what each lookup held after every past refresh, failed downloads included.
+
+    One row per refresh and lookup. A ``written_on`` before the ``run_date`` means that the lookup went
+    stale, and another ``anchor`` than usual that its days changed.
+    """
     responses, catalog = landed_responses(spark, data_dir)
     return replay_refreshes(Namespace.open(spark, config.namespace), responses, catalog, config.series_start)

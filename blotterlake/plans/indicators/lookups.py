@@ -62,6 +62,11 @@ def by_day(stacked: DataFrame) -> DataFrame:
     return stacked.groupBy("data").agg(*values)
 
 
+def indicators_from(responses: DataFrame, catalog: DataFrame, start: date) -> DataFrame:
+    """The seven indicators by day, as lookups made from these responses would hold them, without storing any."""
+    return by_day(stacked_lookups(latest_downloads(responses, catalog, start)))
+
+
 def lookup_table(namespace: Namespace, frequency: str) -> Table:
     """The stored lookup of one frequency class."""
     return namespace.table(f"indicators_{frequency}")
@@ -108,12 +113,16 @@ def landed_downloads(spark: SparkSession, data_dir: str, start: date = DEFAULTS.
 
 
 def landed_indicators(spark: SparkSession, data_dir: str, start: date = DEFAULTS.series_start) -> DataFrame:
-    """The seven indicators by day, as the lookups of a data folder would hold them, without storing any."""
-    return by_day(stacked_lookups(landed_downloads(spark, data_dir, start)))
+    """The seven indicators by day, from the responses of a data folder."""
+    return indicators_from(*landed_responses(spark, data_dir), start)
 
 
 def indicator_lookups_build(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Turn the latest downloads into the four lookup tables, and return them stacked."""
+    """Turn the latest downloads into the four lookup tables, and return them stacked.
+
+    Monthly, quarterly and annual values are carried forward to their series' last observation. Each
+    table ``indicators_<class>`` has the days of its first series, and a text column per series.
+    """
     namespace = Namespace.open(spark, config.namespace)
     store_lookups(namespace, landed_downloads(spark, data_dir, config.series_start))
     return with_schema(stored_lookups(namespace), _STACKED_SCHEMA)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.casts import read_decimal
+from blotterlake.functions.periods import month_of
 from blotterlake.functions.text import are_named, cleaned
+from blotterlake.operators.as_of import in_span, until_next
 from blotterlake.operators.frames import keep_greatest
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.indicators.lookups import landed_indicators
@@ -31,10 +33,10 @@ def count_reports(silver: DataFrame, *keys: str) -> DataFrame:
 
 def monthly_totals(silver: DataFrame, indicators: DataFrame) -> DataFrame:
     """Rows and reports per month, city and heading, with the inflation and interest rate of its first day."""
-    totals = count_reports(silver.withColumn("report_month", F.trunc(REPORT_DATE, "month")), "report_month", "cidade", "rubrica")
     rates = (read_decimal(F.col(name)).alias(name) for name in ("ipca_mensal", "selic_meta_anual"))
     months = indicators.where("day(data) = 1").select(F.col("data").alias("report_month"), *rates)
-    return Lookup(months, ["report_month"]).join(totals)
+    in_months = silver.withColumn("report_month", month_of(REPORT_DATE))
+    return Lookup(months, ["report_month"]).join(count_reports(in_months, "report_month", "cidade", "rubrica"))
 
 
 def hierarchy_totals(silver: DataFrame) -> DataFrame:
@@ -45,19 +47,24 @@ def hierarchy_totals(silver: DataFrame) -> DataFrame:
     every report five times.
     """
     units = ("nome_departamento", "nome_seccional")
-    appearances = silver.withColumns({name: cleaned(name) for name in units}).groupBy(*_HIERARCHY, "num_bo").count()
     in_report = Window.partitionBy(*reversed(REPORT)).orderBy(*units)
     is_first = F.row_number().over(in_report) == 1
     same_department = F.lag("nome_departamento").over(in_report).eqNullSafe(F.col("nome_departamento"))
-    marked = appearances.withColumns({"first_overall": is_first, "first_in_department": is_first | ~same_department})
-    stations = marked.groupBy(*_HIERARCHY).agg(
-        F.sum("count").alias("row_count"),
-        F.count_if("first_overall").alias("overall"),
-        F.count_if("first_in_department").alias("in_department"),
-        F.count("*").alias("in_section"),
+    stations = (
+        silver.withColumns({name: cleaned(name) for name in units})
+        .groupBy(*_HIERARCHY, "num_bo")
+        .count()
+        .withColumns({"first_overall": is_first, "first_in_department": is_first | ~same_department})
+        .groupBy(*_HIERARCHY)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count_if("first_overall").alias("overall"),
+            F.count_if("first_in_department").alias("in_department"),
+            F.count("*").alias("in_section"),
+        )
     )
     levels = stations.rollup(*_HIERARCHY).agg(
-        F.expr(f"{len(_HIERARCHY)} - bit_count(grouping_id()) AS depth"),
+        (len(_HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"),
         *(F.sum(name).alias(name) for name in ("row_count", "overall", "in_department", "in_section")),
     )
     reports = "CASE WHEN depth < 2 THEN overall WHEN depth = 2 THEN in_department ELSE in_section END AS reports"
@@ -69,29 +76,31 @@ def leading_streets(silver: DataFrame, top: int = TOP_STREETS) -> DataFrame:
     streets = count_reports(silver.where(are_named("cidade", "logradouro")), "cidade", "logradouro").drop("row_count")
     ranking = Window.partitionBy("cidade").orderBy(F.desc("reports"), "logradouro")
     # With nothing but a rank in the window, Spark keeps each task's leaders before it shuffles.
-    leaders = streets.withColumn("street_rank", F.row_number().over(ranking)).where(f"street_rank <= {top}")
+    leaders = streets.withColumn("street_rank", F.row_number().over(ranking)).where(F.col("street_rank") <= top)
     cities = streets.groupBy("cidade").agg(F.sum("reports").alias("city_reports"))
-    share = F.sum("reports").over(ranking) / F.col("city_reports")
-    return leaders.join(cities, "cidade").select("cidade", "street_rank", "logradouro", "reports", share.alias("cumulative_share"))
+    share = (F.sum("reports").over(ranking) / F.col("city_reports")).alias("cumulative_share")
+    return leaders.join(cities, "cidade").select("cidade", "street_rank", "logradouro", "reports", share)
 
 
 def yearly_rates(silver: DataFrame, populations: DataFrame) -> DataFrame:
     """Rows per city, year and heading, and per 100,000 inhabitants by the latest count known by then."""
-    counted = populations.select("cidade", F.year("data").alias("since"), "data", read_decimal(F.col("valor")).alias("population"))
-    yearly = keep_greatest(counted.where("population > 0"), ["cidade", "since"], ["data"])
-    spans = yearly.withColumn("until", F.lead("since").over(Window.partitionBy("cidade").orderBy("since")))
-    totals = silver.dropna(subset=REPORT_DATE).groupBy("cidade", F.year(REPORT_DATE).alias("report_year"), "rubrica").count()
-    joined = Lookup(spans, ["cidade"]).join(
-        totals, condition="report_year >= since AND (until IS NULL OR report_year < until)"
+    population = read_decimal(F.col("valor")).alias("population")
+    counts = populations.select("cidade", F.year("data").alias("since"), "data", population).where("population > 0")
+    spans = until_next(keep_greatest(counts, ["cidade", "since"], ["data"]), ["cidade"])
+    totals = (
+        silver.dropna(subset=REPORT_DATE)
+        .groupBy("cidade", F.year(REPORT_DATE).alias("report_year"), "rubrica")
+        .agg(F.count("*").alias("row_count"))
     )
-    return joined.selectExpr("cidade", "report_year", "rubrica", "count AS row_count", "population", "1e5 * count / double(population) AS rate")
+    sized = Lookup(spans, ["cidade"]).join(totals, "left", in_span("report_year"))
+    return sized.selectExpr(*totals.columns, "population", "1e5 * row_count / double(population) AS rate")
 
 
 def registration_flows(silver: DataFrame) -> DataFrame:
     """Reports per responsible and registering station, and their share of the responsible one's total."""
-    stations = silver.withColumn("responsible", cleaned("nome_delegacia_circunscricao"))
-    counted = count_reports(stations.where(are_named("responsible", "nome_delegacia")), "responsible", "nome_delegacia")
-    flows = checkpointed(counted.drop("row_count"))
+    pair = ("responsible", "nome_delegacia")
+    named = silver.withColumn("responsible", cleaned("nome_delegacia_circunscricao")).where(are_named(*pair))
+    flows = checkpointed(count_reports(named, *pair).drop("row_count"))
     territories = Lookup(flows.groupBy("responsible").agg(F.sum("reports").alias("total")), ["responsible"])
     return territories.join(flows).selectExpr(
         "responsible", "nome_delegacia AS registered_at", "reports", "reports / total AS share"
@@ -102,49 +111,76 @@ def headings_together(silver: DataFrame) -> DataFrame:
     """For each two headings that share a report: the reports with both, with each, and the lift.
 
     Reports are first counted by their set of headings, of which there are few, so pairs are formed
-    once per distinct set and not once per report.
+    once per distinct set and not once per report or row.
     """
-    reports = silver.where(are_named("rubrica")).groupBy(*REPORT).agg(F.sort_array(F.collect_set("rubrica")).alias("headings"))
-    sets = checkpointed(reports.groupBy("headings").count())
+    sets = checkpointed(
+        silver.where(are_named("rubrica"))
+        .groupBy(*reversed(REPORT))
+        .agg(F.sort_array(F.collect_set("rubrica")).alias("headings"))
+        .groupBy("headings")
+        .count()
+    )
     members = sets.selectExpr("*", "posexplode(headings) AS (position, rubrica)")
     singles = Lookup(members.groupBy("rubrica").agg(F.sum("count").alias("reports")), ["rubrica"])
-    partners = members.selectExpr("rubrica AS rubrica_a", "explode(slice(headings, position + 2, size(headings))) AS rubrica_b", "count")
-    pairs = partners.groupBy("rubrica_a", "rubrica_b").agg(F.sum("count").alias("reports_both"))
+    pairs = (
+        members.withColumn("rubrica_b", F.expr("explode(slice(headings, position + 2, size(headings)))"))
+        .groupBy(F.col("rubrica").alias("rubrica_a"), "rubrica_b")
+        .agg(F.sum("count").alias("reports_both"))
+    )
     for side in "ab":
         keyed = pairs.withColumn("rubrica", F.col(f"rubrica_{side}"))
-        pairs = singles.join(keyed).withColumnRenamed("reports", f"reports_{side}")
-    all_reports = sets.selectExpr("sum(count)").scalar()
-    return pairs.drop("rubrica").withColumn("lift", F.expr("double(reports_both)") * all_reports / F.expr("double(reports_a) * reports_b"))
+        pairs = singles.join(keyed).withColumnRenamed("reports", f"reports_{side}").drop("rubrica")
+    by_chance = F.expr("double(reports_a) * reports_b") / sets.select(F.sum("count")).scalar()
+    return pairs.withColumn("lift", F.col("reports_both") / by_chance)
 
 
 def monthly_crime_mart(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Store monthly offence counts per city and heading beside that month's inflation and interest rate."""
+    """Store monthly offence counts per city and heading beside that month's inflation and interest rate.
+
+    Overwrites the table ``monthly_crime``. Rows without a date or name are groups of their own, so the
+    counts add up to silver.
+    """
     silver = read_silver(spark, data_dir, *REPORT, REPORT_DATE, "cidade", "rubrica")
     mart = monthly_totals(silver, landed_indicators(spark, data_dir, config.series_start))
     return Namespace.open(spark, config.namespace).table("monthly_crime").overwrite(mart)
 
 
 def police_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total offences and reports by year, department, section and station, with subtotals."""
+    """Total offences and reports by year, department, section and station, with subtotals.
+
+    ``depth`` counts the grouped columns, and so tells a subtotal from a group whose name is null.
+    """
     return hierarchy_totals(read_silver(spark, data_dir, *_HIERARCHY, "num_bo"))
 
 
 def top_streets_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten streets with most reports in each city, and show how concentrated crime is."""
+    """Rank the ten streets with most reports in each city, and show how concentrated crime is.
+
+    Streets with equally many reports rank by name. ``cumulative_share`` is of all the city's streets.
+    """
     return leading_streets(read_silver(spark, data_dir, *REPORT, "cidade", "logradouro"))
 
 
-def rates_per_100k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn yearly offence counts into rates per 100,000 inhabitants, so that cities can be compared."""
-    populations = current_observations(read_points(spark, data_dir, "Populacao"))
+def rates_per_100k(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Turn yearly offence counts into rates per 100,000 inhabitants, so that cities can be compared.
+
+    One row per city, report year and heading. A city without a known population keeps its count.
+    """
+    populations = current_observations(read_points(spark, data_dir, "Populacao"), config.series_start)
     return yearly_rates(read_silver(spark, data_dir, "cidade", "rubrica", REPORT_DATE), populations)
 
 
 def jurisdiction_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the offences of each station's territory get registered: there, elsewhere or online."""
+    """Show where the offences of each station's territory get registered: there, elsewhere or online.
+
+    One row per responsible and registering station. The shares of a responsible station add up to 1.
+    """
     return registration_flows(read_silver(spark, data_dir, *REPORT, "nome_delegacia_circunscricao"))
 
 
 def offence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which offences are recorded in one report more often than chance would give."""
+    """Find which offences are recorded in one report more often than chance would give.
+
+    One row per two headings that share a report. A ``lift`` above 1 means more often than chance.
+    """
     return headings_together(read_silver(spark, data_dir, *REPORT, "rubrica"))

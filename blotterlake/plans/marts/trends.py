@@ -7,10 +7,12 @@ large a city is.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotterlake.functions.periods import month_number
+from blotterlake.functions.periods import month_number, month_of
 from blotterlake.functions.text import are_named
 from blotterlake.plans.silver.rules import EVENT_DATE, EVENT_TIME, REPORT_DATE, read_silver
 
+TRAILING_DAYS = (7, 28)
+
 # A week is a spike if it has this many rows and lies this many standard deviations above the weeks before.
 SPIKE_MIN_ROWS = 5
 SPIKE_DEVIATIONS = 3
@@ -19,98 +21,120 @@ BASELINE_WEEKS = 8
 
 def against_last_year(silver: DataFrame) -> DataFrame:
     """Per city, heading and report month: its rows and those of the year to date, now and a year before."""
-    months = silver.dropna(subset=REPORT_DATE).groupBy("cidade", "rubrica", F.trunc(REPORT_DATE, "month").alias("month")).count()
+    dated = silver.dropna(subset=REPORT_DATE)
+    months = dated.groupBy("cidade", "rubrica", month_of(REPORT_DATE).alias("month")).count()
     # Each month is listed a second time, a year later, as that month's prior.
-    listed = months.selectExpr(
-        "cidade", "rubrica", "stack(2, month, count, 0L, add_months(month, 12), 0L, count) AS (report_month, row_count, prior)"
-    )
+    twice = "stack(2, month, count, 0L, add_months(month, 12), 0L, count) AS (report_month, row_count, prior)"
     to_date = Window.partitionBy("cidade", "rubrica", F.year("report_month")).orderBy("report_month")
-    compared = listed.withColumns(
+    prior_count = F.sum("prior").over(to_date.rangeBetween(0, 0))
+    compared = months.selectExpr("cidade", "rubrica", twice).withColumns(
         {
-            "prior_count": F.sum("prior").over(to_date.rangeBetween(0, 0)),
+            "prior_count": prior_count,
+            "change_ratio": F.try_divide(F.col("row_count") - prior_count, prior_count),
             "ytd_count": F.sum("row_count").over(to_date),
             "prior_ytd_count": F.sum("prior").over(to_date),
         }
     )
-    change = "try_divide(row_count - prior_count, prior_count) AS change_ratio"
-    return compared.where("row_count > 0").selectExpr(
-        "cidade", "rubrica", "report_month", "row_count", "prior_count", change, "ytd_count", "prior_ytd_count"
-    )
+    return compared.where("row_count > 0").drop("prior")
 
 
 def trailing_totals(silver: DataFrame) -> DataFrame:
     """Per city and day, quiet days included: its rows and those of the last 7 and 28 days, unless all are 0."""
-    days = silver.dropna(subset=EVENT_DATE).groupBy("cidade", F.unix_date(EVENT_DATE).alias("day")).count()
     in_order = Window.partitionBy("cidade").orderBy("day")
-    spans = days.withColumn("last_quiet_day", F.least(F.lead("day").over(in_order) - 1, F.col("day") + 27))
-    spread = spans.selectExpr("cidade", "count", "posexplode(sequence(day, last_quiet_day)) AS (age, day)")
-    return spread.withColumn("row_count", F.expr("if(age = 0, count, 0)")).select(
-        "cidade",
-        F.date_from_unix_date("day").alias("event_day"),
-        "row_count",
-        *(F.sum("row_count").over(in_order.rangeBetween(1 - length, 0)).alias(f"last_{length}") for length in (7, 28)),
+    last_quiet_day = F.least(F.lead("day").over(in_order), F.col("day") + max(TRAILING_DAYS)) - 1
+    totals = (F.sum("row_count").over(in_order.rangeBetween(1 - n, 0)).alias(f"last_{n}") for n in TRAILING_DAYS)
+    return (
+        silver.dropna(subset=EVENT_DATE)
+        .groupBy("cidade", F.unix_date(EVENT_DATE).alias("day"))
+        .count()
+        .withColumn("last_quiet_day", last_quiet_day)
+        .selectExpr("cidade", "count", "posexplode(sequence(day, last_quiet_day)) AS (age, day)")
+        .withColumn("row_count", F.expr("if(age = 0, count, 0)"))
+        .select("cidade", F.date_from_unix_date("day").alias("event_day"), "row_count", *totals)
     )
 
 
 def hours_of_week(silver: DataFrame) -> DataFrame:
     """Per heading, weekday (Monday is 1) and hour: its rows, and their share of those that have a time."""
-    slot = F.expr(f"weekday({EVENT_TIME}) + 1 AS weekday"), F.hour(EVENT_TIME).alias("hour_of_day")
+    slot = (F.weekday(EVENT_TIME) + 1).alias("weekday"), F.hour(EVENT_TIME).alias("hour_of_day")
     slots = silver.groupBy("rubrica", *slot).agg(F.count("*").alias("row_count"))
-    timed = F.expr("if(weekday IS NULL, NULL, row_count)")
+    timed = F.when(F.isnotnull("weekday"), F.col("row_count"))
     return slots.withColumn("share", timed / F.sum(timed).over(Window.partitionBy("rubrica")))
 
 
 def delay_triangle(silver: DataFrame) -> DataFrame:
     """Per heading and month of the event, the rows reported after each number of months, and by then."""
-    lag = (month_number(REPORT_DATE) - month_number(EVENT_DATE)).alias("lag_months")
-    reported = silver.where(f"{REPORT_DATE} >= {EVENT_DATE}")
-    lags = reported.groupBy("rubrica", F.trunc(EVENT_DATE, "month").alias("event_month"), lag).agg(F.count("*").alias("row_count"))
+    lag = month_number(REPORT_DATE) - month_number(EVENT_DATE)
     cohort = Window.partitionBy("rubrica", "event_month")
-    known = lags.withColumn("known_count", F.sum("row_count").over(cohort.orderBy("lag_months")))
-    return known.withColumn("known_share", F.col("known_count") / F.sum("row_count").over(cohort))
+    return (
+        silver.where(F.col(REPORT_DATE) >= F.col(EVENT_DATE))
+        .groupBy("rubrica", month_of(EVENT_DATE).alias("event_month"), lag.alias("lag_months"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("known_count", F.sum("row_count").over(cohort.orderBy("lag_months")))
+        .withColumn("known_share", F.col("known_count") / F.sum("row_count").over(cohort))
+    )
 
 
 def spike_weeks(silver: DataFrame) -> DataFrame:
     """The weeks in which a heading's count in a city lies far above its mean over the weeks before."""
-    dated = silver.where(are_named("cidade", "rubrica")).dropna(subset=EVENT_DATE)
-    monday = F.expr(f"{EVENT_DATE} - weekday({EVENT_DATE}) AS week_start")
-    weeks = dated.groupBy("cidade", "rubrica", monday).agg(F.count("*").alias("row_count"))
-    before = Window.partitionBy("cidade", "rubrica").orderBy(F.unix_date("week_start")).rangeBetween(-7 * BASELINE_WEEKS, -7)
-    busy = weeks.withColumn("counts", F.collect_list("row_count").over(before)).where(f"row_count >= {SPIKE_MIN_ROWS}")
-
+    weeks = (
+        silver.where(are_named("cidade", "rubrica"))
+        .dropna(subset=EVENT_DATE)
+        .groupBy("cidade", "rubrica", F.date_sub(EVENT_DATE, F.weekday(EVENT_DATE)).alias("week_start"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    in_order = Window.partitionBy("cidade", "rubrica").orderBy(F.unix_date("week_start"))
+    baseline = F.collect_list("row_count").over(in_order.rangeBetween(-7 * BASELINE_WEEKS, -7))
     # Multiplied through by the number of weeks and squared, the test needs only whole numbers.
     n, whole = BASELINE_WEEKS, "decimal(38,0)"
-    sums = busy.selectExpr(
-        "*",
-        f"aggregate(counts, 0::{whole}, (sum, count) -> sum + count) AS total",
-        f"aggregate(counts, 0::{whole}, (sum, count) -> sum + count::{whole} * count) AS squares",
-    )
-    scaled = sums.selectExpr("*", f"{n} * row_count - total AS excess", f"{n} * squares - total * total AS variance")
-    return scaled.where(f"excess > 0 AND excess * excess > {SPIKE_DEVIATIONS**2} * variance").selectExpr(
-        *weeks.columns, f"double(total) / {n} AS baseline_mean", f"sqrt(variance) / {n} AS baseline_sd"
+    return (
+        weeks.withColumn("baseline", baseline)
+        .where(F.col("row_count") >= SPIKE_MIN_ROWS)
+        .withColumn("total", F.expr(f"aggregate(baseline, 0::{whole}, (sum, rows) -> sum + rows)"))
+        .withColumn("squares", F.expr(f"aggregate(baseline, 0::{whole}, (sum, rows) -> sum + rows::{whole} * rows)"))
+        .selectExpr("*", f"{n} * row_count - total AS excess", f"{n} * squares - total * total AS variance")
+        .where(f"excess > 0 AND excess * excess > {SPIKE_DEVIATIONS**2} * variance")
+        .selectExpr(*weeks.columns, f"double(total) / {n} AS baseline_mean", f"sqrt(variance) / {n} AS baseline_sd")
     )
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare monthly and year-to-date offence counts with a year earlier, per city and heading."""
+    """Compare monthly and year-to-date offence counts with a year earlier, per city and heading.
+
+    One row per report month that has rows. ``change_ratio`` is null if that month had none a year before.
+    """
     return against_last_year(read_silver(spark, data_dir, "cidade", "rubrica", REPORT_DATE))
 
 
 def rolling_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each city a daily offence series with trailing 7-day and 28-day totals."""
+    """Give each city a daily offence series with trailing 7-day and 28-day totals.
+
+    Days are those of the event. A quiet day is listed as long as its 28-day total is not zero.
+    """
     return trailing_totals(read_silver(spark, data_dir, "cidade", EVENT_DATE))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which hours of the week each kind of offence happens."""
+    """Show at which hours of the week each kind of offence happens.
+
+    Times are taken as written. A heading's rows without a time form one group, which has no ``share``.
+    """
     return hours_of_week(read_silver(spark, data_dir, "rubrica", EVENT_TIME))
 
 
 def reporting_delay_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each month's offences trickle in later, to judge how complete recent figures are."""
+    """Show how each month's offences trickle in later, to judge how complete recent figures are.
+
+    One row per heading, month of the event and calendar months until the report. Rows that were
+    reported before they happened are left out.
+    """
     return delay_triangle(read_silver(spark, data_dir, "rubrica", REPORT_DATE, EVENT_DATE))
 
 
 def weekly_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the weeks in which an offence jumps far above its recent level in a city."""
+    """Flag the weeks in which an offence jumps far above its recent level in a city.
+
+    A week is flagged if it has at least five rows and lies more than three standard deviations above
+    the mean of the eight weeks before it, of which quiet ones count as zero.
+    """
     return spike_weeks(read_silver(spark, data_dir, "cidade", "rubrica", EVENT_DATE))

@@ -1,21 +1,25 @@
 """Forecasts for the three months from a cut-off date, set beside what then happened.
 
 Both models split a forecast into the total for all places, which has little noise, and each place's
-share of it, a mean over the past in which older periods count less.
+share of it, a mean over the past in which older periods count less. Rows reported from the cut-off
+on are only ever counted as the outcome.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
+from blotterlake.functions.aggregates import sum_if
 from blotterlake.functions.geo import is_located, map_cell
 from blotterlake.functions.periods import month_number
 from blotterlake.functions.text import are_named
-from blotterlake.plans.silver.rules import DECIMAL_COLUMNS, REPORT_DATE, read_silver
+from blotterlake.plans.silver.rules import COORDINATES, REPORT_DATE, read_silver
 from blotterlake.sources.scratch import checkpointed
 
-CUT_OFF = date(2025, 7, 1)
 HORIZON_MONTHS = 3
 
 # A month counts this much less than the one after it in a city's share.
@@ -26,28 +30,31 @@ SEASONAL_YEARS = 5
 QUARTERLY_DECAYS = (0.9, 0.8, 0.7, 0.5, 0.3, 1.0)
 
 
-def forecast_cities(silver: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
+def forecast_cities(silver: DataFrame, cut_off: date) -> DataFrame:
     """Per city and coming month: the ``forecast`` from earlier rows, the ``actual`` count and ``last_year``'s."""
     dated = silver.where(are_named("cidade")).dropna(subset=REPORT_DATE)
-    offset = (month_number(REPORT_DATE) - month_number(f"DATE '{cut_off}'")).alias("offset")
-    months = checkpointed(dated.groupBy("cidade", offset).count())
+    months = checkpointed(dated.groupBy("cidade", _months_from(cut_off).alias("offset")).count())
 
-    totals = dict(months.where("offset < 0").groupBy("offset").sum("count").collect())
+    totals = dict(sorted(months.where("offset < 0").groupBy("offset").sum("count").collect()))
     newest = max(totals, default=-1)
-    weighted_total = sum(total * MONTHLY_DECAY ** (newest - offset) for offset, total in sorted(totals.items())) or 1
-    share = f"sum(if(offset < 0, count * pow({MONTHLY_DECAY}, {newest} - offset), 0)) / {weighted_total}D"
-    outlook = ", ".join(
-        f"""struct(add_months(DATE '{cut_off}', {ahead}) AS forecast_month,
-            {share} * {forecast_total(totals, ahead)}D AS forecast,
-            sum(if(offset = {ahead}, count, 0)) AS actual,
-            sum(if(offset = {ahead - 12}, count, 0)) AS last_year)"""
+    weighted_total = sum(total * MONTHLY_DECAY ** (newest - offset) for offset, total in totals.items())
+    weight = F.when(F.col("offset") < 0, F.pow(MONTHLY_DECAY, newest - F.col("offset")))
+    share = F.try_divide(F.sum(F.col("count") * weight), F.lit(weighted_total))
+
+    outlook = (
+        F.struct(
+            F.add_months(F.lit(cut_off.replace(day=1)), ahead).alias("forecast_month"),
+            (share * forecast_total(totals, ahead)).alias("forecast"),
+            sum_if(f"offset = {ahead}").alias("actual"),
+            sum_if(f"offset = {ahead - 12}").alias("last_year"),
+        )
         for ahead in range(HORIZON_MONTHS)
     )
-    cities = months.groupBy("cidade").agg(F.min("offset").alias("first_offset"), F.expr(f"array({outlook}) AS outlook"))
-    return cities.where("first_offset < 0").selectExpr("cidade", "inline(outlook)")
+    cities = months.groupBy("cidade").agg(F.min("offset").alias("first_offset"), F.array(*outlook).alias("outlook"))
+    return cities.where("first_offset < 0").select("cidade", F.inline("outlook"))
 
 
-def forecast_total(totals: dict[int, int], ahead: int) -> float:
+def forecast_total(totals: Mapping[int, int], ahead: int) -> float:
     """The expected total of the month ``ahead`` of the cut-off, from the totals of earlier months by offset.
 
     It is the mean of the last twelve months, times the ratio that the same calendar month bore to the
@@ -57,40 +64,63 @@ def forecast_total(totals: dict[int, int], ahead: int) -> float:
     def year_before(offset: int) -> list[int]:
         return [totals[month] for month in range(offset - 12, offset) if month in totals]
 
-    recent = year_before(0)
-    earlier_cut_offs = [-12 * years for years in range(1, SEASONAL_YEARS + 1) if len(year_before(-12 * years)) == 12]
-    usual = sum(sum(year_before(offset)) / 12 for offset in earlier_cut_offs)
-    season = sum(totals.get(offset + ahead, 0) for offset in earlier_cut_offs) / usual if usual else 1.0
-    return season * sum(recent) / len(recent) if recent else 0.0
+    level = fmean(year_before(0) or [0])
+    earlier_cut_offs = [offset for offset in range(-12 * SEASONAL_YEARS, 0, 12) if len(year_before(offset)) == 12]
+    if not earlier_cut_offs:
+        return level
+    same_month = sum(totals.get(offset + ahead, 0) for offset in earlier_cut_offs)
+    return level * same_month / sum(fmean(year_before(offset)) for offset in earlier_cut_offs)
 
 
-def score_cells(silver: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
-    """Per map cell: the ``score``, its expected rows in the coming quarter, the ``last_quarter``'s and the ``actual``.
+def score_cells(silver: DataFrame, cut_off: date) -> DataFrame:
+    """Per map cell: the rows expected in the coming quarter as ``score``, the ``last_quarter``'s and the ``actual``.
 
     The decay is the one whose shares, taken a quarter earlier, fit the last quarter best.
     """
-    dated = silver.where(is_located()).dropna(subset=REPORT_DATE)
-    age = F.ceil((month_number(f"DATE '{cut_off}'") - month_number(REPORT_DATE)) / HORIZON_MONTHS)
-    older = (F.expr(f"sum(if(age > 1, pow({decay}, age - 1), 0)) AS older_{n}") for n, decay in enumerate(QUARTERLY_DECAYS))
-    cells = dated.withColumn("age", age).groupBy(*map_cell()).agg(
-        F.expr("count_if(age = 1) AS last_quarter"), F.expr("count_if(age = 0) AS actual"), F.max("age").alias("oldest"), *older
+    age = F.col("quarters_ago")
+    older = {f"older_{n}": F.when(age > 1, F.pow(decay, age - 1)) for n, decay in enumerate(QUARTERLY_DECAYS)}
+    cells = checkpointed(
+        silver.where(is_located())
+        .dropna(subset=REPORT_DATE)
+        .withColumn("quarters_ago", F.ceil(-_months_from(cut_off) / HORIZON_MONTHS))
+        .groupBy(*map_cell())
+        .agg(
+            F.count_if(age == 1).alias("last_quarter"),
+            F.count_if(age == 0).alias("actual"),
+            F.bool_or(age > 0).alias("has_past"),
+            *(F.sum(weight.otherwise(0)).alias(name) for name, weight in older.items()),
+        )
+        .where("has_past")
     )
-    cells = checkpointed(cells.where("oldest > 0"))
+    trials = cells.select(*(_back_test(F.col(name)).alias(name) for name in older)).first()
+    best = max(older, key=lambda name: trials[name].fit or 0)
+    score = (F.col("last_quarter") + F.col(best)) * trials[best].scale
+    return cells.select("cell_y", "cell_x", score.alias("score"), "last_quarter", "actual")
 
-    trials = (
-        f"""struct(coalesce(try_divide(sum(older_{n} * last_quarter), sqrt(sum(older_{n} * older_{n}))), 0) AS fit,
-            coalesce(try_divide(greatest(sum(last_quarter), 1), greatest(sum(last_quarter + older_{n}), 1)), 0) AS scale)"""
-        for n in range(len(QUARTERLY_DECAYS))
-    )
-    best, trial = max(enumerate(cells.selectExpr(*trials).first()), key=lambda numbered: numbered[1].fit)
-    return cells.selectExpr("cell_y", "cell_x", f"(last_quarter + older_{best}) * {trial.scale}D AS score", "last_quarter", "actual")
+
+def _back_test(older: Column) -> Column:
+    """How well decayed older counts ``fit`` the last quarter, and the ``scale`` from all counts to one quarter."""
+    last, one = F.col("last_quarter"), F.lit(1)
+    fit = F.try_divide(F.sum(older * last), F.sqrt(F.sum(older * older)))
+    scale = F.greatest(F.sum(last), one) / F.greatest(F.sum(last + older), one)
+    return F.struct(fit.alias("fit"), scale.alias("scale"))
+
+
+def _months_from(cut_off: date) -> Column:
+    return month_number(REPORT_DATE) - month_number(F.lit(cut_off))
 
 
-def city_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each city's monthly offence counts three months ahead, beside what happened."""
-    return forecast_cities(read_silver(spark, data_dir, "cidade", REPORT_DATE))
+def city_month_forecast(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Forecast each city's monthly offence counts three months ahead, beside what happened.
+
+    Three rows per city that has rows before the cut-off. ``last_year`` is the naive forecast to beat.
+    """
+    return forecast_cities(read_silver(spark, data_dir, "cidade", REPORT_DATE), config.forecast_from)
 
 
-def cell_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score map cells by their expected offences in the next quarter, to direct patrols."""
-    return score_cells(read_silver(spark, data_dir, *DECIMAL_COLUMNS, REPORT_DATE))
+def cell_risk_model(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Score map cells by their expected offences in the next quarter, to direct patrols.
+
+    One row per cell that has rows before the cut-off. ``last_quarter`` is the naive score to beat.
+    """
+    return score_cells(read_silver(spark, data_dir, *COORDINATES, REPORT_DATE), config.forecast_from)

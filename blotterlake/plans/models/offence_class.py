@@ -9,51 +9,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
+from blotterlake.functions.aggregates import commonest
 from blotterlake.functions.text import cleaned, name_or_null
 from blotterlake.operators.frames import select_once
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.silver.rules import read_silver
 from blotterlake.sources.tables import Namespace
 
-# Context number n is the first n of these columns; context 0 is all rows.
+LABEL = "natureza_apurada"
+
+# The context of depth n is the first n of these columns; that of depth 0 is all rows.
 FEATURES = ("rubrica", "descr_conduta", "descr_tipolocal")
 
-# The training rows that a rule needs, per context number. Analysts err, so a rule about the kind of
-# place must rest on more than a stray label before it overrides the rule for heading and conduct.
-MIN_SUPPORT = (1, 1, 1, 3)
+# The training rows that a rule needs, per depth. Analysts err, so a rule about the kind of place must
+# rest on more than a stray label before it overrides the rule for heading and conduct.
+MIN_SUPPORT = [1, 1, 1, 3]
+
+_DEPTHS = range(len(FEATURES) + 1)
 
 
 def with_contexts(silver: DataFrame) -> DataFrame:
     """Each row's ``row_id``, ``file_year``, ``label`` and hashed ``contexts``. Long texts are hashed whole."""
-    named = silver.select("row_id", "file_year", *(cleaned(name).alias(name) for name in ("natureza_apurada", *FEATURES)))
-    contexts = (F.xxhash64(F.lit(n), *(F.coalesce(name, F.lit("")) for name in FEATURES[:n])) for n in range(len(FEATURES) + 1))
-    return select_once(named, "row_id", "file_year", name_or_null("natureza_apurada").alias("label"), F.array(*contexts).alias("contexts"))
+    named = silver.select("row_id", "file_year", *(cleaned(name).alias(name) for name in (LABEL, *FEATURES)))
+    contexts = F.array(*(F.xxhash64(F.lit(depth), *FEATURES[:depth]) for depth in _DEPTHS)).alias("contexts")
+    return select_once(named.fillna(""), "row_id", "file_year", name_or_null(LABEL).alias("label"), contexts)
 
 
 def train_rules(examples: DataFrame) -> DataFrame:
     """Per ``context``, the commonest label, its Laplace-smoothed share as ``confidence``, and the ``support``."""
-    counted = examples.groupBy("contexts", "label").count().selectExpr("posexplode(contexts) AS (depth, context)", "label", "count")
-    labels = counted.groupBy("depth", "context", "label").agg(F.sum("count").alias("count"))
+    labels = (
+        examples.groupBy("contexts", "label")
+        .count()
+        .selectExpr("posexplode(contexts) AS (depth, context)", "label", "count")
+        .groupBy("depth", "context", "label")
+        .agg(F.sum("count").alias("count"))
+    )
     rules = labels.groupBy("depth", "context").agg(
-        F.expr("min(struct(-count, label)).label AS predicted"),
-        F.expr("(max(count) + 1) / (sum(count) + 2) AS confidence"),
-        F.expr("sum(count) AS support"),
+        commonest("label", "count").alias("predicted"),
+        ((F.max("count") + 1) / (F.sum("count") + 2)).alias("confidence"),
+        F.sum("count").alias("support"),
     )
-    return rules.where(f"support >= array{MIN_SUPPORT}[depth]")
+    return rules.where(F.col("support") >= F.lit(MIN_SUPPORT)[F.col("depth")])
 
 
 def apply_rules(rules: DataFrame, rows: DataFrame) -> DataFrame:
     """Give each row the ``predicted`` class and ``confidence`` of its most specific rule."""
     lookup = Lookup(rules.selectExpr("context", "struct(predicted, confidence) AS rule"), ["context"])
-    for depth in range(len(FEATURES) + 1):
-        rows = lookup.join(rows.withColumn("context", F.col("contexts")[depth])).withColumnRenamed("rule", f"rule_{depth}")
-    most_specific = F.coalesce(*(f"rule_{depth}" for depth in range(len(FEATURES), -1, -1)))
+    for depth in _DEPTHS:
+        keyed = rows.withColumn("context", F.col("contexts")[depth])
+        rows = lookup.join(keyed).withColumnRenamed("rule", f"rule_{depth}")
+    most_specific = F.coalesce(*(f"rule_{depth}" for depth in reversed(_DEPTHS)))
     return rows.withColumn("rule", most_specific).select("row_id", "label", "rule.*")
 
 
 def offence_class_model(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Learn the analysts' class from the closed years, save the model, and score all other rows with it."""
-    rows = with_contexts(read_silver(spark, data_dir, "row_id", "file_year", "natureza_apurada", *FEATURES))
-    is_example = F.expr(f"label IS NOT NULL AND file_year < {config.current_year}")
-    saved = Namespace.open(spark, config.namespace).table("offence_class_rules").overwrite(train_rules(rows.where(is_example)))
-    return apply_rules(saved, rows.where(~is_example))
+    """Learn the analysts' class from the closed years, save the model, and score all other rows with it.
+
+    The model is the table ``offence_class_rules``. Scored rows keep their own ``label``, if they have
+    one, so that accuracy can be read off the result.
+    """
+    rows = with_contexts(read_silver(spark, data_dir, "row_id", "file_year", LABEL, *FEATURES))
+    is_example = F.isnotnull("label") & (F.col("file_year") < config.current_year)
+    model = Namespace.open(spark, config.namespace).table("offence_class_rules")
+    model.overwrite(train_rules(rows.where(is_example)))
+    return apply_rules(model.read(), rows.where(~is_example))

@@ -7,24 +7,24 @@ and only the others take part in the next.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotterlake.operators.frames import union_by_name
 from blotterlake.operators.kmeans import band_centres, best_clustering
 from blotterlake.operators.lookup import Lookup
-from blotterlake.plans.silver.rules import DECIMAL_COLUMNS, read_silver
+from blotterlake.plans.silver.rules import COORDINATES, read_silver
 from blotterlake.plans.spatial.outliers import CITY_RADIUS_M, with_city_centre
 from blotterlake.sources.scratch import checkpointed, written
 
 BASES_PER_CITY = 5
 
-# A centre rests when it is this close to the mean of its rows, in degrees.
-REST_DEGREES = 5e-5
+# A centre rests when it is this close to the mean of its rows: about ten metres.
+REST_DEGREES = 9e-5
 
 # A city with more rows than this is summarized on a grid of about 110 metres. As no row lies beyond
 # the city radius, that grid has under a million cells.
-EXACT_SEED_ROWS = 5_000
+EXACT_SEED_ROWS = 20_000
 _SEED_CELL_DEGREES = 0.001
 _RESTARTS = 3
 
@@ -34,23 +34,24 @@ def place_bases(silver: DataFrame, bases: int = BASES_PER_CITY, exact_seed_rows:
 
     Distance is planar, in degrees. Rows beyond the city radius are left out as wrongly located.
     """
-    plausible = with_city_centre(silver).where(f"distance_m <= {CITY_RADIUS_M}")
-    stretch = f"if(city_rows > {exact_seed_rows}, cos(radians(centre_latitude)), NULL) AS stretch"
-    points = checkpointed(plausible.selectExpr("row_id", "cidade", "double(latitude) AS y", "double(longitude) AS x", stretch))
+    cell_width = F.when(F.col("city_rows") > exact_seed_rows, _SEED_CELL_DEGREES / F.cos(F.radians("centre_latitude")))
+    points = checkpointed(
+        with_city_centre(silver)
+        .where(F.col("distance_m") <= CITY_RADIUS_M)
+        .withColumn("cell_width", cell_width)
+        .selectExpr("row_id", "cidade", "double(latitude) AS y", "double(longitude) AS x", "cell_width")
+    )
 
-    city = Window.partitionBy("cidade")
-    at_rest = F.bool_and(F.expr(f"hypot(mean_y - latitude, mean_x - longitude) <= {REST_DEGREES}")).over(city)
-    complete = (F.count("*").over(city) == bases) | (F.max(F.expr("height + width")).over(city) == 0)
-    centres, resting = _seed(points, bases), []
+    centres, settled = _seed(points, bases), []
     while True:
-        clusters = written(_assign(points, centres, bases).withColumns({"at_rest": at_rest, "complete": complete}))
-        resting.append(clusters.where("at_rest AND complete"))
+        clusters = written(_judge(_assign(points, centres, bases), bases))
+        settled.append(clusters.where("at_rest AND complete"))
         moving = clusters.where("NOT (at_rest AND complete)")
         if moving.isEmpty():
             break
         centres = _move(moving)
-    centre_no = F.row_number().over(city.orderBy(*DECIMAL_COLUMNS)).alias("centre_no")
-    return union_by_name(resting).select("cidade", centre_no, *DECIMAL_COLUMNS, "row_count", "squared_error")
+    centre_no = F.row_number().over(Window.partitionBy("cidade").orderBy(*COORDINATES)).alias("centre_no")
+    return union_by_name(settled).select("cidade", centre_no, *COORDINATES, "row_count", "squared_error")
 
 
 def _seed(points: DataFrame, bases: int) -> DataFrame:
@@ -61,41 +62,69 @@ def _seed(points: DataFrame, bases: int) -> DataFrame:
         centres, _ = best_clustering(positions, weights, bases, _RESTARTS, [band_centres(positions, weights, bases)])
         return pa.table({"cidade": pa.repeat(city["cidade"][0], len(centres)), "y": centres[:, 0], "x": centres[:, 1]})
 
-    cell = (
-        F.expr(f"if(stretch IS NULL, y, floor(y / {_SEED_CELL_DEGREES}D))"),
-        F.expr(f"if(stretch IS NULL, x, floor(x * stretch / {_SEED_CELL_DEGREES}D))"),
+    of_small_cities = points.where("cell_width IS NULL").selectExpr("cidade", "y", "x", "1L AS weight")
+    of_large_cities = (
+        points.where("cell_width IS NOT NULL")
+        .groupBy("cidade", F.floor(F.col("y") / _SEED_CELL_DEGREES), F.floor(F.col("x") / F.col("cell_width")))
+        .agg(_mean("y").alias("y"), _mean("x").alias("x"), F.count("*").alias("weight"))
+        .select("cidade", "y", "x", "weight")
     )
-    mean = (F.expr(f"if(min({axis}) = max({axis}), min({axis}), avg({axis})) AS {axis}") for axis in "yx")
-    summary = points.groupBy("cidade", *cell).agg(*mean, F.count("*").alias("weight")).select("cidade", "y", "x", "weight")
-    return summary.groupBy("cidade").applyInArrow(cluster, "cidade string, y double, x double")
+    summaries = of_small_cities.union(of_large_cities)
+    return summaries.groupBy("cidade").applyInArrow(cluster, "cidade string, y double, x double")
 
 
 def _assign(points: DataFrame, centres: DataFrame, bases: int) -> DataFrame:
     """Give each row to its city's nearest centre, and describe the rows of every centre that got any."""
-    by_city = Lookup(centres.groupBy("cidade").agg(F.expr("sort_array(collect_set(struct(y, x))) AS centres")), ["cidade"])
-    squares = ", ".join(f"pow(y - get(centres, {n}).y, 2) + pow(x - get(centres, {n}).x, 2)" for n in range(bases))
-    measured = by_city.join(points, "inner").selectExpr("*", f"array({squares}) AS squares")
-    nearest = measured.selectExpr("*", "centres[int(array_position(squares, array_min(squares))) - 1] AS centre")
-    return nearest.groupBy("cidade", F.col("centre.y").alias("latitude"), F.col("centre.x").alias("longitude")).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("sum(array_min(squares)) AS squared_error"),
-        F.expr("avg(y) AS mean_y"),
-        F.expr("avg(x) AS mean_x"),
-        F.expr("max(y) - min(y) AS height"),
-        F.expr("max(x) - min(x) AS width"),
+    by_city = centres.groupBy("cidade").agg(F.sort_array(F.collect_set(F.struct("y", "x"))).alias("centres"))
+    squares = (F.expr(f"pow(y - get(centres, {n}).y, 2) + pow(x - get(centres, {n}).x, 2)") for n in range(bases))
+    return (
+        Lookup(by_city, ["cidade"])
+        .join(points, "inner")
+        .withColumn("squares", F.array(*squares))
+        .withColumn("centre", F.expr("centres[int(array_position(squares, array_min(squares))) - 1]"))
+        .groupBy("cidade", F.col("centre.y").alias("latitude"), F.col("centre.x").alias("longitude"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(F.array_min("squares")).alias("squared_error"),
+            _mean("y").alias("mean_y"),
+            _mean("x").alias("mean_x"),
+            (F.max("y") - F.min("y")).alias("height"),
+            (F.max("x") - F.min("x")).alias("width"),
+        )
     )
 
 
+def _mean(axis: str) -> Column:
+    """The mean, which for copies of one value is exactly that value."""
+    return F.when(F.min(axis) == F.max(axis), F.min(axis)).otherwise(F.avg(axis))
+
+
+def _judge(clusters: DataFrame, bases: int) -> DataFrame:
+    """Say whether a city's centres are all ``at_rest``, and whether it is ``complete``: has all that it can."""
+    city = Window.partitionBy("cidade")
+    at_rest = F.max(F.expr("hypot(mean_y - latitude, mean_x - longitude)")).over(city) <= REST_DEGREES
+    only_single_points = F.max(F.col("height") + F.col("width")).over(city) == 0
+    complete = (F.count("*").over(city) == bases) | only_single_points
+    return clusters.withColumns({"at_rest": at_rest, "complete": complete})
+
+
 def _move(clusters: DataFrame) -> DataFrame:
     """Move centres to their rows' mean. A city that is short of centres splits its widest cluster in two."""
-    widest_first = Window.partitionBy("cidade").orderBy(F.expr("height + width").desc(), *DECIMAL_COLUMNS)
-    ranked = clusters.withColumn("splits", (F.row_number().over(widest_first) == 1) & ~F.col("complete"))
-    halves = ranked.selectExpr("*", "explode(if(splits, array(-0.01D, 0.01D), array(0D))) AS nudge")
-    return halves.selectExpr(
-        "cidade", "mean_y + if(height >= width, nudge * height, 0) AS y", "mean_x + if(height < width, nudge * width, 0) AS x"
+    widest_first = Window.partitionBy("cidade").orderBy(F.expr("height + width").desc(), *COORDINATES)
+    return (
+        clusters.withColumn("splits", (F.row_number().over(widest_first) == 1) & ~F.col("complete"))
+        .withColumn("nudge", F.expr("explode(if(splits, array(-0.01D, 0.01D), array(0D)))"))
+        .selectExpr(
+            "cidade",
+            "mean_y + if(height >= width, nudge * height, 0) AS y",
+            "mean_x + if(height < width, nudge * width, 0) AS x",
+        )
     )
 
 
 def patrol_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place up to five patrol bases per city at the centres of its offences."""
-    return place_bases(read_silver(spark, data_dir, "row_id", "cidade", *DECIMAL_COLUMNS))
+    """Place up to five patrol bases per city at the centres of its offences.
+
+    One row per base, which lies at the mean position of the ``row_count`` rows that are nearest to it.
+    """
+    return place_bases(read_silver(spark, data_dir, "row_id", "cidade", *COORDINATES))

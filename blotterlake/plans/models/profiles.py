@@ -4,13 +4,12 @@ A mix is kept as one row per heading, so neither the number of neighbourhoods no
 a limit. A bounded sample only chooses the starting point; Lloyd's passes then run over everything.
 """
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotterlake.functions.aggregates import sum_if
 from blotterlake.functions.text import are_named
 from blotterlake.operators.kmeans import best_clustering
 from blotterlake.operators.lookup import Lookup
@@ -32,40 +31,42 @@ _RESTARTS = 10
 _NOISE = 1e-14
 
 
-def group_by_mix(silver: DataFrame, profiles: int = PROFILES, seed_neighbourhoods: int = SEED_NEIGHBOURHOODS) -> DataFrame:
+def group_by_mix(
+    silver: DataFrame, profiles: int = PROFILES, seed_neighbourhoods: int = SEED_NEIGHBOURHOODS
+) -> DataFrame:
     """Each large enough neighbourhood with its ``profile`` and its ``distance`` from that profile's mean mix."""
-    place = Window.partitionBy(*_PLACE)
-    counts = silver.where(are_named(*_PLACE, "rubrica")).groupBy(*_PLACE, "rubrica").count()
-    sized = counts.withColumns({"row_count": F.sum("count").over(place), "leads": F.col("rubrica") == F.min("rubrica").over(place)})
-    shares = checkpointed(sized.where(f"row_count >= {MIN_ROWS}").withColumn("share", F.expr("count / row_count")).drop("count"))
-
-    seeds = Lookup(_seed(shares, profiles, seed_neighbourhoods), _PLACE)
-    grouped = seeds.join(shares)
+    shares = checkpointed(_shares(silver))
+    grouped = Lookup(_seed(shares, profiles, seed_neighbourhoods), _PLACE).join(shares)
     while True:
         measured = written(_measure(grouped, profiles))
         places = measured.where("leads")
-        moves = places.groupBy("profile", "nearest").agg(F.count("*").alias("places"), F.expr("max(struct(own, cidade, bairro)) AS farthest")).collect()
-        sizes = Counter()
-        for move in moves:
-            sizes[move.profile] += move.places
-
-        if None in sizes or sum(move.places for move in moves if move.profile != move.nearest) > RESTLESS_SHARE * sizes.total():
-            profile = F.col("nearest")
-        elif 0 < len(sizes) < profiles and (outcast := max(move.farthest for move in moves)).own > _NOISE:
-            is_outcast = (F.col("cidade") == outcast.cidade) & (F.col("bairro") == outcast.bairro)
-            profile = F.when(is_outcast, min(set(range(1, profiles + 1)) - set(sizes))).otherwise(F.col("profile"))
-        else:
+        regrouping = _next_profile(places, profiles)
+        if regrouping is None:
             return places.selectExpr(*_PLACE, "row_count", "profile", f"if(own > {_NOISE}, sqrt(own), 0) AS distance")
-        grouped = measured.select(*shares.columns, profile.alias("profile"))
+        grouped = measured.select(*shares.columns, regrouping.alias("profile"))
+
+
+def _shares(silver: DataFrame) -> DataFrame:
+    """Each heading's ``share`` of a neighbourhood's rows. One row ``leads`` and stands for the neighbourhood."""
+    place = Window.partitionBy(*_PLACE)
+    return (
+        silver.where(are_named(*_PLACE, "rubrica"))
+        .groupBy(*_PLACE, "rubrica")
+        .count()
+        .withColumn("row_count", F.sum("count").over(place))
+        .withColumn("leads", F.col("rubrica") == F.min("rubrica").over(place))
+        .where(F.col("row_count") >= MIN_ROWS)
+        .selectExpr(*_PLACE, "rubrica", "row_count", "leads", "count / row_count AS share")
+    )
 
 
 def _seed(shares: DataFrame, profiles: int, sample_size: int) -> DataFrame:
     """A first ``profile`` for a sample of neighbourhoods, from their shares of the commonest headings."""
-    weight = shares.groupBy("rubrica").agg(F.count("*").alias("places"))
-    common = [row.rubrica for row in weight.orderBy(F.desc("places"), "rubrica").take(_SEED_HEADINGS)]
+    by_spread = shares.groupBy("rubrica").count().orderBy(F.desc("count"), "rubrica")
+    common = [row.rubrica for row in by_spread.take(_SEED_HEADINGS)]
 
     def cluster(sample: pa.Table) -> pa.Table:
-        mixes = np.array([[mix.get(heading, 0.0) for heading in common] for mix in map(dict, sample["mix"].to_pylist())])
+        mixes = np.array([[mix.get(name, 0.0) for name in common] for mix in map(dict, sample["mix"].to_pylist())])
         _, labels = best_clustering(mixes, np.ones(len(mixes)), profiles, _RESTARTS)
         return sample.select(_PLACE).append_column("profile", pa.array(labels + 1, pa.int32()))
 
@@ -77,21 +78,53 @@ def _seed(shares: DataFrame, profiles: int, sample_size: int) -> DataFrame:
 def _measure(grouped: DataFrame, profiles: int) -> DataFrame:
     """Add the squared distance to the neighbourhood's ``own`` mean, and the profile whose mean is ``nearest``."""
     numbers = range(1, profiles + 1)
-    sums = grouped.groupBy("rubrica").agg(*(F.expr(f"sum(if(profile = {n}, share, 0)) AS sum_{n}") for n in numbers))
+    sums = grouped.groupBy("rubrica").agg(*(sum_if(f"profile = {n}", "share").alias(f"sum_{n}") for n in numbers))
     by_heading = Lookup(sums, ["rubrica"])
     # Each neighbourhood's shares add up to 1, so a profile's shares add up to its size.
-    totals = by_heading.frame.selectExpr(*(f"struct(rint(sum(sum_{n})), sum(sum_{n} * sum_{n}))" for n in numbers)).first()
+    totals = by_heading.frame.selectExpr(*(f"(rint(sum(sum_{n})), sum(pow(sum_{n}, 2)))" for n in numbers)).first()
+
+    def squared_distance(number: int) -> Column:
+        # Written as |share|^2 - 2 share.mean + |mean|^2, it needs only the headings that the place has.
+        size, sum_of_squares = totals[number - 1]
+        if not size:
+            return F.lit(None).cast("double")
+        share, mean = F.col("share"), F.col(f"sum_{number}") / size
+        return F.sum(share * (share - 2 * mean)).over(Window.partitionBy(*_PLACE)) + sum_of_squares / size**2
 
-    over_place = f"OVER (PARTITION BY {', '.join(_PLACE)})"
-    squares = ", ".join(
-        f"sum(share * (share - 2 * sum_{n} / {size}D)) {over_place} + {square / size**2}D" if size else "double(NULL)"
-        for n, (size, square) in zip(numbers, totals)
-    )
-    measured = by_heading.join(grouped).selectExpr(*grouped.columns, f"array({squares}) AS squares")
     nearest = f"if(own <= array_min(squares) + {_NOISE}, profile, int(array_position(squares, array_min(squares))))"
-    return measured.withColumn("own", F.expr("get(squares, profile - 1)")).withColumn("nearest", F.expr(nearest)).drop("squares")
+    return (
+        by_heading.join(grouped)
+        .select(*grouped.columns, F.array(*map(squared_distance, numbers)).alias("squares"))
+        .withColumn("own", F.expr("get(squares, profile - 1)"))
+        .withColumn("nearest", F.expr(nearest))
+        .drop("squares")
+    )
+
+
+def _next_profile(places: DataFrame, profiles: int) -> Column | None:
+    """Each neighbourhood's profile for the next pass, or ``None`` if the grouping is final.
+
+    Once few neighbourhoods would move, a profile left empty gets the one that fits its own worst.
+    """
+    summary = F.count("*").alias("places"), F.max(F.struct("own", *_PLACE)).alias("farthest")
+    moves = places.groupBy("profile", "nearest").agg(*summary).collect()
+    in_use = {move.profile for move in moves}
+    restless = sum(move.places for move in moves if move.profile != move.nearest)
+    if None in in_use or restless > RESTLESS_SHARE * sum(move.places for move in moves):
+        return F.col("nearest")
+
+    empty = set(range(1, profiles + 1)) - in_use
+    misfits = [move.farthest for move in moves if move.farthest.own > _NOISE]
+    if not (empty and misfits):
+        return None
+    worst = max(misfits)
+    is_worst = (F.col("cidade") == worst.cidade) & (F.col("bairro") == worst.bairro)
+    return F.when(is_worst, min(empty)).otherwise(F.col("profile"))
 
 
 def neighbourhood_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group neighbourhoods into five types by their mix of offences."""
+    """Group neighbourhoods into five types by their mix of offences.
+
+    One row per neighbourhood with at least 30 rows. A large ``distance`` marks one that fits no type.
+    """
     return group_by_mix(read_silver(spark, data_dir, *_PLACE, "rubrica"))

@@ -53,17 +53,25 @@ def reconcile_layers(namespace: Namespace, config: JobConfig) -> DataFrame:
 
 
 def monthly_run(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Run the whole monthly job on the first download, and return the silver table."""
+    """Run the whole monthly job on the first download, and return the silver table.
+
+    Writes bronze, the four indicator lookups and silver, in that order.
+    """
     namespace = Namespace.open(spark, config.namespace)
-    run_month(namespace, landed_delivery(spark, data_dir), landed_downloads(spark, data_dir, config.series_start), config)
+    downloads = landed_downloads(spark, data_dir, config.series_start)
+    run_month(namespace, landed_delivery(spark, data_dir), downloads, config)
     return namespace.table(config.silver_table).read_as(silver_schema())
 
 
 def monthly_rerun_new_columns(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Run the monthly job on both downloads in turn, and return silver with the columns of both."""
+    """Run the monthly job on both downloads in turn, and return silver with the columns of both.
+
+    A new column is typed by its name. Rows are null in the columns that their own download lacks.
+    """
     namespace = Namespace.open(spark, config.namespace)
     downloads = landed_downloads(spark, data_dir, config.series_start)
     first = landed_delivery(spark, data_dir)
     for delivery in (first, landed_delivery(spark, data_dir, 2, after=first)):
         run_month(namespace, delivery, downloads, config)
-    return namespace.table(config.silver_table).read_as(f"delivery int, {silver_schema(SOURCE_COLUMNS + ADDED_COLUMNS)}")
+    widened = silver_schema(SOURCE_COLUMNS + ADDED_COLUMNS)
+    return namespace.table(config.silver_table).read_as(f"delivery int, {widened}")

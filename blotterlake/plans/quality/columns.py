@@ -5,16 +5,19 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
+from blotterlake.functions.aggregates import commonest, sum_if
 from blotterlake.functions.names import colliding_names, normalize_header, rename_year_header
-from blotterlake.functions.periods import frequency_of
+from blotterlake.functions.periods import frequency_of, month_of
 from blotterlake.functions.text import is_missing
 from blotterlake.operators.frames import local_frame, union_by_name
 from blotterlake.plans.indicators.lookups import INDICATOR_SERIES, INDICATORS, landed_downloads, stacked_lookups
 from blotterlake.plans.silver.rules import REPORT_DATE, read_silver, reading_of, silver_value
 from blotterlake.sources.archive import Archive, ArchiveFile
-from blotterlake.sources.landed import DELIVERY_TABLES, read_landed
+from blotterlake.sources.landed import DELIVERY_TABLES, read_delivery, read_landed
 
-_HEADER_SCHEMA = "file_name string, ordinal int, header_text string, silver_name string, silver_type string, collides boolean"
+_HEADER_SCHEMA = """file_name string, ordinal int, header_text string,
+    silver_name string, silver_type string, collides boolean"""
 
 
 def typing_losses(extract: DataFrame) -> DataFrame:
@@ -23,15 +26,19 @@ def typing_losses(extract: DataFrame) -> DataFrame:
     Converted values are counted together, so only the texts that fail to read are shuffled.
     """
     typed = [name for name in extract.columns if reading_of(name.upper()).kind != "string"]
-    judged = extract.select("file_year", *typed, *(F.isnotnull(silver_value(name)).alias(f"{name}_reads") for name in typed))
     cells = ", ".join(f"'{name}', {name}_reads, if({name}_reads, NULL, {name})" for name in typed)
-    texts = judged.selectExpr("file_year", f"stack({len(typed)}, {cells}) AS (column_name, reads, text)")
-    counted = texts.groupBy(*texts.columns).count().withColumn("lost", ~is_missing("text"))
+    counted = (
+        extract.withColumns({f"{name}_reads": F.isnotnull(silver_value(name)) for name in typed})
+        .selectExpr("file_year", f"stack({len(typed)}, {cells}) AS (column_name, reads, text)")
+        .groupBy("file_year", "column_name", "reads", "text")
+        .count()
+        .withColumn("lost_text", F.when(~is_missing("text"), F.col("text")))
+    )
     return counted.groupBy("file_year", "column_name").agg(
-        F.expr("sum(if(reads OR lost, 0, count)) AS missing"),
-        F.expr("sum(if(reads, count, 0)) AS converted"),
-        F.expr("sum(if(lost, count, 0)) AS lost"),
-        F.expr("(min(struct(-count, text)) FILTER (WHERE lost)).text AS top_lost"),
+        sum_if("NOT reads AND lost_text IS NULL").alias("missing"),
+        sum_if("reads").alias("converted"),
+        sum_if("lost_text IS NOT NULL").alias("lost"),
+        commonest("lost_text", "count").alias("top_lost"),
     )
 
 
@@ -40,21 +47,28 @@ def profile_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     cells = rows.unpivot(list(keys), None, "column_name", "text")
     counted = cells.groupBy(*cells.columns).count().withColumn("missing", is_missing("text"))
     return counted.groupBy(*keys, "column_name").agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(if(text IS NULL, count, 0)) AS null_count"),
-        F.expr("sum(if(missing AND text IS NOT NULL, count, 0)) AS placeholders"),
-        F.expr("count_if(NOT missing) AS distinct_values"),
-        F.expr("max(if(missing, NULL, length(text))) AS max_length"),
-        F.expr("bool_and(text IS NULL) AS absent"),
+        F.sum("count").alias("row_count"),
+        sum_if("text IS NULL").alias("null_count"),
+        sum_if("missing AND text IS NOT NULL").alias("placeholders"),
+        F.count_if(~F.col("missing")).alias("distinct_values"),
+        F.max(F.when(~F.col("missing"), F.length("text"))).alias("max_length"),
+        F.bool_and(F.isnull("text")).alias("absent"),
     )
 
 
 def audit_headers(archive: Archive) -> DataFrame:
     """Per header cell, its name and type in silver, whether that name collides, and its filled cells."""
-    cells = archive.split_lines().where("defect IS NULL").selectExpr("file_name", "posexplode(cells) AS (position, text)")
-    filled = cells.where(~is_missing("text")).groupBy("file_name", F.expr("position + 1 AS ordinal")).count()
-    headers = local_frame(cells.sparkSession, (row for file in archive.files for row in _describe_header(file)), _HEADER_SCHEMA)
-    return headers.join(filled, ["file_name", "ordinal"], "left").selectExpr(*headers.columns, "coalesce(count, 0) AS filled_cells")
+    filled = (
+        archive.split_lines()
+        .where("defect IS NULL")
+        .selectExpr("file_name", "posexplode(cells) AS (position, text)")
+        .where(~is_missing("text"))
+        .groupBy("file_name", F.expr("position + 1 AS ordinal"))
+        .agg(F.count("*").alias("filled_cells"))
+    )
+    described = (cell for file in archive.files for cell in _describe_header(file))
+    headers = local_frame(filled.sparkSession, described, _HEADER_SCHEMA)
+    return headers.join(filled, ["file_name", "ordinal"], "left").fillna({"filled_cells": 0})
 
 
 def _describe_header(file: ArchiveFile) -> Iterator[tuple]:
@@ -66,35 +80,52 @@ def _describe_header(file: ArchiveFile) -> Iterator[tuple]:
 
 def coverage_by_month(silver: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per report month and indicator, how many silver rows get a value from the stacked lookups, or why not."""
-    indicators = ", ".join(f"'{series.lower()}', '{frequency_of(series)}'" for series in INDICATOR_SERIES)
-    days = silver.groupBy(F.col(REPORT_DATE).alias("data")).count()
-    wanted = days.selectExpr("*", f"explode(map({indicators})) AS (indicator, classe)")
-    has_value = "CASE indicator " + " ".join(f"WHEN '{name}' THEN {name} IS NOT NULL" for name in INDICATORS) + " END"
-    found = wanted.join(lookups.withColumn("listed", F.lit(True)), ["classe", "data"], "left")
-    return found.groupBy(F.trunc("data", "month").alias("report_month"), "indicator").agg(
-        F.expr("sum(if(data IS NULL, count, 0)) AS no_date"),
-        F.expr("sum(if(data IS NOT NULL AND listed IS NULL, count, 0)) AS no_lookup_day"),
-        F.expr(f"sum(if(listed AND NOT {has_value}, count, 0)) AS null_value"),
-        F.expr(f"sum(if({has_value}, count, 0)) AS with_value"),
+    classes = F.map_from_arrays(F.lit(list(INDICATORS)), F.lit([frequency_of(name) for name in INDICATOR_SERIES]))
+    own_value = F.coalesce(*(F.when(F.col("indicator") == name, F.col(name)) for name in INDICATORS))
+    days = (
+        silver.groupBy(F.col(REPORT_DATE).alias("data"))
+        .count()
+        .select("*", F.explode(classes).alias("indicator", "classe"))
+        .join(lookups.withColumn("listed", F.lit(True)), ["classe", "data"], "left")
+        .withColumn("value", own_value)
+    )
+    return days.groupBy(month_of("data").alias("report_month"), "indicator").agg(
+        sum_if("data IS NULL").alias("no_date"),
+        sum_if("data IS NOT NULL AND listed IS NULL").alias("no_lookup_day"),
+        sum_if("listed AND value IS NULL").alias("null_value"),
+        sum_if("value IS NOT NULL").alias("with_value"),
     )
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per file and typed column, the values that silver's strict typing turns into null."""
+    """Count, per file and typed column, the values that silver's strict typing turns into null.
+
+    ``missing``, ``converted`` and ``lost`` add up to the file's rows. ``top_lost`` shows what to fix first.
+    """
     return typing_losses(read_landed(spark, data_dir, "occurrences"))
 
 
 def column_profile_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of every yearly file, to reveal columns that appear, vanish or degrade."""
-    deliveries = (read_landed(spark, data_dir, table).withColumn("delivery", F.lit(n)) for n, table in DELIVERY_TABLES.items())
-    return profile_columns(union_by_name(deliveries).drop("row_id"), ["delivery", "file_year"])
+    """Profile every column of every yearly file, to reveal columns that appear, vanish or degrade.
+
+    Every file of either download gets a row for every column that any of them has.
+    """
+    deliveries = union_by_name(read_delivery(spark, data_dir, number) for number in DELIVERY_TABLES)
+    return profile_columns(deliveries.drop("row_id"), ["delivery", "file_year"])
 
 
 def archive_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, before loading the archive, what silver would make of each header cell."""
+    """Show, before loading the archive, what silver would make of each header cell.
+
+    A name that ``collides`` with another of its file would stop the silver build.
+    """
     return audit_headers(Archive.read(spark, data_dir))
 
 
-def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per month and indicator how many silver rows get no value, and why."""
-    return coverage_by_month(read_silver(spark, data_dir, REPORT_DATE), stacked_lookups(landed_downloads(spark, data_dir)))
+def indicator_coverage(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Show per month and indicator how many silver rows get no value, and why.
+
+    A row has no report date, a date that the lookup lacks (such as a weekend), a null there, or a value.
+    """
+    lookups = stacked_lookups(landed_downloads(spark, data_dir, config.series_start))
+    return coverage_by_month(read_silver(spark, data_dir, REPORT_DATE), lookups)

@@ -1,15 +1,18 @@
-"""Audits of whole rows: repeats, broken keys, rejects and changes between downloads."""
+"""Audits of whole rows: repeats, broken keys, rejects, gaps and changes between downloads."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
-from blotterlake.functions.casts import has_integer_form
-from blotterlake.functions.text import is_missing
+from blotterlake.functions.casts import has_integer_form, read_integer
+from blotterlake.functions.text import are_named, folded, is_missing
 from blotterlake.operators.frames import union_by_name
+from blotterlake.operators.ordered_scan import Running, scan_groups
+from blotterlake.operators.skew import has_hot_key
 from blotterlake.plans.silver.rules import REPORT, read_silver, silver_columns, silver_value
 from blotterlake.sources.extracts import LINEAGE_COLUMNS
-from blotterlake.sources.landed import DELIVERY_TABLES, REISSUE_COLUMNS, SOURCE_COLUMNS, read_landed
+from blotterlake.sources.landed import REISSUE_COLUMNS, SOURCE_COLUMNS, read_delivery, read_landed
+from blotterlake.sources.scratch import checkpointed
 from blotterlake.sources.tables import Namespace
 
 
@@ -19,18 +22,41 @@ class ReconciliationError(RuntimeError):
 
 def repeated_numbers(silver: DataFrame) -> DataFrame:
     """Every ``num_bo`` that several rows have, and the number of different ``reports`` among them."""
-    reports = silver.groupBy(*REPORT).agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
-    numbers = reports.groupBy("num_bo").agg(
-        F.sum("row_count").alias("row_count"), F.count("*").alias("reports"), F.min("first_row_id").alias("first_row_id")
+    return (
+        silver.groupBy(*REPORT)
+        .agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"))
+        .groupBy("num_bo")
+        .agg(F.sum("rows").alias("row_count"), F.count("*").alias("reports"), F.min("row_id").alias("first_row_id"))
+        .where("row_count > 1")
+    )
+
+
+def missing_numbers(silver: DataFrame) -> DataFrame:
+    """The runs of report numbers that a ``station`` skips in a ``report_year``, between numbers that it has.
+
+    Station names are folded and years read as integers, so that a report filed under another spelling
+    does not pass for a missing one.
+    """
+    register = ["station", "report_year"]
+    numbers = checkpointed(
+        silver.where(are_named("nome_delegacia"))
+        .where("num_bo > 0")
+        .select(folded("nome_delegacia").alias("station"), read_integer(F.col("ano")).alias("report_year"), "num_bo")
+        .dropna()
+        .distinct()
+    )
+    split = has_hot_key(numbers, register)
+    steps = scan_groups(numbers, register, ["num_bo"], split, previous=Running("max", F.col("num_bo")))
+    return steps.where("num_bo - previous > 1").selectExpr(
+        *register, "previous + 1 AS first_missing", "num_bo - 1 AS last_missing", "num_bo - previous - 1 AS missing"
     )
-    return numbers.where("row_count > 1")
 
 
 def rejected_rows(extract: DataFrame) -> DataFrame:
     """The landed rows that silver drops, unchanged, with the ``reason``."""
     number = F.col("num_bo")
     reason = (
-        F.when(F.expr(f"coalesce({', '.join(extract.drop(*LINEAGE_COLUMNS).columns)}) IS NULL"), "blank_row")
+        F.when(F.isnull(F.coalesce(*extract.drop(*LINEAGE_COLUMNS).columns)), "blank_row")
         .when(is_missing(number), "missing_number")
         .when(has_integer_form(number), "overflow")
         .otherwise("not_a_number")
@@ -40,8 +66,9 @@ def rejected_rows(extract: DataFrame) -> DataFrame:
 
 def check_balance(whole: DataFrame, *parts: DataFrame) -> None:
     """Raise a ``ReconciliationError`` unless, for every file, the parts have as many rows as the whole."""
-    entries = [whole.selectExpr("file_year", "-1 AS rows"), *(part.selectExpr("file_year", "1 AS rows") for part in parts)]
-    balance = union_by_name(entries).groupBy("file_year").agg(F.sum("rows").alias("surplus"))
+    debits = whole.selectExpr("file_year", "-1 AS rows")
+    entries = union_by_name([debits, *(part.selectExpr("file_year", "1 AS rows") for part in parts)])
+    balance = entries.groupBy("file_year").agg(F.sum("rows").alias("surplus"))
     if unbalanced := dict(balance.where("surplus != 0").collect()):
         raise ReconciliationError(f"Rows too many (or too few) per file year: {unbalanced}")
 
@@ -50,32 +77,49 @@ def without_repeats(extract: DataFrame) -> DataFrame:
     """The first of each set of rows that differ only in ``row_id``, with the number of ``copies``."""
     cells = extract.drop("row_id").columns
     firsts = extract.groupBy(*cells).agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
-    return firsts.selectExpr(*extract.columns, "copies")
+    return firsts.select(*extract.columns, "copies")
 
 
 def changed_reports(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The reports that were added, withdrawn or amended between two sets of silver rows.
+    """The reports that were added, withdrawn or amended between two sets of silver rows with equal columns.
 
-    A report is amended if some row content occurs a different number of times. Only a digest of each
-    row's content is shuffled.
+    A report is amended if some row content occurs a different number of times.
     """
-    content = f"unhex(sha2(to_json(struct({', '.join(old.drop(*REPORT).columns)})), 256)) AS content"
-    rows = old.selectExpr(*REPORT, content, "false AS is_new").union(new.selectExpr(*REPORT, content, "true"))
-    contents = rows.groupBy(*REPORT, "content").agg(F.expr("count_if(NOT is_new) AS was"), F.expr("count_if(is_new) AS now"))
+    rows = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    contents = rows.groupBy(*old.columns).agg(
+        F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
+    )
     reports = contents.groupBy(*REPORT).agg(
-        F.expr("bool_or(was != now) AS changed"), F.sum("was").alias("old_rows"), F.sum("now").alias("new_rows")
+        F.bool_or(F.col("old_rows") != F.col("new_rows")).alias("differs"),
+        F.sum("old_rows").alias("old_rows"),
+        F.sum("new_rows").alias("new_rows"),
     )
     change = "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'withdrawn' ELSE 'amended' END AS change"
-    return reports.where("changed").selectExpr(*REPORT, change, "old_rows", "new_rows")
+    return reports.where("differs").selectExpr(*REPORT, change, "old_rows", "new_rows")
 
 
 def silver_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the report numbers that break silver's declared key by occurring more than once."""
+    """List the report numbers that break silver's declared key by occurring more than once.
+
+    ``reports`` is 1 where one report has several rows, and more where different reports share a number.
+    """
     return repeated_numbers(read_silver(spark, data_dir, "row_id", *REPORT))
 
 
+def report_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the report numbers that each station's yearly sequence skips.
+
+    Stations number their reports consecutively, so a gap is a report that the publisher withheld or
+    that silver dropped. One row per unbroken run of missing numbers.
+    """
+    return missing_numbers(read_silver(spark, data_dir, *REPORT))
+
+
 def silver_quarantine(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Store the rows that silver drops with their reason, and check that no row is unaccounted for."""
+    """Store the rows that silver drops with their reason, and check that no row is unaccounted for.
+
+    Whole rows go to ``<silver table>_quarantine``; the result has the columns that identify them.
+    """
     extract = read_landed(spark, data_dir, "occurrences")
     table = Namespace.open(spark, config.namespace).table(f"{config.silver_table}_quarantine")
     quarantined = table.overwrite(rejected_rows(extract))
@@ -84,15 +128,22 @@ def silver_quarantine(spark: SparkSession, data_dir: str, config: JobConfig = DE
 
 
 def repeated_row_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the rows that a yearly file repeats, keeping one copy and a count."""
+    """Remove the rows that a yearly file repeats, keeping one copy and a count.
+
+    Rows are copies only if all their cells are equal as raw text. The least ``row_id`` is kept.
+    """
     return without_repeats(read_landed(spark, data_dir, "occurrences"))
 
 
 def release_diff(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """List the reports that differ between two downloads of the current year's file."""
+    """List the reports that differ between two downloads of the current year's file.
+
+    Rows are compared by their silver values, in the columns that both downloads have.
+    """
     shared = [name for name in SOURCE_COLUMNS if name in REISSUE_COLUMNS and name != "ano_bo"]
-    old, new = (
-        silver_columns(read_landed(spark, data_dir, table).where(f"file_year = {config.current_year}"), "ano", *shared)
-        for table in DELIVERY_TABLES.values()
-    )
-    return changed_reports(old, new)
+
+    def current_file(delivery: int) -> DataFrame:
+        rows = read_delivery(spark, data_dir, delivery).where(F.col("file_year") == config.current_year)
+        return silver_columns(rows, "ano", *shared)
+
+    return changed_reports(current_file(1), current_file(2))

@@ -1,15 +1,19 @@
 """Resolving abbreviated, misspelt and annotated city and street names into one list of real places."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
+from blotterlake.functions.aggregates import commonest
 from blotterlake.functions.geo import great_circle_m, is_located
 from blotterlake.functions.text import are_named, folded
 from blotterlake.operators.edit_distance import similar_names
+from blotterlake.operators.frames import select_once
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.repair.spellings import TYPO_EDITS
-from blotterlake.plans.silver.rules import DECIMAL_COLUMNS, read_silver
+from blotterlake.plans.silver.rules import COORDINATES, read_silver
 from blotterlake.sources.scratch import checkpointed
 from blotterlake.sources.tables import Namespace
 
@@ -38,12 +42,13 @@ SAME_STREET_METRES = 1_500
 _MEDIAN_ACCURACY = 20
 
 
-def standard_form(name: str, kinds: dict[str, str]) -> Column:
+def standard_form(name: Column, kinds: Mapping[str, str]) -> Column:
     """An already folded name without the directions that follow it, and with its first word spelled out."""
     bare = F.regexp_replace(name, r"(?s)(?<=\S)(?: ?[,;(]| - ).*", "")
     abbreviation = rf"^({'|'.join(kinds)})(?:\. ?| )(?=\S)"
-    spelled_out = F.expr("map(" + ", ".join(f"'{short}', '{word}'" for short, word in kinds.items()) + ")")
-    return F.concat_ws(" ", spelled_out[F.regexp_extract(name, abbreviation, 1)], F.regexp_replace(bare, abbreviation, ""))
+    spelled_out = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+    first_word = spelled_out[F.regexp_extract(name, abbreviation, 1)]
+    return F.concat_ws(" ", first_word, F.regexp_replace(bare, abbreviation, ""))
 
 
 def build_gazetteer(silver: DataFrame) -> DataFrame:
@@ -57,82 +62,100 @@ def build_gazetteer(silver: DataFrame) -> DataFrame:
         ``place_id`` of its place; whether a typo or an initial was ``corrected`` to get there; and the
         place's ``place_rows`` and typical ``latitude`` and ``longitude``.
     """
-    middle = [f"approx_percentile(if(located, double({axis}), NULL), 0.5, {_MEDIAN_ACCURACY}) AS {axis}" for axis in DECIMAL_COLUMNS]
-    named = silver.where(are_named("cidade", "logradouro")).withColumn("located", is_located())
-    counted = named.groupBy("cidade", "logradouro").agg(
-        F.count("*").alias("row_count"), F.expr(f"struct(count_if(located) AS evidence, {', '.join(middle)}) AS position")
-    )
-    spellings = checkpointed(
-        counted.withColumns({"city": folded("cidade"), "street": folded("logradouro"), "corrected": F.lit(False)})
-        .withColumns({"city": standard_form("city", PLACE_KINDS), "street": standard_form("street", STREET_KINDS)})
-    )
+    spellings = checkpointed(_standard_spellings(silver))
 
-    cities = checkpointed(_totals(spellings.selectExpr("*", "'' AS scope", "city AS name"), "scope", "name"))
-    city_links = _typo_links(cities, SAME_CITY_METRES).unionByName(_initial_links(cities))
-    spellings = _correct(spellings.withColumn("scope", F.lit("")), "city", city_links).withColumn("scope", F.col("city"))
-    streets = _totals(spellings.withColumnRenamed("street", "name"), "scope", "name")
-    spellings = _correct(spellings, "street", _typo_links(streets, SAME_STREET_METRES))
+    cities = checkpointed(_names(spellings, "city"))
+    spellings = _correct(spellings, "city", _typo_links(cities, SAME_CITY_METRES).unionByName(_initial_links(cities)))
+    spellings = spellings.withColumn("scope", F.col("city"))
+    spellings = _correct(spellings, "street", _typo_links(_names(spellings, "street"), SAME_STREET_METRES))
 
-    places = Lookup(_totals(spellings, "city", "street"), ["city", "street"])
+    places = Lookup(_names(spellings, "street").withColumnRenamed("name", "street"), ["scope", "street"])
     return places.join(spellings).selectExpr(
         "cidade",
         "logradouro",
         "row_count",
-        "md5(to_json(struct(city, street))) AS place_id",
+        r"md5(concat(city, '\n', street)) AS place_id",
         "city",
         "street",
         "corrected",
         "payload.rows AS place_rows",
-        "payload.position.latitude",
-        "payload.position.longitude",
+        "payload.latitude",
+        "payload.longitude",
+    )
+
+
+def _standard_spellings(silver: DataFrame) -> DataFrame:
+    """Each spelling's rows, median position and standard form. Copies of the header line name no place."""
+    named = silver.where(are_named("cidade", "logradouro")).where("cidade != 'CIDADE' OR logradouro != 'LOGRADOURO'")
+    medians = (
+        F.approx_percentile(F.when(is_located(), F.col(name).cast("double")), 0.5, _MEDIAN_ACCURACY).alias(name)
+        for name in COORDINATES
+    )
+    return (
+        named.groupBy("cidade", "logradouro")
+        .agg(F.count("*").alias("row_count"), F.count_if(is_located()).alias("located_rows"), *medians)
+        .withColumns({"city": folded("cidade"), "street": folded("logradouro")})
+        .withColumn("city", standard_form(F.col("city"), PLACE_KINDS))
+        .withColumn("street", standard_form(F.col("street"), STREET_KINDS))
+        .withColumns({"scope": F.lit(""), "corrected": F.lit(False)})
     )
 
 
-def _totals(spellings: DataFrame, *keys: str) -> DataFrame:
-    """The rows of each name, and the position of its best-attested spelling."""
-    return spellings.groupBy(*keys).agg(F.expr("struct(sum(row_count) AS rows, max(position) AS position) AS payload"))
+def _names(spellings: DataFrame, column: str) -> DataFrame:
+    """The names in a column, each with its rows and the position of its best-attested spelling as ``payload``."""
+    # The hash settles ties, so that both coordinates come from one spelling, and the same one in every run.
+    attested = F.col("located_rows") * 2**32 + F.hash("cidade", "logradouro")
+    position = (F.max_by(name, attested).alias(name) for name in COORDINATES)
+    payload = F.struct(F.sum("row_count").alias("rows"), *position)
+    return spellings.groupBy("scope", F.col(column).alias("name")).agg(payload.alias("payload"))
 
 
 def _typo_links(names: DataFrame, metres: int) -> DataFrame:
     """Links from a ``variant`` to a much more frequent ``target`` that is one slip of the hand away.
 
     A slip is one wrong, missing or extra letter, or two letters swapped. Names with different digits
-    are different places, and so are names whose offences lie far apart.
+    are different places, and so are names whose offences are known to lie far apart.
     """
-    rare, common = (
-        f"if(payload_a.rows {sign} payload_b.rows, struct(name_a AS name, payload_a.*), struct(name_b AS name, payload_b.*))"
-        for sign in "<>"
-    )
-    pairs = similar_names(names, TYPO_EDITS).selectExpr("scope", "distance", f"{rare} AS rare", f"{common} AS common")
-    apart = great_circle_m(*(f"{side}.position.{axis}" for side in ("rare", "common") for axis in DECIMAL_COLUMNS))
-    typos = (
-        pairs.where(f"common.rows >= {DOMINANCE} * rare.rows")
+    a, b = (F.expr(f"struct(payload_{side}.*, name_{side} AS name)") for side in "ab")
+    sides = F.least(a, b).alias("rare"), F.greatest(a, b).alias("common")
+    apart = great_circle_m("rare.latitude", "rare.longitude", "common.latitude", "common.longitude")
+    return (
+        select_once(similar_names(names, TYPO_EDITS), "scope", "distance", *sides)
+        .where(F.col("common.rows") >= DOMINANCE * F.col("rare.rows"))
         .where("distance = 1 OR array_sort(split(rare.name, '')) = array_sort(split(common.name, ''))")
         .where(r"regexp_replace(rare.name, r'\D', '') = regexp_replace(common.name, r'\D', '')")
-        .where(F.expr("least(rare.position.evidence, common.position.evidence) = 0") | (apart <= metres))
+        .where(F.isnull("rare.latitude") | F.isnull("common.latitude") | (apart <= metres))
+        .selectExpr("scope", "rare.name AS variant", "common.name AS target", "common.rows AS target_rows")
     )
-    return typos.selectExpr("scope", "rare.name AS variant", "common.name AS target", "common.rows AS target_rows")
 
 
 def _initial_links(names: DataFrame) -> DataFrame:
-    """Links from names such as ``P. ALEGRE`` to the most frequent name that the initial can stand for."""
-    shortened = names.selectExpr("*", r"regexp_replace(name, r'^(\p{L})\p{L}+ ', '$1. ') AS variant").where("variant != name")
-    likeliest = shortened.groupBy("scope", "variant").agg(F.expr("max(struct(payload.rows, name)) AS full"))
-    used = likeliest.join(names.selectExpr("scope", "name AS variant"), ["scope", "variant"], "left_semi")
-    return used.selectExpr("scope", "variant", "full.name AS target", "full.rows AS target_rows")
+    """Links from names such as ``P. ALEGRE`` to the names that the initial can stand for."""
+    shortened = names.withColumn("variant", F.regexp_replace("name", r"^(\p{L})\p{L}+ ", "$1. "))
+    return (
+        shortened.where("variant != name")
+        .join(names.selectExpr("scope", "name AS variant"), ["scope", "variant"], "left_semi")
+        .selectExpr("scope", "variant", "name AS target", "payload.rows AS target_rows")
+    )
 
 
 def _correct(spellings: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """Replace each variant by its most frequent target that is no variant itself, so typos never chain."""
     links = checkpointed(links)
-    direct = links.join(links.selectExpr("scope", "variant AS target"), ["scope", "target"], "left_anti")
-    best = direct.groupBy("scope", F.col("variant").alias(column)).agg(F.expr("max(struct(target_rows, target)).target AS target"))
-    linked = Lookup(best, ["scope", column]).join(spellings)
-    corrections = {column: F.coalesce("target", column), "corrected": F.expr("corrected OR target IS NOT NULL")}
-    return linked.withColumns(corrections).drop("target")
+    best = (
+        links.join(links.selectExpr("scope", "variant AS target"), ["scope", "target"], "left_anti")
+        .groupBy("scope", F.col("variant").alias(column))
+        .agg(commonest("target", "target_rows").alias("target"))
+    )
+    corrections = {column: F.coalesce("target", column), "corrected": F.col("corrected") | F.isnotnull("target")}
+    return Lookup(best, ["scope", column]).join(spellings).withColumns(corrections).drop("target")
 
 
 def address_resolution(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Store a gazetteer that maps every spelling of a city and street to one real place."""
-    gazetteer = build_gazetteer(read_silver(spark, data_dir, "cidade", "logradouro", *DECIMAL_COLUMNS))
+    """Store a gazetteer that maps every spelling of a city and street to one real place.
+
+    Overwrites the table ``gazetteer``. Join it to silver on ``cidade`` and ``logradouro`` to count
+    offences by ``place_id`` instead of by spelling.
+    """
+    gazetteer = build_gazetteer(read_silver(spark, data_dir, "cidade", "logradouro", *COORDINATES))
     return Namespace.open(spark, config.namespace).table("gazetteer").overwrite(gazetteer)

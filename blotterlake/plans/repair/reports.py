@@ -21,9 +21,10 @@ _REACHES_PER_BLOCK = 12
 
 def collapse_reports(silver: DataFrame) -> DataFrame:
     """One row per report: its distinct offences, and the dates and place of its earliest-reported row."""
-    lead = f"min(struct({REPORT_DATE} IS NULL, {REPORT_DATE}, row_id, {', '.join(_LEAD_COLUMNS)})) AS lead"
-    reports = silver.groupBy(*REPORT).agg(
-        F.count("*").alias("row_count"), F.sort_array(F.collect_set(name_or_null("rubrica"))).alias("offences"), F.expr(lead)
+    reports = silver.groupBy(*reversed(REPORT)).agg(
+        F.count("*").alias("row_count"),
+        F.sort_array(F.collect_set(name_or_null("rubrica"))).alias("offences"),
+        F.min(F.struct(F.isnull(REPORT_DATE), REPORT_DATE, "row_id", *_LEAD_COLUMNS)).alias("lead"),
     )
     from_lead = (f"lead.{name}" for name in (REPORT_DATE, *_LEAD_COLUMNS))
     return reports.selectExpr(*REPORT, "row_count", "offences", "lead.row_id AS lead_row_id", *from_lead)
@@ -35,58 +36,79 @@ def registered_elsewhere(silver: DataFrame, seconds: int = SAME_EVENT_SECONDS) -
     Matches are counted, not listed. Rows are reduced to one entry per station and second, and an
     address's timeline is cut into overlapping blocks, in each of which windows do the counting.
     """
-    usable = silver.where(are_named(*_NAMES)).where(f"numero_logradouro > 0 AND {EVENT_TIME} IS NOT NULL")
-    second = F.expr(f"bigint({EVENT_TIME} - TIMESTAMP_NTZ '1970-01-01 00:00:00') AS second")
-    rows = checkpointed(usable.select("row_id", "numero_logradouro", second, *(folded(name).alias(name) for name in _NAMES)))
+    rows = checkpointed(_comparable_rows(silver))
     entries = rows.groupBy(*_ENTRY).agg(F.count("*").alias("rows"), F.min("row_id").alias("first_row_id"))
 
-    block_seconds = _REACHES_PER_BLOCK * seconds
-    blocks = f"explode(sequence(floor((second - {seconds}) / {block_seconds}), floor((second + {seconds}) / {block_seconds})))"
-    block = Window.partitionBy("block", *_SCENE)
-    shared = F.min("nome_delegacia").over(block) != F.max("nome_delegacia").over(block)
-    entries = entries.withColumn("block", F.expr(blocks)).withColumn("shared", shared).where("shared")
+    def block_at(offset: int) -> Column:
+        return F.floor((F.col("second") + offset) / (_REACHES_PER_BLOCK * seconds))
 
+    block = Window.partitionBy("block", *_SCENE)
     own_station = Window.partitionBy("block", *_SCENE, "nome_delegacia")
-    matched = _with_nearest(entries, block).withColumn(
-        "match_count", _rows_within(seconds, block) - _rows_within(seconds, own_station)
+    contested = (
+        entries.withColumn("block", F.explode(F.sequence(block_at(-seconds), block_at(seconds))))
+        .withColumn("several_stations", F.min("nome_delegacia").over(block) != F.max("nome_delegacia").over(block))
+        .where("several_stations")
+    )
+    matched = (
+        _with_nearest(contested, block)
+        .withColumn("match_count", _rows_within(seconds, block) - _rows_within(seconds, own_station))
+        .where((F.col("match_count") > 0) & (F.col("block") == block_at(0)))
+        .select(*_ENTRY, "match_count", "nearest.*")
     )
-    matched = matched.where(f"match_count > 0 AND block = floor(second / {block_seconds})")
-    matches = Lookup(matched.select(*_ENTRY, "match_count", "nearest"), _ENTRY).join(rows, "inner")
-    return matches.selectExpr("row_id", "match_count", "nearest.row_id AS nearest_row_id", "int(nearest.apart) AS seconds_apart")
+    flagged = Lookup(matched, _ENTRY).join(rows, "inner")
+    return flagged.select("row_id", "match_count", "nearest_row_id", "seconds_apart")
+
+
+def _comparable_rows(silver: DataFrame) -> DataFrame:
+    """The rows with a full address and time, with folded names and the time as a number of seconds."""
+    complete = silver.where(are_named(*_NAMES)).where("numero_logradouro > 0").dropna(subset=EVENT_TIME)
+    second = F.expr(f"bigint({EVENT_TIME} - TIMESTAMP_NTZ '1970-01-01 00:00:00')").alias("second")
+    return complete.select("row_id", "numero_logradouro", second, *(folded(name).alias(name) for name in _NAMES))
 
 
 def _rows_within(seconds: int, entries: WindowSpec) -> Column:
     """The rows at most ``seconds`` away. A difference of running sums is linear; a sliding frame is not."""
 
     def up_to(offset: int) -> Column:
-        return F.coalesce(F.sum("rows").over(entries.orderBy("second").rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+        so_far = entries.orderBy("second").rangeBetween(Window.unboundedPreceding, offset)
+        return F.coalesce(F.sum("rows").over(so_far), F.lit(0))
 
     return up_to(seconds) - up_to(-seconds - 1)
 
 
 def _with_nearest(entries: DataFrame, block: WindowSpec) -> DataFrame:
     """Add ``nearest``: the seconds to the closest entry of another station, and its least ``row_id``."""
-    entry = F.struct("second", "first_row_id")
+    entry, station = F.struct("second", "first_row_id"), F.col("nome_delegacia")
     for side, direction in (("earlier", F.asc), ("later", F.desc)):
         towards_here = block.orderBy(direction("second"), F.desc("first_row_id"))
         # The closest entry of another station is the one just before this station's unbroken run.
-        before_run = F.when(F.lag("nome_delegacia").over(towards_here) != F.col("nome_delegacia"), F.lag(entry).over(towards_here))
-        entries = entries.withColumn(side, before_run).withColumn(side, F.last(side, ignorenulls=True).over(towards_here))
-    first_in_second = F.min(entry).over(block.orderBy("second").rangeBetween(0, 0))
-    entries = entries.withColumn("same", first_in_second)
-    candidates = (
-        f"if({side}.first_row_id != first_row_id, struct(abs({side}.second - second) AS apart, {side}.first_row_id AS row_id), NULL)"
-        for side in ("earlier", "later", "same")
-    )
-    return entries.withColumn("nearest", F.expr(f"least({', '.join(candidates)})"))
+        before_run = F.when(F.lag(station).over(towards_here) != station, F.lag(entry).over(towards_here))
+        entries = entries.withColumn(side, before_run)
+        entries = entries.withColumn(side, F.last(side, ignorenulls=True).over(towards_here))
+    entries = entries.withColumn("simultaneous", F.min(entry).over(block.orderBy("second").rangeBetween(0, 0)))
+
+    def candidate(other: Column) -> Column:
+        apart = F.abs(other["second"] - F.col("second")).cast("int").alias("seconds_apart")
+        is_other_entry = other["first_row_id"] != F.col("first_row_id")
+        return F.when(is_other_entry, F.struct(apart, other["first_row_id"].alias("nearest_row_id")))
+
+    candidates = (candidate(F.col(side)) for side in ("earlier", "later", "simultaneous"))
+    return entries.withColumn("nearest", F.least(*candidates))
 
 
 def reports_collapse(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Store one row per police report, which gives silver a table with a true key."""
+    """Store one row per police report, which gives silver a table with a true key.
+
+    Overwrites the table ``reports``. Dates and place all come from the report's earliest-reported row.
+    """
     silver = read_silver(spark, data_dir, "row_id", *REPORT, "rubrica", REPORT_DATE, *_LEAD_COLUMNS)
     return Namespace.open(spark, config.namespace).table("reports").overwrite(collapse_reports(silver))
 
 
 def double_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the offences that were probably registered at two stations, such as online and in person."""
+    """Flag the offences that were probably registered at two stations, such as online and in person.
+
+    One row per row that another station's row matches in address and heading, whatever their accents
+    and spacing, within an hour. It has the number of matches and the one closest in time.
+    """
     return registered_elsewhere(read_silver(spark, data_dir, "row_id", *_NAMES, "numero_logradouro", EVENT_TIME))

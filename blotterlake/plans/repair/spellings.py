@@ -10,39 +10,51 @@ from blotterlake.plans.silver.rules import read_silver
 TYPO_EDITS = 2
 
 
-def _count_spellings(silver: DataFrame, name: str) -> DataFrame:
-    """Rows per spelling of a city and a ``name`` in it. Counting first means folding each spelling once."""
-    counted = silver.where(are_named("cidade", name)).groupBy("cidade", name).count()
-    return counted.select(folded("cidade").alias("city_key"), name, folded(name).alias("name_key"), "count")
-
-
 def canonical_neighbourhoods(silver: DataFrame) -> DataFrame:
     """Every spelling of a neighbourhood with the commonest one that differs only in accents and spacing."""
+    neighbourhood = Window.partitionBy("city_key", "name_key")
     spellings = _count_spellings(silver, "bairro").repartition("city_key", "name_key")
     counted = spellings.groupBy("city_key", "name_key", "bairro").agg(F.sum("count").alias("row_count"))
-    neighbourhood = Window.partitionBy("city_key", "name_key")
     return counted.select(
         "city_key",
         "bairro",
         "row_count",
-        F.expr("min(struct(-row_count, bairro))").over(neighbourhood)["bairro"].alias("canonical_bairro"),
+        F.first("bairro").over(neighbourhood.orderBy(F.desc("row_count"), "bairro")).alias("canonical_bairro"),
         F.sum("row_count").over(neighbourhood).alias("neighbourhood_rows"),
     )
 
 
 def likely_street_typos(silver: DataFrame, max_edits: int = TYPO_EDITS) -> DataFrame:
-    """All pairs of folded street names in one city within ``max_edits`` edits, with each name's rows."""
+    """The pairs of folded street names in one city within ``max_edits`` edits, with each name's rows."""
     streets = _count_spellings(silver, "logradouro").groupBy("city_key", "name_key").sum("count")
-    return similar_names(streets.toDF("scope", "name", "payload"), max_edits).selectExpr(
-        "scope AS city_key", "name_a AS street_a", "name_b AS street_b", "distance", "payload_a AS rows_a", "payload_b AS rows_b"
+    pairs = similar_names(streets.toDF("scope", "name", "payload"), max_edits)
+    return pairs.selectExpr(
+        "scope AS city_key",
+        "name_a AS street_a",
+        "name_b AS street_b",
+        "distance",
+        "payload_a AS rows_a",
+        "payload_b AS rows_b",
     )
 
 
+def _count_spellings(silver: DataFrame, name: str) -> DataFrame:
+    """Rows per spelling of a city and a ``name`` in it. Counting first means folding each spelling once."""
+    counted = silver.where(are_named("cidade", name)).groupBy("cidade", name).count()
+    return counted.select(folded("cidade").alias("city_key"), name, folded(name).alias("name_key"), "count")
+
+
 def neighbourhood_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every spelling of a neighbourhood to its most common form."""
+    """Map every spelling of a neighbourhood to its most common form.
+
+    Spellings belong together if they differ only in accents, case and spacing; typos stay apart.
+    """
     return canonical_neighbourhoods(read_silver(spark, data_dir, "cidade", "bairro"))
 
 
 def street_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs of street names in one city that differ by a likely typo."""
+    """List the pairs of street names in one city that differ by a likely typo.
+
+    Every pair within two edits is listed, with the rows of each name, so that a person can decide.
+    """
     return likely_street_typos(read_silver(spark, data_dir, "cidade", "logradouro"))

@@ -8,10 +8,11 @@ from blotterlake.functions.geo import is_located
 from blotterlake.functions.text import are_named
 from blotterlake.operators.ordered_scan import Running, scan_groups
 from blotterlake.operators.skew import has_hot_key
-from blotterlake.plans.silver.rules import DECIMAL_COLUMNS, EVENT_DATE, EVENT_TIME, REPORT_DATE, read_silver, silver_value
+from blotterlake.plans.silver.rules import COORDINATES, EVENT_DATE, EVENT_TIME, REPORT_DATE, read_silver, silver_value
 from blotterlake.sources.landed import read_landed
+from blotterlake.sources.scratch import checkpointed
 
-_RECOVERABLE = (REPORT_DATE, EVENT_DATE, EVENT_TIME, *DECIMAL_COLUMNS)
+_RECOVERABLE = (REPORT_DATE, EVENT_DATE, EVENT_TIME, *COORDINATES)
 
 
 def read_leniently(extract: DataFrame) -> DataFrame:
@@ -27,15 +28,15 @@ def read_leniently(extract: DataFrame) -> DataFrame:
     def or_else(name: str, lenient: Column) -> Column:
         return F.coalesce(f"strict_{name}", lenient)
 
-    strict = extract.select("row_id", *_RECOVERABLE, *(silver_value(name).alias(f"strict_{name}") for name in _RECOVERABLE))
-    recovered = strict.withColumns(
-        {name: or_else(name, other_date_forms(name)) for name in (REPORT_DATE, EVENT_DATE)}
-        | {name: or_else(name, read_decimal(F.translate(name, ",", "."))) for name in DECIMAL_COLUMNS}
-    )
     on_event_date = F.expr(f"concat({EVENT_DATE}, ' ', {EVENT_TIME}, if(length({EVENT_TIME}) = 5, ':00', ''))")
-    recovered = recovered.withColumn(EVENT_TIME, or_else(EVENT_TIME, read_timestamp(on_event_date)))
-    gains = " + ".join(f"int({name} IS NOT NULL AND strict_{name} IS NULL)" for name in _RECOVERABLE)
-    return recovered.selectExpr("row_id", *_RECOVERABLE, f"{gains} AS recovered")
+    gains = sum((F.isnotnull(name) & F.isnull(f"strict_{name}")).cast("int") for name in _RECOVERABLE)
+    return (
+        extract.withColumns({f"strict_{name}": silver_value(name) for name in _RECOVERABLE})
+        .withColumns({name: or_else(name, other_date_forms(name)) for name in (REPORT_DATE, EVENT_DATE)})
+        .withColumns({name: or_else(name, read_decimal(F.translate(name, ",", "."))) for name in COORDINATES})
+        .withColumn(EVENT_TIME, or_else(EVENT_TIME, read_timestamp(on_event_date)))
+        .select("row_id", *_RECOVERABLE, gains.alias("recovered"))
+    )
 
 
 def borrow_coordinates(silver: DataFrame) -> DataFrame:
@@ -44,34 +45,48 @@ def borrow_coordinates(silver: DataFrame) -> DataFrame:
     Ties go to the lower number, then the least ``row_id``. The nearest donor is the closest one below or
     above in house-number order, so two running scans replace a join of every row with its whole street.
     """
-    addressed = are_named("cidade", "logradouro") & (F.col("numero_logradouro") > 0)
+    addressed = are_named("cidade", "logradouro") & (F.col("number") > 0)
     # A row without a full address is a street of its own, where it finds no donor.
-    rows = silver.withColumns({"alone": F.when(addressed, None).otherwise(F.col("row_id")), "needy": ~is_located()})
-    rows = rows.where("needy OR alone IS NULL").withColumnRenamed("numero_logradouro", "number")
     street = ["cidade", "logradouro", "alone"]
+    rows = checkpointed(
+        silver.select("row_id", "cidade", "logradouro", F.col("numero_logradouro").alias("number"), *COORDINATES)
+        .withColumns({"alone": F.when(addressed, None).otherwise(F.col("row_id")), "needy": ~is_located()})
+        .where("needy OR alone IS NULL")
+    )
 
-    def donor(tie_break: str) -> str:
-        return f"if(needy, NULL, struct(number, {tie_break} AS tie_break, row_id, latitude, longitude))"
+    def donor(tie_break: Column) -> Column:
+        return F.when(~F.col("needy"), F.struct("number", tie_break.alias("tie_break"), "row_id", *COORDINATES))
 
     flanked = scan_groups(
         rows,
         street,
-        ["number", "needy", "row_id"],
-        has_hot_key(rows, street),
-        below=Running("max", donor("~row_id")),
-        above=Running("min", donor("row_id"), after=True),
+        order=["number", "needy", "row_id"],
+        split=has_hot_key(rows, street),
+        below=Running("max", donor(F.bitwise_not("row_id"))),
+        above=Running("min", donor(F.col("row_id")), after=True),
     )
     nearer = F.expr("if(below IS NULL OR above.number - number < number - below.number, above, below)")
-    return flanked.where("needy").withColumn("donor", nearer).selectExpr(
-        "row_id", "donor.row_id AS donor_row_id", "donor.latitude", "donor.longitude", "abs(donor.number - number) AS number_gap"
+    return flanked.where("needy").select(
+        "row_id",
+        nearer["row_id"].alias("donor_row_id"),
+        *(nearer[name].alias(name) for name in COORDINATES),
+        F.abs(nearer["number"] - F.col("number")).alias("number_gap"),
     )
 
 
 def lenient_value_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the dates, times and coordinates that strict typing turns into null."""
+    """Recover the dates, times and coordinates that strict typing turns into null.
+
+    One row per landed row. A value that reads strictly is never changed.
+    """
     return read_leniently(read_landed(spark, data_dir, "occurrences"))
 
 
 def coordinate_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give occurrences without coordinates those of the nearest house number known on their street."""
-    return borrow_coordinates(read_silver(spark, data_dir, "row_id", "cidade", "logradouro", "numero_logradouro", *DECIMAL_COLUMNS))
+    """Give occurrences without coordinates those of the nearest house number known on their street.
+
+    One row per silver row that is not located. ``number_gap`` says how far off the donor's number is;
+    it is null, like the position, if the address is incomplete or the street has no located row.
+    """
+    address = ("cidade", "logradouro", "numero_logradouro")
+    return borrow_coordinates(read_silver(spark, data_dir, "row_id", *address, *COORDINATES))

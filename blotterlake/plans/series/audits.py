@@ -65,25 +65,36 @@ def value_versions(points: DataFrame, start: date = DEFAULTS.series_start) -> Da
     split = has_hot_key(points, [*SERIES, "data_obs"])
     fetches = keep_greatest(valid_points(points, start), [*OBSERVATION, "fetched_at"], ["point_id"])
     in_fetch_order = partial(scan_groups, keys=OBSERVATION, order=["fetched_at"], split=split)
-    compared = in_fetch_order(fetches, previous=Running("max", "struct(fetched_at, valor)"))
+    compared = in_fetch_order(fetches, previous=Running("max", F.struct("fetched_at", "valor")))
     changes = compared.where("previous IS NULL OR NOT previous.valor <=> valor").drop("previous", "point_id")
-    versions = in_fetch_order(changes, earlier=Running("sum", "1"), valid_to=Running("min", "fetched_at", after=True))
+    versions = in_fetch_order(
+        changes, earlier=Running("sum", F.lit(1)), valid_to=Running("min", F.col("fetched_at"), after=True)
+    )
     return versions.selectExpr(
         *OBSERVATION, "int(coalesce(earlier, 0) + 1) AS version_no", "valor", "fetched_at AS valid_from", "valid_to"
     )
 
 
 def series_duplicate_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the series dates with more than one observation, which a fill must not take unresolved."""
+    """Find the series dates with more than one observation, which a fill must not take unresolved.
+
+    One row per such date, which tells resent rows from revisions and from conflicts within one fetch.
+    """
     return repeated_dates(read_points(spark, data_dir))
 
 
 def series_gap_audit(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Reveal the skipped periods, unreadable values and stale ends of every series."""
+    """Reveal the skipped periods, unreadable values and stale ends of every series.
+
+    One row per city and series. A period is a working day, month, quarter or year, by the series' class.
+    """
     return series_gaps(read_points(spark, data_dir), config.series_start)
 
 
 def series_revision_history(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Store every published version of each observation with its period of validity."""
+    """Store every published version of each observation with its period of validity.
+
+    Overwrites the table ``series_history``. A fetch that repeats the value before it is no new version.
+    """
     table = Namespace.open(spark, config.namespace).table("series_history")
     return table.overwrite(value_versions(read_points(spark, data_dir), config.series_start))

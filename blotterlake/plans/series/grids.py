@@ -43,18 +43,29 @@ def compound_yearly(monthly: DataFrame) -> DataFrame:
     )
 
 
-def series_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry each city's monthly, quarterly and annual values forward onto a daily grid."""
-    return daily_grid(current_observations(read_points(spark, data_dir)))
+def series_daily_fill(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Carry each city's monthly, quarterly and annual values forward onto a daily grid.
+
+    A series ends at its last observation, an observed null is carried like any value, and daily series
+    keep just their own days. Series whose name gives no frequency are left out.
+    """
+    return daily_grid(current_observations(read_points(spark, data_dir), config.series_start))
 
 
 def series_anchor_wide(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Store a wide lookup of each city's monthly series, in date order within each city."""
+    """Store a wide lookup of each city's monthly series, in date order within each city.
+
+    Overwrites ``city_indicators_mensal``. A city has the days of its ``anchor``, its first series present.
+    """
     observations = current_observations(read_points(spark, data_dir, *MONTHLY_SERIES), config.series_start)
     table = Namespace.open(spark, config.namespace).table("city_indicators_mensal")
     return table.overwrite(city_lookup(observations, MONTHLY_SERIES).sortWithinPartitions("cidade", "data"))
 
 
-def series_twelve_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compound each city's monthly price and rent changes into twelve-month factors."""
-    return compound_yearly(month_end_values(read_points(spark, data_dir, *PERCENT_CHANGE_SERIES)))
+def series_twelve_month_change(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Compound each city's monthly price and rent changes into twelve-month factors.
+
+    One row per observed month. A skipped or unreadable month is not filled, and leaves twelve factors null.
+    """
+    points = read_points(spark, data_dir, *PERCENT_CHANGE_SERIES)
+    return compound_yearly(month_end_values(points, config.series_start))

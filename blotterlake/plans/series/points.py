@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS
 from blotterlake.functions.casts import read_day_first_date, read_decimal
+from blotterlake.functions.periods import month_of
 from blotterlake.operators.frames import keep_greatest, select_once
 from blotterlake.sources.landed import read_landed
 
@@ -38,6 +39,6 @@ def current_observations(points: DataFrame, start: date = DEFAULTS.series_start)
 
 def month_end_values(points: DataFrame, start: date = DEFAULTS.series_start) -> DataFrame:
     """Per city, series and ``month``, the decimal ``value`` of the latest current observation, if it reads."""
-    in_months = valid_points(points, start).withColumn("month", F.trunc("data", "month"))
+    in_months = valid_points(points, start).withColumn("month", month_of("data"))
     latest = keep_greatest(in_months, [*SERIES, "month"], ["data", *RECENCY])
     return latest.select(*SERIES, "month", read_decimal(F.col("valor")).alias("value"))

@@ -11,13 +11,19 @@ from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.names import normalize_header, rename_year_header
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.bronze.archive import load_archive
-from blotterlake.plans.indicators.lookups import INDICATOR_SCHEMA, by_day, landed_downloads, store_lookups, stored_lookups
+from blotterlake.plans.indicators.lookups import (
+    INDICATOR_SCHEMA,
+    by_day,
+    landed_downloads,
+    store_lookups,
+    stored_lookups,
+)
 from blotterlake.plans.silver.rules import REPORT_DATE, reading_of, to_silver
 from blotterlake.sources.archive import Archive
 from blotterlake.sources.extracts import landed_bronze
 from blotterlake.sources.landed import SOURCE_COLUMNS
 from blotterlake.sources.tables import Namespace, Table
-from blotterlake.sources.year_table import YearTable
+from blotterlake.sources.year_table import LOAD_COLUMNS, YearTable
 
 _ARCHIVE_SILVER_SCHEMA = """line_id bigint, ano string, num_bo int, nome_delegacia string, cidade string,
     bairro string, logradouro string, numero_logradouro int, latitude decimal(18,10), longitude decimal(18,10),
@@ -39,9 +45,12 @@ def by_report_date(indicators: DataFrame) -> Lookup:
 
 
 def rebuild_silver(namespace: Namespace, config: JobConfig) -> YearTable:
-    """Overwrite the silver table from the stored bronze table and lookups, in one pass without a shuffle."""
+    """Overwrite the silver table from the stored bronze table and lookups, in one pass without a shuffle.
+
+    Any all-text table or view with ``ano`` and the mandatory columns can serve as bronze.
+    """
     rows = to_silver(namespace.table(config.bronze_table).read())
-    silver = YearTable.named(namespace, config.silver_table)
+    silver = YearTable.named(namespace, config.silver_table, [name for name in LOAD_COLUMNS if name in rows.columns])
     silver.overwrite(by_report_date(by_day(stored_lookups(namespace))).join(rows))
     return silver
 
@@ -71,7 +80,10 @@ def silver_rebuild(spark: SparkSession, data_dir: str, config: JobConfig = DEFAU
 
 
 def silver_from_archive(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Make silver of the text archive, taking names and types from the headers found. No indicators."""
+    """Make silver of the text archive, taking names and types from the headers found.
+
+    Overwrites ``<silver table>_archive``. The archive is older than the indicators and gets none.
+    """
     config = config.for_archive()
     namespace = Namespace.open(spark, config.namespace)
     bronze = load_archive(namespace, Archive.read(spark, data_dir), config)
@@ -82,7 +94,10 @@ def silver_from_archive(spark: SparkSession, data_dir: str, config: JobConfig =
 
 
 def silver_year_month_folders(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Store silver in folders by year and month, and summarize each folder as it reads back."""
+    """Store silver in folders by year and month, and summarize each folder as it reads back.
+
+    Overwrites ``<silver table>_by_month``, of which one month can be read without touching the others.
+    """
     namespace = Namespace.open(spark, config.namespace)
     table = store_by_month(namespace, f"{config.silver_table}_by_month", to_silver(landed_bronze(spark, data_dir)))
     return table.read().groupBy("ano", "mes").agg(

@@ -21,9 +21,9 @@ EVENT_TIME = "hora_ocorrencia_bo"
 
 # The columns that are typed or cleaned by their exact name.
 INTEGER_COLUMNS = ("num_bo", "numero_logradouro", "mes_estatistica")
-DECIMAL_COLUMNS = ("latitude", "longitude")
+COORDINATES = ("latitude", "longitude")
 NAME_COLUMNS = ("nome_delegacia", "cidade", "bairro", "rubrica", "logradouro")
-MANDATORY_COLUMNS = (*INTEGER_COLUMNS, *DECIMAL_COLUMNS, *NAME_COLUMNS, REPORT_DATE)
+MANDATORY_COLUMNS = (*INTEGER_COLUMNS, *COORDINATES, *NAME_COLUMNS, REPORT_DATE)
 
 
 class HeaderError(ValueError):
@@ -51,7 +51,7 @@ def reading_of(header: str) -> Reading:
         return Reading("timestamp", "timestamp_ntz", casts.read_midnight if "DATA" in header else casts.read_timestamp)
     if "DATA" in header:
         return Reading("date", "date", casts.read_date)
-    if header.lower() in DECIMAL_COLUMNS:
+    if header.lower() in COORDINATES:
         return Reading("decimal", casts.DECIMAL, casts.read_decimal)
     if header.lower() in INTEGER_COLUMNS:
         return Reading("int", "int", casts.read_integer)
@@ -75,8 +75,8 @@ def to_silver(bronze: DataFrame) -> DataFrame:
         raise HeaderError(f"Mandatory columns {absent} are absent.")
 
     readings = {name: reading for name, reading in zip(names, map(reading_of, headers)) if reading is not UNCHANGED}
-    typed = bronze.toDF(*names).withColumns({name: reading.read(F.col(quoted(name))) for name, reading in readings.items()})
-    return typed.where("num_bo IS NOT NULL")
+    values = {name: reading.read(F.col(quoted(name))) for name, reading in readings.items()}
+    return bronze.toDF(*names).withColumns(values).where("num_bo IS NOT NULL")
 
 
 def silver_value(name: str) -> Column:

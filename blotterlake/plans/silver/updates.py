@@ -1,4 +1,4 @@
-"""Changing a stored silver table in part. Partitions without changes are neither read nor rewritten."""
+"""Changing a stored silver table in part. Partitions without changes are not rewritten."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,18 +6,14 @@ from pyspark.sql import functions as F
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.operators.frames import union_by_name
 from blotterlake.operators.lookup import Lookup
-from blotterlake.plans.indicators.lookups import INDICATORS, by_day, landed_indicators, latest_downloads, stacked_lookups
+from blotterlake.plans.indicators.lookups import INDICATORS, indicators_from
 from blotterlake.plans.silver.rebuild import by_report_date, silver_schema
-from blotterlake.plans.silver.rules import REPORT, REPORT_DATE, silver_columns, to_silver
+from blotterlake.plans.silver.rules import COORDINATES, REPORT, REPORT_DATE, to_silver
 from blotterlake.sources.extracts import landed_bronze
-from blotterlake.sources.landed import DELIVERY_TABLES, read_landed
+from blotterlake.sources.responses import landed_responses
 from blotterlake.sources.tables import Namespace
 from blotterlake.sources.year_table import YEAR_KEY, YearTable, year_keys
 
-_MERGED_COLUMNS = (
-    "row_id", *REPORT, REPORT_DATE, "cidade", "bairro", "logradouro", "latitude", "longitude", "rubrica", "natureza_apurada"
-)
-
 
 def refresh_year(silver: YearTable, bronze_file: DataFrame, year: int, indicators: Lookup) -> None:
     """Repeat in silver the replacement of a bronze year by a file. Silver keeps the columns that it has."""
@@ -33,66 +29,80 @@ def merge_reports(target: YearTable, source: DataFrame) -> None:
     its reports, or was ``inserted`` since. So merging a source twice changes nothing.
     """
     years = year_keys(source)
-    stored = target.read().where(F.col(YEAR_KEY).isin(years))
-    rows = union_by_name([stored.withColumn("incoming", F.lit(False)), source.withColumn("incoming", F.lit(True))])
+    stored = target.read_years(years).withColumn("incoming", F.lit(False))
+    rows = union_by_name([stored, source.withColumn("incoming", F.lit(True))])
     reports = rows.groupBy(*REPORT).agg(
-        F.expr("bool_or(incoming) AS sent"), F.expr("bool_or(NOT incoming AND action != 'inserted') AS known")
+        F.bool_or("incoming").alias("sent"), F.bool_or(F.expr("NOT incoming AND action != 'inserted'")).alias("known")
+    )
+    merged = (
+        Lookup(reports.where("sent"), REPORT, null_keys_match=True)
+        .join(rows)
+        .where("incoming OR sent IS NULL")
+        .withColumn("action", F.coalesce("action", F.when(F.col("known"), "updated").otherwise("inserted")))
+        .drop("incoming", "sent", "known")
     )
-    marked = Lookup(reports.where("sent"), REPORT, null_keys_match=True).join(rows)
-    action = F.expr("CASE WHEN NOT incoming THEN action WHEN known THEN 'updated' ELSE 'inserted' END")
-    merged = marked.where("incoming OR sent IS NULL").withColumn("action", action).drop("incoming", "sent", "known")
     target.replace(merged, lambda partition: int(partition[YEAR_KEY]) in years)
 
 
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """The days whose indicators differ, with the new values and how many were ``filled`` and ``revised``."""
-    both = new.join(old.select("data", F.struct(*INDICATORS).alias("old")), "data", "full")
     filled = " + ".join(f"int(old.{name} IS NULL AND {name} IS NOT NULL)" for name in INDICATORS)
     revised = " + ".join(f"int(old.{name} IS NOT NULL AND NOT old.{name} <=> {name})" for name in INDICATORS)
-    return both.selectExpr("data", *INDICATORS, f"{filled} AS filled", f"{revised} AS revised").where("filled + revised > 0")
+    return (
+        new.join(old.select("data", F.struct(*INDICATORS).alias("old")), "data", "full")
+        .selectExpr("data", *INDICATORS, f"{filled} AS filled", f"{revised} AS revised")
+        .where("filled + revised > 0")
+    )
 
 
 def patch_indicators(silver: YearTable, changes: DataFrame) -> DataFrame:
-    """Apply ``changed_days`` to the years that have rows on those days, and return the changed rows."""
+    """Apply ``changed_days`` to the partitions that have rows on those days, and return the changed rows."""
     patch = by_report_date(changes.select("data", F.struct(*INDICATORS, "filled", "revised").alias("patch")))
-    years = year_keys(patch.join(silver.read(), "left_semi"))
-    if years:
-        values = {name: F.expr(f"if(patch IS NULL, {name}, patch.{name})") for name in INDICATORS}
-        silver.replace(patch.join(silver.read().where(F.col(YEAR_KEY).isin(years))).withColumns(values).drop("patch"))
-    return patch.join(silver.read(), "inner").select("row_id", REPORT_DATE, *INDICATORS, "patch.filled", "patch.revised")
+    affected = silver.read_partitions_of(patch.join(silver.read(), "left_semi"))
+    values = {name: F.expr(f"if(patch IS NULL, {name}, patch.{name})") for name in INDICATORS}
+    silver.replace(patch.join(affected).withColumns(values).drop("patch"))
+    changed = patch.join(silver.read(), "inner")
+    return changed.select("row_id", REPORT_DATE, *INDICATORS, "patch.filled", "patch.revised")
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Build silver, then bring in the reissued current year without rebuilding the other years."""
+    """Build silver, then bring in the reissued current year without rebuilding the other years.
+
+    Returns the whole table, which equals a full rebuild from the changed bronze.
+    """
     silver = YearTable.named(Namespace.open(spark, config.namespace), config.silver_table)
-    indicators = by_report_date(landed_indicators(spark, data_dir, config.series_start))
+    indicators = by_report_date(indicators_from(*landed_responses(spark, data_dir), config.series_start))
     silver.overwrite(indicators.join(to_silver(landed_bronze(spark, data_dir))))
-    reissued = landed_bronze(spark, data_dir, 2).where(f"file_year = {config.current_year}")
+    reissued = landed_bronze(spark, data_dir, 2).where(F.col("file_year") == config.current_year)
     if not reissued.isEmpty():
         refresh_year(silver, reissued, config.current_year, indicators)
     return silver.read_as(f"delivery int, {silver_schema()}")
 
 
 def silver_upsert_reports(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Merge the second download into the first by report, so that no report mixes the two."""
-    first, second = (
-        silver_columns(read_landed(spark, data_dir, table), *_MERGED_COLUMNS).withColumn("delivery", F.lit(number))
-        for number, table in DELIVERY_TABLES.items()
-    )
+    """Merge the second download into the first by report, so that no report mixes the two.
+
+    Keeps whole rows in ``<silver table>_merged``, and returns their main columns with their ``action``.
+    """
     target = YearTable.named(Namespace.open(spark, config.namespace), f"{config.silver_table}_merged", load=())
-    target.overwrite(first.withColumn("action", F.lit("kept")))
-    merge_reports(target, second)
-    return target.read().select("delivery", *_MERGED_COLUMNS, "action")
+    target.overwrite(to_silver(landed_bronze(spark, data_dir, 1)).withColumn("action", F.lit("kept")))
+    merge_reports(target, to_silver(landed_bronze(spark, data_dir, 2)))
+    offence = (REPORT_DATE, "cidade", "bairro", "logradouro", *COORDINATES, "rubrica", "natureza_apurada")
+    return target.read().select("delivery", "row_id", *REPORT, *offence, "action")
 
 
 def silver_indicator_patch(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Build silver as of the previous indicator refresh, patch it to the latest, and return what changed."""
-    responses, catalog = (read_landed(spark, data_dir, name) for name in ("series_responses", "series_catalog"))
+    """Build silver as of the previous indicator refresh, patch it to the latest, and return what changed.
+
+    One row per changed silver row, with its new values. ``filled`` counts its indicators that had no
+    value before, and ``revised`` those that were changed or withdrawn.
+    """
+    responses, catalog = landed_responses(spark, data_dir)
     fetch_day = F.col("fetched_at").cast("date")
     earlier = responses.where(fetch_day < responses.select(F.max(fetch_day)).scalar())
-    old = by_report_date(by_day(stacked_lookups(latest_downloads(earlier, catalog, config.series_start))))
+    old = by_report_date(indicators_from(earlier, catalog, config.series_start))
+    new = indicators_from(responses, catalog, config.series_start)
 
     silver = YearTable.named(Namespace.open(spark, config.namespace), config.silver_table)
     silver.overwrite(old.join(to_silver(landed_bronze(spark, data_dir))))
-    new = landed_indicators(spark, data_dir, config.series_start)
     return patch_indicators(silver, changed_days(old.frame.withColumnRenamed(REPORT_DATE, "data"), new))

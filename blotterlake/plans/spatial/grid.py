@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotterlake.functions.aggregates import commonest
 from blotterlake.functions.geo import is_located, map_cell
 from blotterlake.functions.text import name_or_null
 from blotterlake.operators.components import connected_components
 from blotterlake.operators.lookup import Lookup
-from blotterlake.plans.silver.rules import DECIMAL_COLUMNS, REPORT_DATE, read_silver
+from blotterlake.plans.silver.rules import COORDINATES, REPORT_DATE, read_silver
 from blotterlake.sources.scratch import checkpointed
 
 # A cell is hot if it has this many times the rows of the average cell that has any.
@@ -15,33 +16,40 @@ HOT_FACTOR = 2
 
 # Cells are numbered row by row. A row is longer than the globe, so its two ends are not neighbours.
 _ROW_LENGTH = 100_000
+_STEPS_TO_LATER_NEIGHBOURS = [1, _ROW_LENGTH - 1, _ROW_LENGTH, _ROW_LENGTH + 1]
 
 
 def heat_map(silver: DataFrame) -> DataFrame:
     """Per year and cell: its rows, those of the 3 x 3 block around it, and its most frequent heading."""
-    dated = silver.where(is_located()).dropna(subset=REPORT_DATE)
-    headings = dated.groupBy(F.year(REPORT_DATE).alias("report_year"), *map_cell(), name_or_null("rubrica").alias("rubrica")).count()
-    cells = headings.groupBy("cell_x", "cell_y", "report_year").agg(
-        F.sum("count").alias("row_count"),
-        F.expr("(min(struct(-count, rubrica)) FILTER (WHERE rubrica IS NOT NULL)).rubrica AS top_rubrica"),
+    cells = (
+        silver.where(is_located())
+        .dropna(subset=REPORT_DATE)
+        .groupBy(F.year(REPORT_DATE).alias("report_year"), *map_cell(), name_or_null("rubrica").alias("rubrica"))
+        .count()
+        .groupBy("cell_x", "cell_y", "report_year")
+        .agg(F.sum("count").alias("row_count"), commonest("rubrica", "count").alias("top_rubrica"))
     )
     # Each cell joins the strips of the grid rows above and below; a window along a strip adds the columns.
-    strips = cells.withColumn("strip", F.expr("explode(sequence(cell_y - 1, cell_y + 1))"))
     block = Window.partitionBy("strip", "report_year").orderBy("cell_x").rangeBetween(-1, 1)
-    blocks = strips.withColumn("block_count", F.sum("row_count").over(block)).where("strip = cell_y")
-    return blocks.select("report_year", "cell_y", "cell_x", "row_count", "block_count", "top_rubrica")
+    return (
+        cells.withColumn("strip", F.expr("explode(sequence(cell_y - 1, cell_y + 1))"))
+        .withColumn("block_count", F.sum("row_count").over(block))
+        .where("strip = cell_y")
+        .select("report_year", "cell_y", "cell_x", "row_count", "block_count", "top_rubrica")
+    )
 
 
 def hot_zones(silver: DataFrame) -> DataFrame:
     """Every hot cell with the zone of hot cells that it touches by edges and corners, through any chain."""
     cells = checkpointed(silver.where(is_located()).groupBy(*map_cell()).agg(F.count("*").alias("row_count")))
     least_hot = cells.selectExpr(f"({HOT_FACTOR} * sum(row_count) + count(*) - 1) DIV count(*)").scalar()
-    hot = cells.where(F.col("row_count") >= least_hot).withColumn("node", F.expr(f"cell_y * {_ROW_LENGTH}L + cell_x"))
+    number = F.col("cell_y").cast("bigint") * _ROW_LENGTH + F.col("cell_x")
+    hot = cells.where(F.col("row_count") >= least_hot).withColumn("node", number)
 
-    onward_steps = f"array(1, {_ROW_LENGTH - 1}, {_ROW_LENGTH}, {_ROW_LENGTH + 1})"
-    neighbours = hot.selectExpr("node AS a", f"explode({onward_steps}) AS step").selectExpr("a", "a + step AS b")
-    components = connected_components(neighbours.join(hot.selectExpr("node AS b"), "b"))
-    zoned = checkpointed(hot.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    steps = hot.select("node", F.explode(F.lit(_STEPS_TO_LATER_NEIGHBOURS)).alias("step"))
+    touching = steps.selectExpr("node AS a", "node + step AS b").join(hot.selectExpr("node AS b"), "b")
+    labelled = hot.join(connected_components(touching), "node", "left")
+    zoned = checkpointed(labelled.withColumn("component", F.coalesce("component", "node")))
 
     zones = zoned.groupBy("component").agg(
         F.min_by("cell_y", "node").alias("zone_y"),
@@ -53,10 +61,18 @@ def hot_zones(silver: DataFrame) -> DataFrame:
 
 
 def grid_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a yearly crime heat map with each cell's surroundings and leading offence."""
-    return heat_map(read_silver(spark, data_dir, *DECIMAL_COLUMNS, REPORT_DATE, "rubrica"))
+    """Build a yearly crime heat map with each cell's surroundings and leading offence.
+
+    One row per report year and cell that has located rows. ``block_count`` adds the eight neighbours,
+    which smooths the map.
+    """
+    return heat_map(read_silver(spark, data_dir, *COORDINATES, REPORT_DATE, "rubrica"))
 
 
 def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge touching high-crime grid cells into hotspot zones of any shape."""
-    return hot_zones(read_silver(spark, data_dir, *DECIMAL_COLUMNS))
+    """Merge touching high-crime grid cells into hotspot zones of any shape.
+
+    One row per cell with at least twice the mean number of rows. A zone is named by its southernmost,
+    then westernmost cell.
+    """
+    return hot_zones(read_silver(spark, data_dir, *COORDINATES))

@@ -1,6 +1,6 @@
 """Coordinates that lie implausibly far from the rest of their city."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.functions.casts import DECIMAL
@@ -8,14 +8,14 @@ from blotterlake.functions.geo import great_circle_m, is_located
 from blotterlake.functions.text import are_named
 from blotterlake.operators.lookup import Lookup
 from blotterlake.operators.selection import select_by_rank
-from blotterlake.plans.silver.rules import DECIMAL_COLUMNS, read_silver
+from blotterlake.plans.silver.rules import COORDINATES, read_silver
 from blotterlake.sources.scratch import checkpointed
 
 CITY_RADIUS_M = 50_000
 
-# Coordinates have ten decimals, so they are whole numbers of this unit; 2 ** 24 units are about 190 metres.
+# Coordinates have ten decimals, so they are whole numbers of this unit; 2 ** 26 units are about 750 metres.
 _UNITS_PER_DEGREE = 10**10
-_BUCKET_BITS = 24
+_BUCKET_BITS = 26
 
 
 def with_city_centre(silver: DataFrame) -> DataFrame:
@@ -23,20 +23,28 @@ def with_city_centre(silver: DataFrame) -> DataFrame:
 
     The centre is the exact lower median of latitude and of longitude, which stray points do not move.
     """
-    located = checkpointed(silver.where(is_located() & are_named("cidade")).select("row_id", "cidade", *DECIMAL_COLUMNS))
-    units = ", ".join(f"bigint({axis} * {_UNITS_PER_DEGREE})" for axis in DECIMAL_COLUMNS)
-    values = located.selectExpr("row_id", "cidade", f"posexplode(array({units})) AS (axis, value)")
-    medians = select_by_rank(values, ["cidade", "axis"], "(group_rows + 1) DIV 2", _BUCKET_BITS)
-    centre = (
-        F.expr(f"(max(if(axis = {axis}, value, NULL))::decimal(18,0) / {_UNITS_PER_DEGREE})::{DECIMAL} AS centre_{name}")
-        for axis, name in enumerate(DECIMAL_COLUMNS)
+    located = checkpointed(silver.where(is_located() & are_named("cidade")).select("row_id", "cidade", *COORDINATES))
+    units = F.array(*((F.col(name) * _UNITS_PER_DEGREE).cast("bigint") for name in COORDINATES))
+    values = located.select("row_id", "cidade", F.posexplode(units).alias("axis", "value"))
+    medians = select_by_rank(values, ["cidade", "axis"], F.expr("(group_rows + 1) DIV 2"), _BUCKET_BITS)
+    centres = medians.groupBy("cidade").agg(
+        _degrees_on(axis=0).alias("centre_latitude"),
+        _degrees_on(axis=1).alias("centre_longitude"),
+        F.max("group_rows").alias("city_rows"),
     )
-    centres = medians.groupBy("cidade").agg(*centre, F.max("group_rows").alias("city_rows"))
-    distance = great_circle_m(*(f"double({prefix}{axis})" for prefix in ("", "centre_") for axis in DECIMAL_COLUMNS))
+    distance = great_circle_m("latitude", "longitude", "centre_latitude", "centre_longitude")
     return Lookup(centres, ["cidade"]).join(located, "inner").withColumn("distance_m", distance)
 
 
+def _degrees_on(axis: int) -> Column:
+    units = F.max(F.when(F.col("axis") == axis, F.col("value")))
+    return (units.cast("decimal(18,0)") / _UNITS_PER_DEGREE).cast(DECIMAL)
+
+
 def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the occurrences that lie more than 50 km from the centre of their city."""
-    placed = with_city_centre(read_silver(spark, data_dir, "row_id", "cidade", *DECIMAL_COLUMNS))
-    return placed.where(f"distance_m > {CITY_RADIUS_M}").drop("city_rows")
+    """Find the occurrences that lie more than 50 km from the centre of their city.
+
+    Such rows have usually lost a sign or a digit. Each is returned with the centre and its distance.
+    """
+    placed = with_city_centre(read_silver(spark, data_dir, "row_id", "cidade", *COORDINATES))
+    return placed.where(F.col("distance_m") > CITY_RADIUS_M).drop("city_rows")

@@ -34,14 +34,16 @@ class Archive:
     def read(cls, spark: SparkSession, data_dir: str) -> "Archive":
         """The landed archive of a data folder."""
         files = [ArchiveFile(*row) for row in read_landed(spark, data_dir, "archive_files").collect()]
-        return cls(sorted(files, key=lambda file: (file.year, file.name)), read_landed(spark, data_dir, "archive_lines"))
+        files.sort(key=lambda file: (file.year, file.name))
+        return cls(files, read_landed(spark, data_dir, "archive_lines"))
 
     def split_lines(self, file: ArchiveFile | None = None) -> DataFrame:
         """All lines, or one file's, with their ``cells`` and, unless they are well-formed, their ``defect``."""
         widths = F.create_map(*(F.lit(item) for known in self.files for item in (known.name, len(known.header))))
         width = widths.cast("map<string,int>")[F.col("file_name")]
         lines = self.lines if file is None else self.lines.where(F.col("file_name") == file.name)
-        return select_once(lines, "*", split_cells(F.col("line_text")).alias("cells")).withColumn("defect", _defect(width))
+        split = select_once(lines, "*", split_cells(F.col("line_text")).alias("cells"))
+        return split.withColumn("defect", _defect(width))
 
     def bronze_rows(self, file: ArchiveFile) -> DataFrame:
         """A file's well-formed lines under its own header, all text, with empty cells as null."""

@@ -4,13 +4,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotterlake.sources.extracts import Delivery, to_bronze
+from blotterlake.sources.extracts import Delivery, raw_file_to_bronze
 from blotterlake.sources.folders import partition_folders
 
 SEPARATOR = ";"
 
-# Quotes are doubled rather than escaped, and outer blanks are data.
-_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled, no other character is special within them, and outer blanks are data.
+_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Cells may hold line breaks, so one task reads a whole file; this bounds what it gets.
 _ROWS_PER_FILE = 500_000
@@ -38,5 +44,9 @@ def read_csv_extracts(
 
 def csv_delivery(spark: SparkSession, folder: str, number: int, separator: str = SEPARATOR) -> Delivery:
     """A folder of text extracts as a download. Each year is read by its own header."""
+
+    def read_year(year: int) -> DataFrame:
+        return raw_file_to_bronze(read_csv_extracts(spark, folder, year, separator), year)
+
     years = frozenset(int(year) for (year,) in partition_folders(spark, folder, ["file_year"]))
-    return Delivery(number, years, lambda year: to_bronze(read_csv_extracts(spark, folder, year, separator)))
+    return Delivery(number, years, read_year)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.functions.casts import cell_text
-from blotterlake.functions.names import YEAR_COLUMN, quoted, rename_year_header
+from blotterlake.functions.names import YEAR_COLUMN, YEAR_HEADER, quoted, rename_year_header, without_accents
+from blotterlake.operators.frames import union_by_name
 from blotterlake.sources.landed import DELIVERY_TABLES, read_as_found
 
 # Columns given on landing. They say where a row came from and are not cells of the file.
@@ -49,6 +50,25 @@ def to_bronze(extract: DataFrame) -> DataFrame:
     return extract.toDF(*headers).withColumn(YEAR_COLUMN, year_text(stated_year))
 
 
+def raw_file_to_bronze(cells: DataFrame, year: int) -> DataFrame:
+    """The rows of one year's file as bronze rows. Unless they have a ``row_id``, they get one.
+
+    The id ends in the year's last two digits, which keeps it unique among all files of a download.
+    """
+    row_id = F.col("row_id") if "row_id" in cells.columns else F.monotonically_increasing_id() * 100 + year % 100
+    return to_bronze(cells.withColumns({"row_id": row_id.cast("bigint"), "file_year": F.lit(year)}))
+
+
+def as_landed(delivery: Delivery) -> DataFrame:
+    """All files of a download as one landed table: headers in lower case and without accents."""
+
+    def landed_name(header: str) -> str:
+        return without_accents(YEAR_HEADER if header == YEAR_COLUMN else header).lower()
+
+    files = map(delivery.read, sorted(delivery.years))
+    return union_by_name(file.toDF(*map(landed_name, file.columns)) for file in files)
+
+
 def year_text(stated_year: str) -> Column:
     """The ``ano`` of a landed row: the year that it states, unchanged, or else the year of its file."""
     return F.expr(f"coalesce({stated_year}, string(file_year))")
@@ -68,4 +88,4 @@ def landed_delivery(spark: SparkSession, data_dir: str, number: int = 1, after:
     """A landed table as a download with one file per ``file_year``, following the download ``after``."""
     rows = landed_bronze(spark, data_dir, number)
     earlier_years = after.years | after.earlier_years if after else frozenset()
-    return Delivery(number, file_years(rows), lambda year: rows.where(f"file_year = {year}"), earlier_years)
+    return Delivery(number, file_years(rows), lambda year: rows.where(F.col("file_year") == year), earlier_years)

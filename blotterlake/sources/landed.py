@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The columns of the yearly files: their published headers, in lower case.
 SOURCE_COLUMNS = (
@@ -50,7 +51,9 @@ SCHEMAS = {
     "archive_lines": "line_id bigint, file_name string, line_text string",
     "series_catalog": "serie string, codigo bigint, posicao int",
     "series_responses": "response_id bigint, codigo bigint, fetched_at timestamp_ntz, payload string",
-    "local_series": "point_id bigint, cidade string, serie string, data_obs string, valor string, fetched_at timestamp_ntz",
+    "local_series": (
+        "point_id bigint, cidade string, serie string, data_obs string, valor string, fetched_at timestamp_ntz"
+    ),
 }
 
 
@@ -59,6 +62,16 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_delivery(spark: SparkSession, data_dir: str, number: int) -> DataFrame:
+    """One download of the yearly files under its declared schema, with its number as ``delivery``."""
+    return read_landed(spark, data_dir, DELIVERY_TABLES[number]).withColumn("delivery", F.lit(number))
+
+
 def read_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table with whatever columns it has, for loads that must notice new and lost ones."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def write_landed(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add a table to a data folder. One that is already there is an error, and stays as it is."""
+    rows.write.parquet(f"{data_dir}/{name}.parquet")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from blotterlake.functions.names import quoted
@@ -22,6 +23,12 @@ from blotterlake.sources.scratch import new_folder
 
 PartitionFilter = Callable[[dict[str, str | None]], bool]
 
+_LOCK_VIEW = "run_in_progress"
+_OWN_MARK = "blotterlake.folderPerWrite"
+
+# Spark would take a dollar sign for the start of a variable, even inside a literal.
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 class RunInProgress(RuntimeError):
     """Another run holds the namespace."""
@@ -56,6 +63,12 @@ class Table:
         """The table's rows under a fixed schema, or no rows if nothing was ever published."""
         return with_schema(self.read() if self.exists() else self.spark.range(0).drop("id"), schema)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that these rows fall into. No other folder is read."""
+        partition = F.to_json(F.struct(*self.partition_by))
+        touched = rows.select(*self.partition_by).distinct().select(partition).collect()
+        return self.read().where(partition.isin([values for (values,) in touched]))
+
     def partition_values(self, column: str) -> set[str | None]:
         """The values of a partition column, as text, from the catalog alone."""
         position = list(self.partition_by).index(column)
@@ -72,6 +85,8 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write the rows where no reader of the table sees them yet."""
+        if self.exists() and _OWN_MARK not in dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()):
+            raise ValueError(f"{self.name} was made by another tool; writing to it here could hide or lose its rows.")
         folder = f"{self.folder}/write={uuid.uuid4().hex}"
         rows.write.parquet(folder, partitionBy=list(self.partition_by))
         return Staged(folder, rows.schema)
@@ -106,11 +121,12 @@ class Table:
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         location = self.folder if self.partition_by else staged.folder
         columns = _declarations(staged.schema.fields)
-        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION {_literal(location)}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({columns}) USING parquet {layout}"
+            f" LOCATION {_literal(location)} TBLPROPERTIES ('{_OWN_MARK}' = 'true')"
+        )
 
     def _add_columns(self, schema: StructType) -> None:
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} is not an external table; re-pointing it could delete its files.")
         stored = {name.lower(): data_type for name, data_type in self.read().dtypes}
         retyped = [f.name for f in schema if stored.get(f.name.lower()) not in (None, f.dataType.simpleString())]
         if retyped:
@@ -168,21 +184,25 @@ class Namespace:
     @contextmanager
     def exclusive_run(self) -> Iterator[None]:
         """Hold the namespace for one run. The lock is a view, which the catalog creates only once."""
-        lock = f"{self.name}.run_in_progress"
+        holder = _literal(self.spark.sparkContext.applicationId)
         try:
-            self.spark.sql(f"CREATE VIEW {lock} AS SELECT {_literal(self.spark.sparkContext.applicationId)} AS holder")
+            self.spark.sql(f"CREATE VIEW {self.name}.{_LOCK_VIEW} AS SELECT {holder} AS holder")
         except AnalysisException as error:
             if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
                 raise
-            raise RunInProgress(f"Another run holds {self.name}. If it was killed, drop the view {lock}.") from error
+            raise RunInProgress(f"Another run holds {self.name}. If it was killed, unlock the namespace.") from error
         try:
             yield
         finally:
-            self.spark.sql(f"DROP VIEW {lock}")
+            self.release()
+
+    def release(self) -> None:
+        """End the hold of an ``exclusive_run``. Call this yourself only if that run was killed."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.name}.{_LOCK_VIEW}")
 
 
 def _literal(text: str | None) -> str:
-    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    return "NULL" if text is None else f"'{text.translate(_SQL_ESCAPES)}'"
 
 
 def _declarations(fields: Sequence[StructField]) -> str:

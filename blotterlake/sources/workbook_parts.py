@@ -1,0 +1,96 @@
+"""Unzipping Excel workbooks (Office Open XML, ECMA-376) into small XML records that Spark can parse.
+
+A zip file cannot be split, so this is the one step that a single task does for a whole workbook. The
+format bounds that work: a sheet has at most 1,048,576 rows.
+"""
+
+import posixpath
+import re
+import sys
+from collections.abc import Iterator
+from datetime import date
+from xml.etree import ElementTree
+from zipfile import ZipFile
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Tasks get this module's functions with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ROW, SHARED_TEXT, DATE_STYLE = "row", "si", "xf"
+
+# The format's built-in number formats that show a date or a time.
+_DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
+
+_BLOCK_BYTES = 4 << 20
+
+
+def unzip_workbooks(files: DataFrame) -> DataFrame:
+    """The parts of workbooks given as a bigint ``book`` and its binary ``content``.
+
+    A ``part`` is a row of the first sheet or a shared text, each with its ``xml``, or a cell style that
+    shows numbers as days since an ``epoch``. ``position`` counts a book's parts of one kind from 0.
+    """
+    schema = "book bigint, part string, position int, xml string, epoch date"
+    return files.select("book", "content").mapInArrow(_unzip, schema)
+
+
+def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for book, content in zip(batch["book"], batch["content"]):
+            with ZipFile(pa.BufferReader(content.as_buffer())) as archive:
+                for part, positions, elements, epoch in _parts(archive):
+                    yield pa.record_batch(
+                        {
+                            "book": pa.repeat(book, len(positions)),
+                            "part": pa.repeat(part, len(positions)),
+                            "position": pa.array(positions, pa.int32()),
+                            "xml": pa.array(elements or [None] * len(positions), pa.string()),
+                            "epoch": pa.repeat(pa.scalar(epoch, pa.date32()), len(positions)),
+                        }
+                    )
+
+
+def _parts(archive: ZipFile) -> Iterator[tuple]:
+    workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    members = {}
+    for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
+        member = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
+        members[link.get("Id")] = members[posixpath.basename(link.get("Type"))] = member
+
+    first_sheet = next(value for name, value in workbook.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
+    for part, member in ((ROW, members[first_sheet]), (SHARED_TEXT, members.get("sharedStrings"))):
+        count = 0
+        for elements in _elements(archive, member, part) if member else ():
+            yield part, range(count, count + len(elements)), elements, None
+            count += len(elements)
+
+    if "styles" in members:
+        from_1904 = any(item.get("date1904") in ("1", "true") for item in workbook.findall("{*}workbookPr"))
+        styles = _date_styles(ElementTree.fromstring(archive.read(members["styles"])))
+        yield DATE_STYLE, styles, None, date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
+
+
+def _elements(archive: ZipFile, member: str, name: str) -> Iterator[list[bytes]]:
+    """The elements of that name, a block at a time: a sheet's XML can take gigabytes."""
+    tag = rf"(?:\w+:)?{name}"
+    element = re.compile(rf"<{tag}\b(?:[^>]*/>|.*?</{tag}>)".encode(), re.DOTALL)
+    with archive.open(member) as stream:
+        pending = b""
+        while block := stream.read(_BLOCK_BYTES):
+            pending += block
+            if found := list(element.finditer(pending)):
+                yield [match[0] for match in found]
+                pending = pending[found[-1].end() :]
+
+
+def _date_styles(styles: ElementTree.Element) -> list[int]:
+    """The cell styles whose number format has a date or time letter outside of its literal text."""
+    format_ids = set(_DATE_FORMAT_IDS)
+    for custom in styles.findall("{*}numFmts/{*}numFmt"):
+        if re.search("[dmyhs]", re.sub(r'"[^"]*"|\[[^]]*]|[\\_*].', "", custom.get("formatCode").lower())):
+            format_ids.add(int(custom.get("numFmtId")))
+    cell_styles = styles.findall("{*}cellXfs/{*}xf")
+    return [position for position, style in enumerate(cell_styles) if int(style.get("numFmtId", 0)) in format_ids]

@@ -1,21 +1,27 @@
 """Bronze and silver tables, laid out so that a year or a file can be replaced without touching the rest."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotterlake.functions.names import YEAR_COLUMN
 from blotterlake.sources.tables import Namespace, Staged, Table
 
 YEAR_KEY = "year_key"
 
+# The key of rows whose ``ano`` is not exactly a year, such as ``2023.0`` and ``nan``.
+OTHER_YEARS = 0
 
-def with_year_key(rows: DataFrame) -> DataFrame:
-    """Add the year that ``ano`` spells exactly, or 0 for texts such as ``2023.0`` and ``nan``.
+# The columns that tell which load brought a row.
+LOAD_COLUMNS = ("file_year", "delivery")
 
-    ``ano`` itself is free text and would make an unbounded number of folders.
-    """
-    return rows.withColumn(YEAR_KEY, F.expr(r"if(ano RLIKE r'^[1-9]\d{3}\z', int(ano), 0)"))
+
+def with_year_key(rows: DataFrame) -> DataFrame:
+    """Add the year that ``ano`` spells. That is free text, and would make an unbounded number of folders."""
+    stated = F.col(YEAR_COLUMN)
+    return rows.withColumn(YEAR_KEY, F.when(stated.rlike(r"^[1-9]\d{3}\z"), stated.cast("int")).otherwise(OTHER_YEARS))
 
 
 def year_keys(rows: DataFrame) -> list[int]:
@@ -32,7 +38,7 @@ class YearTable(Table):
     """
 
     @classmethod
-    def named(cls, namespace: Namespace, name: str, load: tuple[str, ...] = ("file_year", "delivery")) -> "YearTable":
+    def named(cls, namespace: Namespace, name: str, load: Sequence[str] = LOAD_COLUMNS) -> "YearTable":
         """The table of that name, whose rows tell their load by the columns ``load``."""
         table = namespace.table(name)
         return cls(table.spark, table.name, table.folder, (YEAR_KEY, *load))
@@ -43,7 +49,11 @@ class YearTable(Table):
 
     def loaded_years(self) -> set[int]:
         """The years that some row's ``ano`` spells exactly."""
-        return {int(year) for year in self.partition_values(YEAR_KEY)} - {0}
+        return {int(year) for year in self.partition_values(YEAR_KEY)} - {OTHER_YEARS}
+
+    def read_years(self, keys: Sequence[int]) -> DataFrame:
+        """The rows with these year keys. No other folder is listed or read."""
+        return self.read().where(F.col(YEAR_KEY).isin(list(keys)))
 
     def publish_year(self, staged: Staged, year: int) -> None:
         """Delete the rows whose ``ano`` is exactly that year, and add all staged rows, whatever theirs."""

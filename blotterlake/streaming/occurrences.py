@@ -4,6 +4,7 @@ Reports arrive over a year late and some are dated centuries off, so nothing her
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from blotterlake.sources.extracts import to_bronze
 from blotterlake.sources.landed import DELIVERY_COLUMNS, DELIVERY_TABLES, extract_schema
 from blotterlake.sources.scratch import checkpointed
 from blotterlake.sources.tables import Namespace, Table
-from blotterlake.sources.year_table import YEAR_KEY, YearTable, year_keys
+from blotterlake.sources.year_table import YearTable, year_keys
 from blotterlake.streaming.runner import BATCH, append_batch, arriving_rows, drain, upsert_greatest
 
 LATE_AFTER_DAYS = 30
@@ -39,25 +40,33 @@ def arriving_occurrences(spark: SparkSession, data_dir: str, deliveries: Sequenc
 
 def append_to_bronze(arrivals: DataFrame, bronze: YearTable) -> None:
     """Append every arriving row to bronze exactly once. New columns join the table."""
-    drain(to_bronze(arrivals), bronze, lambda batch, batch_id: append_batch(bronze, batch, batch_id))
+    drain(to_bronze(arrivals), bronze, partial(append_batch, bronze))
 
 
 def append_to_silver(arrivals: DataFrame, silver: YearTable, indicators: DataFrame) -> None:
     """Type, clean and enrich arriving rows by the batch rules, and append each to silver exactly once."""
     lookup = by_report_date(indicators)
-    drain(to_silver(to_bronze(arrivals)), silver, lambda batch, batch_id: append_batch(silver, lookup.join(batch), batch_id))
+
+    def write_enriched(batch: DataFrame, batch_id: int) -> None:
+        append_batch(silver, lookup.join(batch), batch_id)
+
+    drain(to_silver(to_bronze(arrivals)), silver, write_enriched)
 
 
 def update_daily_counts(arrivals: DataFrame, counts: Table) -> None:
     """Keep each city's rows and late rows per day of the event in a table partitioned by ``event_year``."""
-    dated = silver_columns(arrivals, "cidade", EVENT_DATE, REPORT_DATE).dropna(subset=EVENT_DATE)
-    totals = dated.groupBy("cidade", F.col(EVENT_DATE).alias("event_day")).agg(
-        F.count("*").alias("row_count"), F.count_if(F.datediff(REPORT_DATE, EVENT_DATE) > LATE_AFTER_DAYS).alias("late_rows")
+    is_late = F.datediff(REPORT_DATE, EVENT_DATE) > LATE_AFTER_DAYS
+    totals = (
+        silver_columns(arrivals, "cidade", EVENT_DATE, REPORT_DATE)
+        .dropna(subset=EVENT_DATE)
+        .groupBy("cidade", F.col(EVENT_DATE).alias("event_day"))
+        .agg(F.count("*").alias("row_count"), F.count_if(is_late).alias("late_rows"))
+        .withColumn("event_year", F.year("event_day"))
     )
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
         # Running totals only grow, so the greatest is the latest.
-        upsert_greatest(counts, changed.withColumn("event_year", F.year("event_day")), ["event_day", "cidade"], ["row_count"])
+        upsert_greatest(counts, changed, ["event_day", "cidade"], ["row_count"])
 
     drain(totals, counts, write_changes, "update")
 
@@ -74,7 +83,7 @@ def append_new_offences(arrivals: DataFrame, offences: YearTable) -> None:
         unseen = firsts.select(*_OFFENCE, "first.*")
         if offences.exists():
             unseen = checkpointed(unseen)
-            emitted = offences.read().where(F.col(YEAR_KEY).isin(year_keys(unseen))).where(f"{BATCH} < {batch_id}")
+            emitted = offences.read_years(year_keys(unseen)).where(F.col(BATCH) < batch_id).hint("merge")
             unseen = unseen.join(emitted, [unseen[name].eqNullSafe(emitted[name]) for name in _OFFENCE], "left_anti")
         append_batch(offences, unseen, batch_id)
 
@@ -86,7 +95,10 @@ def _batch_table(spark: SparkSession, config: JobConfig, name: str) -> YearTable
 
 
 def stream_bronze_append(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Stream the first download into an append-only bronze table, stop, and resume with both."""
+    """Stream the first download into an append-only bronze table, stop, and resume with both.
+
+    Returns ``<bronze table>_stream``, which holds every landed row once. No year is skipped or replaced.
+    """
     bronze = _batch_table(spark, config, f"{config.bronze_table}_stream")
     for deliveries in ([1], [1, 2]):
         append_to_bronze(arriving_occurrences(spark, data_dir, deliveries), bronze)
@@ -94,21 +106,31 @@ def stream_bronze_append(spark: SparkSession, data_dir: str, config: JobConfig =
 
 
 def stream_silver_enrich(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Type, clean and enrich occurrences as they arrive, appending them to a silver table."""
+    """Type, clean and enrich occurrences as they arrive, appending them to a silver table.
+
+    Returns ``<silver table>_stream``. The indicators are those known when the call began.
+    """
     silver = _batch_table(spark, config, f"{config.silver_table}_stream")
-    append_to_silver(arriving_occurrences(spark, data_dir), silver, landed_indicators(spark, data_dir, config.series_start))
+    indicators = landed_indicators(spark, data_dir, config.series_start)
+    append_to_silver(arriving_occurrences(spark, data_dir), silver, indicators)
     return silver.read_as(silver_schema())
 
 
 def stream_daily_city_counts(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Keep daily offence counts per city up to date as reports arrive, however late."""
+    """Keep daily offence counts per city up to date as reports arrive, however late.
+
+    Returns the table ``daily_city_counts``. ``late_rows`` were reported over 30 days after the event.
+    """
     counts = Namespace.open(spark, config.namespace).table("daily_city_counts", partition_by=["event_year"])
     update_daily_counts(arriving_occurrences(spark, data_dir), counts)
     return counts.read_as("cidade string, event_day date, row_count bigint, late_rows bigint")
 
 
 def stream_distinct_offences(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Pass on each offence of a report once, although files repeat rows and downloads repeat files."""
+    """Pass on each offence of a report once, although files repeat rows and downloads repeat files.
+
+    Streams the downloads in turn into ``distinct_offences``, which keeps each offence as first seen.
+    """
     offences = _batch_table(spark, config, "distinct_offences")
     for deliveries in ([1], [1, 2]):
         append_new_offences(arriving_occurrences(spark, data_dir, deliveries), offences)

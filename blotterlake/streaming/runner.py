@@ -18,8 +18,8 @@ _ANY_FILE_AGE = "36500d"
 
 def arriving_rows(spark: SparkSession, data_dir: str, tables: Sequence[str], schema: str) -> DataFrame:
     """The files of these landed tables as one stream. Declared columns that a file lacks are null."""
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=stream_batch_bytes(spark), maxFileAge=_ANY_FILE_AGE)
-    return reader.parquet(f"{data_dir}/{{{','.join(tables)}}}.parquet")
+    reader = spark.readStream.options(maxBytesPerTrigger=stream_batch_bytes(spark), maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(schema).parquet(f"{data_dir}/{{{','.join(tables)}}}.parquet")
 
 
 def drain(stream: DataFrame, table: Table, write_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -34,18 +34,17 @@ def drain(stream: DataFrame, table: Table, write_batch: Callable[[DataFrame, int
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Add a batch to a table partitioned by ``batch_id``; a replayed batch takes its own earlier place."""
-    table.replace(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), lambda partition: partition[BATCH] == str(batch_id))
+    numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    table.replace(numbered, lambda partition: partition[BATCH] == str(batch_id))
 
 
 def upsert_greatest(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
     """Keep, per key, the greatest of the stored and the new rows. Replays and late rows so do no harm.
 
-    The table's one partition column must follow from the keys. Only the partitions that the new rows
-    fall into are rewritten.
+    The table's partition columns must follow from the keys. Only the partitions that the new rows fall
+    into are rewritten.
     """
     if table.exists():
-        (column,) = table.partition_by
         rows = checkpointed(rows)
-        touched = [row[column] for row in rows.select(column).distinct().collect()]
-        rows = table.read().where(F.col(column).isin(touched)).unionByName(rows)
+        rows = table.read_partitions_of(rows).unionByName(rows)
     table.replace(keep_greatest(rows, keys, order))

@@ -11,6 +11,8 @@ from blotterlake.sources.landed import SCHEMAS
 from blotterlake.sources.tables import Namespace, Table
 from blotterlake.streaming.runner import BATCH, append_batch, arriving_rows, drain, upsert_greatest
 
+_CURRENT_SCHEMA = "cidade string, serie string, data date, valor string, fetched_at timestamp_ntz, point_id bigint"
+
 
 def update_current_values(arrivals: DataFrame, namespace: Namespace, start: date) -> Table:
     """Upsert arriving points into ``series_current``; those without a readable date go to its quarantine.
@@ -22,14 +24,18 @@ def update_current_values(arrivals: DataFrame, namespace: Namespace, start: date
 
     def write_points(points: DataFrame, batch_id: int) -> None:
         append_batch(quarantine, dated_points(points).where("data IS NULL").drop("data"), batch_id)
-        upsert_greatest(current, valid_points(points, start).withColumn("obs_year", F.year("data")), OBSERVATION, RECENCY)
+        valid = valid_points(points, start).withColumn("obs_year", F.year("data"))
+        upsert_greatest(current, valid, OBSERVATION, RECENCY)
 
     drain(arrivals, current, write_points)
     return current
 
 
 def stream_series_upsert(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Maintain the table of current series values from a stream of new, revised and resent points."""
+    """Maintain the table of current series values from a stream of new, revised and resent points.
+
+    Returns the table ``series_current``: per city, series and date, the valid point fetched last.
+    """
     arrivals = arriving_rows(spark, data_dir, ["local_series"], SCHEMAS["local_series"])
     current = update_current_values(arrivals, Namespace.open(spark, config.namespace), config.series_start)
-    return current.read_as("cidade string, serie string, data date, valor string, fetched_at timestamp_ntz, point_id bigint")
+    return current.read_as(_CURRENT_SCHEMA)
