@@ -1,5 +1,8 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -29,6 +32,27 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a frame's rows, sorted with nulls first."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
+    """The rows of each combination of key values."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(tuple(row[key] for key in keys), []).append(row)
+    return groups
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Require the same rows in any order. Only floating-point values may differ, in their last digits."""
 
@@ -38,5 +62,5 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
         if got != wanted:
-            floats = {name: pytest.approx(value, rel=1e-8, abs=1e-9) for name, value in wanted.items() if isinstance(value, float)}
-            assert got == wanted | floats
+            floats = [name for name, value in wanted.items() if isinstance(value, float)]
+            assert got == wanted | {name: pytest.approx(wanted[name], rel=1e-8, abs=1e-9) for name in floats}

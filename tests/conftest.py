@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from blotterlake.config import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
+from blotterlake.config import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, JobConfig
 from blotterlake.session import session_builder
 from blotterlake.sources.tables import Namespace
 from tests.odd_tables import write_odd_tables
@@ -43,12 +43,24 @@ def odd_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(data_root / "sf0.001", tmp_path_factory.mktemp("odd"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root: Path) -> str:
+    """The largest sample tables, which have enough rows to judge a model by."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture
 def namespace(spark: SparkSession) -> Namespace:
     """A namespace without tables."""
     return Namespace.open(spark)
 
 
+@pytest.fixture
+def config(namespace: Namespace) -> JobConfig:
+    """The default configuration, with its tables in the test's namespace."""
+    return JobConfig(namespace.name)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets an otherwise unset session setting until the test ends."""

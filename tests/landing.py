@@ -6,9 +6,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotterlake.sources.landed import SCHEMAS
 
+FAILURE = "made-up failure"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -52,6 +56,11 @@ def catalog(*names: str) -> list[dict]:
     return [{"serie": name, "codigo": number, "posicao": number} for number, name in enumerate(names, start=1)]
 
 
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with a text column that fails, with ``FAILURE``, in the task that computes it."""
+    return rows.withColumn(column, F.raise_error(FAILURE).cast("string"))
+
+
 def land(folder: Path, **tables: list[dict]) -> str:
     """Add one file with these rows to each named table of a data folder, and return that folder."""
     for name, rows in tables.items():

@@ -14,7 +14,8 @@ GAPS = [None, None, "", " ", "nan", "NaT", "None", "NULL", " null "]
 NUMBERS = ["7", " 7 ", "007", "7.9", "+7", "-7.5", ".5", ".", "0", "12E4", "1,5", "2147483647", "2147483648", "9" * 60]
 DATES = ["2024-02-29", "2023-02-29", "2022-1-1", "31/12/2023", "2024-01-01 00:00:00", "1923-05-06", "2204-12-31"]
 TIMES = ["23:59:59", "07:05", "24:00", "2018-11-04 00:30:00", "2024-02-30 10:00:00", "2024-03-01T10:00:00"]
-NAMES = ["São  José", "SAO JOSE", "São José", "são\tjosé ", "A", "AB", "BA", "d'Oeste", "a/b=c%20", "😀 Ponte"]
+NAMES = ["São  José", "SAO JOSE", "Sa\N{COMBINING TILDE}o\xa0José", "são\tjosé "]
+NAMES += ["A", "AB", "BA", "d'Oeste", "a/b=c%20", "\U0001f600 Ponte"]
 TEXTS = ['diz "olá";\\', "linha\r\nnova\n", '""', "\\N", " x ", "#", "longo " * 4000]
 
 ODD_CELLS = {
@@ -36,6 +37,7 @@ ODD_POINTS = {
     "valor": [None, "", "-", "1,5", "0", "-100", "-250.5", "1e2"],
 }
 ODD_PAYLOADS = [None, "", "[]", "null", "[null]", '{"erro": "limite"}', '[{"data": "01/03/2022"}', '[{"valor": "1"}]']
+ODD_LINE_CELLS = ['"a;""b"""', '""', '"a"b', 'a"b', '"open', "\\", "a;b", ""]
 
 
 def write_odd_tables(sample_dir: Path, folder: Path, seed: int) -> str:
@@ -123,7 +125,7 @@ def _odd_responses(responses: list[dict], random: Random) -> list[dict]:
 def _odd_lines(lines: list[dict], random: Random) -> list[dict]:
     def spoiled(text: str) -> str | None:
         cells = text.split(";")
-        cells[random.randrange(len(cells))] = random.choice(['"a;""b"""', '""', '"a"b', 'a"b', '"open', "\\", "a;b", ""])
+        cells[random.randrange(len(cells))] = random.choice(ODD_LINE_CELLS)
         return random.choice([";".join(cells)] * 8 + [None, ""])
 
     added = [line | {"line_text": spoiled(line["line_text"] or "")} for line in random.choices(lines, k=100)]

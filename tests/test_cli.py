@@ -1,6 +1,5 @@
 """The command line, from raw downloads to stored tables. The downloads are made up for the tests."""
 
-import uuid
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +7,9 @@ import pytest
 
 from blotterlake.cli import main
 from blotterlake.jobs import JOBS
+from tests.compare import tuples_of
 from tests.landing import land, occurrence
+from tests.workbooks import text_row, write_workbook
 
 HEADER = "NUM_BO;Ano_Bo;DATA_COMUNICAÇÃO_BO;CIDADE;NOME_DELEGACIA;BAIRRO;RUBRICA;LOGRADOURO;NUMERO_LOGRADOURO"
 HEADER += ";LATITUDE;LONGITUDE;mes_estatistica"
@@ -22,42 +23,62 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
     return str(folder)
 
 
-def test_monthly_runs_from_raw_downloads(spark, tmp_path, capsys):
-    name = f"cli_{uuid.uuid4().hex}"
+@pytest.fixture
+def series(tmp_path):
     inflation = '[{"data": "01/03/2022", "valor": "1.62"}, {"data": "01/03/2023", "valor": "0.71"}]'
-    series = write_files(tmp_path / "series", {"433.json": inflation, "11.json": "<html>busy</html>"})
+    return write_files(tmp_path / "series", {"433.json": inflation, "11.json": "<html>busy</html>"})
 
-    def run_monthly(delivery: int, files: dict[str, str]) -> None:
-        extracts = write_files(tmp_path / str(delivery), files)
-        main(["monthly", extracts, series, "--namespace", name, "--current-year", "2023", "--delivery", str(delivery)])
+
+def test_monthly_runs_from_text_files(namespace, series, tmp_path, capsys):
+    def run_monthly(delivery: str, files: dict[str, str]) -> None:
+        options = ["--format", "csv", "--current-year", "2023", "--delivery", delivery]
+        main(["monthly", namespace.name, write_files(tmp_path / delivery, files), series, *options])
 
     run_monthly(
-        1,
+        "1",
         {
-            "file_year=2022/a.csv": f"﻿{HEADER}\r\n1;2022;2022-03-15; são josé ;{OTHER_CELLS}\r\n",
+            "file_year=2022/a.csv": f"\ufeff{HEADER}\r\n1;2022;2022-03-15; são josé ;{OTHER_CELLS}\r\n",
             "file_year=2023/a.csv": f"{HEADER}\n2;2023;2023-03-01;Vila Alta;{OTHER_CELLS}\n",
         },
     )
     run_monthly(
-        2,
+        "2",
         {
             "file_year=2022/a.csv": f"{HEADER}\n9;2022;2022-03-15;Closed;{OTHER_CELLS}\n",
             "file_year=2023/a.csv": f"{HEADER};data_carga\n3;2023;2023-03-02;Vila Alta;{OTHER_CELLS};ontem\n",
         },
     )
 
-    silver = spark.table(f"{name}.silver_occurrences")
+    silver = namespace.table("silver_occurrences").read()
     columns = ("num_bo", "ano", "data_comunicacao_bo", "cidade", "mes_estatistica", "ipca_mensal", "data_carga")
-    assert sorted(silver.select(*columns).collect()) == [
+    assert tuples_of(silver, *columns) == [
         (1, "2022", date(2022, 3, 15), "SÃO JOSÉ", 3, "1.62", None),
         (3, "2023", date(2023, 3, 2), "VILA ALTA", 3, None, "ontem"),
     ]
 
-    main(["superseded", name, "silver_occurrences"])
+    main(["superseded", namespace.name, "silver_occurrences"])
     (first_write,) = capsys.readouterr().out.split()
     assert not any(Path(first_write).name in file for file in silver.inputFiles())
 
 
+def test_the_stages_run_one_by_one_from_workbooks(namespace, series, tmp_path):
+    lines = [HEADER, f"1;2022;2022-03-15;Vila Alta;{OTHER_CELLS}"]
+    write_workbook(tmp_path / "files" / "occurrences_2022.xlsx", [text_row(*line.split(";")) for line in lines])
+    main(["bronze", namespace.name, str(tmp_path / "files"), "--bronze-table", "raw"])
+    main(["indicators", namespace.name, series])
+    main(["silver", namespace.name, "--bronze-table", "raw", "--silver-table", "refined"])
+    assert tuples_of(namespace.table("refined").read(), "num_bo", "cidade", "ipca_mensal") == [(1, "VILA ALTA", "1.62")]
+
+
+def test_a_landed_download_feeds_the_single_jobs(spark, series, tmp_path):
+    files = {f"file_year={y}/a.csv": f"{HEADER}\n1;;{y}-03-15;Vila Alta;{OTHER_CELLS}\n" for y in (2022, 2023)}
+    data_dir, output = str(tmp_path / "landed"), str(tmp_path / "result")
+    main(["land", write_files(tmp_path / "files", files), series, data_dir, "--format", "csv"])
+    main(["run", "enrich_latest_known", data_dir, "--output", output])
+    inflation = dict(spark.read.parquet(output).selectExpr("row_id", "double(ipca_mensal)").collect())
+    assert sorted(inflation.values()) == [0.71, 1.62]
+
+
 def test_run_writes_a_jobs_result_with_the_given_options(spark, tmp_path):
     files = [occurrence(year, year) for year in (2022, 2023, 2024)]
     data_dir = land(tmp_path, occurrences=files, occurrences_reissue=[])
@@ -67,10 +88,19 @@ def test_run_writes_a_jobs_result_with_the_given_options(spark, tmp_path):
     assert actions == {2022: "before_start", 2023: "load", 2024: "future"}
 
 
-def test_list_describes_every_job(capsys):
+def test_unlock_frees_a_held_namespace(namespace):
+    with namespace.exclusive_run():
+        main(["unlock", namespace.name])
+        with namespace.exclusive_run():
+            pass
+
+
+def test_list_and_describe_explain_the_jobs(capsys):
     main(["list"])
-    lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    assert [name for name, _ in lines] == list(JOBS)
+    summaries = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert list(summaries) == list(JOBS)
+    main(["describe", "release_diff"])
+    assert capsys.readouterr().out.startswith(summaries["release_diff"] + "\n\n")
 
 
 def test_unknown_job_is_refused():

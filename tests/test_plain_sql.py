@@ -12,6 +12,8 @@ JOBS_WITH_SQL = [name for name in JOBS if name in SQL_FILES]
 SIZE_DEPENDENT_JOBS = [
     "silver_upsert_reports",
     "silver_indicator_patch",
+    "report_number_gaps",
+    "series_duplicate_dates",
     "series_revision_history",
     "enrich_local_series",
     "enrich_point_in_time",
