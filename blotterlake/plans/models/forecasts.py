@@ -7,7 +7,7 @@ on are only ever counted as the outcome.
 
 from collections.abc import Mapping
 from datetime import date
-from statistics import fmean
+from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,10 @@ HORIZON_MONTHS = 3
 MONTHLY_DECAY = 0.85
 SEASONAL_YEARS = 5
 
+# A month with less than this share of a usual recent month's rows is not on record. The months before
+# the first file are such: they have only the few reports that were booked late.
+ON_RECORD_SHARE = 0.2
+
 # The same per quarter for a cell's share; a back-test chooses among these.
 QUARTERLY_DECAYS = (0.9, 0.8, 0.7, 0.5, 0.3, 1.0)
 
@@ -60,9 +64,11 @@ def forecast_total(totals: Mapping[int, int], ahead: int) -> float:
     It is the mean of the last twelve months, times the ratio that the same calendar month bore to the
     same mean in those earlier years whose twelve months are all on record.
     """
+    usual = median(totals.get(month, 0) for month in range(-12, 0))
+    on_record = {month: total for month, total in totals.items() if total >= ON_RECORD_SHARE * usual}
 
     def year_before(offset: int) -> list[int]:
-        return [totals[month] for month in range(offset - 12, offset) if month in totals]
+        return [on_record[month] for month in range(offset - 12, offset) if month in on_record]
 
     level = fmean(year_before(0) or [0])
     earlier_cut_offs = [offset for offset in range(-12 * SEASONAL_YEARS, 0, 12) if len(year_before(offset)) == 12]

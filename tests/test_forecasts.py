@@ -45,12 +45,17 @@ def test_city_forecasts_beat_last_years_counts(spark, large_dir):
 
 
 def test_the_total_follows_the_season_and_the_level():
-    doubled_julys = {offset: (200 if offset % 12 == 0 else 100) * (3 if offset >= -12 else 1) for offset in range(-24, 0)}
+    doubled_julys = {month: (200 if month % 12 == 0 else 100) * (3 if month >= -12 else 1) for month in range(-24, 0)}
     assert forecast_total(doubled_julys, 0) == pytest.approx(2 * forecast_total(doubled_julys, 1))
     assert forecast_total({-1: 10, -2: 20}, 0) == 15
     assert forecast_total({}, 0) == 0
 
 
+def test_late_reports_from_before_the_first_file_are_no_season():
+    totals = dict.fromkeys(range(-60, -42), 5) | dict.fromkeys(range(-42, 0), 400)
+    assert forecast_total(totals, 0) == 400
+
+
 def test_cell_scores_stand_beside_the_true_counts(spark, odd_dir):
     sql = """SELECT floor(latitude * 200)::INT AS cell_y, floor(longitude * 200)::INT AS cell_x,
                     count(*) FILTER (WHERE data_comunicacao_bo BETWEEN '2025-04-01' AND '2025-06-30') AS last_quarter,
