@@ -8,7 +8,8 @@ WITH RECURSIVE lines AS (
 ), dated AS (
     SELECT *, if(map_contains(cells, 'ANO_BO'), cells['ANO_BO'], file_year::VARCHAR) AS ano FROM lines
 ), files AS (
-    SELECT file_year, list(DISTINCT ano) AS years FROM archive_files LEFT JOIN dated USING (file_year) GROUP BY file_year
+    SELECT file_year, list(DISTINCT ano) AS years
+    FROM archive_files LEFT JOIN dated USING (file_year) GROUP BY file_year
 ), loads(file_year, loaded, held) AS (
     SELECT 2014, false, []::VARCHAR[]
     UNION ALL

@@ -9,7 +9,8 @@ WITH chosen AS (
     WHERE classe IS NOT NULL
     GROUP BY ALL
 ), writes AS (
-    SELECT classe, run_date AS written_on, serie AS anchor, (count(*) OVER (PARTITION BY run_date, classe))::INT AS series_count,
+    SELECT classe, run_date AS written_on, serie AS anchor,
+           (count(*) OVER (PARTITION BY run_date, classe))::INT AS series_count,
            if(classe = 'diarios', observations, last_day - first_day + 1) AS day_count, first_day, last_day
     FROM series
     QUALIFY row_number() OVER (PARTITION BY run_date, classe ORDER BY posicao, serie) = 1

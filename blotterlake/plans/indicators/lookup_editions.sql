@@ -3,7 +3,8 @@
 WITH offered AS (
     SELECT 'latest' AS edition, * FROM series_responses
     UNION ALL
-    SELECT 'previous', * FROM series_responses WHERE fetched_at::DATE < (SELECT max(fetched_at)::DATE FROM series_responses)
+    SELECT 'previous', * FROM series_responses
+    WHERE fetched_at::DATE < (SELECT max(fetched_at)::DATE FROM series_responses)
 ), chosen AS (
     SELECT edition, response_id
     FROM offered

@@ -1,9 +1,11 @@
 -- uses: archive_cells
 WITH headers AS (
-    SELECT file_name, generate_subscripts(header_cells, 1)::INT AS ordinal, unnest(header_cells) AS header_text FROM archive_files
+    SELECT file_name, generate_subscripts(header_cells, 1)::INT AS ordinal, unnest(header_cells) AS header_text
+    FROM archive_files
 ), named AS (
     SELECT *, CASE
-        WHEN ordinal = min(ordinal) FILTER (WHERE upper(header_text) = 'ANO_BO') OVER (PARTITION BY file_name) THEN 'ano'
+        WHEN ordinal = min(ordinal) FILTER (WHERE upper(header_text) = 'ANO_BO') OVER (PARTITION BY file_name)
+            THEN 'ano'
         ELSE replace(strip_accents(translate(header_text, 'ºª', 'oa')), 'DESC_', 'DESCRICAO_')
     END AS silver_name
     FROM headers

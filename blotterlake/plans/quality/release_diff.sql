@@ -4,7 +4,8 @@ WITH compared AS (
     FROM typed_rows
     WHERE file_year = 2025 AND num_bo IS NOT NULL
 ), contents AS (
-    SELECT * EXCLUDE (delivery), count(*) FILTER (WHERE delivery = 1) AS was, count(*) FILTER (WHERE delivery = 2) AS now
+    SELECT * EXCLUDE (delivery), count(*) FILTER (WHERE delivery = 1) AS was,
+           count(*) FILTER (WHERE delivery = 2) AS now
     FROM compared
     GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 -- uses: silver_rows
 WITH addresses AS (
-    SELECT row_id, located, latitude, longitude, city, numero_logradouro AS number, if(numero_logradouro > 0, street, NULL) AS street
+    SELECT row_id, located, latitude, longitude, city, numero_logradouro AS number,
+           if(numero_logradouro > 0, street, NULL) AS street
     FROM silver_rows
 )
 SELECT n.row_id, d.row_id AS donor_row_id, d.latitude, d.longitude, abs(d.number - n.number) AS number_gap

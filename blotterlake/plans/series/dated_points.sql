@@ -1,6 +1,7 @@
 -- The points of the per-city series that have a readable date, with their class and whether they are valid.
 WITH dated AS (
-    SELECT *, CASE WHEN regexp_full_match(data_obs, '\d\d/\d\d/\d{4}') THEN try_strptime(data_obs, '%d/%m/%Y')::DATE END AS data
+    SELECT *, CASE WHEN regexp_full_match(data_obs, '\d\d/\d\d/\d{4}')
+           THEN try_strptime(data_obs, '%d/%m/%Y')::DATE END AS data
     FROM local_series
 )
 SELECT *, data BETWEEN DATE '2022-01-01' AND fetched_at::DATE AS is_valid, CASE

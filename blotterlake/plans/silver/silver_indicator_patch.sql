@@ -2,7 +2,8 @@
 WITH cells AS (
     UNPIVOT lookup_editions ON COLUMNS(* EXCLUDE (edition, classe, data)) INTO NAME indicator VALUE valor
 ), compared AS (
-    SELECT data, indicator, max(valor) FILTER (WHERE edition = 'previous') AS was, max(valor) FILTER (WHERE edition = 'latest') AS now
+    SELECT data, indicator, max(valor) FILTER (WHERE edition = 'previous') AS was,
+           max(valor) FILTER (WHERE edition = 'latest') AS now
     FROM cells
     GROUP BY ALL
 ), changes AS (

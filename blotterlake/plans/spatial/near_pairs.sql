@@ -8,4 +8,5 @@ WITH placed AS (
 SELECT a.row_id, b.row_id AS other, days_before::INT AS days_before
 FROM (SELECT *, unnest(range(-7, 8)) AS days_before FROM placed) AS a
 JOIN placed AS b ON b.heading = a.heading AND b.day = a.day - days_before::INT
-WHERE 2 * 6371000 * asin(sqrt(least(1, sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 200
+WHERE 2 * 6371000 * asin(sqrt(least(1,
+    sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 200

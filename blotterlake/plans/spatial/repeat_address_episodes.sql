@@ -5,7 +5,8 @@ WITH spaced AS (
     FROM silver_rows
     WHERE city IS NOT NULL AND street IS NOT NULL AND numero_logradouro > 0 AND data_ocorrencia_bo IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (WHERE quiet_days > 30) OVER (PARTITION BY cidade, logradouro, numero_logradouro ORDER BY day) AS episode
+    SELECT *, count(*) FILTER (WHERE quiet_days > 30)
+           OVER (PARTITION BY cidade, logradouro, numero_logradouro ORDER BY day) AS episode
     FROM spaced
 )
 SELECT cidade, logradouro, numero_logradouro, min(day) AS first_day, max(day) AS last_day,

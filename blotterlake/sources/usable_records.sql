@@ -1,6 +1,7 @@
 -- Every record of every usable response, and whether it lies within the date bounds.
 WITH records AS (
-    SELECT response_id, codigo, fetched_at, unnest(from_json(payload, '[{"data":"VARCHAR","valor":"VARCHAR"}]')) AS record
+    SELECT response_id, codigo, fetched_at,
+           unnest(from_json(payload, '[{"data":"VARCHAR","valor":"VARCHAR"}]')) AS record
     FROM (SELECT * REPLACE (CASE WHEN json_valid(payload) THEN payload END AS payload) FROM series_responses)
 ), dated AS (
     SELECT response_id, codigo, fetched_at, record.valor AS valor,

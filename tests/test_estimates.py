@@ -50,7 +50,7 @@ def test_quantiles_are_real_delays_of_about_the_right_rank(spark, data_dir):
 
 
 def test_every_stratum_gives_exactly_its_share(spark, odd_dir, either_method):
-    strata = grouped(query_silver(odd_dir, "SELECT row_id, file_year, rubrica FROM silver_rows"), "file_year", "rubrica")
+    strata = grouped(query_silver(odd_dir, "FROM silver_rows"), "file_year", "rubrica")
     samples = grouped(rows_of(stratified_audit_sample(spark, odd_dir)), "file_year", "rubrica")
 
     assert samples.keys() == strata.keys()

@@ -42,7 +42,7 @@ def test_a_lookup_has_its_anchors_days_in_order_and_a_column_per_series(spark, n
 
 
 @pytest.mark.parametrize("replayed", [False, True])
-def test_a_failed_series_stops_no_other_and_an_empty_class_keeps_its_table(spark, namespace, config, tmp_path, replayed):
+def test_a_failed_series_is_left_out_and_an_empty_class_keeps_its_table(spark, namespace, config, tmp_path, replayed):
     data_dir = land(tmp_path, series_catalog=CATALOG)
     for responses in (FEBRUARY, MARCH):
         land(tmp_path, series_responses=responses)
@@ -82,6 +82,6 @@ def test_unusable_responses_give_no_records_and_are_quarantined_with_a_reason(sp
 
 
 def test_a_fill_refuses_two_observations_of_one_day(spark):
-    twice = local_frame(spark, [("a", january(1), "1"), ("a", january(1), "2")], "serie string, data date, valor string")
+    twice = local_frame(spark, [("a", january(1))] * 2, "serie string, data date")
     with pytest.raises(Exception, match="Two observations of a are dated 2022-01-01"):
         carry_forward(twice, ["serie"]).collect()

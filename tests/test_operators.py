@@ -145,7 +145,8 @@ def test_every_site_within_reach_is_counted_once(spark, random, box_sites):
 def test_a_row_gets_the_state_in_force_on_its_day_however_far_off(spark, random, either_method):
     days = [None, date(1900, 1, 1), date(9999, 1, 1), *(date.today() + timedelta(n) for n in range(-40, 40))]
     starts = sorted(random.sample(days[3:], 12))
-    spans = until_next(local_frame(spark, [(1, day, day) for day in starts], "key int, since date, state date"), ["key"])
+    states = local_frame(spark, [(1, day, day) for day in starts], "key int, since date, state date")
+    spans = until_next(states, ["key"])
     joined = join_as_of(local_frame(spark, [(1, day) for day in days], "key int, day date"), spans, ["key"], "day")
     expected = {day: day and max((start for start in starts if start <= day), default=None) for day in days}
     assert len(rows := joined.collect()) == len(days)

@@ -44,8 +44,9 @@ def test_every_kind_of_cell_becomes_its_text(spark, tmp_path, either_method):
 
 def test_workbooks_unite_by_header_and_keep_their_own_texts_and_calendar(spark, tmp_path):
     city, day = '<c t="s"><v>0</v></c>', f'<c s="{MOMENT}"><v>44562</v></c>'
+    narrow = f"<row>{city}{day}</row>"
     wide = f'<x:row>{day}{city}<c><v>3</v></c><x:c r="AB2"><x:v>28</x:v></x:c></x:row>'
-    write_workbook(tmp_path / "2022_a.xlsx", [text_row("CITY", "DAY"), f"<row>{city}{day}</row>"], ["<si><t>A</t></si>"])
+    write_workbook(tmp_path / "2022_a.xlsx", [text_row("CITY", "DAY"), narrow], ["<si><t>A</t></si>"])
     write_workbook(tmp_path / "2022_b.xlsx", [text_row("day", "City", "city"), wide], ["<si><t>B</t></si>"], True)
 
     rows = read_workbooks(workbook_files(spark, str(tmp_path)))
@@ -61,7 +62,8 @@ def test_a_sheet_of_many_blocks_loses_no_row(spark, tmp_path):
 
 
 def test_a_year_is_read_without_the_others_and_a_corrupt_one_fails(spark, tmp_path):
-    write_workbook(tmp_path / "occurrences_2022.xlsx", [text_row("NUM_BO", "Ano_Bo"), text_row("1"), text_row("2", "x")])
+    rows = [text_row("NUM_BO", "Ano_Bo"), text_row("1"), text_row("2", "x")]
+    write_workbook(tmp_path / "occurrences_2022.xlsx", rows)
     (tmp_path / "occurrences_2023.xlsx").write_text("<html>not found</html>")
     (tmp_path / "legend.xlsx").write_text("no year")
     delivery = workbook_delivery(workbook_files(spark, str(tmp_path)), 1)
