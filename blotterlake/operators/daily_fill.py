@@ -49,7 +49,7 @@ def merge_timelines(observations: DataFrame, keys: Sequence[str], columns: Mappi
         keys: The columns that make a group of series.
         columns: The name of the output column for each series that is to have one.
     """
-    return _spans(observations.repartition(*keys), keys, _series_values(keys, columns))
+    return _spans(observations.repartition(*keys), keys, _series_changes(columns))
 
 
 def widen_on_anchor(observations: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
@@ -60,8 +60,8 @@ def widen_on_anchor(observations: DataFrame, keys: Sequence[str], columns: Mappi
     shuffled and sorted.
     """
     anchor = F.min(F.struct("posicao", "serie")).over(Window.partitionBy(*keys))["serie"]
-    values = [_in_force(keys, F.expr("serie = anchor"), "serie").alias("anchor"), *_series_values(keys, columns)]
-    spans = _spans(observations.repartition(*keys).withColumn("anchor", anchor), keys, values)
+    changes = {"anchor": _change(F.expr("serie = anchor"), "serie"), **_series_changes(columns)}
+    spans = _spans(observations.repartition(*keys).withColumn("anchor", anchor), keys, changes)
     ages = F.expr("explode(sequence(0, datediff(until, since) - 1))")
     days = spans.where("anchor IS NOT NULL").withColumn("age", ages).withColumnRenamed("since", "data")
     return days.withColumn("data", F.date_add("data", "age")).drop("until", "age")
@@ -75,7 +75,7 @@ def _with_following_date(observations: DataFrame, series: Sequence[str]) -> Data
     return observations.withColumn("following", following).withColumn("following", checked)
 
 
-def _spans(observations: DataFrame, keys: Sequence[str], values: Sequence[Column]) -> DataFrame:
+def _spans(observations: DataFrame, keys: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
     """List the days on which a value ``begins`` or lapses, and keep the state after each day's last change."""
     lapses = f"following IS NULL OR (classe = '{DAILY}' AND following > data + 1)"
     changes = (
@@ -83,16 +83,17 @@ def _spans(observations: DataFrame, keys: Sequence[str], values: Sequence[Column
         .withColumn("begins", F.expr(f"explode(if({lapses}, array(true, false), array(true)))"))
         .withColumn("since", F.expr("if(begins, data, data + 1)"))
     )
-    until = F.lead("since").over(Window.partitionBy(*keys).orderBy("since"))
-    return changes.select(*keys, "since", until.alias("until"), *values).where("until IS NULL OR until > since")
+    in_order = Window.partitionBy(*keys).orderBy("since")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.lead("since").over(in_order).alias("until")
+    in_force = (F.last(change, ignorenulls=True).over(so_far)["value"].alias(name) for name, change in columns.items())
+    return changes.select(*keys, "since", until, *in_force).where("until IS NULL OR until > since")
 
 
-def _series_values(keys: Sequence[str], columns: Mapping[str, str]) -> list[Column]:
-    return [_in_force(keys, F.col("serie") == name, "valor").alias(column) for name, column in columns.items()]
+def _series_changes(columns: Mapping[str, str]) -> dict[str, Column]:
+    return {column: _change(F.col("serie") == name, "valor") for name, column in columns.items()}
 
 
-def _in_force(keys: Sequence[str], is_series: Column, value: str) -> Column:
-    """One series' ``value`` as of its latest change; null if that change was a lapse."""
-    so_far = Window.partitionBy(*keys).orderBy("since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    change = F.when(is_series, F.expr(f"struct(if(begins, {value}, NULL) AS value)"))
-    return F.last(change, ignorenulls=True).over(so_far)["value"]
+def _change(is_series: Column, value: str) -> Column:
+    """One series' new ``value``, null after a lapse. The struct tells that null from another series' row."""
+    return F.when(is_series, F.expr(f"struct(if(begins, {value}, NULL) AS value)"))

@@ -7,7 +7,7 @@ from blotterlake.operators.frames import union_by_name
 from blotterlake.operators.lookup import Lookup
 from blotterlake.sources.scratch import checkpointed, written
 
-BUCKET_NAMES = 128
+BUCKET_NAMES = 256
 
 
 def similar_names(names: DataFrame, max_edits: int, bucket_names: int = BUCKET_NAMES) -> DataFrame:

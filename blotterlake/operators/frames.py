@@ -27,13 +27,13 @@ def with_schema(rows: DataFrame, schema: str) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Like ``select``, but each column is computed once, however many filters and joins then use it.
+def once(*columns: Column | str) -> Column:
+    """For a ``select``: these named columns, each computed once however many filters and joins then use it.
 
     Spark pushes a filter below a projection by repeating the projected expression for every mention,
     which multiplies the cost of parsing text. It does not push filters below a generator.
     """
-    return rows.select(F.inline(F.array(F.struct(*columns))))
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

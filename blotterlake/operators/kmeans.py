@@ -1,7 +1,6 @@
-"""Weighted k-means on a bounded summary inside one task, to seed the distributed passes."""
+"""Weighted k-means of one group's bounded summary inside a task, for jobs that need a model per group."""
 
 import sys
-from collections.abc import Iterable
 
 import numpy as np
 from pyspark import cloudpickle
@@ -9,38 +8,35 @@ from pyspark import cloudpickle
 # Tasks get this module's functions with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_DRAWN_STARTS = 3
 
-def best_clustering(
-    points: np.ndarray, weights: np.ndarray, k: int, restarts: int, starts: Iterable[np.ndarray] = ()
-) -> tuple[np.ndarray, np.ndarray]:
-    """The centres and the points' labels with the least squared error over several starts.
 
-    ``starts`` are given sets of centres, and ``restarts`` more are drawn by k-means++ with a fixed
-    seed. There are ``k`` non-empty clusters, or one per distinct point if those are fewer.
+def best_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` centres with the least squared error over several starts, or the distinct points if fewer.
+
+    One start is ``k`` bands of equal weight, so no result is worse than they. The others are drawn by
+    k-means++ with a fixed seed. The order of the points has no effect.
     """
-    distinct, position = np.unique(points, axis=0, return_inverse=True)
-    position = position.ravel()
-    if len(distinct) <= k:
-        return distinct, position
-    weights = np.bincount(position, weights)
-    origin = np.average(distinct, axis=0, weights=weights)
-    distinct = distinct - origin
-    random = np.random.default_rng(0)
-    starts = [start - origin for start in starts]
-    starts += [_drawn_start(distinct, weights, k, random) for _ in range(restarts)]
-    _, centres, labels = min((_lloyd(distinct, weights, start) for start in starts), key=lambda fit: fit[0])
-    return centres + origin, labels[position]
+    points, copy_of = np.unique(points, axis=0, return_inverse=True)
+    if len(points) <= k:
+        return points
+    weights = np.bincount(copy_of.ravel(), weights)
+    origin = np.average(points, axis=0, weights=weights)
+    points = points - origin
 
+    random = np.random.default_rng(0)
+    starts = [_band_means(points, weights, k)]
+    starts += [_drawn_start(points, weights, k, random) for _ in range(_DRAWN_STARTS)]
+    _, centres = min((_lloyd(points, weights, start) for start in starts), key=lambda fit: fit[0])
+    return centres + origin
 
-def band_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The means of ``k`` bands of equal weight, cut from the points in order of their coordinates."""
-    order = np.lexsort(points.T[::-1])
 
+def _band_means(sorted_points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     def running_sum(values: np.ndarray) -> np.ndarray:
-        return np.concatenate([[0], np.cumsum(values[order])])
+        return np.concatenate([[0], np.cumsum(values)])
 
     cuts = np.linspace(0, weights.sum(), k + 1)
-    sums_at_cuts = (np.interp(cuts, running_sum(weights), running_sum(axis * weights)) for axis in points.T)
+    sums_at_cuts = (np.interp(cuts, running_sum(weights), running_sum(axis * weights)) for axis in sorted_points.T)
     return np.column_stack([np.diff(sums) / np.diff(cuts) for sums in sums_at_cuts])
 
 
@@ -54,18 +50,18 @@ def _drawn_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.ran
     return np.array(chosen)
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    clusters = np.arange(len(centres))[:, None]
-    best = (np.inf, centres, None)
+def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """Move the centres until that gains nothing. The error leaves out the points' own constant scatter."""
+    weighted, best = points.T * weights, (np.inf, centres)
     while True:
         labels = (np.square(centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
         _refill_empty_clusters(points, centres, labels)
-        membership = (labels == clusters) * weights
-        centres = membership @ points / membership.sum(axis=1, keepdims=True)
-        error = weights @ np.square(points - centres[labels]).sum(axis=1)
+        masses = np.bincount(labels, weights)
+        centres = np.column_stack([np.bincount(labels, axis) / masses for axis in weighted])
+        error = -masses @ np.square(centres).sum(axis=1)
         if error >= best[0]:
             return best
-        best = (error, centres, labels)
+        best = (error, centres)
 
 
 def _refill_empty_clusters(points: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> None:

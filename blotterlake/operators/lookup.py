@@ -32,7 +32,7 @@ class Lookup:
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], null_keys_match: bool = False):
         measures = Observation()
-        total_bytes = F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {_struct_bytes('', frame.schema)}), 0) AS bytes")
+        total_bytes = F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {_fields_bytes('', frame.schema)}), 0) AS bytes")
         self.frame = checkpointed(frame.observe(measures, F.expr("count(*) AS rows"), total_bytes))
         measured = measures.get
         self.row_count: int = measured["rows"]
@@ -70,15 +70,19 @@ class Lookup:
         return sized.withColumn("salt", salt).drop("key_hash", "parts")
 
 
-def _struct_bytes(prefix: str, struct: T.StructType) -> str:
-    """SQL for about the number of bytes that a row or struct takes in memory."""
-    terms = [str(_FIELD_BYTES * len(struct))]
-    for field in struct:
-        value = prefix + quoted(field.name)
-        if isinstance(field.dataType, T.StructType):
-            terms.append(_struct_bytes(f"{value}.", field.dataType))
-        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            terms.append(f"coalesce(octet_length({value}), 0)")
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType)):
-            terms.append(f"coalesce(octet_length(string({value})) + {_FIELD_BYTES} * size({value}), 0)")
-    return " + ".join(terms)
+def _fields_bytes(prefix: str, struct: T.StructType) -> str:
+    return " + ".join(_value_bytes(prefix + quoted(field.name), field.dataType) for field in struct)
+
+
+def _value_bytes(value: str, data_type: T.DataType) -> str:
+    """SQL for about the number of bytes that a value takes in memory."""
+    match data_type:
+        case T.StructType():
+            content = _fields_bytes(f"{value}.", data_type)
+        case T.ArrayType():
+            content = f"aggregate({value}, 0L, (total, item) -> total + {_value_bytes('item', data_type.elementType)})"
+        case T.StringType() | T.BinaryType() | T.MapType():
+            content = f"octet_length(string({value}))"
+        case _:
+            content = "0"
+    return f"{_FIELD_BYTES} + coalesce({content}, 0)"

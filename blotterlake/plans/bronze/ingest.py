@@ -15,7 +15,7 @@ from blotterlake.sources.extracts import Delivery, landed_bronze, landed_deliver
 from blotterlake.sources.landed import ADDED_COLUMNS, SOURCE_COLUMNS, extract_schema
 from blotterlake.sources.scratch import checkpointed
 from blotterlake.sources.tables import Namespace, Staged
-from blotterlake.sources.year_table import OTHER_YEARS, YEAR_KEY, YearTable, with_year_key
+from blotterlake.sources.year_table import YearTable
 
 log = logging.getLogger(__name__)
 
@@ -80,16 +80,12 @@ def ingest(bronze: YearTable, delivery: Delivery, config: JobConfig) -> list[int
 
 def plan_ingestion(offered: DataFrame, stored: DataFrame, config: JobConfig) -> DataFrame:
     """One row per offered file: its size, its rows of other years, what bronze holds and the action."""
+    states_own_year = F.col("ano") == F.col("file_year").cast("string")
     files = offered.groupBy("file_year").agg(
-        F.count("*").alias("file_rows"), F.count_if(F.expr("ano != string(file_year)")).alias("foreign_rows")
+        F.count("*").alias("file_rows"), F.count_if(~states_own_year).alias("foreign_rows")
     )
-    held = (
-        with_year_key(stored)
-        .where(F.col(YEAR_KEY) != OTHER_YEARS)
-        .groupBy(F.col(YEAR_KEY).alias("file_year"))
-        .agg(F.count("*").alias("bronze_rows"))
-    )
-    counted = checkpointed(files.join(held, "file_year", "left").fillna({"bronze_rows": 0}))
+    held = stored.groupBy("ano").agg(F.count("*").alias("bronze_rows"))
+    counted = checkpointed(files.join(held, states_own_year, "left").drop("ano").fillna({"bronze_rows": 0}))
 
     listed = dict(counted.select("file_year", "bronze_rows").collect())
     loaded = {year for year, bronze_rows in listed.items() if bronze_rows}

@@ -11,7 +11,7 @@ from blotterlake.functions.casts import read_decimal
 from blotterlake.functions.periods import frequency_class
 from blotterlake.operators.as_of import join_as_of, until_next
 from blotterlake.operators.daily_fill import carry_forward, merge_timelines
-from blotterlake.operators.frames import keep_greatest, select_once
+from blotterlake.operators.frames import keep_greatest, once
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.indicators.lookups import INDICATOR_SERIES
 from blotterlake.plans.series.points import RECENCY, current_observations, read_points, valid_points
@@ -30,7 +30,7 @@ def with_latest_values(
     A series is taken from its latest usable response, so one failed download does not blank it.
     """
     parsed = parse_responses(responses.join(catalog.where(F.col("serie").isin(*INDICATOR_SERIES)), "codigo"), start)
-    usable = select_once(parsed, "serie", "fetched_at", "response_id", "records", "defect").where("defect IS NULL")
+    usable = parsed.select("serie", "fetched_at", "response_id", once("records", "defect")).where("defect IS NULL")
     records = keep_greatest(usable, ["serie"], ["fetched_at", "response_id"]).selectExpr("serie", "inline(records)")
     readable = records.withColumn("valor", read_decimal(F.col("valor"))).where("valor IS NOT NULL")
 

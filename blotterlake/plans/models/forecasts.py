@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from datetime import date
 from statistics import fmean, median
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
@@ -30,20 +30,23 @@ SEASONAL_YEARS = 5
 # the first file are such: they have only the few reports that were booked late.
 ON_RECORD_SHARE = 0.2
 
-# The same per quarter for a cell's share; a back-test chooses among these.
+# A month is a flood of repeated or misdated rows if it has over three times the rows of its city's
+# fourth busiest month, plus ten.
+FLOOD_FACTOR, BUSY_MONTH_RANK, FLOOD_MARGIN = 3, 4, 10
+
+# How much less a quarter counts than the next in a cell's share; a back-test chooses among these.
 QUARTERLY_DECAYS = (0.9, 0.8, 0.7, 0.5, 0.3, 1.0)
 
 
 def forecast_cities(silver: DataFrame, cut_off: date) -> DataFrame:
     """Per city and coming month: the ``forecast`` from earlier rows, the ``actual`` count and ``last_year``'s."""
     dated = silver.where(are_named("cidade")).dropna(subset=REPORT_DATE)
-    months = checkpointed(dated.groupBy("cidade", _months_from(cut_off).alias("offset")).count())
+    months = checkpointed(_with_evidence(dated.groupBy("cidade", _months_from(cut_off).alias("offset")).count()))
 
-    totals = dict(sorted(months.where("offset < 0").groupBy("offset").sum("count").collect()))
+    totals = dict(sorted(months.where("offset < 0").groupBy("offset").sum("evidence").collect()))
     newest = max(totals, default=-1)
     weighted_total = sum(total * MONTHLY_DECAY ** (newest - offset) for offset, total in totals.items())
-    weight = F.when(F.col("offset") < 0, F.pow(MONTHLY_DECAY, newest - F.col("offset")))
-    share = F.try_divide(F.sum(F.col("count") * weight), F.lit(weighted_total))
+    share = F.sum(F.col("evidence") * F.pow(MONTHLY_DECAY, newest - F.col("offset"))) / (weighted_total or 1)
 
     outlook = (
         F.struct(
@@ -58,6 +61,15 @@ def forecast_cities(silver: DataFrame, cut_off: date) -> DataFrame:
     return cities.where("first_offset < 0").select("cidade", F.inline("outlook"))
 
 
+def _with_evidence(months: DataFrame) -> DataFrame:
+    """Add the count to learn from: none from the cut-off on, and for a flood that of a merely busy month."""
+    past = F.when(F.col("offset") < 0, F.col("count"))
+    busiest_first = Window.partitionBy("cidade").orderBy(past.desc())
+    all_months = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    busy = F.coalesce(F.nth_value(past, BUSY_MONTH_RANK).over(all_months), F.lit(0))
+    return months.withColumn("evidence", F.when(past > FLOOD_FACTOR * busy + FLOOD_MARGIN, busy).otherwise(past))
+
+
 def forecast_total(totals: Mapping[int, int], ahead: int) -> float:
     """The expected total of the month ``ahead`` of the cut-off, from the totals of earlier months by offset.
 
@@ -65,7 +77,7 @@ def forecast_total(totals: Mapping[int, int], ahead: int) -> float:
     same mean in those earlier years whose twelve months are all on record.
     """
     usual = median(totals.get(month, 0) for month in range(-12, 0))
-    on_record = {month: total for month, total in totals.items() if total >= ON_RECORD_SHARE * usual}
+    on_record = {month: total for month, total in totals.items() if total > ON_RECORD_SHARE * usual}
 
     def year_before(offset: int) -> list[int]:
         return [on_record[month] for month in range(offset - 12, offset) if month in on_record]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.aggregates import commonest
 from blotterlake.functions.text import cleaned, name_or_null
-from blotterlake.operators.frames import select_once
+from blotterlake.operators.frames import once
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.silver.rules import read_silver
 from blotterlake.sources.tables import Namespace
@@ -32,7 +32,7 @@ def with_contexts(silver: DataFrame) -> DataFrame:
     """Each row's ``row_id``, ``file_year``, ``label`` and hashed ``contexts``. Long texts are hashed whole."""
     named = silver.select("row_id", "file_year", *(cleaned(name).alias(name) for name in (LABEL, *FEATURES)))
     contexts = F.array(*(F.xxhash64(F.lit(depth), *FEATURES[:depth]) for depth in _DEPTHS)).alias("contexts")
-    return select_once(named.fillna(""), "row_id", "file_year", name_or_null(LABEL).alias("label"), contexts)
+    return named.fillna("").select("row_id", "file_year", once(name_or_null(LABEL).alias("label"), contexts))
 
 
 def train_rules(examples: DataFrame) -> DataFrame:

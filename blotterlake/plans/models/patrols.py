@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotterlake.operators.frames import union_by_name
-from blotterlake.operators.kmeans import band_centres, best_clustering
+from blotterlake.operators.kmeans import best_centres
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.silver.rules import COORDINATES, read_silver
 from blotterlake.plans.spatial.outliers import CITY_RADIUS_M, with_city_centre
@@ -26,7 +26,6 @@ REST_DEGREES = 9e-5
 # the city radius, that grid has under a million cells.
 EXACT_SEED_ROWS = 20_000
 _SEED_CELL_DEGREES = 0.001
-_RESTARTS = 3
 
 
 def place_bases(silver: DataFrame, bases: int = BASES_PER_CITY, exact_seed_rows: int = EXACT_SEED_ROWS) -> DataFrame:
@@ -55,11 +54,10 @@ def place_bases(silver: DataFrame, bases: int = BASES_PER_CITY, exact_seed_rows:
 
 
 def _seed(points: DataFrame, bases: int) -> DataFrame:
-    """First centres, the best of several starts. One start is equal bands, so no result is worse than they."""
+    """Each city's first centres, from its rows if they are few and otherwise from its grid cells."""
 
     def cluster(city: pa.Table) -> pa.Table:
-        positions, weights = np.column_stack([city["y"], city["x"]]), city["weight"].to_numpy()
-        centres, _ = best_clustering(positions, weights, bases, _RESTARTS, [band_centres(positions, weights, bases)])
+        centres = best_centres(np.column_stack([city["y"], city["x"]]), city["weight"].to_numpy(), bases)
         return pa.table({"cidade": pa.repeat(city["cidade"][0], len(centres)), "y": centres[:, 0], "x": centres[:, 1]})
 
     of_small_cities = points.where("cell_width IS NULL").selectExpr("cidade", "y", "x", "1L AS weight")

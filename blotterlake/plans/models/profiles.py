@@ -1,127 +1,96 @@
-"""Types of neighbourhood by their mix of offences: k-means over sparse vectors of shares.
+"""Types of neighbourhood by their mix of offences: k-means over sparse vectors of shares."""
 
-A mix is kept as one row per heading, so neither the number of neighbourhoods nor that of headings has
-a limit. A bounded sample only chooses the starting point; Lloyd's passes then run over everything.
-"""
-
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from blotterlake.functions.aggregates import sum_if
 from blotterlake.functions.text import are_named
-from blotterlake.operators.kmeans import best_clustering
+from blotterlake.operators.frames import local_frame
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.silver.rules import read_silver
-from blotterlake.sources.scratch import checkpointed, written
+from blotterlake.sources.scratch import checkpointed
 
 PROFILES = 5
 MIN_ROWS = 30
-SEED_NEIGHBOURHOODS = 20_000
-
-# The passes end when at most this share of the neighbourhoods would still change their profile.
-RESTLESS_SHARE = 0.005
 
-_PLACE = ("cidade", "bairro")
-_SEED_HEADINGS = 64
-_RESTARTS = 10
+_PLACE = ["cidade", "bairro"]
+_SCHEMA = "cidade string, bairro string, row_count bigint, profile int, distance double"
+_STARTS = 10
+_PASSES = 200
 
-# Squared distances that differ by less than this are equal but for floating-point error.
+# Squared distances below this are zero but for floating-point error.
 _NOISE = 1e-14
 
 
-def group_by_mix(
-    silver: DataFrame, profiles: int = PROFILES, seed_neighbourhoods: int = SEED_NEIGHBOURHOODS
-) -> DataFrame:
+def group_by_mix(silver: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Each large enough neighbourhood with its ``profile`` and its ``distance`` from that profile's mean mix."""
     shares = checkpointed(_shares(silver))
-    grouped = Lookup(_seed(shares, profiles, seed_neighbourhoods), _PLACE).join(shares)
-    while True:
-        measured = written(_measure(grouped, profiles))
-        places = measured.where("leads")
-        regrouping = _next_profile(places, profiles)
-        if regrouping is None:
-            return places.selectExpr(*_PLACE, "row_count", "profile", f"if(own > {_NOISE}, sqrt(own), 0) AS distance")
-        grouped = measured.select(*shares.columns, regrouping.alias("profile"))
+    if shares.isEmpty():
+        return local_frame(silver.sparkSession, [], _SCHEMA)
+
+    headings = StringIndexer(inputCol="rubrica", outputCol="heading").fit(shares)
+    entry = F.struct(F.col("heading").cast("int").alias("heading"), "share")
+    places = checkpointed(
+        headings.transform(shares)
+        .groupBy(*_PLACE, "row_count")
+        .agg(F.sort_array(F.collect_list(entry)).alias("mix"))
+        .withColumn("features", _sparse_vector(len(headings.labels), F.col("mix.heading"), F.col("mix.share")))
+    )
+    clustered = _fit(places, profiles).transform(places)
+    return _with_distance(clustered.select(*_PLACE, "row_count", (F.col("prediction") + 1).alias("profile"), "mix"))
 
 
 def _shares(silver: DataFrame) -> DataFrame:
-    """Each heading's ``share`` of a neighbourhood's rows. One row ``leads`` and stands for the neighbourhood."""
-    place = Window.partitionBy(*_PLACE)
+    """Each heading's ``share`` of the rows of each large enough neighbourhood."""
     return (
         silver.where(are_named(*_PLACE, "rubrica"))
         .groupBy(*_PLACE, "rubrica")
         .count()
-        .withColumn("row_count", F.sum("count").over(place))
-        .withColumn("leads", F.col("rubrica") == F.min("rubrica").over(place))
+        .withColumn("row_count", F.sum("count").over(Window.partitionBy(*_PLACE)))
         .where(F.col("row_count") >= MIN_ROWS)
-        .selectExpr(*_PLACE, "rubrica", "row_count", "leads", "count / row_count AS share")
+        .selectExpr(*_PLACE, "row_count", "rubrica", "count / row_count AS share")
     )
 
 
-def _seed(shares: DataFrame, profiles: int, sample_size: int) -> DataFrame:
-    """A first ``profile`` for a sample of neighbourhoods, from their shares of the commonest headings."""
-    by_spread = shares.groupBy("rubrica").count().orderBy(F.desc("count"), "rubrica")
-    common = [row.rubrica for row in by_spread.take(_SEED_HEADINGS)]
-
-    def cluster(sample: pa.Table) -> pa.Table:
-        mixes = np.array([[mix.get(name, 0.0) for name in common] for mix in map(dict, sample["mix"].to_pylist())])
-        _, labels = best_clustering(mixes, np.ones(len(mixes)), profiles, _RESTARTS)
-        return sample.select(_PLACE).append_column("profile", pa.array(labels + 1, pa.int32()))
-
-    mix = F.map_from_entries(F.collect_list(F.when(F.col("rubrica").isin(common), F.struct("rubrica", "share"))))
-    sample = shares.groupBy(*_PLACE).agg(mix.alias("mix")).orderBy(F.xxhash64(*_PLACE)).limit(sample_size)
-    return sample.groupBy().applyInArrow(cluster, "cidade string, bairro string, profile int")
-
-
-def _measure(grouped: DataFrame, profiles: int) -> DataFrame:
-    """Add the squared distance to the neighbourhood's ``own`` mean, and the profile whose mean is ``nearest``."""
-    numbers = range(1, profiles + 1)
-    sums = grouped.groupBy("rubrica").agg(*(sum_if(f"profile = {n}", "share").alias(f"sum_{n}") for n in numbers))
-    by_heading = Lookup(sums, ["rubrica"])
-    # Each neighbourhood's shares add up to 1, so a profile's shares add up to its size.
-    totals = by_heading.frame.selectExpr(*(f"(rint(sum(sum_{n})), sum(pow(sum_{n}, 2)))" for n in numbers)).first()
-
-    def squared_distance(number: int) -> Column:
-        # Written as |share|^2 - 2 share.mean + |mean|^2, it needs only the headings that the place has.
-        size, sum_of_squares = totals[number - 1]
-        if not size:
-            return F.lit(None).cast("double")
-        share, mean = F.col("share"), F.col(f"sum_{number}") / size
-        return F.sum(share * (share - 2 * mean)).over(Window.partitionBy(*_PLACE)) + sum_of_squares / size**2
-
-    nearest = f"if(own <= array_min(squares) + {_NOISE}, profile, int(array_position(squares, array_min(squares))))"
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector of arrays, but it reads one from JSON."""
+    fields = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    written = F.to_json(F.struct(F.struct(*fields).alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _fit(places: DataFrame, profiles: int) -> KMeansModel:
+    """A clustering without empty clusters. There are fewer than ``profiles`` only if the mixes are that few."""
+    for seed in range(_STARTS):
+        model = KMeans(k=profiles, initSteps=profiles, maxIter=_PASSES, seed=seed).fit(places)
+        sizes = model.summary.clusterSizes[: len(model.clusterCenters())]
+        if all(sizes) and (len(sizes) == profiles or model.summary.trainingCost <= _NOISE * sum(sizes)):
+            return model
+    raise RuntimeError(f"Each of {_STARTS} starts left one of the {profiles} profiles empty.")
+
+
+def _with_distance(places: DataFrame) -> DataFrame:
+    """Written as |mix|^2 - 2 mix.mean + |mean|^2, a squared distance needs only the headings that a place has."""
+    sizes = Lookup(places.groupBy("profile").agg(F.count("*").alias("places")), ["profile"])
+    shares = places.select(*_PLACE, "row_count", "profile", F.inline("mix"))
+    sums = shares.groupBy("profile", "heading").agg(F.sum("share").alias("total"))
+    means = (
+        sizes.join(sums)
+        .select("profile", "heading", (F.col("total") / F.col("places")).alias("mean"))
+        .withColumn("mean_square", F.sum(F.col("mean") ** 2).over(Window.partitionBy("profile")))
+    )
     return (
-        by_heading.join(grouped)
-        .select(*grouped.columns, F.array(*map(squared_distance, numbers)).alias("squares"))
-        .withColumn("own", F.expr("get(squares, profile - 1)"))
-        .withColumn("nearest", F.expr(nearest))
-        .drop("squares")
+        Lookup(means, ["profile", "heading"])
+        .join(shares)
+        .groupBy(*_PLACE, "row_count", "profile")
+        .agg(F.expr("sum(share * (share - 2 * mean)) + max(mean_square) AS square"))
+        .selectExpr(*_PLACE, "row_count", "profile", f"if(square > {_NOISE}, sqrt(square), 0) AS distance")
     )
 
 
-def _next_profile(places: DataFrame, profiles: int) -> Column | None:
-    """Each neighbourhood's profile for the next pass, or ``None`` if the grouping is final.
-
-    Once few neighbourhoods would move, a profile left empty gets the one that fits its own worst.
-    """
-    summary = F.count("*").alias("places"), F.max(F.struct("own", *_PLACE)).alias("farthest")
-    moves = places.groupBy("profile", "nearest").agg(*summary).collect()
-    in_use = {move.profile for move in moves}
-    restless = sum(move.places for move in moves if move.profile != move.nearest)
-    if None in in_use or restless > RESTLESS_SHARE * sum(move.places for move in moves):
-        return F.col("nearest")
-
-    empty = set(range(1, profiles + 1)) - in_use
-    misfits = [move.farthest for move in moves if move.farthest.own > _NOISE]
-    if not (empty and misfits):
-        return None
-    worst = max(misfits)
-    is_worst = (F.col("cidade") == worst.cidade) & (F.col("bairro") == worst.bairro)
-    return F.when(is_worst, min(empty)).otherwise(F.col("profile"))
-
-
 def neighbourhood_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group neighbourhoods into five types by their mix of offences.
 

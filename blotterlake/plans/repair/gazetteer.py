@@ -10,7 +10,7 @@ from blotterlake.functions.aggregates import commonest
 from blotterlake.functions.geo import great_circle_m, is_located
 from blotterlake.functions.text import are_named, folded
 from blotterlake.operators.edit_distance import similar_names
-from blotterlake.operators.frames import select_once
+from blotterlake.operators.frames import once
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.repair.spellings import TYPO_EDITS
 from blotterlake.plans.silver.rules import COORDINATES, read_silver
@@ -120,7 +120,8 @@ def _typo_links(names: DataFrame, metres: int) -> DataFrame:
     sides = F.least(a, b).alias("rare"), F.greatest(a, b).alias("common")
     apart = great_circle_m("rare.latitude", "rare.longitude", "common.latitude", "common.longitude")
     return (
-        select_once(similar_names(names, TYPO_EDITS), "scope", "distance", *sides)
+        similar_names(names, TYPO_EDITS)
+        .select("scope", "distance", once(*sides))
         .where(F.col("common.rows") >= DOMINANCE * F.col("rare.rows"))
         .where("distance = 1 OR array_sort(split(rare.name, '')) = array_sort(split(common.name, ''))")
         .where(r"regexp_replace(rare.name, r'\D', '') = regexp_replace(common.name, r'\D', '')")

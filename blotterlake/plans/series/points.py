@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotterlake.config import DEFAULTS
 from blotterlake.functions.casts import read_day_first_date, read_decimal
 from blotterlake.functions.periods import month_of
-from blotterlake.operators.frames import keep_greatest, select_once
+from blotterlake.operators.frames import keep_greatest, once
 from blotterlake.sources.landed import read_landed
 
 SERIES = ("cidade", "serie")
@@ -24,7 +24,7 @@ def read_points(spark: SparkSession, data_dir: str, *series: str) -> DataFrame:
 
 def dated_points(points: DataFrame) -> DataFrame:
     """The points with their date ``data``, which is null unless it is real and written dd/MM/yyyy."""
-    return select_once(points, "*", read_day_first_date(F.col("data_obs")).alias("data"))
+    return points.select("*", once(read_day_first_date(F.col("data_obs")).alias("data")))
 
 
 def valid_points(points: DataFrame, start: date = DEFAULTS.series_start) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotterlake.functions import casts
 from blotterlake.functions.names import YEAR_COLUMN, YEAR_HEADER, colliding_names, normalize_header, quoted
 from blotterlake.functions.text import cleaned
-from blotterlake.operators.frames import select_once
+from blotterlake.operators.frames import once
 from blotterlake.sources.extracts import year_text
 from blotterlake.sources.landed import read_landed
 
@@ -87,7 +87,7 @@ def silver_value(name: str) -> Column:
 def silver_columns(extract: DataFrame, *names: str) -> DataFrame:
     """Some columns of the silver rows of landed yearly files. Other columns are neither read nor typed."""
     values = (silver_value(name).alias(name) for name in dict.fromkeys([*names, "num_bo"]))
-    silver = select_once(extract, *values).where("num_bo IS NOT NULL")
+    silver = extract.select(once(*values)).where("num_bo IS NOT NULL")
     return silver if "num_bo" in names else silver.drop("num_bo")
 
 

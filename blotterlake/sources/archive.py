@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from blotterlake.functions.delimited import split_cells
 from blotterlake.functions.names import YEAR_COLUMN, quoted, rename_year_header, unique_names
-from blotterlake.operators.frames import select_once, union_by_name
+from blotterlake.operators.frames import once, union_by_name
 from blotterlake.sources.extracts import Delivery
 from blotterlake.sources.landed import read_landed
+from blotterlake.sources.year_table import LOAD_COLUMNS, YEAR_KEY
 
-_RESERVED_NAMES = ("line_id", "file_year", "filled_cells", "delivery", "year_key")
+_RESERVED_NAMES = ("line_id", "filled_cells", YEAR_COLUMN, YEAR_KEY, *LOAD_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -42,14 +43,14 @@ class Archive:
         widths = F.create_map(*(F.lit(item) for known in self.files for item in (known.name, len(known.header))))
         width = widths.cast("map<string,int>")[F.col("file_name")]
         lines = self.lines if file is None else self.lines.where(F.col("file_name") == file.name)
-        split = select_once(lines, "*", split_cells(F.col("line_text")).alias("cells"))
+        split = lines.select("*", once(split_cells(F.col("line_text")).alias("cells")))
         return split.withColumn("defect", _defect(width))
 
     def bronze_rows(self, file: ArchiveFile) -> DataFrame:
         """A file's well-formed lines under its own header, all text, with empty cells as null."""
-        names = unique_names(rename_year_header(file.header), _RESERVED_NAMES)
+        names = rename_year_header(unique_names(file.header, _RESERVED_NAMES))
         columns = [f"nullif(cells[{i}], '') AS {quoted(name)}" for i, name in enumerate(names)]
-        if YEAR_COLUMN not in (name.lower() for name in names):
+        if YEAR_COLUMN not in names:
             columns.append(f"'{file.year}' AS {YEAR_COLUMN}")
         lines = self.split_lines(file).where("defect IS NULL")
         return lines.selectExpr(

@@ -7,7 +7,7 @@ shared texts and date styles, and groups them back into rows under each workbook
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotterlake.operators.frames import select_once
+from blotterlake.operators.frames import once
 from blotterlake.operators.lookup import Lookup
 from blotterlake.sources.extracts import Delivery, file_years, raw_file_to_bronze
 from blotterlake.sources.scratch import written
@@ -63,9 +63,7 @@ def read_workbooks(files: DataFrame) -> DataFrame:
 
 def _cell_texts(parts: DataFrame) -> DataFrame:
     """One row per filled cell, with its ``book``, ``row``, ``column``, ``text`` and whether it ``is_moment``."""
-    entries = select_once(
-        parts.where(F.col("part") != ROW), "*", F.from_xml("xml", _TEXT, _XML_OPTIONS).alias("entry")
-    )
+    entries = parts.where(F.col("part") != ROW).select("*", once(F.from_xml("xml", _TEXT, _XML_OPTIONS).alias("entry")))
     shared = entries.select("book", "part", "position", "epoch", _joined_runs(F.col("entry")).alias("shared_text"))
 
     is_shared = F.col("_t") == "s"
@@ -77,12 +75,11 @@ def _cell_texts(parts: DataFrame) -> DataFrame:
         .withColumn("part", F.when(is_shared, SHARED_TEXT).when(F.nvl("_t", F.lit("n")) == "n", DATE_STYLE))
         .withColumn("position", F.when(is_shared, F.col("v").try_cast("int")).otherwise(F.nvl("_s", F.lit(0))))
     )
-    texts = select_once(
-        Lookup(shared, ["book", "part", "position"]).join(cells),
+    texts = Lookup(shared, ["book", "part", "position"]).join(cells).select(
         "book",
         "row",
         F.coalesce(_column_number(F.col("_r")), F.col("ordinal") + 1).alias("column"),
-        _cell_text().alias("text"),
+        once(_cell_text().alias("text")),
         (F.isnotnull("epoch") | F.col("_t").eqNullSafe("d")).alias("is_temporal"),
     )
     return texts.dropna(subset="text").withColumn("is_moment", F.expr("is_temporal AND text LIKE '% %'"))

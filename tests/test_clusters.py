@@ -7,7 +7,7 @@ import pytest
 
 from blotterlake.plain_sql import with_dependencies
 from blotterlake.plans.models.patrols import patrol_centres, place_bases
-from blotterlake.plans.models.profiles import group_by_mix, neighbourhood_profiles
+from blotterlake.plans.models.profiles import neighbourhood_profiles
 from blotterlake.plans.silver.rules import COORDINATES, read_silver
 from tests.compare import grouped, query_files, query_silver, rows_of
 from tests.landing import land, occurrence
@@ -61,7 +61,7 @@ def check_profiles(places: list[dict], data_dir: str) -> float:
     own = squares[np.arange(len(mixes)), profile]
     assert [place["distance"] for place in places] == pytest.approx(np.sqrt(own), abs=1e-7)
     assert np.mean(own <= squares.min(axis=1) + 1e-12) >= 0.98
-    return own.sum() / scatter(mixes)
+    return own.sum() / (scatter(mixes) or 1)
 
 
 def test_bases_lie_at_the_mean_of_their_nearest_rows(spark, odd_dir, either_method):
@@ -81,8 +81,8 @@ def test_profiles_explain_much_of_the_difference_between_neighbourhoods(spark, l
     assert check_profiles(rows_of(neighbourhood_profiles(spark, large_dir)), large_dir) <= 0.7
 
 
-@pytest.mark.parametrize("robberies", [[0, 0, 10, 10, 30], [0, 1, 8, 15, 16, 22, 30]], ids=["few mixes", "many mixes"])
-def test_profiles_are_complete_even_from_a_poor_start(spark, tmp_path, robberies):
+@pytest.mark.parametrize("robberies", [[7], [0, 0, 10, 10, 30], [0, 0, 0, 1, 2, 3, 30, 30]], ids=["1", "3", "5"])
+def test_there_are_five_profiles_or_one_per_mix(spark, tmp_path, robberies):
     rows = [
         occurrence(100 * place + n, bairro=f"Bairro {place}", rubrica="Roubo" if n < count else "Furto")
         for place, count in enumerate(robberies)
@@ -90,5 +90,4 @@ def test_profiles_are_complete_even_from_a_poor_start(spark, tmp_path, robberies
     ]
     rows += [occurrence(-1, bairro="Small"), occurrence(-2, bairro="nan")]
     data_dir = land(tmp_path, occurrences=rows, occurrences_reissue=[])
-    silver = read_silver(spark, data_dir, "cidade", "bairro", "rubrica")
-    check_profiles(rows_of(group_by_mix(silver, seed_neighbourhoods=3)), data_dir)
+    check_profiles(rows_of(neighbourhood_profiles(spark, data_dir)), data_dir)

@@ -38,9 +38,12 @@ def test_city_forecasts_stand_beside_the_true_counts(spark, odd_dir):
     assert_same_rows(forecasts, query_silver(odd_dir, sql))
 
 
-def test_city_forecasts_beat_last_years_counts(spark, large_dir):
-    errors = city_month_forecast(spark, large_dir).selectExpr("abs(forecast - actual)", "abs(last_year - actual)")
-    ours, naive = errors.groupBy().sum().first()
+@pytest.mark.parametrize("copies_of_one_row", [0, 100_000])
+def test_city_forecasts_beat_last_years_counts(spark, large_dir, copies_of_one_row):
+    silver = read_silver(spark, large_dir, "cidade", REPORT_DATE)
+    flood = spark.range(copies_of_one_row).select(F.lit(silver.first().cidade), F.lit(date(2025, 3, 4)))
+    forecasts = forecast_cities(silver.union(flood), DEFAULTS.forecast_from)
+    ours, naive = forecasts.selectExpr("sum(abs(forecast - actual))", "sum(abs(last_year - actual))").first()
     assert ours < naive
 
 

@@ -15,12 +15,14 @@ from blotterlake.operators.edit_distance import similar_names
 from blotterlake.operators.frames import local_frame, union_by_name
 from blotterlake.operators.lookup import Lookup
 from blotterlake.operators.ordered_scan import Running, scan_groups
-from blotterlake.operators.proximity import Reach, within_reach
+from blotterlake.operators.proximity import Reach, spanning_links, within_reach
 from blotterlake.operators.selection import select_by_rank
 from blotterlake.operators.skew import has_hot_key
 from blotterlake.sources.scratch import checkpointed
 from tests.compare import grouped, plan_of, rows_of, tuples_of
 
+SITE_SCHEMA = "site_id bigint, weight bigint, kind string, day int, x double, y double, z double"
+
 
 @pytest.fixture
 def random():
@@ -136,12 +138,37 @@ def test_every_site_within_reach_is_counted_once(spark, random, box_sites):
         )
         for site in sites
     }
-    schema = "site_id bigint, weight bigint, kind string, day int, x double, y double, z double"
-    bundles = within_reach(checkpointed(local_frame(spark, sites, schema)), Reach(20, -7, -1), box_sites=box_sites)
+    bundles = within_reach(checkpointed(local_frame(spark, sites, SITE_SCHEMA)), Reach(20, -7, -1), box_sites)
     found = dict(bundles.groupBy("site_id").sum("found_weight").collect())
     assert found == {site: weight for site, weight in expected.items() if weight}
 
 
+def connected_sets(edges: list[tuple[int, int]]) -> set[frozenset]:
+    set_of = {}
+    for a, b in edges:
+        if a not in set_of.get(b, ()):
+            merged = frozenset({*set_of.get(a, [a]), *set_of.get(b, [b])})
+            set_of |= dict.fromkeys(merged, merged)
+    return set(set_of.values())
+
+
+@pytest.mark.parametrize("box_sites", [3, 1000])
+def test_few_links_connect_what_all_close_pairs_would(spark, random, box_sites):
+    clumps = [(kind, random.randint(-20, 20), *(random.uniform(-30, 30) for _ in "xyz")) for kind in "ab" * 40]
+    sites = [
+        (n, 1, kind, day + random.randint(0, 1), *(random.gauss(axis, 1) for axis in centre))
+        for n, (kind, day, *centre) in enumerate(random.choices(clumps, k=900))
+    ]
+    close = [
+        (a[0], b[0])
+        for a, b in combinations(sites, 2)
+        if a[2] == b[2] and abs(a[3] - b[3]) <= 7 and math.dist(a[4:], b[4:]) <= 20
+    ]
+    links = spanning_links(checkpointed(local_frame(spark, sites, SITE_SCHEMA)), 20, 7, box_sites).collect()
+    assert connected_sets(links) == connected_sets(close)
+    assert len(connected_sets(close)) > 10 and len(links) < len(close) / 4
+
+
 def test_a_row_gets_the_state_in_force_on_its_day_however_far_off(spark, random, either_method):
     days = [None, date(1900, 1, 1), date(9999, 1, 1), *(date.today() + timedelta(n) for n in range(-40, 40))]
     starts = sorted(random.sample(days[3:], 12))
