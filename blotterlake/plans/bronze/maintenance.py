@@ -39,7 +39,7 @@ def reload_file(bronze: YearTable, delivered: DataFrame, file_year: int) -> None
 def _existing_bronze(spark: SparkSession, data_dir: str, config: JobConfig) -> YearTable:
     """The bronze table as it stands; a namespace without one gets every row of the first download."""
     bronze = YearTable.named(Namespace.open(spark, config.namespace), config.bronze_table)
-    if not bronze.exists():
+    if not bronze.is_loaded():
         bronze.overwrite(landed_bronze(spark, data_dir))
     return bronze
 

@@ -1,6 +1,6 @@
 """Types of neighbourhood by their mix of offences: k-means over sparse vectors of shares."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotterlake.functions.text import are_named
-from blotterlake.operators.frames import local_frame
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.silver.rules import read_silver
 from blotterlake.sources.scratch import checkpointed
@@ -17,7 +16,6 @@ PROFILES = 5
 MIN_ROWS = 30
 
 _PLACE = ["cidade", "bairro"]
-_SCHEMA = "cidade string, bairro string, row_count bigint, profile int, distance double"
 _STARTS = 10
 _PASSES = 200
 
@@ -28,9 +26,6 @@ _NOISE = 1e-14
 def group_by_mix(silver: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Each large enough neighbourhood with its ``profile`` and its ``distance`` from that profile's mean mix."""
     shares = checkpointed(_shares(silver))
-    if shares.isEmpty():
-        return local_frame(silver.sparkSession, [], _SCHEMA)
-
     headings = StringIndexer(inputCol="rubrica", outputCol="heading").fit(shares)
     entry = F.struct(F.col("heading").cast("int").alias("heading"), "share")
     places = checkpointed(
@@ -39,7 +34,7 @@ def group_by_mix(silver: DataFrame, profiles: int = PROFILES) -> DataFrame:
         .agg(F.sort_array(F.collect_list(entry)).alias("mix"))
         .withColumn("features", _sparse_vector(len(headings.labels), F.col("mix.heading"), F.col("mix.share")))
     )
-    clustered = _fit(places, profiles).transform(places)
+    clustered = _clustered(places, profiles)
     return _with_distance(clustered.select(*_PLACE, "row_count", (F.col("prediction") + 1).alias("profile"), "mix"))
 
 
@@ -62,13 +57,15 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _fit(places: DataFrame, profiles: int) -> KMeansModel:
-    """A clustering without empty clusters. There are fewer than ``profiles`` only if the mixes are that few."""
+def _clustered(places: DataFrame, profiles: int) -> DataFrame:
+    """Add the ``prediction``, a cluster number from 0. No cluster is empty; very few mixes get one each."""
+    mixes = sorted(mix for (mix,) in places.select(F.xxhash64("mix")).distinct().take(profiles + 1))
+    if len(mixes) <= profiles:
+        return places.withColumn("prediction", F.array_position(F.lit(mixes), F.xxhash64("mix")).cast("int") - 1)
     for seed in range(_STARTS):
-        model = KMeans(k=profiles, initSteps=profiles, maxIter=_PASSES, seed=seed).fit(places)
-        sizes = model.summary.clusterSizes[: len(model.clusterCenters())]
-        if all(sizes) and (len(sizes) == profiles or model.summary.trainingCost <= _NOISE * sum(sizes)):
-            return model
+        model = KMeans(k=profiles, initSteps=profiles, maxIter=_PASSES, solver="row", seed=seed).fit(places)
+        if all(model.summary.clusterSizes):
+            return model.transform(places)
     raise RuntimeError(f"Each of {_STARTS} starts left one of the {profiles} profiles empty.")
 
 

@@ -1,8 +1,6 @@
 """Building the silver table in full."""
 
-import uuid
 from collections.abc import Iterable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +42,12 @@ def by_report_date(indicators: DataFrame) -> Lookup:
     return Lookup(indicators.withColumnRenamed("data", REPORT_DATE), [REPORT_DATE])
 
 
-def rebuild_silver(namespace: Namespace, config: JobConfig) -> YearTable:
+def rebuild_silver(namespace: Namespace, config: JobConfig, bronze: DataFrame | None = None) -> YearTable:
     """Overwrite the silver table from the stored bronze table and lookups, in one pass without a shuffle.
 
-    Any all-text table or view with ``ano`` and the mandatory columns can serve as bronze.
+    Any all-text table with ``ano`` and the mandatory columns will do, or such rows given as ``bronze``.
     """
-    rows = to_silver(namespace.table(config.bronze_table).read())
+    rows = to_silver(namespace.table(config.bronze_table).read() if bronze is None else bronze)
     silver = YearTable.named(namespace, config.silver_table, [name for name in LOAD_COLUMNS if name in rows.columns])
     silver.overwrite(by_report_date(by_day(stored_lookups(namespace))).join(rows))
     return silver
@@ -64,19 +62,14 @@ def store_by_month(namespace: Namespace, name: str, silver: DataFrame) -> Table:
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Type, clean and enrich all landed occurrences into the silver table, and return it.
+    """Type and clean bronze, add the indicators of each report date and overwrite the silver table.
 
-    The landed files serve as bronze through a view, so they are not copied first.
+    Refreshes the lookups first. In a namespace without a bronze table, the landed table serves as one.
     """
     namespace = Namespace.open(spark, config.namespace)
     store_lookups(namespace, landed_downloads(spark, data_dir, config.series_start))
-    view = f"landed_bronze_{uuid.uuid4().hex}"
-    landed_bronze(spark, data_dir).createGlobalTempView(view)
-    try:
-        silver = rebuild_silver(namespace, replace(config, bronze_table=f"global_temp.{view}"))
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-    return silver.read_as(silver_schema())
+    bronze = None if namespace.table(config.bronze_table).exists() else landed_bronze(spark, data_dir)
+    return rebuild_silver(namespace, config, bronze).read_as(silver_schema())
 
 
 def silver_from_archive(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Changing a stored silver table in part. Partitions without changes are not rewritten."""
+"""Changing a stored silver table in part. Partitions without changes are not rewritten.
+
+In a namespace that lacks its table, each job first builds that from the first download.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +9,12 @@ from pyspark.sql import functions as F
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.operators.frames import union_by_name
 from blotterlake.operators.lookup import Lookup
-from blotterlake.plans.indicators.lookups import INDICATORS, indicators_from
+from blotterlake.plans.indicators.lookups import INDICATORS, indicators_from, landed_indicators
 from blotterlake.plans.silver.rebuild import by_report_date, silver_schema
 from blotterlake.plans.silver.rules import COORDINATES, REPORT, REPORT_DATE, to_silver
 from blotterlake.sources.extracts import landed_bronze
 from blotterlake.sources.responses import landed_responses
+from blotterlake.sources.scratch import checkpointed
 from blotterlake.sources.tables import Namespace
 from blotterlake.sources.year_table import YEAR_KEY, YearTable, year_keys
 
@@ -44,35 +48,34 @@ def merge_reports(target: YearTable, source: DataFrame) -> None:
     target.replace(merged, lambda partition: int(partition[YEAR_KEY]) in years)
 
 
-def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The days whose indicators differ, with the new values and how many were ``filled`` and ``revised``."""
-    filled = " + ".join(f"int(old.{name} IS NULL AND {name} IS NOT NULL)" for name in INDICATORS)
-    revised = " + ".join(f"int(old.{name} IS NOT NULL AND NOT old.{name} <=> {name})" for name in INDICATORS)
-    return (
-        new.join(old.select("data", F.struct(*INDICATORS).alias("old")), "data", "full")
-        .selectExpr("data", *INDICATORS, f"{filled} AS filled", f"{revised} AS revised")
+def patch_indicators(silver: YearTable, indicators: DataFrame) -> DataFrame:
+    """Give the stored rows these indicators by day, and return the rows that changed with their new values.
+
+    Rows are compared with what they hold, so it does not matter how many refreshes the table has missed.
+    """
+    latest = by_report_date(indicators.select("data", F.struct(*INDICATORS).alias("latest")))
+    filled = " + ".join(f"int({name} IS NULL AND latest.{name} IS NOT NULL)" for name in INDICATORS)
+    revised = " + ".join(f"int({name} IS NOT NULL AND NOT {name} <=> latest.{name})" for name in INDICATORS)
+    changed = checkpointed(
+        latest.join(silver.read())
+        .withColumns({"filled": F.expr(filled), "revised": F.expr(revised)})
         .where("filled + revised > 0")
+        .select("row_id", REPORT_DATE, "latest.*", "filled", "revised", *silver.partition_by)
     )
-
-
-def patch_indicators(silver: YearTable, changes: DataFrame) -> DataFrame:
-    """Apply ``changed_days`` to the partitions that have rows on those days, and return the changed rows."""
-    patch = by_report_date(changes.select("data", F.struct(*INDICATORS, "filled", "revised").alias("patch")))
-    affected = silver.read_partitions_of(patch.join(silver.read(), "left_semi"))
-    values = {name: F.expr(f"if(patch IS NULL, {name}, patch.{name})") for name in INDICATORS}
-    silver.replace(patch.join(affected).withColumns(values).drop("patch"))
-    changed = patch.join(silver.read(), "inner")
-    return changed.select("row_id", REPORT_DATE, *INDICATORS, "patch.filled", "patch.revised")
+    affected = latest.join(silver.read_partitions_of(changed))
+    silver.replace(affected.drop(*INDICATORS).select("*", "latest.*").drop("latest"))
+    return changed.drop(*silver.partition_by)
 
 
 def silver_incremental_refresh(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Build silver, then bring in the reissued current year without rebuilding the other years.
+    """Bring the reissued current year into silver without rebuilding the other years.
 
     Returns the whole table, which equals a full rebuild from the changed bronze.
     """
     silver = YearTable.named(Namespace.open(spark, config.namespace), config.silver_table)
-    indicators = by_report_date(indicators_from(*landed_responses(spark, data_dir), config.series_start))
-    silver.overwrite(indicators.join(to_silver(landed_bronze(spark, data_dir))))
+    indicators = by_report_date(landed_indicators(spark, data_dir, config.series_start))
+    if not silver.is_loaded():
+        silver.overwrite(indicators.join(to_silver(landed_bronze(spark, data_dir))))
     reissued = landed_bronze(spark, data_dir, 2).where(F.col("file_year") == config.current_year)
     if not reissued.isEmpty():
         refresh_year(silver, reissued, config.current_year, indicators)
@@ -85,24 +88,24 @@ def silver_upsert_reports(spark: SparkSession, data_dir: str, config: JobConfig
     Keeps whole rows in ``<silver table>_merged``, and returns their main columns with their ``action``.
     """
     target = YearTable.named(Namespace.open(spark, config.namespace), f"{config.silver_table}_merged", load=())
-    target.overwrite(to_silver(landed_bronze(spark, data_dir, 1)).withColumn("action", F.lit("kept")))
+    if not target.is_loaded():
+        target.overwrite(to_silver(landed_bronze(spark, data_dir)).withColumn("action", F.lit("kept")))
     merge_reports(target, to_silver(landed_bronze(spark, data_dir, 2)))
     offence = (REPORT_DATE, "cidade", "bairro", "logradouro", *COORDINATES, "rubrica", "natureza_apurada")
     return target.read().select("delivery", "row_id", *REPORT, *offence, "action")
 
 
 def silver_indicator_patch(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
-    """Build silver as of the previous indicator refresh, patch it to the latest, and return what changed.
+    """Update only the silver rows whose indicators the latest refresh published, revised or withdrew.
 
     One row per changed silver row, with its new values. ``filled`` counts its indicators that had no
-    value before, and ``revised`` those that were changed or withdrawn.
+    value before, and ``revised`` its other changed ones. A new table starts as of the refresh before.
     """
     responses, catalog = landed_responses(spark, data_dir)
-    fetch_day = F.col("fetched_at").cast("date")
-    earlier = responses.where(fetch_day < responses.select(F.max(fetch_day)).scalar())
-    old = by_report_date(indicators_from(earlier, catalog, config.series_start))
-    new = indicators_from(responses, catalog, config.series_start)
-
     silver = YearTable.named(Namespace.open(spark, config.namespace), config.silver_table)
-    silver.overwrite(old.join(to_silver(landed_bronze(spark, data_dir))))
-    return patch_indicators(silver, changed_days(old.frame.withColumnRenamed(REPORT_DATE, "data"), new))
+    if not silver.is_loaded():
+        fetch_day = F.col("fetched_at").cast("date")
+        earlier = responses.where(fetch_day < responses.select(F.max(fetch_day)).scalar())
+        previous = by_report_date(indicators_from(earlier, catalog, config.series_start))
+        silver.overwrite(previous.join(to_silver(landed_bronze(spark, data_dir))))
+    return patch_indicators(silver, indicators_from(responses, catalog, config.series_start))

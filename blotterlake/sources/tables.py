@@ -52,7 +52,7 @@ class Table:
     partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
-        """Whether anything was ever published under this name."""
+        """Whether the catalog has a table of this name."""
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Unzipping Excel workbooks (Office Open XML, ECMA-376) into small XML records that Spark can parse.
+"""Unzipping Excel workbooks (Office Open XML, ECMA-376) into one XML record per row, for Spark to parse.
 
 A zip file cannot be split, so this is the one step that a single task does for a whole workbook. The
 format bounds that work: a sheet has at most 1,048,576 rows.
@@ -19,21 +19,22 @@ from pyspark.sql import DataFrame
 # Tasks get this module's functions with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROW, SHARED_TEXT, DATE_STYLE = "row", "si", "xf"
-
 # The format's built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
 
-_BLOCK_BYTES = 4 << 20
+# A cell of type "s", up to its value, which is a position in the workbook's list of shared texts.
+_SHARED_CELL = re.compile(rb"""(<(?:\w+:)?c\s[^>]*?\bt=["']s["'][^>]*>\s*)<(?:\w+:)?v>(\d+)<[^>]*>""")
+
+_BLOCK_BYTES = 256 << 10
 
 
-def unzip_workbooks(files: DataFrame) -> DataFrame:
-    """The parts of workbooks given as a bigint ``book`` and its binary ``content``.
+def unzip_rows(files: DataFrame) -> DataFrame:
+    """The rows of the first sheet of workbooks given as a bigint ``book`` and its binary ``content``.
 
-    A ``part`` is a row of the first sheet or a shared text, each with its ``xml``, or a cell style that
-    shows numbers as days since an ``epoch``. ``position`` counts a book's parts of one kind from 0.
+    Each ``row`` has all that is needed to read it: its ``xml``, with shared texts put in place, and the
+    ``date_styles`` in which its workbook shows numbers as days since an ``epoch``.
     """
-    schema = "book bigint, part string, position int, xml string, epoch date"
+    schema = "book bigint, row int, xml string, date_styles array<int>, epoch date"
     return files.select("book", "content").mapInArrow(_unzip, schema)
 
 
@@ -41,36 +42,39 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for book, content in zip(batch["book"], batch["content"]):
             with ZipFile(pa.BufferReader(content.as_buffer())) as archive:
-                for part, positions, elements, epoch in _parts(archive):
-                    yield pa.record_batch(
-                        {
-                            "book": pa.repeat(book, len(positions)),
-                            "part": pa.repeat(part, len(positions)),
-                            "position": pa.array(positions, pa.int32()),
-                            "xml": pa.array(elements or [None] * len(positions), pa.string()),
-                            "epoch": pa.repeat(pa.scalar(epoch, pa.date32()), len(positions)),
-                        }
-                    )
-
-
-def _parts(archive: ZipFile) -> Iterator[tuple]:
-    workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+                yield from _sheet_rows(book, archive)
+
+
+def _sheet_rows(book: pa.Scalar, archive: ZipFile) -> Iterator[pa.RecordBatch]:
+    workbook, members = ElementTree.fromstring(archive.read("xl/workbook.xml")), _members(archive)
+    first_sheet = next(value for name, value in workbook.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
+    from_1904 = any(item.get("date1904") in ("1", "true") for item in workbook.findall("{*}workbookPr"))
+    date_styles = _date_styles(archive.read(members["styles"])) if "styles" in members else []
+    text_blocks = _elements(archive, members["sharedStrings"], "si") if "sharedStrings" in members else []
+    texts = [text for block in text_blocks for text in block]
+
+    first_row = 0
+    for rows in _elements(archive, members[first_sheet], "row"):
+        whole_rows = [_SHARED_CELL.sub(lambda cell: cell[1] + texts[int(cell[2])], row) for row in rows]
+        yield pa.record_batch(
+            {
+                "book": pa.repeat(book, len(rows)),
+                "row": pa.array(range(first_row, first_row + len(rows)), pa.int32()),
+                "xml": pa.array(whole_rows, pa.string()),
+                "date_styles": pa.repeat(pa.scalar(date_styles, pa.list_(pa.int32())), len(rows)),
+                "epoch": pa.repeat(date(1904, 1, 1) if from_1904 else date(1899, 12, 30), len(rows)),
+            }
+        )
+        first_row += len(rows)
+
+
+def _members(archive: ZipFile) -> dict[str, str]:
+    """The names of the zip's members, both by the id and by the type under which the workbook links them."""
     members = {}
     for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
         member = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
         members[link.get("Id")] = members[posixpath.basename(link.get("Type"))] = member
-
-    first_sheet = next(value for name, value in workbook.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
-    for part, member in ((ROW, members[first_sheet]), (SHARED_TEXT, members.get("sharedStrings"))):
-        count = 0
-        for elements in _elements(archive, member, part) if member else ():
-            yield part, range(count, count + len(elements)), elements, None
-            count += len(elements)
-
-    if "styles" in members:
-        from_1904 = any(item.get("date1904") in ("1", "true") for item in workbook.findall("{*}workbookPr"))
-        styles = _date_styles(ElementTree.fromstring(archive.read(members["styles"])))
-        yield DATE_STYLE, styles, None, date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
+    return members
 
 
 def _elements(archive: ZipFile, member: str, name: str) -> Iterator[list[bytes]]:
@@ -86,9 +90,9 @@ def _elements(archive: ZipFile, member: str, name: str) -> Iterator[list[bytes]]
                 pending = pending[found[-1].end() :]
 
 
-def _date_styles(styles: ElementTree.Element) -> list[int]:
+def _date_styles(style_sheet: bytes) -> list[int]:
     """The cell styles whose number format has a date or time letter outside of its literal text."""
-    format_ids = set(_DATE_FORMAT_IDS)
+    styles, format_ids = ElementTree.fromstring(style_sheet), set(_DATE_FORMAT_IDS)
     for custom in styles.findall("{*}numFmts/{*}numFmt"):
         if re.search("[dmyhs]", re.sub(r'"[^"]*"|\[[^]]*]|[\\_*].', "", custom.get("formatCode").lower())):
             format_ids.add(int(custom.get("numFmtId")))

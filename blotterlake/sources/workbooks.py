@@ -1,7 +1,7 @@
 """Yearly files as Excel workbooks, the form in which they are published.
 
-Only unzipping needs Python. Spark parses the rows' XML into cells, joins these with the workbooks'
-shared texts and date styles, and groups them back into rows under each workbook's own header.
+Only unzipping needs Python. Spark spreads the rows over the cluster, parses them, turns their cells
+into text, and joins them with the layout of their workbook's columns.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,22 +11,20 @@ from blotterlake.operators.frames import once
 from blotterlake.operators.lookup import Lookup
 from blotterlake.sources.extracts import Delivery, file_years, raw_file_to_bronze
 from blotterlake.sources.scratch import written
-from blotterlake.sources.workbook_parts import DATE_STYLE, ROW, SHARED_TEXT, unzip_workbooks
+from blotterlake.sources.workbook_rows import unzip_rows
 
-# A text is plain, or cut into runs of different formatting. A cell has an address, a type, a style
-# and either a value or a text of its own.
+# A text is plain, or cut into runs of different formatting. A cell has an address, a type and a style,
+# and a value, a shared text or a text of its own.
 _TEXT = "struct<t: string, r: array<struct<t: string>>>"
-_ROW = f"struct<c: array<struct<_r: string, _t: string, _s: int, v: string, is: {_TEXT}>>>"
+_ROW = f"struct<c: array<struct<_r: string, _t: string, _s: int, v: string, si: {_TEXT}, is: {_TEXT}>>>"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "mode": "FAILFAST"}
 
-_MIDNIGHT = " 00:00:00"
-
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.xlsx`` files in or below a folder that have a year in their name, which is their ``file_year``."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     # As the year comes from the file's metadata, a filter on it skips other files without opening them.
-    year = F.regexp_extract("_metadata.file_name", r"(?<!\d)\d{4}(?!\d)", 0).try_cast("int")
+    year = F.regexp_extract(F.url_decode("_metadata.file_name"), r"(?<!\d)\d{4}(?!\d)", 0).try_cast("int")
     return files.select("path", "content", year.alias("file_year")).dropna(subset="file_year")
 
 
@@ -46,64 +44,62 @@ def read_workbooks(files: DataFrame) -> DataFrame:
     are plain digits, booleans ``True`` or ``False``, and error cells null. Moments are written
     yyyy-MM-dd HH:mm:ss, but yyyy-MM-dd in a column that has only midnights, and times of day HH:mm:ss.
     """
-    parts = written(unzip_workbooks(files.withColumn("book", F.xxhash64("path"))).hint("rebalance"))
-    cells = written(_cell_texts(parts))
-    columns = Lookup(_named_columns(cells), ["book", "column"])
-    headers = columns.frame.groupBy("key").agg(F.min(F.struct("column", "name")).alias("first")).collect()
-
-    text = F.when(F.col("is_moment") & ~F.col("has_times"), F.substring("text", 1, 10)).otherwise(F.col("text"))
-    rows = (
-        columns.join(cells, "inner", F.col("row") > F.col("header_row"))
-        .groupBy("row", "book")
-        .agg(F.map_from_entries(F.collect_list(F.struct("key", text))).alias("cells"))
-    )
-    in_order = sorted(headers, key=lambda header: header.first)
-    return rows.select(*(F.col("cells")[header.key].alias(header.first.name) for header in in_order))
-
-
-def _cell_texts(parts: DataFrame) -> DataFrame:
-    """One row per filled cell, with its ``book``, ``row``, ``column``, ``text`` and whether it ``is_moment``."""
-    entries = parts.where(F.col("part") != ROW).select("*", once(F.from_xml("xml", _TEXT, _XML_OPTIONS).alias("entry")))
-    shared = entries.select("book", "part", "position", "epoch", _joined_runs(F.col("entry")).alias("shared_text"))
-
-    is_shared = F.col("_t") == "s"
-    cells = (
-        parts.where(F.col("part") == ROW)
-        .select("book", F.col("position").alias("row"), F.from_xml("xml", _ROW, _XML_OPTIONS).alias("parsed"))
-        .select("book", "row", F.posexplode_outer("parsed.c").alias("ordinal", "cell"))
-        .select("book", "row", "ordinal", "cell.*")
-        .withColumn("part", F.when(is_shared, SHARED_TEXT).when(F.nvl("_t", F.lit("n")) == "n", DATE_STYLE))
-        .withColumn("position", F.when(is_shared, F.col("v").try_cast("int")).otherwise(F.nvl("_s", F.lit(0))))
-    )
-    texts = Lookup(shared, ["book", "part", "position"]).join(cells).select(
-        "book",
-        "row",
-        F.coalesce(_column_number(F.col("_r")), F.col("ordinal") + 1).alias("column"),
-        once(_cell_text().alias("text")),
-        (F.isnotnull("epoch") | F.col("_t").eqNullSafe("d")).alias("is_temporal"),
-    )
-    return texts.dropna(subset="text").withColumn("is_moment", F.expr("is_temporal AND text LIKE '% %'"))
+    unzipped = unzip_rows(files.withColumn("book", F.xxhash64("path"))).hint("rebalance")
+    rows = written(_with_cells(unzipped)).where(F.size("cells") > 0)
+    layouts = Lookup(_layouts(rows), ["book"])
+
+    def column_text(key: str) -> Column:
+        column = F.col("layout")[key]
+        cell = F.col("cells")[column["column"]]
+        is_date = cell["is_moment"] & ~column["has_times"]
+        return F.when(is_date, F.substring(cell["text"], 1, 10)).otherwise(cell["text"])
+
+    names = layouts.frame.select(F.explode("layout")).groupBy("key").agg(F.min("value").alias("first")).collect()
+    in_order = sorted(names, key=lambda name: name.first)
+    body = layouts.join(rows, "inner", F.col("row") > F.col("header_row"))
+    return body.select(*(column_text(name.key).alias(name.first.name) for name in in_order))
+
+
+def _with_cells(rows: DataFrame) -> DataFrame:
+    """Each row's filled ``cells`` by column number, each a ``text`` and whether it ``is_moment``."""
 
+    def entry(cell: Column, ordinal: Column) -> Column:
+        column = F.coalesce(_column_number(cell["_r"]), ordinal + 1)
+        is_moment = cell["_t"].eqNullSafe("d") | (_days_since_epoch(cell) >= 1).eqNullSafe(True)
+        return F.struct(column, F.struct(_cell_text(cell).alias("text"), is_moment.alias("is_moment")).alias("cell"))
 
-def _cell_text() -> Column:
-    kind, value = F.col("_t"), F.col("v")
-    number = value.try_cast("double")
-    moment = F.expr("string(timestampadd(SECOND, bigint(round(double(v) * 86400)), epoch::timestamp_ntz))")
-    is_temporal = F.isnotnull("epoch") & number.between(0, F.datediff(F.lit("9999-12-31"), "epoch"))
+    parsed = rows.select("*", once(F.from_xml("xml", _ROW, _XML_OPTIONS).alias("parsed")))
+    filled = F.filter(F.transform("parsed.c", entry), lambda entry: F.isnotnull(entry["cell"]["text"]))
+    return parsed.select("book", "row", F.map_from_entries(filled).alias("cells"))
+
+
+def _cell_text(cell: Column) -> Column:
+    kind, value, days = cell["_t"], cell["v"], _days_since_epoch(cell)
+    number, seconds = value.try_cast("double"), F.round(days * 86400).cast("bigint")
+    moment = F.timestamp_add("SECOND", seconds, F.col("epoch").cast("timestamp_ntz")).cast("string")
     return (
-        F.when(kind == "s", F.col("shared_text"))
-        .when(kind == "inlineStr", _joined_runs(F.col("is")))
+        F.when((kind == "s") & value.isNotNull(), F.raise_error("A cell names its shared text in an unknown way."))
+        .when(kind == "s", _joined_runs(cell["si"]))
+        .when(kind == "inlineStr", _joined_runs(cell["is"]))
         .when(kind == "str", _unescaped(value))
         .when(kind == "b", F.initcap(value.try_cast("boolean").cast("string")))
         .when(kind == "d", F.translate(F.substring(value, 1, 19), "T", " "))
-        .when(is_temporal, F.when(number < 1, F.right(moment, F.lit(8))).otherwise(moment))
+        .when(days < 1, F.right(moment, F.lit(8)))
+        .when(days >= 1, moment)
         .when(number % 1 == 0, F.coalesce(value.try_cast("decimal(38,0)").cast("string"), value))
         .otherwise(number.cast("string"))
     )
 
 
+def _days_since_epoch(cell: Column) -> Column:
+    """The value of a number that is styled as a date and lies within the calendar; otherwise null."""
+    days = cell["v"].try_cast("double")
+    is_date = (F.coalesce(cell["_t"], F.lit("n")) == "n") & F.array_contains("date_styles", cell["_s"])
+    return F.when(is_date & days.between(0, F.datediff(F.lit("9999-12-31"), "epoch")), days)
+
+
 def _joined_runs(text: Column) -> Column:
-    return _unescaped(F.concat_ws("", text["t"], text["r"]["t"]))
+    return F.when(text.isNotNull(), _unescaped(F.concat_ws("", text["t"], text["r"]["t"])))
 
 
 def _unescaped(text: Column) -> Column:
@@ -117,23 +113,28 @@ def _unescaped(text: Column) -> Column:
 
 
 def _column_number(address: Column) -> Column:
-    """The column of an address such as ``AB12``, counted from 1. The ``@`` before ``A`` serves as a zero."""
-    letters = F.lpad(F.regexp_extract(address, "^[A-Z]+", 0), 3, "@")
-    return sum((F.ascii(F.substring(letters, 3 - place, 1)) - ord("@")) * 26**place for place in range(3))
-
-
-def _named_columns(cells: DataFrame) -> DataFrame:
-    """Each book's columns with their ``name`` and its lower-case ``key``. Blank and repeated ones get a number."""
-    namesakes = Window.partitionBy("book", F.lower("name"))
+    """The column of an address such as ``AB12``, counted from 1."""
+    number = F.ascii(address) - ord("A") + 1
+    for position in (2, 3):
+        letter = F.ascii(F.substring(address, position, 1)) - ord("A") + 1
+        number = F.when(letter > 0, number * 26 + letter).otherwise(number)
+    return number
+
+
+def _layouts(rows: DataFrame) -> DataFrame:
+    """Each book's ``header_row`` and its columns by lower-case name. Blank and repeated names get a number."""
+    cell = F.col("cell")
+    columns = (
+        rows.select("book", F.explode("cells").alias("column", "cell"))
+        .groupBy("book", "column")
+        .agg(F.bool_or(cell["is_moment"] & ~cell["text"].endswith(" 00:00:00")).alias("has_times"))
+    )
+    headers = rows.groupBy("book").agg(F.min("row").alias("header_row"), F.min_by("cells", "row").alias("header"))
     return (
-        cells.groupBy("column", "book")
-        .agg(
-            F.min(F.struct("row", "text")).alias("top"),
-            F.bool_or(F.col("is_moment") & ~F.col("text").endswith(_MIDNIGHT)).alias("has_times"),
-        )
-        .withColumn("header_row", F.min("top.row").over(Window.partitionBy("book")))
-        .withColumn("name", F.expr("if(top.row = header_row AND top.text != '', top.text, 'unnamed_' || column)"))
-        .withColumn("is_first", F.col("column") == F.min("column").over(namesakes))
+        columns.join(headers, "book")
+        .withColumn("name", F.expr("coalesce(nullif(header[column].text, ''), 'unnamed_' || column)"))
+        .withColumn("is_first", F.col("column") == F.min("column").over(Window.partitionBy("book", F.lower("name"))))
         .withColumn("name", F.expr("if(is_first, name, name || '_' || column)"))
-        .select("book", "column", "header_row", "has_times", "name", F.lower("name").alias("key"))
+        .groupBy("book", "header_row")
+        .agg(F.expr("map_from_entries(collect_list((lower(name), struct(column, name, has_times)))) AS layout"))
     )

@@ -47,6 +47,10 @@ class YearTable(Table):
         """Write the rows, by year and load, where no reader of the table sees them yet."""
         return super().stage(with_year_key(rows))
 
+    def is_loaded(self) -> bool:
+        """Whether the table holds any row, which one whose first load was cut short does not."""
+        return bool(self.partition_values(YEAR_KEY))
+
     def loaded_years(self) -> set[int]:
         """The years that some row's ``ano`` spells exactly."""
         return {int(year) for year in self.partition_values(YEAR_KEY)} - {OTHER_YEARS}

@@ -1,16 +1,17 @@
 """One Spark session for all tests, and the data folders that they share."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from blotterlake.config import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, JobConfig
+from blotterlake.config import JobConfig
 from blotterlake.session import session_builder
 from blotterlake.sources.tables import Namespace
 from tests.odd_tables import write_odd_tables
+from tests.running import LARGE_DATA_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Clocks here have skipped midnight, which would show if a result depended on the time zone.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.driver.memory", "4g")
+        # The jobs here end long before the JVM's optimizing compiler would pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -62,30 +65,14 @@ def config(namespace: Namespace) -> JobConfig:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Sets an otherwise unset session setting until the test ends."""
-    changed = set()
+def large_data_methods(spark: SparkSession) -> Iterator[None]:
+    """Makes the operators work as they would on a very large input."""
+    with settings(spark, LARGE_DATA_SETTINGS):
+        yield
 
-    def set_value(name: str, value: object) -> None:
-        changed.add(name)
-        spark.conf.set(name, str(value))
 
-    yield set_value
-    for name in changed:
-        spark.conf.unset(name)
-
-
-@pytest.fixture
-def large_data_methods(configure: Callable[[str, object], None]) -> None:
-    """Limits so low that every operator salts, slices and contracts as it would on a very large input."""
-    configure(BROADCAST_BYTES_SETTING, 0)
-    configure(TASK_ROWS_SETTING, 50)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-
-
-@pytest.fixture(params=["small", "large"])
-def either_method(request: pytest.FixtureRequest) -> None:
+@pytest.fixture(params=[{}, LARGE_DATA_SETTINGS], ids=["small", "large"])
+def either_method(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test twice: with the usual limits and with the large-data methods."""
-    if request.param == "large":
-        request.getfixturevalue("large_data_methods")
+    with settings(spark, request.param):
+        yield

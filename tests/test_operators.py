@@ -20,6 +20,7 @@ from blotterlake.operators.selection import select_by_rank
 from blotterlake.operators.skew import has_hot_key
 from blotterlake.sources.scratch import checkpointed
 from tests.compare import grouped, plan_of, rows_of, tuples_of
+from tests.running import settings
 
 SITE_SCHEMA = "site_id bigint, weight bigint, kind string, day int, x double, y double, z double"
 
@@ -43,14 +44,14 @@ def test_a_lookup_joins_like_a_dictionary(spark, random, either_method, null_key
     assert tuples_of(joined) == [(n, key, values.get(key) if key or null_keys_match else None) for n, key in rows]
 
 
-def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, configure):
+def test_a_lookup_is_broadcast_only_within_its_measured_size(spark):
     def plan_with(text_length: int) -> str:
         lookup = Lookup(spark.range(10).withColumn("text", F.repeat(F.lit("x"), text_length)), ["id"])
         return plan_of(lookup.join(spark.range(100)))
 
-    configure(BROADCAST_BYTES_SETTING, 5000)
-    assert "SortMergeJoin" not in plan_with(10)
-    assert "SortMergeJoin" in plan_with(1000)
+    with settings(spark, {BROADCAST_BYTES_SETTING: "5000"}):
+        assert "SortMergeJoin" not in plan_with(10)
+        assert "SortMergeJoin" in plan_with(1000)
 
 
 def test_a_crowded_key_is_spread_over_the_tasks(spark, large_data_methods):

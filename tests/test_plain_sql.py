@@ -4,7 +4,8 @@ import pytest
 
 from blotterlake.jobs import JOBS
 from blotterlake.plain_sql import SQL_FILES, plain_sql
-from tests.compare import assert_same_rows, query_files, rows_of
+from tests.compare import assert_same_rows, query_files
+from tests.running import LARGE_DATA_SETTINGS, run_selected_jobs, settings
 
 JOBS_WITH_SQL = [name for name in JOBS if name in SQL_FILES]
 
@@ -31,13 +32,24 @@ SIZE_DEPENDENT_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def usual_results(request, spark, odd_dir):
+    return run_selected_jobs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def large_data_results(request, spark, odd_dir):
+    with settings(spark, LARGE_DATA_SETTINGS):
+        return run_selected_jobs(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("job", JOBS_WITH_SQL)
-def test_job_equals_its_sql(spark, odd_dir, job):
+def test_job_equals_its_sql(usual_results, odd_dir, job):
     expected = query_files(odd_dir, plain_sql(job))
     assert expected
-    assert_same_rows(rows_of(JOBS[job](spark, odd_dir)), expected)
+    assert_same_rows(usual_results[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT_JOBS)
-def test_large_data_methods_give_the_same_rows(spark, odd_dir, large_data_methods, job):
-    assert_same_rows(rows_of(JOBS[job](spark, odd_dir)), query_files(odd_dir, plain_sql(job)))
+def test_large_data_methods_give_the_same_rows(large_data_results, odd_dir, job):
+    assert_same_rows(large_data_results[job].result(), query_files(odd_dir, plain_sql(job)))

@@ -12,20 +12,21 @@ from blotterlake.plans.silver.rules import to_silver
 from blotterlake.sources.extracts import landed_bronze, landed_delivery
 from blotterlake.sources.landed import SCHEMAS
 from tests.compare import plan_of
+from tests.running import run_selected_jobs
 
 
 @pytest.fixture(scope="module")
-def empty_dir(data_root, tmp_path_factory):
+def results_of_no_rows(request, spark, data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table in (*SCHEMAS, "sheet_2021"):
         schema = pq.read_schema(data_root / "sf0.001" / f"{table}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{table}.parquet")
-    return str(folder)
+    return run_selected_jobs(request, spark, str(folder))
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_no_rows_give_no_rows(spark, empty_dir, job):
-    assert JOBS[job](spark, empty_dir).collect() == []
+def test_no_rows_give_no_rows(results_of_no_rows, job):
+    assert results_of_no_rows[job].result() == []
 
 
 def test_silver_is_one_pass_without_a_shuffle(spark, odd_dir):

@@ -88,6 +88,7 @@ def test_a_patched_table_equals_a_rebuilt_one(spark, namespace, config, odd_dir)
     silver_indicator_patch(spark, odd_dir, config)
     patched = namespace.table(config.silver_table).read_as(silver_schema())
     assert_same_rows(rows_of(patched), query_files(odd_dir, plain_sql("silver_rebuild")))
+    assert silver_indicator_patch(spark, odd_dir, config).isEmpty()
 
 
 def test_neither_a_repeated_nor_a_failed_merge_changes_the_table(spark, namespace, config, data_dir):

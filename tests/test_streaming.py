@@ -13,13 +13,15 @@ from blotterlake.plain_sql import plain_sql, with_dependencies
 from blotterlake.sources.tables import Table
 from tests.compare import assert_same_rows, query_files, rows_of
 from tests.landing import FAILURE
+from tests.running import settings
 
 STREAMED_TABLES = ("occurrences", "occurrences_reissue", "local_series")
 
 
 @pytest.fixture
-def run_with_stops(spark, config, configure, odd_dir, tmp_path, monkeypatch):
+def run_with_stops(spark, config, odd_dir, tmp_path, monkeypatch):
     """Streams a third of the files, then the others one by one, with a crash between a write and its commit."""
+    publish = Table.publish
 
     def crash_after_publishing(table: Table, *arguments) -> None:
         publish(table, *arguments)
@@ -33,13 +35,12 @@ def run_with_stops(spark, config, configure, odd_dir, tmp_path, monkeypatch):
         data_dir = shutil.copytree(odd_dir, str(tmp_path / "landing"), ignore=held_back)
         JOBS[job](spark, data_dir, config)
         shutil.copytree(odd_dir, data_dir, dirs_exist_ok=True)
-        configure(STREAM_BATCH_BYTES_SETTING, 1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=FAILURE):
-            patch.setattr(Table, "publish", crash_after_publishing)
-            JOBS[job](spark, data_dir, config)
-        return rows_of(JOBS[job](spark, data_dir, config))
+        with settings(spark, {STREAM_BATCH_BYTES_SETTING: "1"}):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=FAILURE):
+                patch.setattr(Table, "publish", crash_after_publishing)
+                JOBS[job](spark, data_dir, config)
+            return rows_of(JOBS[job](spark, data_dir, config))
 
-    publish = Table.publish
     return run
 
 

@@ -21,6 +21,7 @@ from blotterlake.functions.periods import frequency_class, frequency_of
 from blotterlake.functions.text import cleaned, folded, is_missing
 from blotterlake.operators.frames import local_frame
 from blotterlake.sources.series_files import NATIONAL_SERIES
+from tests.running import settings
 
 GAPS = [None, "", " ", "nan", "NaT", "None"]
 
@@ -62,12 +63,12 @@ def test_text_reads_strictly_or_as_null(spark, rule):
     assert dict(zip(expected, evaluate(spark, rule, expected))) == expected
 
 
-def test_integers_read_as_sparks_lenient_cast_reads_them(spark, configure):
+def test_integers_read_as_sparks_lenient_cast_reads_them(spark):
     texts = random_texts("0123456789..+- \tEe,", 12)
     under_ansi_rules = evaluate(spark, casts.read_integer, texts)
-    configure("spark.sql.ansi.enabled", "false")
-    assert under_ansi_rules == evaluate(spark, lambda text: text.cast("int"), texts)
-    assert under_ansi_rules == evaluate(spark, casts.read_integer, texts)
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert under_ansi_rules == evaluate(spark, lambda text: text.cast("int"), texts)
+        assert under_ansi_rules == evaluate(spark, casts.read_integer, texts)
 
 
 @pytest.mark.parametrize(

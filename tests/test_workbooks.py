@@ -35,14 +35,14 @@ CELLS = {
 }
 
 
-def test_every_kind_of_cell_becomes_its_text(spark, tmp_path, either_method):
+def test_every_kind_of_cell_becomes_its_text(spark, tmp_path):
     rows = [f'<row>\n<c r="A1"><v>{n}</v></c> <c r="B1" {cell}</c>\n</row>' for n, cell in enumerate(CELLS)]
     write_workbook(tmp_path / "2022.xlsx", ['<row r="1"/>', text_row("n", "cell"), *rows], SHARED)
     texts = dict(read_workbooks(workbook_files(spark, str(tmp_path))).collect())
     assert {cell: texts[str(n)] for n, cell in enumerate(CELLS)} == CELLS
 
 
-def test_workbooks_unite_by_header_and_keep_their_own_texts_and_calendar(spark, tmp_path):
+def test_workbooks_unite_by_header_and_keep_their_own_texts_and_calendar(spark, tmp_path, either_method):
     city, day = '<c t="s"><v>0</v></c>', f'<c s="{MOMENT}"><v>44562</v></c>'
     narrow = f"<row>{city}{day}</row>"
     wide = f'<x:row>{day}{city}<c><v>3</v></c><x:c r="AB2"><x:v>28</x:v></x:c></x:row>'
@@ -63,7 +63,7 @@ def test_a_sheet_of_many_blocks_loses_no_row(spark, tmp_path):
 
 def test_a_year_is_read_without_the_others_and_a_corrupt_one_fails(spark, tmp_path):
     rows = [text_row("NUM_BO", "Ano_Bo"), text_row("1"), text_row("2", "x")]
-    write_workbook(tmp_path / "occurrences_2022.xlsx", rows)
+    write_workbook(tmp_path / "occurrences 2022.xlsx", rows)
     (tmp_path / "occurrences_2023.xlsx").write_text("<html>not found</html>")
     (tmp_path / "legend.xlsx").write_text("no year")
     delivery = workbook_delivery(workbook_files(spark, str(tmp_path)), 1)

@@ -8,8 +8,8 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _NAMESPACES = f'xmlns="{_MAIN}" xmlns:x="{_MAIN}" xmlns:r="{_LINKS}"'
 
-# Cell styles: general, a built-in date, a custom moment, a built-in time, and a number with a unit.
-GENERAL, DATE, MOMENT, TIME, DAYS = range(5)
+# The cell styles after the general one: a built-in date, a custom moment, a built-in time, a number with a unit.
+DATE, MOMENT, TIME, DAYS = 1, 2, 3, 4
 _STYLES = """<numFmts>
     <numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/><numFmt numFmtId="165" formatCode='[Red]0 "days"'/>
 </numFmts>
