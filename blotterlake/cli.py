@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,7 @@ from blotterlake.session import session_builder
 from blotterlake.sources.csv_extracts import SEPARATOR, csv_delivery
 from blotterlake.sources.extracts import Delivery, as_landed
 from blotterlake.sources.landed import write_landed
-from blotterlake.sources.series_files import read_series_files, series_catalog
+from blotterlake.sources.series_files import NATIONAL_SERIES, read_series_files, series_catalog
 from blotterlake.sources.tables import Namespace
 from blotterlake.sources.workbooks import workbook_delivery, workbook_files
 from blotterlake.sources.year_table import YearTable
@@ -63,12 +65,9 @@ def _silver(options: argparse.Namespace) -> None:
 
 def _land(options: argparse.Namespace) -> None:
     """Turn a download into a new folder of landed tables, which the single jobs read."""
-    spark, delivery = _session(), _delivery(options)
-    if not delivery.years:
-        raise FileNotFoundError(f"There are no yearly {options.format} files in {options.extracts}.")
-    write_landed(as_landed(delivery), options.data_dir, "occurrences")
-    write_landed(read_series_files(spark, options.series), options.data_dir, "series_responses")
-    write_landed(series_catalog(spark), options.data_dir, "series_catalog")
+    write_landed(as_landed(_delivery(options)), options.data_dir, "occurrences")
+    write_landed(read_series_files(_session(), options.series), options.data_dir, "series_responses")
+    write_landed(_catalog(options), options.data_dir, "series_catalog")
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -119,13 +118,20 @@ def _namespace(options: argparse.Namespace) -> Namespace:
 
 def _delivery(options: argparse.Namespace) -> Delivery:
     if options.format == "csv":
-        return csv_delivery(_session(), options.extracts, options.delivery, options.separator)
-    return workbook_delivery(workbook_files(_session(), options.extracts), options.delivery)
+        delivery = csv_delivery(_session(), options.extracts, options.delivery, options.separator)
+    else:
+        delivery = workbook_delivery(workbook_files(_session(), options.extracts), options.delivery)
+    if not delivery.years:
+        raise FileNotFoundError(f"There are no yearly {options.format} files in {options.extracts}.")
+    return delivery
+
+
+def _catalog(options: argparse.Namespace) -> DataFrame:
+    return series_catalog(_session(), json.loads(options.catalog.read_bytes()) if options.catalog else NATIONAL_SERIES)
 
 
 def _downloads(options: argparse.Namespace) -> DataFrame:
-    spark = _session()
-    return latest_downloads(read_series_files(spark, options.series), series_catalog(spark), options.series_start)
+    return latest_downloads(read_series_files(_session(), options.series), _catalog(options), options.series_start)
 
 
 def _config(options: argparse.Namespace) -> JobConfig:
@@ -143,11 +149,11 @@ def _parser() -> argparse.ArgumentParser:
             add_arguments(subparser)
         return subparser
 
-    add(_monthly, _namespace_argument, _extract_arguments, _series_argument, _config_options)
+    add(_monthly, _namespace_argument, _extract_arguments, _series_arguments, _config_options)
     add(_bronze, _namespace_argument, _extract_arguments, _config_options)
-    add(_indicators, _namespace_argument, _series_argument, _config_options)
+    add(_indicators, _namespace_argument, _series_arguments, _config_options)
     add(_silver, _namespace_argument, _config_options)
-    add(_land, _extract_arguments, _series_argument, _data_dir_argument)
+    add(_land, _extract_arguments, _series_arguments, _data_dir_argument)
     run = add(_run, _job_argument, _data_dir_argument, _config_options)
     run.add_argument("--namespace", help="where the job keeps its tables (default: a new one in scratch space)")
     run.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
@@ -174,8 +180,9 @@ def _extract_arguments(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _series_argument(parser: argparse.ArgumentParser) -> None:
+def _series_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("series", help="folder of downloaded series, each in a file <code>.json")
+    parser.add_argument("--catalog", type=Path, help="JSON file of codes by series name (default: the national series)")
 
 
 def _data_dir_argument(parser: argparse.ArgumentParser) -> None:

@@ -14,9 +14,6 @@ from blotterlake.sources.scratch import checkpointed
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
-# Values of these types come out the same when a task is run again; a sum of doubles need not.
-_EXACT_TYPES = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
-
 
 class Lookup:
     """A table with one row, or a bounded few, per key. It is computed once and measured on the way.
@@ -44,8 +41,7 @@ class Lookup:
         """Join the lookup's other columns to the rows.
 
         Args:
-            rows: The large side, with the key columns under the same names. The rows of a crowded key
-                can be spread only if they differ in some column, such as an id.
+            rows: The large side, with the key columns under the same names.
             how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
             condition: What a lookup row must satisfy besides the keys, over the columns of both sides.
         """
@@ -53,10 +49,9 @@ class Lookup:
         if self._fits_in_memory:
             return self._join_on(self._keys, rows, F.broadcast(self.frame), how, condition)
 
-        # The salt is a hash and not a random number, so that a retried task sends each row the same way.
-        row_hash = F.hash(*(quoted(field.name) for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)))
         hot = checkpointed(hot_keys(rows, self._keys))
-        spread = self._salted(rows, hot, F.coalesce(F.pmod(row_hash, F.col("parts")), F.lit(0)))
+        # The task's number spreads even identical rows and, unlike a random salt, is the same on a retry.
+        spread = self._salted(rows, hot, F.expr("spark_partition_id() % coalesce(parts, 1)"))
         copied = self._salted(self.frame, hot, F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
         return self._join_on([*self._keys, "salt"], spread, copied.hint("merge"), how, condition).drop("salt")
 

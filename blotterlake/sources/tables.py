@@ -24,7 +24,7 @@ from blotterlake.sources.scratch import new_folder
 PartitionFilter = Callable[[dict[str, str | None]], bool]
 
 _LOCK_VIEW = "run_in_progress"
-_OWN_MARK = "blotterlake.folderPerWrite"
+_LAYOUT_PROPERTY = "blotterlake.layout"
 
 # Spark would take a dollar sign for the start of a variable, even inside a literal.
 _SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
@@ -85,8 +85,8 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write the rows where no reader of the table sees them yet."""
-        if self.exists() and _OWN_MARK not in dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()):
-            raise ValueError(f"{self.name} was made by another tool; writing to it here could hide or lose its rows.")
+        if self.exists():
+            self._check_layout()
         folder = f"{self.folder}/write={uuid.uuid4().hex}"
         rows.write.parquet(folder, partitionBy=list(self.partition_by))
         return Staged(folder, rows.schema)
@@ -118,14 +118,24 @@ class Table:
         return sorted(folder for (write,), folder in writes.items() if write not in in_use)
 
     def _create(self, staged: Staged) -> None:
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        partitioning = f"PARTITIONED BY {self._layout()}" if self.partition_by else ""
         location = self.folder if self.partition_by else staged.folder
         columns = _declarations(staged.schema.fields)
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet {layout}"
-            f" LOCATION {_literal(location)} TBLPROPERTIES ('{_OWN_MARK}' = 'true')"
+            f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning}"
+            f" LOCATION {_literal(location)} TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = '{self._layout()}')"
         )
 
+    def _layout(self) -> str:
+        return f"({', '.join(self.partition_by)})"
+
+    def _check_layout(self) -> None:
+        stored = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_LAYOUT_PROPERTY)
+        if stored is None:
+            raise ValueError(f"{self.name} was made by another tool; writing to it here could hide or lose its rows.")
+        if stored != self._layout():
+            raise ValueError(f"{self.name} is partitioned by {stored}, not by {self._layout()}.")
+
     def _add_columns(self, schema: StructType) -> None:
         stored = {name.lower(): data_type for name, data_type in self.read().dtypes}
         retyped = [f.name for f in schema if stored.get(f.name.lower()) not in (None, f.dataType.simpleString())]

@@ -47,17 +47,19 @@ def read_workbooks(files: DataFrame) -> DataFrame:
     unzipped = unzip_rows(files.withColumn("book", F.xxhash64("path"))).hint("rebalance")
     rows = written(_with_cells(unzipped)).where(F.size("cells") > 0)
     layouts = Lookup(_layouts(rows), ["book"])
+    columns = layouts.frame.select(F.explode("layout")).groupBy("key").agg(F.min("value").alias("first")).collect()
+    columns.sort(key=lambda column: column.first)
 
-    def column_text(key: str) -> Column:
-        column = F.col("layout")[key]
-        cell = F.col("cells")[column["column"]]
-        is_date = cell["is_moment"] & ~column["has_times"]
-        return F.when(is_date, F.substring(cell["text"], 1, 10)).otherwise(cell["text"])
+    texts = F.transform(F.lit([column.key for column in columns]), _text_under).alias("texts")
+    body = layouts.join(rows, "inner", F.col("row") > F.col("header_row")).select(once(texts))
+    return body.select(*(F.col("texts")[n].alias(column.first.name) for n, column in enumerate(columns)))
 
-    names = layouts.frame.select(F.explode("layout")).groupBy("key").agg(F.min("value").alias("first")).collect()
-    in_order = sorted(names, key=lambda name: name.first)
-    body = layouts.join(rows, "inner", F.col("row") > F.col("header_row"))
-    return body.select(*(column_text(name.key).alias(name.first.name) for name in in_order))
+
+def _text_under(key: Column) -> Column:
+    """A row's text in the column of that lower-case name, wherever its workbook has that column."""
+    column = F.col("layout")[key]
+    cell = F.col("cells")[column["column"]]
+    return F.when(cell["is_moment"] & ~column["has_times"], F.substring(cell["text"], 1, 10)).otherwise(cell["text"])
 
 
 def _with_cells(rows: DataFrame) -> DataFrame:

@@ -64,10 +64,16 @@ def test_monthly_runs_from_text_files(namespace, series, tmp_path, capsys):
 def test_the_stages_run_one_by_one_from_workbooks(namespace, series, tmp_path):
     lines = [HEADER, f"1;2022;2022-03-15;Vila Alta;{OTHER_CELLS}"]
     write_workbook(tmp_path / "files" / "occurrences_2022.xlsx", [text_row(*line.split(";")) for line in lines])
+    write_files(tmp_path, {"catalog.json": '{"Own_Mensal": 433}'})
     main(["bronze", namespace.name, str(tmp_path / "files"), "--bronze-table", "raw"])
-    main(["indicators", namespace.name, series])
+    main(["indicators", namespace.name, series, "--catalog", str(tmp_path / "catalog.json")])
     main(["silver", namespace.name, "--bronze-table", "raw", "--silver-table", "refined"])
-    assert tuples_of(namespace.table("refined").read(), "num_bo", "cidade", "ipca_mensal") == [(1, "VILA ALTA", "1.62")]
+    assert tuples_of(namespace.table("refined").read(), "num_bo", "cidade", "own_mensal") == [(1, "VILA ALTA", "1.62")]
+
+
+def test_a_download_without_yearly_files_fails_the_run(namespace, series):
+    with pytest.raises(FileNotFoundError, match="no yearly xlsx files"):
+        main(["monthly", namespace.name, series, series])
 
 
 def test_a_landed_download_feeds_the_single_jobs(spark, series, tmp_path):

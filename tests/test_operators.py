@@ -54,10 +54,10 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark):
         assert "SortMergeJoin" in plan_with(1000)
 
 
-def test_a_crowded_key_is_spread_over_the_tasks(spark, large_data_methods):
-    rows = spark.range(3000).withColumn("key", F.expr("if(id % 3 = 0, id, 0)"))
+def test_copies_of_one_row_are_spread_over_the_tasks(spark, large_data_methods):
+    rows = spark.range(3000, numPartitions=40).withColumn("key", F.expr("if(id % 3 = 0, id, 0)"))
     assert has_hot_key(rows, ["key"]) and not has_hot_key(rows, ["id"])
-    joined = Lookup(spark.range(3000).selectExpr("id AS key"), ["key"]).join(rows, "inner")
+    joined = Lookup(spark.range(3000).selectExpr("id AS key"), ["key"]).join(rows.drop("id"), "inner")
     per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
     assert max(count for _, count in per_task) < 1000
 

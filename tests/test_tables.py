@@ -38,6 +38,11 @@ def test_a_column_cannot_change_its_type(table):
         table.overwrite(table.read().selectExpr("1 AS name", "part"))
 
 
+def test_a_table_cannot_change_its_partitioning(namespace, table):
+    with pytest.raises(ValueError, match=r"not by \(name\)"):
+        namespace.table("things", partition_by=["name"]).overwrite(table.read())
+
+
 def test_a_table_made_by_another_tool_is_left_alone(spark, namespace):
     managed = namespace.table("managed")
     spark.range(1).write.saveAsTable(managed.name)
