@@ -2,14 +2,15 @@
 -- uses: archive_cells
 WITH RECURSIVE lines AS (
     SELECT line_id, file_year, count(cell)::INT AS filled_cells,
-           map(list(upper(header)), list(cell)) AS cells
+           map(list(coalesce(upper(header), ordinal::VARCHAR)), list(cell)) AS cells
     FROM archive_cells
     GROUP BY line_id, file_year
 ), dated AS (
     SELECT *, if(map_contains(cells, 'ANO_BO'), cells['ANO_BO'], file_year::VARCHAR) AS ano FROM lines
 ), files AS (
     SELECT file_year, list(DISTINCT ano) AS years
-    FROM archive_files LEFT JOIN dated USING (file_year) GROUP BY file_year
+    FROM archive_files LEFT JOIN dated USING (file_year)
+    GROUP BY file_year
 ), loads(file_year, loaded, held) AS (
     SELECT 2014, false, []::VARCHAR[]
     UNION ALL

@@ -35,7 +35,7 @@ class Action(StrEnum):
 
 
 def action_for(year: int, listed: Collection[int], loaded: Collection[int], config: JobConfig) -> Action:
-    """Judge a year by the years that the publisher lists and those that bronze holds.
+    """Decide on a year from the years that the publisher lists and those that bronze holds.
 
     Years count from the start year up to the first one without a file. A closed year is loaded once;
     the current year is still growing and is loaded every time.

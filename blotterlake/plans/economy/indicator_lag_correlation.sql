@@ -15,10 +15,10 @@ WITH means AS (
     SELECT *, unnest(['selic_meta_anual', 'pib_anual_corrente', 'ipca_mensal', 'igp_m_mensal', 'incc_mensal',
                       'pib_trimestral_real', 'selic_efetiva_diaria']) AS indicator
     FROM (SELECT rubrica, month, coalesce(n, 0) AS y, unnest(range(7))::INT AS lag_months
-        FROM series LEFT JOIN counts USING (rubrica, month))
+          FROM series LEFT JOIN counts USING (rubrica, month))
 )
 SELECT rubrica, w.indicator, lag_months, count(x)::INT AS months,
-       if(count(x) >= 3 AND count(DISTINCT x) > 1 AND count(DISTINCT y) FILTER (WHERE x IS NOT NULL) > 1, corr(y, x),
-           NULL) AS correlation
+       if(count(x) >= 3 AND count(DISTINCT x) > 1 AND count(DISTINCT y) FILTER (WHERE x IS NOT NULL) > 1,
+          corr(y, x), NULL) AS correlation
 FROM wanted AS w LEFT JOIN means AS m ON m.indicator = w.indicator AND m.month = w.month - to_months(lag_months)
 GROUP BY rubrica, w.indicator, lag_months

@@ -16,8 +16,8 @@ from blotterlake.sources.tables import Namespace, Table
 def unpack_responses(responses: DataFrame, catalog: DataFrame, quarantine: Table, start: date) -> DataFrame:
     """One row per series, usable response and record. Other responses go to ``quarantine`` with a reason."""
     parsed = checkpointed(parse_responses(responses.join(catalog, "codigo", "left"), start))
-    judged = parsed.select(*responses.columns, F.expr("if(serie IS NULL, 'uncatalogued', defect) AS reason"))
-    quarantine.overwrite(judged.where("reason IS NOT NULL"))
+    explained = parsed.select(*responses.columns, F.expr("if(serie IS NULL, 'uncatalogued', defect) AS reason"))
+    quarantine.overwrite(explained.where("reason IS NOT NULL"))
     records = parsed.where("serie IS NOT NULL").selectExpr("response_id", "serie", "fetched_at", "inline(records)")
     classified = records.withColumn("classe", frequency_class("serie"))
     return classified.select("response_id", "serie", "data", "classe", "valor", "fetched_at")

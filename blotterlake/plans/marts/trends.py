@@ -123,7 +123,7 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_delay_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each month's offences trickle in later, to judge how complete recent figures are.
+    """Show how each month's offences trickle in later, to tell how complete recent figures are.
 
     One row per heading, month of the event and calendar months until the report. Rows that were
     reported before they happened are left out.

@@ -7,8 +7,8 @@ WITH weeks AS (
 ), baselines AS (
     SELECT w.*, coalesce(sum(e.n), 0) AS total, coalesce(sum(e.n * e.n), 0) AS squares
     FROM weeks AS w
-    LEFT JOIN weeks AS e ON e.cidade = w.cidade AND e.rubrica = w.rubrica AND e.week_start BETWEEN w.week_start - 56
-        AND w.week_start - 7
+    LEFT JOIN weeks AS e
+      ON e.cidade = w.cidade AND e.rubrica = w.rubrica AND e.week_start BETWEEN w.week_start - 56 AND w.week_start - 7
     WHERE w.n >= 5
     GROUP BY ALL
 )

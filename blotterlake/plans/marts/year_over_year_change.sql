@@ -11,8 +11,8 @@ WITH months AS (
            sum(if(year(e.month) = year(m.month) - 1, e.n, 0))::BIGINT AS prior_ytd_count
     FROM months AS m
     JOIN months AS e
-      ON e.cidade IS NOT DISTINCT FROM m.cidade AND e.rubrica IS NOT DISTINCT
-      FROM m.rubrica AND month(e.month) <= month(m.month)
+      ON e.cidade IS NOT DISTINCT FROM m.cidade AND e.rubrica IS NOT DISTINCT FROM m.rubrica
+     AND month(e.month) <= month(m.month)
     GROUP BY ALL
 )
 SELECT *, (row_count - prior_count) / nullif(prior_count, 0) AS change_ratio FROM compared

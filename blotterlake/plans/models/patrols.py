@@ -43,7 +43,7 @@ def place_bases(silver: DataFrame, bases: int = BASES_PER_CITY, exact_seed_rows:
 
     centres, settled = _seed(points, bases), []
     while True:
-        clusters = written(_judge(_assign(points, centres, bases), bases))
+        clusters = written(_with_status(_assign(points, centres, bases), bases))
         settled.append(clusters.where("at_rest AND complete"))
         moving = clusters.where("NOT (at_rest AND complete)")
         if moving.isEmpty():
@@ -97,7 +97,7 @@ def _mean(axis: str) -> Column:
     return F.when(F.min(axis) == F.max(axis), F.min(axis)).otherwise(F.avg(axis))
 
 
-def _judge(clusters: DataFrame, bases: int) -> DataFrame:
+def _with_status(clusters: DataFrame, bases: int) -> DataFrame:
     """Say whether a city's centres are all ``at_rest``, and whether it is ``complete``: has all that it can."""
     city = Window.partitionBy("cidade")
     at_rest = F.max(F.expr("hypot(mean_y - latitude, mean_x - longitude)")).over(city) <= REST_DEGREES

@@ -1,8 +1,8 @@
 -- uses: silver_rows, indicator_lookups_build
 WITH indicators(indicator, classe) AS (
     VALUES ('selic_meta_anual', 'anual'), ('pib_anual_corrente', 'anual'), ('ipca_mensal', 'mensal'),
-           ('igp_m_mensal', 'mensal'),
-           ('incc_mensal', 'mensal'), ('pib_trimestral_real', 'trimestral'), ('selic_efetiva_diaria', 'diarios')
+           ('igp_m_mensal', 'mensal'), ('incc_mensal', 'mensal'),
+           ('pib_trimestral_real', 'trimestral'), ('selic_efetiva_diaria', 'diarios')
 ), cells AS (
     FROM indicator_lookups_build UNPIVOT INCLUDE NULLS (valor FOR indicator IN (COLUMNS(* EXCLUDE (classe, data))))
 ), wanted AS (

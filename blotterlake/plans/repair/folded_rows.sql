@@ -3,8 +3,9 @@
 -- uses: silver_rows
 SELECT row_id, ano, num_bo, bairro, numero_logradouro, hora_ocorrencia_bo,
        trim(regexp_replace(
-           upper(strip_accents(translate(COLUMNS('^(station|city|neighbourhood|street|heading)$'), chr(160) || 'ºª',
-               ' oa'))),
+           upper(strip_accents(
+               translate(COLUMNS('^(station|city|neighbourhood|street|heading)$'), chr(160) || 'ºª', ' oa')
+           )),
            '\s+', ' ', 'g'
        ), ' ')
 FROM silver_rows

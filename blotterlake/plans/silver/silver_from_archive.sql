@@ -1,8 +1,7 @@
 -- uses: archive_rows
 WITH named AS (
     SELECT line_id, ano, cells['NUM_BO'] AS num_bo, cells['NOME_DELEGACIA'] AS nome_delegacia,
-           cells['CIDADE'] AS cidade,
-           cells['BAIRRO'] AS bairro, cells['LOGRADOURO'] AS logradouro,
+           cells['CIDADE'] AS cidade, cells['BAIRRO'] AS bairro, cells['LOGRADOURO'] AS logradouro,
            cells['NUMERO_LOGRADOURO'] AS numero_logradouro,
            cells['LATITUDE'] AS latitude, cells['LONGITUDE'] AS longitude, cells['RUBRICA'] AS rubrica,
            cells['MES_ESTATISTICA'] AS mes_estatistica, cells['DATA_COMUNICACAO_BO'] AS data_comunicacao_bo,

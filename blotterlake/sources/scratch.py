@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +17,12 @@ def scratch_root(spark: SparkSession) -> str:
     since its machines do not share their temporary folders.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and context.master.split("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="blotterlake-"))
+    shared, own = spark.conf.get(CHECKPOINT_SETTING, ""), context.getCheckpointDir()
+    if own and posixpath.dirname(own).endswith(urlparse(shared).path.rstrip("/")):
+        return own
+    if not shared and context.master.split("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+    context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="blotterlake-"))
     return context.getCheckpointDir()
 
 

@@ -18,7 +18,8 @@ from tests.running import LARGE_DATA_SETTINGS, settings
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder("blotterlake-tests")
-        .master("local[*]")
+        # As on a cluster, a failed task is tried again.
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Clocks here have skipped midnight, which would show if a result depended on the time zone.
@@ -48,7 +49,7 @@ def odd_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(data_root: Path) -> str:
-    """The largest sample tables, which have enough rows to judge a model by."""
+    """The largest sample tables, which have enough rows to measure a model by."""
     return str(data_root / "sf0.1")
 
 

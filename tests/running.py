@@ -12,7 +12,7 @@ from blotterlake.jobs import JOBS
 from blotterlake.session import side_by_side
 from tests.compare import rows_of
 
-# Limits so low that every operator salts, slices and contracts as it would on a very large input.
+# Limits so low that every operator works as it would on a very large input.
 LARGE_DATA_SETTINGS = {
     BROADCAST_BYTES_SETTING: "0",
     TASK_ROWS_SETTING: "50",

@@ -31,7 +31,7 @@ def bronze(namespace):
         (2025, range(2022, 2026), [2025], "reload"),
     ],
 )
-def test_a_year_is_judged_by_what_is_listed_and_loaded(year, listed, loaded, action):
+def test_a_years_action_follows_from_what_is_listed_and_loaded(year, listed, loaded, action):
     assert action_for(year, listed, loaded, DEFAULTS) == action
 
 

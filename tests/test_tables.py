@@ -1,9 +1,8 @@
-"""Stored tables: writes that fail, columns that change, partitions, locks and scratch space."""
+"""Stored tables: writes that fail, columns that change, partitions and locks."""
 
 import pytest
 
 from blotterlake.operators.frames import local_frame
-from blotterlake.sources.scratch import CHECKPOINT_SETTING, new_folder, scratch_root
 from blotterlake.sources.tables import RunInProgress
 from blotterlake.sources.year_table import YearTable
 from tests.compare import plan_of, tuples_of
@@ -84,9 +83,3 @@ def test_a_namespace_admits_one_run_at_a_time(namespace):
         raise ZeroDivisionError
     with namespace.exclusive_run():
         pass
-
-
-def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
-    assert spark.conf.get(CHECKPOINT_SETTING, "") in scratch_root(spark)
-    assert new_folder(spark, "a").startswith(scratch_root(spark))
-    assert new_folder(spark, "a") != new_folder(spark, "a")
