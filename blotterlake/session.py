@@ -17,6 +17,8 @@ _CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     # A task writes a handful of year folders; with a writer open for each, it need not sort its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Late reports make many tiny files. Counted as 4 MB each, they would crowd the large ones into few tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Sets and sketches per group are small, so many more than the default 128 fit in a hash table.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # Running totals are kept for ever, so they belong on disk and not on the executors' heap.
