@@ -13,7 +13,7 @@ from blotterlake.operators.as_of import join_as_of, until_next
 from blotterlake.operators.daily_fill import carry_forward, merge_timelines
 from blotterlake.operators.frames import keep_greatest, once
 from blotterlake.operators.lookup import Lookup
-from blotterlake.plans.indicators.lookups import INDICATOR_SERIES
+from blotterlake.plans.indicators.lookups import INDICATOR_SERIES, INDICATORS
 from blotterlake.plans.series.points import RECENCY, current_observations, read_points, valid_points
 from blotterlake.plans.silver.rules import REPORT_DATE, read_silver
 from blotterlake.sources.responses import landed_responses, parse_responses
@@ -25,7 +25,7 @@ LOCAL_SERIES = ("Taxa_Credito_Diaria", "Precos_Mensal", "Producao_Trimestral", "
 def with_latest_values(
     silver: DataFrame, responses: DataFrame, catalog: DataFrame, start: date = DEFAULTS.series_start
 ) -> DataFrame:
-    """Add each indicator's latest readable value on or before the report date, however old, as a decimal.
+    """Set each indicator to its latest readable value on or before the report date, however old, as a decimal.
 
     A series is taken from its latest usable response, so one failed download does not blank it.
     """
@@ -39,7 +39,7 @@ def with_latest_values(
     values = (F.expr(f"max(if(serie = '{series}', valor, NULL)) AS {series.lower()}") for series in INDICATOR_SERIES)
     days = carry_forward(readable, ["serie"], until=last_day).groupBy("data").agg(*values)
     lookup_day = F.when(F.col(REPORT_DATE) > last_day, last_day).otherwise(F.col(REPORT_DATE))
-    return Lookup(days, ["data"]).join(silver.withColumn("data", lookup_day)).drop("data")
+    return Lookup(days, ["data"]).join(silver.drop(*INDICATORS).withColumn("data", lookup_day)).drop("data")
 
 
 def with_city_values(silver: DataFrame, observations: DataFrame, series: Sequence[str]) -> DataFrame:
