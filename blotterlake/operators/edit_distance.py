@@ -96,13 +96,15 @@ def _trim(entries: DataFrame) -> DataFrame:
 
 
 def _compare(listed: DataFrame, seekers: DataFrame, max_edits: int) -> DataFrame:
-    one = seekers.select("bucket", "scope", F.struct("name", "payload").alias("one"))
-    other = listed.select("bucket", "scope", F.struct("name", "payload").alias("other"))
+    """The close pairs within buckets. Each shares some bucket in which its rests, cheaper to compare, are close."""
+    one = seekers.selectExpr("bucket", "scope", "struct(name, payload) AS one", "rest AS one_rest")
+    other = listed.selectExpr("bucket", "scope", "struct(name, payload) AS other", "rest AS other_rest")
+    # Names of equal length find each other both ways; one way is enough.
+    this_way = F.expr("one.name > other.name OR length(one_rest) > length(other_rest)")
+    promising = this_way & (F.levenshtein("one_rest", "other_rest", max_edits) >= 0)
     return (
         one.join(other.hint("merge"), ["bucket", "scope"])
-        # Names of equal length find each other both ways; one way is enough.
-        .where("one.name > other.name OR length(one.name) > length(other.name)")
-        .withColumn("distance", F.levenshtein("one.name", "other.name", max_edits))
+        .withColumn("distance", F.when(promising, F.levenshtein("one.name", "other.name", max_edits)))
         .where("distance > 0")
         .withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})
         .select("scope", "a.*", "b.*", "distance")
