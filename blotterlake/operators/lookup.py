@@ -19,15 +19,16 @@ class Lookup:
     """A table with one row, or a bounded few, per key. It is computed once and measured on the way.
 
     A lookup within the broadcast limit is sent to the executors, and the large side is not shuffled
-    at all. A larger one is joined by a shuffle in which the large side's crowded keys are salted, with
-    only those keys' lookup rows copied to each salt.
+    at all. A larger one is joined by a shuffle, which computes the large side only once. If the lookup
+    has a ``weight``, a column that tells how many rows of the large side have its key, the crowded keys
+    are salted. Otherwise adaptive execution splits the partitions that turn out large.
 
     Attributes:
         frame: The checkpointed rows.
         row_count: Their number. A retried task can make it too high, but never too low.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str], null_keys_match: bool = False):
+    def __init__(self, frame: DataFrame, keys: Sequence[str], null_keys_match: bool = False, weight: str | None = None):
         measures = Observation()
         total_bytes = F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + {_fields_bytes('', frame.schema)}), 0) AS bytes")
         self.frame = checkpointed(frame.observe(measures, F.expr("count(*) AS rows"), total_bytes))
@@ -36,6 +37,7 @@ class Lookup:
         self._fits_in_memory = measured["bytes"] <= broadcast_bytes(frame.sparkSession)
         self._keys = list(keys)
         self._equals = "<=>" if null_keys_match else "="
+        self._weight = weight
 
     def join(self, rows: DataFrame, how: str = "left", condition: Column | None = None) -> DataFrame:
         """Join the lookup's other columns to the rows.
@@ -48,8 +50,10 @@ class Lookup:
         condition = F.lit(True) if condition is None else condition
         if self._fits_in_memory:
             return self._join_on(self._keys, rows, F.broadcast(self.frame), how, condition)
+        if self._weight is None:
+            return self._join_on(self._keys, rows, self.frame.hint("merge"), how, condition)
 
-        hot = checkpointed(hot_keys(rows, self._keys))
+        hot = checkpointed(hot_keys(self.frame, self._keys, F.col(self._weight)))
         # The task's number spreads even identical rows and, unlike a random salt, is the same on a retry.
         spread = self._salted(rows, hot, F.expr("spark_partition_id() % coalesce(parts, 1)"))
         copied = self._salted(self.frame, hot, F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))

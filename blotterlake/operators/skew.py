@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotterlake.config import task_rows
@@ -15,18 +15,18 @@ _SAMPLED_AT_LIMIT = 200
 _MOST_HOT_KEYS = 1_000_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(counts: DataFrame, keys: Sequence[str], rows: Column) -> DataFrame:
     """The ``key_hash`` of every crowded key, with the number of ``parts`` that it should be split into.
 
-    Sizes are estimated from a sample. They decide only how work is spread, never what is computed.
+    The counts tell each key's number of ``rows``. They decide only how work is spread, never what is computed.
     """
-    limit = task_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sampled = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    sized = sampled.selectExpr("key_hash", f"int(ceil(count / {fraction * limit})) AS parts")
-    return sized.where("parts > 1").orderBy(F.desc("parts")).limit(_MOST_HOT_KEYS)
+    parts = F.ceil(rows / task_rows(counts.sparkSession)).cast("int")
+    crowded = counts.where(parts > 1).groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.max(parts).alias("parts"))
+    return crowded.orderBy(F.desc("parts")).limit(_MOST_HOT_KEYS)
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key holds more rows than one task should handle."""
-    return not hot_keys(rows, keys).isEmpty()
+    """Whether, by a sample, some key holds more rows than one task should handle."""
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / task_rows(rows.sparkSession))
+    sampled = rows.sample(fraction, seed=0).groupBy(*keys).count()
+    return not hot_keys(sampled, keys, F.col("count") / fraction).isEmpty()

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Sets and sketches per group are small, so many more than the default 128 fit in a hash table.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # A join's oversized partitions are split even where the next step must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Running totals are kept for ever, so they belong on disk and not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,6 +1,7 @@
 """The distributed operators against brute force, on random inputs with crowded keys."""
 
 import math
+from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
 from random import Random
@@ -24,6 +25,12 @@ from tests.running import settings
 
 SITE_SCHEMA = "site_id bigint, weight bigint, kind string, day int, x double, y double, z double"
 
+# Sizes from which adaptive execution splits a partition, scaled down to the tests' inputs.
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+}
+
 
 @pytest.fixture
 def random():
@@ -54,12 +61,27 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark):
         assert "SortMergeJoin" in plan_with(1000)
 
 
-def test_copies_of_one_row_are_spread_over_the_tasks(spark, large_data_methods):
-    rows = spark.range(3000, numPartitions=40).withColumn("key", F.expr("if(id % 3 = 0, id, 0)"))
+@pytest.mark.parametrize("weight", ["count", None])
+def test_copies_of_one_row_are_spread_over_the_tasks(spark, large_data_methods, weight):
+    rows = spark.range(3000, numPartitions=40).selectExpr("if(id % 3 = 0, id, 0) AS key", "sha2(string(id), 512) AS id")
     assert has_hot_key(rows, ["key"]) and not has_hot_key(rows, ["id"])
-    joined = Lookup(spark.range(3000).selectExpr("id AS key"), ["key"]).join(rows.drop("id"), "inner")
-    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
-    assert max(count for _, count in per_task) < 1000
+    with settings(spark, {} if weight else SMALL_SKEW_LIMITS):
+        joined = Lookup(rows.groupBy("key").count(), ["key"], weight=weight).join(rows, "inner")
+        tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 3000 and max(tasks.values()) < 1000
+
+
+@pytest.mark.parametrize("weight", ["count", None])
+def test_a_large_lookup_computes_the_large_side_once(spark, large_data_methods, weight):
+    computed = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    lookup = Lookup(spark.range(500).selectExpr("id", "id AS count"), ["id"], weight=weight)
+    assert len(lookup.join(spark.range(500).mapInArrow(noted, "id bigint")).collect()) == computed.value == 500
 
 
 @pytest.mark.parametrize("split", [False, True])
