@@ -1,13 +1,14 @@
 """What a run works on, and the size limits that switch operators to their large-data methods."""
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES_SETTING = "spark.blotterlake.broadcastBytes"
 TASK_ROWS_SETTING = "spark.blotterlake.taskRows"
 STREAM_BATCH_BYTES_SETTING = "spark.blotterlake.streamBatchBytes"
+UPSERT_BUCKETS_SETTING = "spark.blotterlake.upsertBuckets"
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,12 @@ class JobConfig:
         """The first and the last month that the files cover in full."""
         return date(self.start_year, 1, 1), self.last_full_month
 
+    def on(self, run_date: date) -> "JobConfig":
+        """The same run by the calendar: that day's year is open, and its month is the first one to predict."""
+        month = run_date.replace(day=1)
+        last_full_month = (month - timedelta(days=1)).replace(day=1)
+        return replace(self, current_year=run_date.year, last_full_month=last_full_month, forecast_from=month)
+
     def for_archive(self) -> "JobConfig":
         """The same run aimed at the text archive: its first year, and tables named ``<table>_archive``."""
         return replace(
@@ -68,3 +75,8 @@ def task_rows(spark: SparkSession) -> int:
 def stream_batch_bytes(spark: SparkSession) -> int:
     """Size of the files that a stream reads in one batch, and so the most work that a restart repeats."""
     return int(spark.conf.get(STREAM_BATCH_BYTES_SETTING, str(1 << 40)))
+
+
+def upsert_buckets(spark: SparkSession) -> int:
+    """Buckets per year of a table that a stream updates. A changed row rewrites one of them."""
+    return int(spark.conf.get(UPSERT_BUCKETS_SETTING, "8"))

@@ -15,7 +15,7 @@ from blotterlake.operators.frames import keep_greatest, local_frame, union_by_na
 from blotterlake.session import side_by_side
 from blotterlake.sources.responses import landed_responses, parse_responses
 from blotterlake.sources.scratch import checkpointed
-from blotterlake.sources.tables import Namespace, Table
+from blotterlake.sources.tables import Namespace, PlainTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +67,9 @@ def indicators_from(responses: DataFrame, catalog: DataFrame, start: date) -> Da
     return by_day(stacked_lookups(latest_downloads(responses, catalog, start)))
 
 
-def lookup_table(namespace: Namespace, frequency: str) -> Table:
+def lookup_table(namespace: Namespace, frequency: str) -> Table | PlainTable:
     """The stored lookup of one frequency class."""
-    return namespace.table(f"indicators_{frequency}")
+    return namespace.layer(f"indicators_{frequency}")
 
 
 def store_lookups(namespace: Namespace, downloads: DataFrame) -> dict[str, str]:

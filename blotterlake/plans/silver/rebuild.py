@@ -18,10 +18,10 @@ from blotterlake.plans.indicators.lookups import (
 )
 from blotterlake.plans.silver.rules import REPORT_DATE, reading_of, to_silver
 from blotterlake.sources.archive import Archive
-from blotterlake.sources.extracts import landed_bronze
+from blotterlake.sources.extracts import landed_bronze, with_published_headers
 from blotterlake.sources.landed import SOURCE_COLUMNS
-from blotterlake.sources.tables import Namespace, Table
-from blotterlake.sources.year_table import LOAD_COLUMNS, YearTable
+from blotterlake.sources.tables import CatalogTable, Namespace, Table
+from blotterlake.sources.year_table import LOAD_COLUMNS, YearTable, with_year_as_text, year_layer
 
 _ARCHIVE_SILVER_SCHEMA = """line_id bigint, ano string, num_bo int, nome_delegacia string, cidade string,
     bairro string, logradouro string, numero_logradouro int, latitude decimal(18,10), longitude decimal(18,10),
@@ -29,6 +29,9 @@ _ARCHIVE_SILVER_SCHEMA = """line_id bigint, ano string, num_bo int, nome_delegac
     hora_ocorrencia_bo timestamp_ntz, data_hora_registro timestamp_ntz, data_carga string,
     descricao_periodo string, descr_tipolocal string, descr_conduta string, nome_delegacia_circunscricao string"""
 
+# Short, printable ASCII without the underscore, which marks digests and Spark's own name for null.
+_FOLDER_NAME = r"^[ -~&&[^_]]{0,64}\z"
+
 
 def silver_schema(source_columns: Iterable[str] = SOURCE_COLUMNS) -> str:
     """The schema of the enriched silver rows of yearly files with these columns."""
@@ -42,22 +45,29 @@ def by_report_date(indicators: DataFrame) -> Lookup:
     return Lookup(indicators.withColumnRenamed("data", REPORT_DATE), [REPORT_DATE])
 
 
-def rebuild_silver(namespace: Namespace, config: JobConfig, bronze: DataFrame | None = None) -> YearTable:
+def rebuild_silver(namespace: Namespace, config: JobConfig, bronze: DataFrame | None = None) -> CatalogTable:
     """Overwrite the silver table from the stored bronze table and lookups, in one pass without a shuffle.
 
     Any all-text table with ``ano`` and the mandatory columns will do, or such rows given as ``bronze``.
     """
-    rows = to_silver(namespace.table(config.bronze_table).read() if bronze is None else bronze)
-    silver = YearTable.named(namespace, config.silver_table, [name for name in LOAD_COLUMNS if name in rows.columns])
+    bronze = namespace.layer(config.bronze_table).read() if bronze is None else bronze
+    rows = to_silver(with_year_as_text(with_published_headers(bronze)))
+    silver = year_layer(namespace, config.silver_table, [name for name in LOAD_COLUMNS if name in rows.columns])
     silver.overwrite(by_report_date(by_day(stored_lookups(namespace))).join(rows))
     return silver
 
 
 def store_by_month(namespace: Namespace, name: str, silver: DataFrame) -> Table:
-    """Overwrite a table of silver rows in folders by ``ano``, which stays text, and booking month ``mes``."""
+    """Overwrite a table of silver rows in folders by ``ano``, which stays text, and booking month ``mes``.
+
+    A text that cannot name a folder is replaced by its digest, and kept in ``ano_text``.
+    """
     table = namespace.table(name, partition_by=("ano", "mes"))
+    unfit_text = F.when(~F.col("ano").rlike(_FOLDER_NAME), F.col("ano"))
+    folder_name = F.coalesce(F.concat(F.lit("sha256_"), F.sha2(unfit_text, 256)), "ano")
+    placed = silver.withColumns({"ano": folder_name, "ano_text": unfit_text, "mes": F.col("mes_estatistica")})
     # Rebalancing gives a small month one file and splits a large month over many tasks.
-    table.overwrite(silver.withColumn("mes", F.col("mes_estatistica")).hint("rebalance", "ano", "mes"))
+    table.overwrite(placed.hint("rebalance", "ano", "mes"))
     return table
 
 
@@ -93,7 +103,7 @@ def silver_year_month_folders(spark: SparkSession, data_dir: str, config: JobCon
     """
     namespace = Namespace.open(spark, config.namespace)
     table = store_by_month(namespace, f"{config.silver_table}_by_month", to_silver(landed_bronze(spark, data_dir)))
-    return table.read().groupBy("ano", "mes").agg(
+    return table.read().groupBy(F.coalesce("ano_text", "ano").alias("ano"), "mes").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("cidade").alias("cities"),
         F.min(REPORT_DATE).alias("first_reported"),

@@ -6,12 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotterlake.config import JobConfig
 from blotterlake.functions import casts
 from blotterlake.functions.names import YEAR_COLUMN, YEAR_HEADER, colliding_names, normalize_header, quoted
 from blotterlake.functions.text import cleaned
 from blotterlake.operators.frames import once
 from blotterlake.sources.extracts import year_text
 from blotterlake.sources.landed import read_landed
+from blotterlake.sources.tables import Namespace
 
 # Numbers restart per station and year, so it takes all three to identify a police report.
 REPORT = ("nome_delegacia", "ano", "num_bo")
@@ -91,6 +93,9 @@ def silver_columns(extract: DataFrame, *names: str) -> DataFrame:
     return silver if "num_bo" in names else silver.drop("num_bo")
 
 
-def read_silver(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """Some columns of the silver rows of a data folder's occurrences, without storing any table."""
+def read_silver(spark: SparkSession, data_dir: str, config: JobConfig, *names: str) -> DataFrame:
+    """Some columns of silver: of the stored table if the namespace has one, else of the data folder's occurrences."""
+    if config.namespace and (stored := Namespace.open(spark, config.namespace).table(config.silver_table)).exists():
+        columns = (f"{name} {reading_of(name.upper()).data_type}" for name in dict.fromkeys(names))
+        return stored.read_as(", ".join(columns))
     return silver_columns(read_landed(spark, data_dir, "occurrences"), *names)

@@ -46,7 +46,7 @@ def csv_delivery(spark: SparkSession, folder: str, number: int, separator: str =
     """A folder of text extracts as a download. Each year is read by its own header."""
 
     def read_year(year: int) -> DataFrame:
-        return raw_file_to_bronze(read_csv_extracts(spark, folder, year, separator), year)
+        return raw_file_to_bronze(read_csv_extracts(spark, folder, year, separator), year, number)
 
     years = frozenset(int(year) for (year,) in partition_folders(spark, folder, ["file_year"]))
     return Delivery(number, years, read_year)

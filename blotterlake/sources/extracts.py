@@ -1,6 +1,6 @@
 """Yearly occurrence files in the shape of bronze rows: all text, with a year column ``ano``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,11 @@ from blotterlake.operators.frames import union_by_name
 from blotterlake.sources.landed import DELIVERY_TABLES, read_as_found
 
 # Columns given on landing. They say where a row came from and are not cells of the file.
-LINEAGE_COLUMNS = ("row_id", "file_year", "delivery")
+LINEAGE_COLUMNS = ("row_id", "file_year", "delivery", "workbook_id", "sheet_no", "row_no")
+
+
+class UnreadableYear(ValueError):
+    """None of the files that a download has for a year holds any data."""
 
 
 @dataclass(frozen=True)
@@ -25,37 +29,44 @@ class Delivery:
         years: The years that have a file in this download.
         read: Gives the bronze rows of one year's file. It is called only for files to be loaded.
         earlier_years: Years that the publisher still lists, but that were not downloaded again.
+        left_out: Gives, from the years that were loaded, a report of the parts of the download that were not.
     """
 
     number: int
     years: frozenset[int]
     read: Callable[[int], DataFrame]
     earlier_years: frozenset[int] = frozenset()
+    left_out: Callable[[Collection[int]], DataFrame] | None = None
+
+
+def with_published_headers(rows: DataFrame) -> DataFrame:
+    """The rows under the files' upper-case headers, if landing or a catalog has put all of them in lower case."""
+    if any(name != name.lower() for name in rows.columns):
+        return rows
+    return rows.toDF(*(name if name in LINEAGE_COLUMNS else name.upper() for name in rows.columns))
 
 
 def to_bronze(extract: DataFrame) -> DataFrame:
     """Landed rows as bronze rows, under the headers that the files are published with.
 
-    Those are upper case, so a header that landing put wholly in lower case is restored. Typed cells
-    become text. ``ANO_BO`` becomes ``ano``; where it is null or absent, the year of the file stands in.
+    Typed cells become text. ``ANO_BO`` becomes ``ano``; where it is null or absent, the year of the file stands in.
     """
     typed = [f for f in extract.schema if f.name not in LINEAGE_COLUMNS and f.dataType.typeName() != "string"]
     if typed:
         extract = extract.withColumns({f.name: cell_text(F.col(quoted(f.name)), f.dataType) for f in typed})
-    headers = extract.columns
-    if all(name == name.lower() for name in headers):
-        headers = [name if name in LINEAGE_COLUMNS else name.upper() for name in headers]
-    headers = rename_year_header(headers)
+    headers = rename_year_header(with_published_headers(extract).columns)
     stated_year = YEAR_COLUMN if YEAR_COLUMN in headers else "NULL"
     return extract.toDF(*headers).withColumn(YEAR_COLUMN, year_text(stated_year))
 
 
-def raw_file_to_bronze(cells: DataFrame, year: int) -> DataFrame:
+def raw_file_to_bronze(cells: DataFrame, year: int, delivery: int) -> DataFrame:
     """The rows of one year's file as bronze rows. Unless they have a ``row_id``, they get one.
 
-    The id ends in the year's last two digits, which keeps it unique among all files of a download.
+    The id ends in the last two digits of the year and of the delivery, which keeps it unique among all files of
+    a download and among the monthly downloads of a year.
     """
-    row_id = F.col("row_id") if "row_id" in cells.columns else F.monotonically_increasing_id() * 100 + year % 100
+    new_id = F.monotonically_increasing_id() * 10_000 + year % 100 * 100 + delivery % 100
+    row_id = F.col("row_id") if "row_id" in cells.columns else new_id
     return to_bronze(cells.withColumns({"row_id": row_id.cast("bigint"), "file_year": F.lit(year)}))
 
 

@@ -1,4 +1,4 @@
-"""Listing ``name=value`` folders on any file system that Spark can read."""
+"""Listing ``name=value`` folders, and other small steps, on any file system that Spark can read."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -12,16 +12,33 @@ Partition = tuple[str | None, ...]
 
 def parse_partition(path: str, depth: int) -> Partition:
     """The values of the last ``depth`` parts of a path such as ``ano=2023/mes=4``."""
-    values = (unquote(part.partition("=")[2]) for part in path.split("/")[-depth:])
+    parts = path.split("/")
+    values = (unquote(part.partition("=")[2]) for part in parts[len(parts) - depth :])
     return tuple(None if value == _NULL_VALUE else value for value in values)
 
 
 def partition_folders(spark: SparkSession, root: str, columns: Sequence[str]) -> dict[Partition, str]:
     """The partitions under ``root`` with their folders. Only folders are listed, not the files in them."""
-    folders = [spark._jvm.org.apache.hadoop.fs.Path(root)]
-    file_system = folders[0].getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, *folders = _resolved(spark, root)
     for column in columns:
         children = (status.getPath() for folder in folders for status in file_system.listStatus(folder))
         folders = [child for child in children if child.getName().startswith(f"{column}=")]
     paths = [folder.toString() for folder in folders]
     return {parse_partition(path, len(columns)): path for path in paths}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, resolved = _resolved(spark, path)
+    return file_system.exists(resolved)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this application has made, with all that it holds."""
+    file_system, resolved = _resolved(spark, folder)
+    file_system.delete(resolved, True)
+
+
+def _resolved(spark: SparkSession, path: str) -> tuple:
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

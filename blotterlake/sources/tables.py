@@ -1,11 +1,14 @@
-"""Parquet tables in the Spark catalog that are changed by writing first and re-pointing after.
+"""Catalog tables that are changed by writing first and switching after, so that a failure loses nothing.
 
-New rows always go to a new folder. Only when that write has succeeded is the table, or each affected
-partition, pointed at it with ``ALTER TABLE``. So a failed write leaves the old rows readable, a table
-can be rewritten from its own rows, running readers keep their files, and unchanged partitions cost
-nothing. Superseded folders are never deleted here; ``Table.superseded_folders`` lists them.
+A ``Table`` is a view of its current *version*, an external Parquet table. New rows go to a new folder. The
+next version is then registered with their partitions and with the old ones that stay, and one ``ALTER VIEW``
+makes it current. So readers see all of a change or none of it, a table can be rewritten from its own rows,
+and unchanged partitions are not touched. Superseded folders are listed by ``Table.superseded_folders``.
+
+A ``PlainTable`` is an ordinary table of any format, such as one that another tool has made.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,13 +21,18 @@ from pyspark.sql.types import StructField, StructType
 
 from blotterlake.functions.names import quoted
 from blotterlake.operators.frames import with_schema
-from blotterlake.sources.folders import Partition, parse_partition, partition_folders
+from blotterlake.sources.folders import parse_partition, partition_folders, remove_folder
 from blotterlake.sources.scratch import new_folder
 
 PartitionFilter = Callable[[dict[str, str | None]], bool]
 
+# The first partition column of every version: the write that made the rows. The view leaves it out.
+WRITE = "write"
+
 _LOCK_VIEW = "run_in_progress"
-_LAYOUT_PROPERTY = "blotterlake.layout"
+
+# The folders that this application has written. They are the only ones that it ever deletes.
+_own_folders: set[str] = set()
 
 # Spark would take a dollar sign for the start of a variable, even inside a literal.
 _SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
@@ -43,13 +51,11 @@ class Staged:
 
 
 @dataclass(frozen=True)
-class Table:
-    """An external catalog table whose writes go to new folders under ``folder``."""
+class CatalogTable:
+    """Any table or view of the catalog, for reading."""
 
     spark: SparkSession
     name: str
-    folder: str
-    partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether the catalog has a table of this name."""
@@ -63,16 +69,36 @@ class Table:
         """The table's rows under a fixed schema, or no rows if nothing was ever published."""
         return with_schema(self.read() if self.exists() else self.spark.range(0).drop("id"), schema)
 
+
+@dataclass(frozen=True)
+class Table(CatalogTable):
+    """A table whose writes go to new folders under ``folder``, and take effect with one catalog statement."""
+
+    folder: str
+    partition_by: Sequence[str] = ()
+
+    def read_version(self) -> DataFrame:
+        """The current version itself: the rows with their ``write``, and with Spark's ``_metadata`` of their file."""
+        return self.spark.table(self._version_name(self._version()))
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that these rows fall into. No other folder is read."""
-        partition = F.to_json(F.struct(*self.partition_by))
-        touched = rows.select(*self.partition_by).distinct().select(partition).collect()
+        """The stored rows of the partitions that these rows fall into, by the columns that they have."""
+        columns = [column for column in self.partition_by if column in rows.columns]
+        partition = F.to_json(F.struct(*columns))
+        touched = rows.select(*columns).distinct().select(partition).collect()
         return self.read().where(partition.isin([values for (values,) in touched]))
 
     def partition_values(self, column: str) -> set[str | None]:
         """The values of a partition column, as text, from the catalog alone."""
-        position = list(self.partition_by).index(column)
-        return {partition[position] for partition in self._partitions()} if self.exists() else set()
+        return {self._values(path)[column] for path in self._partition_paths(self._version())}
+
+    def location(self) -> str:
+        """The folder of the latest write. After an ``overwrite`` it holds every row once, and nothing else."""
+        return self._described(self._version_name(self._version()))["Location"]
+
+    def stored_layout(self) -> list[str]:
+        """The columns that the stored table is partitioned by."""
+        return self._layout(self._version())
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and return the table as read back."""
@@ -83,114 +109,175 @@ class Table:
         """Write the rows and publish them in place of the ``superseded`` partitions."""
         self.publish(self.stage(rows), superseded)
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write the rows where no reader of the table sees them yet."""
-        if self.exists():
-            self._check_layout()
-        folder = f"{self.folder}/write={uuid.uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=list(self.partition_by))
+    def stage(self, rows: DataFrame, file_rows: int | None = None) -> Staged:
+        """Write the rows where no reader of the table sees them yet, with at most ``file_rows`` in a file."""
+        if (version := self._version()) and (stored := self._layout(version)) != list(self.partition_by):
+            layouts = (f"({', '.join(columns)})" for columns in (stored, self.partition_by))
+            raise ValueError(f"{self.name} is partitioned by {', not by '.join(layouts)}.")
+        folder = f"{self.folder}/{WRITE}={uuid.uuid4().hex}"
+        limits = {"maxRecordsPerFile": file_rows} if file_rows else {}
+        rows.write.options(**limits).parquet(folder, partitionBy=list(self.partition_by))
+        _own_folders.add(folder)
         return Staged(folder, rows.schema)
 
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """Staged rows as they were written, for checking them before they are published."""
+        return self.spark.read.schema(staged.schema).parquet(staged.folder)
+
     def publish(self, staged: Staged, superseded: PartitionFilter) -> None:
         """Make staged rows part of the table, creating it or adding columns as needed.
 
         A staged partition takes the place of a stored one with the same values. Other stored
         partitions go if they are ``superseded``. Columns that the staged rows lack read as null.
-        Readers may see some partitions switched before others; publishing again completes a
-        publication that was cut short.
+        The version that is replaced stays in the catalog until the next call, for running readers.
         """
-        if self.exists():
-            self._add_columns(staged.schema)
-            stored = self._partitions()
-            if not self.partition_by:
-                self._alter(f"SET LOCATION {_literal(staged.folder)}")
-        else:
-            self._create(staged)
-            stored = set()
-        if self.partition_by:
-            self._switch_partitions(staged, stored, superseded)
+        version = self._version()
+        fields = self._widened_fields(staged.schema) if version else staged.schema.fields
+        new = partition_folders(self.spark, staged.folder, self.partition_by)
+        kept = [
+            f"{self.folder}/{path}"
+            for path in self._partition_paths(version)
+            if parse_partition(path, len(self.partition_by)) not in new and not superseded(self._values(path))
+        ]
+        if version > 1:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(version - 1)}")
+        self._register(version + 1, fields, staged.folder, [*kept, *new.values()])
+        query = f"SELECT {', '.join(quoted(field.name) for field in fields)} FROM {self._version_name(version + 1)}"
+        self.spark.sql(f"{'ALTER' if version else 'CREATE'} VIEW {self.name} AS {query}")
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or failed writes that hold no current row. List them between runs only."""
-        files = self.read().inputFiles()
-        in_use = {path.rpartition("/write=")[2].partition("/")[0] for path in files}
-        writes = partition_folders(self.spark, self.folder, ["write"])
-        return sorted(folder for (write,), folder in writes.items() if write not in in_use)
-
-    def _create(self, staged: Staged) -> None:
-        partitioning = f"PARTITIONED BY {self._layout()}" if self.partition_by else ""
-        location = self.folder if self.partition_by else staged.folder
-        columns = _declarations(staged.schema.fields)
+        in_use = {path.partition("/")[0] for path in self._partition_paths(self._version())}
+        writes = partition_folders(self.spark, self.folder, [WRITE]).values()
+        return sorted(folder for folder in writes if folder.rpartition("/")[2] not in in_use)
+
+    def remove_own_superseded_folders(self) -> None:
+        """Delete those superseded folders that this application wrote. Readers of earlier versions then fail."""
+        superseded = {f"{self.folder}/{folder.rpartition('/')[2]}" for folder in self.superseded_folders()}
+        for folder in superseded & _own_folders:
+            remove_folder(self.spark, folder)
+
+    def _version(self) -> int:
+        """The number of the current version, or 0 if there is none yet."""
+        if not self.exists():
+            return 0
+        found = re.search(r"__v(\d+)$", self._described(self.name).get("View Text", ""))
+        if not found:
+            raise ValueError(f"{self.name} was made by another tool; name its table format to write to it.")
+        return int(found[1])
+
+    def _version_name(self, version: int) -> str:
+        return f"{self.name}__v{version}"
+
+    def _described(self, name: str) -> dict[str, str]:
+        return {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+
+    def _layout(self, version: int) -> list[str]:
+        lines = [row.col_name for row in self.spark.sql(f"DESCRIBE {self._version_name(version)}").collect()]
+        return lines[lines.index(WRITE, lines.index("# Partition Information")) + 1 :]
+
+    def _partition_paths(self, version: int) -> list[str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._version_name(version)}").collect() if version else []
+        return [row.partition for row in listed]
+
+    def _values(self, path: str) -> dict[str, str | None]:
+        columns = [WRITE, *self.partition_by]
+        return dict(zip(columns, parse_partition(path, len(columns))))
+
+    def _widened_fields(self, schema: StructType) -> list[StructField]:
+        fields = self.read().schema.fields
+        stored = {field.name.lower(): field.dataType.simpleString() for field in fields}
+        retyped = [f.name for f in schema if stored.get(f.name.lower()) not in (None, f.dataType.simpleString())]
+        if retyped:
+            raise ValueError(f"Columns {retyped} differ in type from those of {self.name}.")
+        return [*fields, *(field for field in schema if field.name.lower() not in stored)]
+
+    def _register(self, version: int, fields: Sequence[StructField], location: str, folders: Sequence[str]) -> None:
+        """Enter a version and all its partitions in the catalog, in place of what a failed attempt has left."""
+        name = self._version_name(version)
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning}"
-            f" LOCATION {_literal(location)} TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = '{self._layout()}')"
+            f"CREATE TABLE {name} ({columns}, {WRITE} string) USING parquet"
+            f" PARTITIONED BY ({', '.join([WRITE, *self.partition_by])}) LOCATION {_literal(location)}"
         )
+        if folders:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(self._partition_clause, folders))}")
 
-    def _layout(self) -> str:
-        return f"({', '.join(self.partition_by)})"
+    def _partition_clause(self, folder: str) -> str:
+        pairs = (f"{column} = {_literal(value)}" for column, value in self._values(folder).items())
+        return f"PARTITION ({', '.join(pairs)}) LOCATION {_literal(folder)}"
 
-    def _check_layout(self) -> None:
-        stored = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_LAYOUT_PROPERTY)
-        if stored is None:
-            raise ValueError(f"{self.name} was made by another tool; writing to it here could hide or lose its rows.")
-        if stored != self._layout():
-            raise ValueError(f"{self.name} is partitioned by {stored}, not by {self._layout()}.")
 
-    def _add_columns(self, schema: StructType) -> None:
-        stored = {name.lower(): data_type for name, data_type in self.read().dtypes}
-        retyped = [f.name for f in schema if stored.get(f.name.lower()) not in (None, f.dataType.simpleString())]
-        if retyped:
-            raise ValueError(f"Columns {retyped} differ in type from those of {self.name}.")
-        added = [field for field in schema if field.name.lower() not in stored]
-        if added:
-            self._alter(f"ADD COLUMNS ({_declarations(added)})")
-
-    def _switch_partitions(self, staged: Staged, stored: set[Partition], superseded: PartitionFilter) -> None:
-        folders = partition_folders(self.spark, staged.folder, self.partition_by)
-        added = [f"{self._spec(p)} LOCATION {_literal(folder)}" for p, folder in folders.items() if p not in stored]
-        if added:
-            self._alter("ADD " + " ".join(added))
-        for partition in stored & folders.keys():
-            self._alter(f"{self._spec(partition)} SET LOCATION {_literal(folders[partition])}")
-        dropped = [self._spec(p) for p in stored - folders.keys() if superseded(dict(zip(self.partition_by, p)))]
-        if dropped:
-            self._alter("DROP " + ", ".join(dropped))
-
-    def _partitions(self) -> set[Partition]:
-        if not self.partition_by:
-            return set()
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {parse_partition(row.partition, len(self.partition_by)) for row in listed}
-
-    def _spec(self, partition: Partition) -> str:
-        pairs = (f"{column} = {_literal(value)}" for column, value in zip(self.partition_by, partition))
-        return f"PARTITION ({', '.join(pairs)})"
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+@dataclass(frozen=True)
+class PlainTable(CatalogTable):
+    """An ordinary unpartitioned table of a given format, which every change rewrites under its own name.
+
+    The new rows are saved as a table of their own, which then takes over the name. The old table is not
+    dropped, but stays as ``<name>__replaced_<id>``.
+    """
+
+    table_format: str
+
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace all rows and columns, and return the table as read back."""
+        write = uuid.uuid4().hex[:12]
+        rows.write.format(self.table_format).saveAsTable(f"{self.name}__incoming_{write}")
+        try:
+            if self.exists():
+                self._rename("", "__outgoing")
+            self._rename(f"__incoming_{write}", "")
+        finally:
+            self.settle()
+        return self.read()
+
+    def settle(self) -> None:
+        """Finish an exchange of names, or undo it if it was cut short before the new table had the name."""
+        if self.spark.catalog.tableExists(f"{self.name}__outgoing"):
+            self._rename("__outgoing", f"__replaced_{uuid.uuid4().hex[:12]}" if self.exists() else "")
+
+    def _rename(self, old_suffix: str, new_suffix: str) -> None:
+        within_catalog = ".".join(self.name.split(".")[-2:])
+        self.spark.sql(f"ALTER TABLE {self.name}{old_suffix} RENAME TO {within_catalog}{new_suffix}")
 
 
 @dataclass(frozen=True)
 class Namespace:
-    """A catalog namespace and the folder that holds its tables."""
+    """A catalog namespace, named ``schema`` or ``catalog.schema``, and the folder that holds its tables.
+
+    With a ``table_format``, its bronze, lookups and silver are plain tables of that format.
+    """
 
     spark: SparkSession
     name: str
     folder: str
+    table_format: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str | None = None, folder: str | None = None) -> "Namespace":
+    def open(cls, spark: SparkSession, name: str | None = None, table_format: str | None = None) -> "Namespace":
         """Use a namespace, creating it if needed. Without a name, make a new one in scratch space."""
-        if name is None:
-            name, folder = f"blotterlake_{uuid.uuid4().hex}", folder or new_folder(spark, "tables")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}" + (f" LOCATION {_literal(folder)}" if folder else ""))
+        location = "" if name else f" LOCATION {_literal(new_folder(spark, 'tables'))}"
+        name = name or f"blotterlake_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}{location}")
         described = dict(spark.sql(f"DESCRIBE NAMESPACE {name}").collect())
-        return cls(spark, name, described["Location"])
+        return cls(spark, name, described["Location"], table_format)
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """A table of this namespace, which need not exist yet. A name with a dot is taken as it is."""
         return Table(self.spark, name if "." in name else f"{self.name}.{name}", f"{self.folder}/{name}", partition_by)
 
+    def stored_table(self, name: str) -> Table:
+        """An existing table of this namespace, partitioned as it is."""
+        return self.table(name, self.table(name).stored_layout())
+
+    def layer(self, name: str) -> Table | PlainTable:
+        """A table of the monthly job, in the namespace's table format if it has one."""
+        if not self.table_format:
+            return self.table(name)
+        table = PlainTable(self.spark, self.table(name).name, self.table_format)
+        table.settle()
+        return table
+
     @contextmanager
     def exclusive_run(self) -> Iterator[None]:
         """Hold the namespace for one run. The lock is a view, which the catalog creates only once."""
@@ -213,7 +300,3 @@ class Namespace:
 
 def _literal(text: str | None) -> str:
     return "NULL" if text is None else f"'{text.translate(_SQL_ESCAPES)}'"
-
-
-def _declarations(fields: Sequence[StructField]) -> str:
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotterlake.functions.names import YEAR_COLUMN
-from blotterlake.sources.tables import Namespace, Staged, Table
+from blotterlake.operators.frames import union_by_name
+from blotterlake.sources.tables import Namespace, PlainTable, Staged, Table
 
 YEAR_KEY = "year_key"
 
@@ -43,12 +44,12 @@ class YearTable(Table):
         table = namespace.table(name)
         return cls(table.spark, table.name, table.folder, (YEAR_KEY, *load))
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, file_rows: int | None = None) -> Staged:
         """Write the rows, by year and load, where no reader of the table sees them yet."""
-        return super().stage(with_year_key(rows))
+        return super().stage(with_year_key(rows), file_rows)
 
     def is_loaded(self) -> bool:
-        """Whether the table holds any row, which one whose first load was cut short does not."""
+        """Whether the table holds any row."""
         return bool(self.partition_values(YEAR_KEY))
 
     def loaded_years(self) -> set[int]:
@@ -70,3 +71,36 @@ class YearTable(Table):
     def replace_file(self, rows: DataFrame, file_year: int) -> None:
         """Replace every row that came from that year's file, whatever its ``ano``."""
         self.replace(rows, lambda partition: partition["file_year"] == str(file_year))
+
+
+@dataclass(frozen=True)
+class PlainYearTable(PlainTable):
+    """A plain table that is loaded like a ``YearTable``. Having no partitions, it is rewritten for every year.
+
+    An ``ano`` that another writer stored as a number is text from the first change on.
+    """
+
+    def loaded_years(self) -> set[int]:
+        """The years that some row's ``ano`` spells exactly."""
+        return set(year_keys(with_year_as_text(self.read()))) - {OTHER_YEARS} if self.exists() else set()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are, since they can only be written together with the old ones."""
+        return rows
+
+    def publish_year(self, staged: DataFrame, year: int) -> None:
+        """Delete the rows whose ``ano`` is exactly that year, and add all staged rows, whatever theirs."""
+        is_other_year = ~F.col(YEAR_COLUMN).eqNullSafe(str(year))
+        others = [with_year_as_text(self.read()).where(is_other_year)] if self.exists() else []
+        self.overwrite(union_by_name([staged, *others]))
+
+
+def with_year_as_text(rows: DataFrame) -> DataFrame:
+    """The rows with ``ano`` as text, whatever it was stored as."""
+    return rows.withColumn(YEAR_COLUMN, F.col(YEAR_COLUMN).cast("string"))
+
+
+def year_layer(namespace: Namespace, name: str, load: Sequence[str] = LOAD_COLUMNS) -> YearTable | PlainYearTable:
+    """The monthly job's bronze or silver table, in the namespace's table format if it has one."""
+    table = namespace.layer(name)
+    return PlainYearTable(**vars(table)) if isinstance(table, PlainTable) else YearTable.named(namespace, name, load)

@@ -45,7 +45,7 @@ def data_dir(tmp_path):
 def writes_by_year(table: Table) -> list[str]:
     """The write that the table's rows of each year come from, in the order of the years."""
     write = F.regexp_extract("_metadata.file_path", r"write=\w+", 0)
-    return [name for _, name in tuples_of(table.read().select("ano", write).distinct())]
+    return [name for _, name in tuples_of(table.read_version().select("ano", write).distinct())]
 
 
 def test_new_columns_are_typed_by_their_upper_case_names(spark, data_dir):
@@ -111,6 +111,15 @@ def test_month_folders_can_be_written_twice_and_read_singly(spark, namespace, co
     assert "PartitionFilters" in plan_of(one_month) and "PushedFilters" not in plan_of(one_month)
 
 
+def test_the_month_folders_hold_each_row_once_whatever_its_year_says(spark, namespace, config, tmp_path):
+    years = sorted(["2023", "2023.0", "9" * 300, "é" * 200, "__HIVE_DEFAULT_PARTITION__", "a\x00/b"])
+    data_dir = land(tmp_path, occurrences=[occurrence(n, ano_bo=year) for n, year in enumerate(years)])
+    silver_year_month_folders(spark, data_dir, config)
+    assert tuples_of(silver_year_month_folders(spark, data_dir, config), "ano", "row_count") == [(y, 1) for y in years]
+    folders = spark.read.parquet(namespace.table("silver_occurrences_by_month").location())
+    assert tuples_of(folders, "row_id", "mes") == [(n, 1) for n in range(len(years))]
+
+
 def test_a_lost_row_is_noticed(spark, data_dir):
     bronze = landed_bronze(spark, data_dir)
     with pytest.raises(ReconciliationError, match="2023: -1"):

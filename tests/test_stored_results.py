@@ -24,6 +24,6 @@ def test_a_second_run_leaves_the_table_as_the_first_did(spark, namespace, config
 
 def test_a_citys_lookup_lies_in_one_file_in_date_order(spark, namespace, config, odd_dir):
     JOBS["series_anchor_wide"](spark, odd_dir, config)
-    stored = namespace.table(TABLES["series_anchor_wide"]).read()
+    stored = namespace.table(TABLES["series_anchor_wide"]).read_version()
     placed = stored.select("cidade", "_metadata.file_name", F.expr("unix_date(data) - _metadata.row_index AS offset"))
     assert all(len(places) == 1 for places in grouped(rows_of(placed.distinct()), "cidade").values())

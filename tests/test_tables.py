@@ -1,14 +1,35 @@
 """Stored tables: writes that fail, columns that change, partitions and locks."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from itertools import count
+
 import pytest
+from pyspark.sql import functions as F
 
 from blotterlake.operators.frames import local_frame
-from blotterlake.sources.tables import RunInProgress
+from blotterlake.plans.silver.updates import merge_reports
+from blotterlake.sources.tables import Namespace, RunInProgress, Table
 from blotterlake.sources.year_table import YearTable
 from tests.compare import plan_of, tuples_of
 from tests.landing import FAILURE, failing
 
 
+@contextmanager
+def failing_at(spark, monkeypatch, number: int) -> Iterator[None]:
+    """Lose the catalog at its change of that number, counted from 0, as if the run were killed there."""
+    run, numbers = spark.sql, count()
+
+    def sql(statement: str):
+        if statement.startswith(("CREATE", "ALTER", "DROP")) and next(numbers) >= number:
+            raise OSError(FAILURE)
+        return run(statement)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", sql)
+        yield
+
+
 @pytest.fixture(params=[(), ("part",)], ids=["whole", "partitioned"])
 def table(request, spark, namespace):
     stored = namespace.table("things", partition_by=request.param)
@@ -22,6 +43,58 @@ def test_a_failed_overwrite_leaves_the_old_rows_and_columns(table):
     assert tuples_of(table.read()) == [("a", "x"), ("b", "y")]
 
 
+LOADED = "id int, ano string, file_year int, delivery int"
+
+# Each change adds a column, replaces some partitions, and adds and drops others.
+CHANGES = {
+    "overwrite": lambda table, rows: table.overwrite(rows),
+    "refresh": lambda table, rows: table.replace_year(rows, 2023),
+    "reload": lambda table, rows: table.replace_file(rows, 2023),
+    "merge": lambda table, rows: merge_reports(table, rows.drop("action")),
+}
+
+
+@pytest.mark.parametrize("change", CHANGES)
+def test_readers_see_the_old_rows_or_the_new_whichever_statement_fails(spark, namespace, monkeypatch, change):
+    def reports(rows):
+        loaded = local_frame(spark, rows, LOADED)
+        return loaded.selectExpr("*", "1 AS num_bo", "'A' AS nome_delegacia", "'kept' AS action")
+
+    table, prepared = YearTable.named(namespace, "years"), []
+    for _ in range(2):
+        old = tuples_of(table.overwrite(reports([(1, "2022", 2022, 1), (2, "2023", 2023, 1), (3, "2023", 2023, 2)])))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "publish", lambda *arguments: prepared.extend(arguments))
+        CHANGES[change](table, reports([(4, "2023", 2023, 2), (5, "2021", 2023, 2)]).withColumn("added", F.lit(1)))
+
+    for failing_statement in count():
+        with suppress(OSError), failing_at(spark, monkeypatch, failing_statement):
+            Table.publish(*prepared)
+            break
+        assert tuples_of(spark.table(table.name)) == old
+    assert failing_statement > 2
+    assert tuples_of(spark.table(table.name), "id", "added") == [(1, None)] * (change != "overwrite") + [(4, 1), (5, 1)]
+
+
+def test_a_plain_table_loses_no_row_whichever_statement_fails(spark, namespace, monkeypatch):
+    plain = Namespace.open(spark, namespace.name, "orc")
+    spark.range(1).write.format("orc").saveAsTable(f"{plain.name}.numbers")
+    for failing_statement in count():
+        with suppress(OSError), failing_at(spark, monkeypatch, failing_statement):
+            plain.layer("numbers").overwrite(spark.range(5, 7))
+            break
+        assert tuples_of(plain.layer("numbers").read()) in ([(0,)], [(5,), (6,)])
+    assert failing_statement > 2 and tuples_of(plain.layer("numbers").read()) == [(5,), (6,)]
+
+
+def test_the_number_of_statements_does_not_grow_with_the_partitions(spark, namespace, monkeypatch):
+    table = namespace.table("many", partition_by=["part"])
+    for _ in range(2):
+        with failing_at(spark, monkeypatch, 5):
+            table.overwrite(spark.range(20, numPartitions=1).withColumn("part", F.col("id")))
+    assert table.read().count() == 20
+
+
 def test_a_table_can_be_rewritten_from_itself_with_other_columns(table):
     rewritten = table.overwrite(table.read().where("part = 'x'").selectExpr("part", "upper(name) AS added"))
     assert tuples_of(rewritten, "name", "part", "added") == [(None, "x", "A")]
