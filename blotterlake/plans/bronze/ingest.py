@@ -11,16 +11,20 @@ from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.names import rename_year_header
 from blotterlake.operators.frames import local_frame
 from blotterlake.session import side_by_side
-from blotterlake.sources.extracts import Delivery, landed_bronze, landed_delivery
-from blotterlake.sources.landed import ADDED_COLUMNS, SOURCE_COLUMNS, extract_schema
+from blotterlake.sources.extracts import Delivery, UnreadableYear, landed_bronze, landed_delivery
+from blotterlake.sources.landed import ADDED_COLUMNS, SOURCE_COLUMNS, extract_schema, read_landed
 from blotterlake.sources.scratch import checkpointed
-from blotterlake.sources.tables import Namespace, Staged
-from blotterlake.sources.year_table import YearTable
+from blotterlake.sources.tables import CatalogTable, Namespace, Staged
+from blotterlake.sources.workbooks import workbook_delivery
+from blotterlake.sources.year_table import PlainYearTable, YearTable, year_layer
 
 log = logging.getLogger(__name__)
 
 BRONZE_SCHEMA = extract_schema(rename_year_header(SOURCE_COLUMNS))
 WIDENED_BRONZE_SCHEMA = "delivery int, " + extract_schema(rename_year_header(SOURCE_COLUMNS + ADDED_COLUMNS))
+_WORKBOOK_SCHEMA = "workbook_id bigint, sheet_no int, row_no int, file_year int, " + ", ".join(
+    f"{name} string" for name in rename_year_header([*SOURCE_COLUMNS, "descr_subtipolocal", "flagrante"])
+)
 
 
 class Action(StrEnum):
@@ -51,11 +55,12 @@ def action_for(year: int, listed: Collection[int], loaded: Collection[int], conf
     return Action.RELOAD if year == config.current_year else Action.SKIP
 
 
-def ingest(bronze: YearTable, delivery: Delivery, config: JobConfig) -> list[int]:
+def ingest(bronze: YearTable | PlainYearTable, delivery: Delivery, config: JobConfig) -> list[int]:
     """Load the files that are due, in ascending order, and return their years.
 
     The files are written side by side but published in order, because a file can bring rows of a later
-    year, which then counts as loaded. A failed write raises, with all earlier years in place.
+    year, which then counts as loaded. A failed write raises, with all earlier years in place. A year
+    whose download has failed is passed over, and keeps the rows that it has.
     """
     listed = delivery.years | delivery.earlier_years
 
@@ -63,13 +68,15 @@ def ingest(bronze: YearTable, delivery: Delivery, config: JobConfig) -> list[int
         loaded = bronze.loaded_years()
         return sorted(y for y in years if action_for(y, listed, loaded, config) in (Action.LOAD, Action.RELOAD))
 
-    def stage(year: int) -> Staged:
+    def stage(year: int) -> Staged | DataFrame:
         return bronze.stage(delivery.read(year).withColumn("delivery", F.lit(delivery.number)))
 
     published = []
     with side_by_side(bronze.spark, stage, due(delivery.years)) as writes:
         for year, write in writes.items():
-            if due([year]):
+            if isinstance(write.exception(), UnreadableYear):
+                log.warning("The year %d is skipped: %s", year, write.exception())
+            elif due([year]):
                 bronze.publish_year(write.result(), year)
                 published.append(year)
             else:
@@ -78,6 +85,17 @@ def ingest(bronze: YearTable, delivery: Delivery, config: JobConfig) -> list[int
     return published
 
 
+def update_bronze(namespace: Namespace, delivery: Delivery, config: JobConfig) -> CatalogTable:
+    """Ingest a download into the namespace's bronze table. What it reports as left out goes to ``<table>_left_out``."""
+    bronze = year_layer(namespace, config.bronze_table)
+    years = ingest(bronze, delivery, config)
+    if delivery.left_out:
+        report = namespace.layer(f"{config.bronze_table}_left_out")
+        if reasons := dict(report.overwrite(delivery.left_out(years)).groupBy("reason").count().collect()):
+            log.warning("Files and sheets were left out, as %s lists: %s", report.name, reasons)
+    return bronze
+
+
 def plan_ingestion(offered: DataFrame, stored: DataFrame, config: JobConfig) -> DataFrame:
     """One row per offered file: its size, its rows of other years, what bronze holds and the action."""
     states_own_year = F.col("ano") == F.col("file_year").cast("string")
@@ -103,6 +121,15 @@ def bronze_first_load(spark: SparkSession, data_dir: str, config: JobConfig = DE
     return bronze.read_as(BRONZE_SCHEMA)
 
 
+def bronze_workbook_load(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
+    """Ingest the yearly files from Excel workbooks, and return bronze with the workbook, sheet and row of each row.
+
+    Every data sheet is read. Files and sheets that are not loaded are listed in ``<bronze table>_left_out``.
+    """
+    delivery = workbook_delivery(read_landed(spark, data_dir, "workbooks"), 1)
+    return update_bronze(Namespace.open(spark, config.namespace), delivery, config).read_as(_WORKBOOK_SCHEMA)
+
+
 def bronze_monthly_refresh(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Ingest two monthly downloads in turn: closed years are skipped, the open one is replaced.
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
-from blotterlake.plans.bronze.ingest import ingest
+from blotterlake.plans.bronze.ingest import update_bronze
 from blotterlake.plans.indicators.lookups import INDICATOR_SCHEMA, INDICATORS, landed_downloads, store_lookups
 from blotterlake.plans.silver.rebuild import rebuild_silver, silver_schema
 from blotterlake.sources.extracts import Delivery, landed_delivery
 from blotterlake.sources.landed import ADDED_COLUMNS, SOURCE_COLUMNS
 from blotterlake.sources.tables import Namespace
-from blotterlake.sources.year_table import YearTable
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +27,7 @@ def run_month(namespace: Namespace, delivery: Delivery, downloads: DataFrame, co
         RunInProgress: If another run is working in the namespace.
     """
     with namespace.exclusive_run():
-        bronze = YearTable.named(namespace, config.bronze_table)
-        ingest(bronze, delivery, config)
+        bronze = update_bronze(namespace, delivery, config)
         store_lookups(namespace, downloads)
         if bronze.exists():
             log.info("Rebuilt %s", rebuild_silver(namespace, config).name)

@@ -47,6 +47,7 @@ def extract_schema(text_columns: Iterable[str]) -> str:
 SCHEMAS = {
     "occurrences": extract_schema(SOURCE_COLUMNS),
     "occurrences_reissue": extract_schema(REISSUE_COLUMNS),
+    "workbooks": "workbook_id bigint, path string, file_year int, content binary",
     "archive_files": "file_name string, file_year int, header_cells array<string>",
     "archive_lines": "line_id bigint, file_name string, line_text string",
     "series_catalog": "serie string, codigo bigint, posicao int",

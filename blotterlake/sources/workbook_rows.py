@@ -4,68 +4,103 @@ A zip file cannot be split, so this is the one step that a single task does for
 format bounds that work: a sheet has at most 1,048,576 rows.
 """
 
+import io
 import posixpath
 import re
 import sys
+import zlib
 from collections.abc import Iterator
 from datetime import date
+from itertools import islice
 from xml.etree import ElementTree
-from zipfile import ZipFile
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Tasks get this module's functions with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The format's built-in number formats that show a date or a time.
-_DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(45, 48)])
+# The format's built-in number formats that show a date, and those that show a time of day.
+_DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 22])
+_TIME_FORMAT_IDS = frozenset([18, 19, 20, 21, 22, 45, 46, 47])
 
 # A cell of type "s", up to its value, which is a position in the workbook's list of shared texts.
-_SHARED_CELL = re.compile(rb"""(<(?:\w+:)?c\s[^>]*?\bt=["']s["'][^>]*>\s*)<(?:\w+:)?v>(\d+)<[^>]*>""")
+_SHARED_CELL = re.compile(
+    rb"""(<(?:\w+:)?c\s[^>]*?\bt=["']s["'][^>]*>\s*(?:<(?:\w+:)?f\b[^>]*>(?:[^<]*</(?:\w+:)?f>)?\s*)?)"""
+    rb"<(?:\w+:)?v>(\d+)<[^>]*>"
+)
+_ROW_NUMBER = re.compile(rb"""[^>]*\sr=["'](\d+)""")
 
 _BLOCK_BYTES = 256 << 10
+_BLOCK_ROWS = 1_000
+
+# What a file that is no complete workbook makes the steps here raise.
+_DAMAGE = (BadZipFile, EOFError, LookupError, ElementTree.ParseError, ValueError, zlib.error)
+
+_RECORDS = pa.schema(
+    {
+        "workbook_id": pa.int64(),
+        "sheet_no": pa.int32(),
+        "row_no": pa.int32(),
+        "xml": pa.string(),
+        "date_styles": pa.list_(pa.int32()),
+        "time_styles": pa.list_(pa.int32()),
+        "epoch": pa.date32(),
+    }
+)
 
 
 def unzip_rows(files: DataFrame) -> DataFrame:
-    """The rows of the first sheet of workbooks given as a bigint ``book`` and its binary ``content``.
+    """The rows of all sheets of workbooks given as a bigint ``workbook_id`` and its binary ``content``.
 
-    Each ``row`` has all that is needed to read it: its ``xml``, with shared texts put in place, and the
-    ``date_styles`` in which its workbook shows numbers as days since an ``epoch``.
+    Sheets count from 1 in the order of their tabs. Each has its rows from 1 to its last, absent ones included.
+    A row has all that is needed to read it: its ``xml``, with shared texts put in place, and the ``date_styles``
+    and ``time_styles`` in which its workbook shows numbers as days since an ``epoch``. A workbook that turns
+    out to be damaged ends with a record without a ``sheet_no``.
     """
-    schema = "book bigint, row int, xml string, date_styles array<int>, epoch date"
-    return files.select("book", "content").mapInArrow(_unzip, schema)
+    return files.select("workbook_id", "content").mapInArrow(_unzip, from_arrow_schema(_RECORDS))
 
 
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for book, content in zip(batch["book"], batch["content"]):
-            with ZipFile(pa.BufferReader(content.as_buffer())) as archive:
-                yield from _sheet_rows(book, archive)
+        for workbook_id, content in zip(batch["workbook_id"].to_pylist(), batch["content"]):
+            try:
+                with ZipFile(io.BytesIO(content.as_py())) as archive:
+                    yield from _workbook_rows(workbook_id, archive)
+            except _DAMAGE:
+                yield pa.RecordBatch.from_pylist([{"workbook_id": workbook_id}], _RECORDS)
 
 
-def _sheet_rows(book: pa.Scalar, archive: ZipFile) -> Iterator[pa.RecordBatch]:
+def _workbook_rows(workbook_id: int, archive: ZipFile) -> Iterator[pa.RecordBatch]:
     workbook, members = ElementTree.fromstring(archive.read("xl/workbook.xml")), _members(archive)
-    first_sheet = next(value for name, value in workbook.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
+    tabs = [link for tab in workbook.findall("{*}sheets/*") for name, link in tab.items() if name.endswith("}id")]
     from_1904 = any(item.get("date1904") in ("1", "true") for item in workbook.findall("{*}workbookPr"))
-    date_styles = _date_styles(archive.read(members["styles"])) if "styles" in members else []
+    common = {"workbook_id": workbook_id, "epoch": date(1904, 1, 1) if from_1904 else date(1899, 12, 30)}
+    common |= _moment_styles(archive.read(members["styles"]) if "styles" in members else b"<styleSheet/>")
     text_blocks = _elements(archive, members["sharedStrings"], "si") if "sharedStrings" in members else []
     texts = [text for block in text_blocks for text in block]
 
-    first_row = 0
-    for rows in _elements(archive, members[first_sheet], "row"):
-        whole_rows = [_SHARED_CELL.sub(lambda cell: cell[1] + texts[int(cell[2])], row) for row in rows]
-        yield pa.record_batch(
-            {
-                "book": pa.repeat(book, len(rows)),
-                "row": pa.array(range(first_row, first_row + len(rows)), pa.int32()),
-                "xml": pa.array(whole_rows, pa.string()),
-                "date_styles": pa.repeat(pa.scalar(date_styles, pa.list_(pa.int32())), len(rows)),
-                "epoch": pa.repeat(date(1904, 1, 1) if from_1904 else date(1899, 12, 30), len(rows)),
-            }
-        )
-        first_row += len(rows)
+    for sheet_no, tab in enumerate(tabs, start=1):
+        rows = enumerate(_sheet_rows(archive, members[tab], texts), start=1)
+        while block := list(islice(rows, _BLOCK_ROWS)):
+            records = [common | {"sheet_no": sheet_no, "row_no": row_no, "xml": xml} for row_no, xml in block]
+            yield pa.RecordBatch.from_pylist(records, _RECORDS)
+
+
+def _sheet_rows(archive: ZipFile, member: str, texts: list[bytes]) -> Iterator[bytes]:
+    last_row = 0
+    for rows in _elements(archive, member, "row"):
+        # No XML holds a zero byte, so a whole block's shared texts can be put in place at once.
+        pieces = _SHARED_CELL.split(b"\0".join(rows))
+        pieces[2::3] = map(texts.__getitem__, map(int, pieces[2::3]))
+        for row in b"".join(pieces).split(b"\0"):
+            numbered = _ROW_NUMBER.match(row)
+            absent = max(int(numbered[1]) - last_row - 1, 0) if numbered else 0
+            yield from [b"<row/>"] * absent + [row]
+            last_row += absent + 1
 
 
 def _members(archive: ZipFile) -> dict[str, str]:
@@ -90,11 +125,18 @@ def _elements(archive: ZipFile, member: str, name: str) -> Iterator[list[bytes]]
                 pending = pending[found[-1].end() :]
 
 
-def _date_styles(style_sheet: bytes) -> list[int]:
-    """The cell styles whose number format has a date or time letter outside of its literal text."""
-    styles, format_ids = ElementTree.fromstring(style_sheet), set(_DATE_FORMAT_IDS)
+def _moment_styles(style_sheet: bytes) -> dict[str, list[int]]:
+    """The cell styles that show a date and those that show a time, by their formats' letters outside literal text."""
+    styles, date_formats, time_formats = ElementTree.fromstring(style_sheet), {*_DATE_FORMAT_IDS}, {*_TIME_FORMAT_IDS}
     for custom in styles.findall("{*}numFmts/{*}numFmt"):
-        if re.search("[dmyhs]", re.sub(r'"[^"]*"|\[[^]]*]|[\\_*].', "", custom.get("formatCode").lower())):
-            format_ids.add(int(custom.get("numFmtId")))
-    cell_styles = styles.findall("{*}cellXfs/{*}xf")
-    return [position for position, style in enumerate(cell_styles) if int(style.get("numFmtId", 0)) in format_ids]
+        letters = set(re.sub(r'"[^"]*"|\[[^]]*]|[\\_*].', "", custom.get("formatCode", "").lower()))
+        # An "m" is the minute beside an hour or a second, and otherwise the month.
+        if shows_time := letters & set("hs"):
+            time_formats.add(int(custom.attrib["numFmtId"]))
+        if letters & set("dy" if shows_time else "dmy"):
+            date_formats.add(int(custom.attrib["numFmtId"]))
+    formats = [int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/{*}xf")]
+    return {
+        "date_styles": [style for style, number in enumerate(formats) if number in date_formats],
+        "time_styles": [style for style, number in enumerate(formats) if number in time_formats],
+    }

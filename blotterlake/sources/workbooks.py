@@ -1,16 +1,18 @@
 """Yearly files as Excel workbooks, the form in which they are published.
 
 Only unzipping needs Python. Spark spreads the rows over the cluster, parses them, turns their cells
-into text, and joins them with the layout of their workbook's columns.
+into text, and joins them with the layout of their sheet's columns.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotterlake.operators.frames import once
+from blotterlake.operators.frames import local_frame, once, union_by_name
 from blotterlake.operators.lookup import Lookup
-from blotterlake.sources.extracts import Delivery, file_years, raw_file_to_bronze
-from blotterlake.sources.scratch import written
+from blotterlake.sources.extracts import Delivery, UnreadableYear, file_years, raw_file_to_bronze
+from blotterlake.sources.scratch import checkpointed, written
 from blotterlake.sources.workbook_rows import unzip_rows
 
 # A text is plain, or cut into runs of different formatting. A cell has an address, a type and a style,
@@ -19,85 +21,115 @@ _TEXT = "struct<t: string, r: array<struct<t: string>>>"
 _ROW = f"struct<c: array<struct<_r: string, _t: string, _s: int, v: string, si: {_TEXT}, is: {_TEXT}>>>"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "mode": "FAILFAST"}
 
+_SHEET = ["workbook_id", "sheet_no"]
+
+# A sheet holds data if its first row has this header, in any letter case.
+_KEY_HEADER = "num_bo"
+
+_DAY_SECONDS = 86_400
+
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xlsx`` files in or below a folder that have a year in their name, which is their ``file_year``."""
+    """The ``.xlsx`` files in or below a folder. The year in a file's name, if it has one, is its ``file_year``."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     # As the year comes from the file's metadata, a filter on it skips other files without opening them.
     year = F.regexp_extract(F.url_decode("_metadata.file_name"), r"(?<!\d)\d{4}(?!\d)", 0).try_cast("int")
-    return files.select("path", "content", year.alias("file_year")).dropna(subset="file_year")
+    return files.select(F.xxhash64("path").alias("workbook_id"), "path", year.alias("file_year"), "content")
 
 
 def workbook_delivery(files: DataFrame, number: int) -> Delivery:
-    """Workbooks with their ``path``, ``content`` and ``file_year`` as a download. A year may have many."""
+    """Workbooks with ``workbook_id``, ``path``, ``file_year`` and ``content`` as a download. A year may have many.
+
+    Its ``left_out`` lists every file and sheet that was not loaded, with the ``reason``: ``no_year``,
+    ``year_not_loaded``, ``unreadable`` or ``no_data_header``.
+    """
+    passed_over = [local_frame(files.sparkSession, [], "workbook_id bigint, sheet_no int, reason string")]
 
     def read_year(year: int) -> DataFrame:
-        return raw_file_to_bronze(read_workbooks(files.where(F.col("file_year") == year)), year)
+        rows, skipped = read_workbooks(files.where(F.col("file_year") == year))
+        passed_over.append(skipped)
+        if _KEY_HEADER not in map(str.lower, rows.columns):
+            raise UnreadableYear(f"No workbook of {year} has a readable data sheet.")
+        return raw_file_to_bronze(rows, year, number)
+
+    def left_out(loaded_years: Collection[int]) -> DataFrame:
+        listed, year = files.select("workbook_id", "path", "file_year"), F.col("file_year")
+        reason = F.when(year.isNull(), "no_year").when(~year.isin(list(loaded_years)), "year_not_loaded")
+        whole_files = listed.withColumn("reason", reason).dropna(subset="reason")
+        return union_by_name([listed.join(union_by_name(passed_over), "workbook_id"), whole_files])
 
-    return Delivery(number, file_years(files), read_year)
+    return Delivery(number, file_years(files.dropna(subset="file_year")), read_year, left_out=left_out)
 
 
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """The rows of each workbook's first sheet, every cell as text and empty cells as null.
+def read_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of all data sheets, every cell as text; and the other sheets and damaged files, with the ``reason``.
 
-    The first row that holds anything is the header, and workbooks unite by column name. Whole numbers
-    are plain digits, booleans ``True`` or ``False``, and error cells null. Moments are written
-    yyyy-MM-dd HH:mm:ss, but yyyy-MM-dd in a column that has only midnights, and times of day HH:mm:ss.
+    A sheet's rows run from the second to the last that holds a value, and have their ``workbook_id``, ``sheet_no``
+    and ``row_no``. Sheets unite by header, ignoring case; a column without a header, or with a repeated one, is
+    not data. A cell's text follows from its own value and style alone: whole numbers are plain digits, booleans
+    ``True`` or ``False``, dates yyyy-MM-dd, times of day HH:mm:ss, and dates that have or show a time both. Empty
+    and error cells are null.
     """
-    unzipped = unzip_rows(files.withColumn("book", F.xxhash64("path"))).hint("rebalance")
-    rows = written(_with_cells(unzipped)).where(F.size("cells") > 0)
-    layouts = Lookup(_layouts(rows), ["book"])
+    records = written(_with_cells(unzip_rows(files).hint("rebalance")))
+    sheets = checkpointed(_sheets(records))
+    layouts = Lookup(sheets.where("reason IS NULL").select(*_SHEET, "layout", "last_row"), _SHEET, weight="last_row")
     columns = layouts.frame.select(F.explode("layout")).groupBy("key").agg(F.min("value").alias("first")).collect()
     columns.sort(key=lambda column: column.first)
 
-    texts = F.transform(F.lit([column.key for column in columns]), _text_under).alias("texts")
-    body = layouts.join(rows, "inner", F.col("row") > F.col("header_row")).select(once(texts))
-    return body.select(*(F.col("texts")[n].alias(column.first.name) for n, column in enumerate(columns)))
-
-
-def _text_under(key: Column) -> Column:
-    """A row's text in the column of that lower-case name, wherever its workbook has that column."""
-    column = F.col("layout")[key]
-    cell = F.col("cells")[column["column"]]
-    return F.when(cell["is_moment"] & ~column["has_times"], F.substring(cell["text"], 1, 10)).otherwise(cell["text"])
+    keys = F.lit([column.key for column in columns]).cast("array<string>")
+    texts = F.transform(keys, lambda key: F.col("cells")[F.col("layout")[key]["column"]]).alias("texts")
+    body = layouts.join(records, "inner", F.expr("row_no BETWEEN 2 AND last_row")).select("*", once(texts))
+    cells = (F.col("texts")[position].alias(column.first.name) for position, column in enumerate(columns))
+    return body.select(*_SHEET, "row_no", *cells), sheets.dropna(subset="reason").select(*_SHEET, "reason")
 
 
-def _with_cells(rows: DataFrame) -> DataFrame:
-    """Each row's filled ``cells`` by column number, each a ``text`` and whether it ``is_moment``."""
+def _with_cells(records: DataFrame) -> DataFrame:
+    """Each row's ``cells`` that hold a value, as texts by column number."""
 
     def entry(cell: Column, ordinal: Column) -> Column:
         column = F.coalesce(_column_number(cell["_r"]), ordinal + 1)
-        is_moment = cell["_t"].eqNullSafe("d") | (_days_since_epoch(cell) >= 1).eqNullSafe(True)
-        return F.struct(column, F.struct(_cell_text(cell).alias("text"), is_moment.alias("is_moment")).alias("cell"))
+        has_value = F.isnotnull(cell["v"]) | F.isnotnull(cell["si"]) | F.isnotnull(cell["is"])
+        return F.when(has_value, F.struct(column, _cell_text(cell)))
 
-    parsed = rows.select("*", once(F.from_xml("xml", _ROW, _XML_OPTIONS).alias("parsed")))
-    filled = F.filter(F.transform("parsed.c", entry), lambda entry: F.isnotnull(entry["cell"]["text"]))
-    return parsed.select("book", "row", F.map_from_entries(filled).alias("cells"))
+    parsed = records.select("*", once(F.from_xml("xml", _ROW, _XML_OPTIONS).alias("parsed")))
+    cells = F.map_from_entries(F.coalesce(F.array_compact(F.transform("parsed.c", entry)), F.array()))
+    return parsed.select(*_SHEET, "row_no", cells.alias("cells"))
 
 
 def _cell_text(cell: Column) -> Column:
-    kind, value, days = cell["_t"], cell["v"], _days_since_epoch(cell)
-    number, seconds = value.try_cast("double"), F.round(days * 86400).cast("bigint")
-    moment = F.timestamp_add("SECOND", seconds, F.col("epoch").cast("timestamp_ntz")).cast("string")
+    kind, value = F.coalesce(cell["_t"], F.lit("n")), cell["v"]
     return (
         F.when((kind == "s") & value.isNotNull(), F.raise_error("A cell names its shared text in an unknown way."))
         .when(kind == "s", _joined_runs(cell["si"]))
         .when(kind == "inlineStr", _joined_runs(cell["is"]))
         .when(kind == "str", _unescaped(value))
         .when(kind == "b", F.initcap(value.try_cast("boolean").cast("string")))
-        .when(kind == "d", F.translate(F.substring(value, 1, 19), "T", " "))
-        .when(days < 1, F.right(moment, F.lit(8)))
-        .when(days >= 1, moment)
-        .when(number % 1 == 0, F.coalesce(value.try_cast("decimal(38,0)").cast("string"), value))
+        .when(kind == "d", _moment_text(F.translate(F.substring(value, 1, 19), "T", " "), cell))
+        .when(kind == "n", _number_text(cell))
+    )
+
+
+def _number_text(cell: Column) -> Column:
+    """A number as the date or time that its style shows, if it lies within the calendar, and else in digits."""
+    number = cell["v"].try_cast("double")
+    seconds = F.round(number * _DAY_SECONDS)
+    moment = F.timestamp_add("SECOND", seconds.cast("bigint"), F.col("epoch").cast("timestamp_ntz")).cast("string")
+    calendar_seconds = (F.datediff(F.lit("9999-12-31"), "epoch") + 1.0) * _DAY_SECONDS
+    return (
+        F.when(_has_style(cell, "date_styles") & seconds.between(0, calendar_seconds - 1), _moment_text(moment, cell))
+        .when(_has_style(cell, "time_styles") & seconds.between(0, _DAY_SECONDS), F.right(moment, F.lit(8)))
+        .when(number % 1 == 0, F.coalesce(number.try_cast("decimal(38,0)").cast("string"), cell["v"]))
         .otherwise(number.cast("string"))
     )
 
 
-def _days_since_epoch(cell: Column) -> Column:
-    """The value of a number that is styled as a date and lies within the calendar; otherwise null."""
-    days = cell["v"].try_cast("double")
-    is_date = (F.coalesce(cell["_t"], F.lit("n")) == "n") & F.array_contains("date_styles", cell["_s"])
-    return F.when(is_date & days.between(0, F.datediff(F.lit("9999-12-31"), "epoch")), days)
+def _moment_text(moment: Column, cell: Column) -> Column:
+    is_plain_date = moment.endswith(" 00:00:00") & ~_has_style(cell, "time_styles")
+    return F.when(is_plain_date, F.substring(moment, 1, 10)).otherwise(moment)
+
+
+def _has_style(cell: Column, styles: str) -> Column:
+    return F.array_contains(styles, F.coalesce(cell["_s"], F.lit(0)))
 
 
 def _joined_runs(text: Column) -> Column:
@@ -123,20 +155,18 @@ def _column_number(address: Column) -> Column:
     return number
 
 
-def _layouts(rows: DataFrame) -> DataFrame:
-    """Each book's ``header_row`` and its columns by lower-case name. Blank and repeated names get a number."""
-    cell = F.col("cell")
-    columns = (
-        rows.select("book", F.explode("cells").alias("column", "cell"))
-        .groupBy("book", "column")
-        .agg(F.bool_or(cell["is_moment"] & ~cell["text"].endswith(" 00:00:00")).alias("has_times"))
-    )
-    headers = rows.groupBy("book").agg(F.min("row").alias("header_row"), F.min_by("cells", "row").alias("header"))
-    return (
-        columns.join(headers, "book")
-        .withColumn("name", F.expr("coalesce(nullif(header[column].text, ''), 'unnamed_' || column)"))
-        .withColumn("is_first", F.col("column") == F.min("column").over(Window.partitionBy("book", F.lower("name"))))
-        .withColumn("name", F.expr("if(is_first, name, name || '_' || column)"))
-        .groupBy("book", "header_row")
-        .agg(F.expr("map_from_entries(collect_list((lower(name), struct(column, name, has_times)))) AS layout"))
+def _sheets(records: DataFrame) -> DataFrame:
+    """Each sheet's ``last_row`` with a value, its ``layout`` by lower-case header, and any ``reason`` to skip it."""
+    sheets = records.groupBy(*_SHEET).agg(
+        F.expr("max(if(size(cells) > 0, row_no, 1)) AS last_row"),
+        F.expr("max(if(row_no = 1, filter(map_entries(cells), cell -> cell.value != ''), NULL)) AS header"),
     )
+    layout = """map_from_entries(transform(
+        filter(header, cell -> NOT exists(header, h -> h.key < cell.key AND lower(h.value) = lower(cell.value))),
+        cell -> (lower(cell.value), struct(cell.key AS column, cell.value AS name))
+    ))"""
+    is_damaged = F.bool_or(F.isnull("sheet_no")).over(Window.partitionBy("workbook_id"))
+    is_notes = ~F.map_contains_key("layout", _KEY_HEADER)
+    reason = F.when(is_damaged, "unreadable").when(is_notes, "no_data_header")
+    described = sheets.withColumn("layout", F.expr(layout)).withColumn("reason", reason)
+    return described.where("sheet_no IS NULL OR NOT reason <=> 'unreadable'")

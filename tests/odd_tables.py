@@ -58,7 +58,7 @@ def write_odd_tables(sample_dir: Path, folder: Path, seed: int) -> str:
         random.shuffle(rows)
         for part in range(3):
             land(folder, **{name: rows[part::3]})
-    for name in ("archive_files", "series_catalog", "sheet_2021"):
+    for name in ("archive_files", "series_catalog", "sheet_2021", "workbooks"):
         shutil.copyfile(sample_dir / f"{name}.parquet", folder / f"{name}.parquet")
     return str(folder)
 

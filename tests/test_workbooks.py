@@ -1,7 +1,13 @@
-"""Reading Excel workbooks. All of them, the corrupt one included, are made up for the tests."""
+"""Reading Excel workbooks. Those written here, the corrupt ones included, are made up for the tests."""
 
-import pytest
+import io
+from xml.etree import ElementTree
+from zipfile import ZipFile, is_zipfile
 
+import pyarrow.parquet as pq
+
+from blotterlake.plans.bronze.ingest import bronze_workbook_load, update_bronze
+from blotterlake.plans.silver.rules import REPORT_DATE, silver_columns
 from blotterlake.sources.workbooks import read_workbooks, workbook_delivery, workbook_files
 from tests.compare import tuples_of
 from tests.workbooks import DATE, DAYS, MOMENT, TIME, text_row, write_workbook
@@ -28,6 +34,8 @@ CELLS = {
     "><v>-23.550519900000001</v>": "-23.5505199",
     f's="{MOMENT}"><v>43408.020833333336</v>': "2018-11-04 00:30:00",
     f's="{MOMENT}"><v>44562</v>': "2022-01-01 00:00:00",
+    f's="{DATE}"><v>44561.9999999</v>': "2022-01-01",
+    f's="{DATE}"><v>44562.5</v>': "2022-01-01 12:00:00",
     f's="{TIME}"><v>0.60416666666666663</v>': "14:30:00",
     f's="{DATE}"><v>99999999999</v>': "99999999999",
     f's="{DAYS}"><v>44562</v>': "44562",
@@ -35,40 +43,79 @@ CELLS = {
 }
 
 
+def cells_in(spark, folder):
+    rows, _ = read_workbooks(workbook_files(spark, str(folder)))
+    return rows.drop("workbook_id", "sheet_no", "row_no")
+
+
 def test_every_kind_of_cell_becomes_its_text(spark, tmp_path):
     rows = [f'<row>\n<c r="A1"><v>{n}</v></c> <c r="B1" {cell}</c>\n</row>' for n, cell in enumerate(CELLS)]
-    write_workbook(tmp_path / "2022.xlsx", ['<row r="1"/>', text_row("n", "cell"), *rows], SHARED)
-    texts = dict(read_workbooks(workbook_files(spark, str(tmp_path))).collect())
+    write_workbook(tmp_path / "2022.xlsx", [text_row("num_bo", "cell"), *rows], SHARED)
+    texts = dict(cells_in(spark, tmp_path).collect())
     assert {cell: texts[str(n)] for n, cell in enumerate(CELLS)} == CELLS
 
 
+def test_one_date_with_a_time_leaves_the_others_of_its_column_readable(spark, tmp_path):
+    rows = [f'<row><c><v>1</v></c><c s="{DATE}"><v>{day}</v></c></row>' for day in [*range(44562, 44661), 44562.5]]
+    write_workbook(tmp_path / "2022.xlsx", [text_row("NUM_BO", "DATA_COMUNICACAO_BO"), *rows])
+    assert silver_columns(cells_in(spark, tmp_path), REPORT_DATE).dropna().count() == 99
+
+
 def test_workbooks_unite_by_header_and_keep_their_own_texts_and_calendar(spark, tmp_path, either_method):
-    city, day = '<c t="s"><v>0</v></c>', f'<c s="{MOMENT}"><v>44562</v></c>'
-    narrow = f"<row>{city}{day}</row>"
-    wide = f'<x:row>{day}{city}<c><v>3</v></c><x:c r="AB2"><x:v>28</x:v></x:c></x:row>'
-    write_workbook(tmp_path / "2022_a.xlsx", [text_row("CITY", "DAY"), narrow], ["<si><t>A</t></si>"])
-    write_workbook(tmp_path / "2022_b.xlsx", [text_row("day", "City", "city"), wide], ["<si><t>B</t></si>"], True)
+    number, day = '<c t="s"><v>0</v></c>', f'<c s="{DATE}"><v>44562</v></c>'
+    narrow = f"<row>{number}{day}</row>"
+    wide = f'<x:row>{day}{number}<c><v>3</v></c><x:c r="AB2"><x:v>28</x:v></x:c></x:row>'
+    write_workbook(tmp_path / "2022_a.xlsx", [text_row("NUM_BO", "DAY"), narrow], ["<si><t>A</t></si>"])
+    write_workbook(tmp_path / "2022_b.xlsx", [text_row("day", "Num_Bo", "num_bo"), wide], ["<si><t>B</t></si>"], True)
 
-    rows = read_workbooks(workbook_files(spark, str(tmp_path)))
-    assert rows.columns == ["CITY", "day", "city_3", "unnamed_28"]
-    assert tuples_of(rows) == [("A", "2022-01-01", None, None), ("B", "2026-01-02", "3", "28")]
+    rows = cells_in(spark, tmp_path)
+    assert rows.columns == ["NUM_BO", "day"]
+    assert tuples_of(rows) == [("A", "2022-01-01"), ("B", "2026-01-02")]
 
 
 def test_a_sheet_of_many_blocks_loses_no_row(spark, tmp_path):
     texts = [f"{n} {'ã' * 3000}" for n in range(1000)]
     rows = [text_row(text).replace("</row>", f'<c t="s"><v>{n}</v></c></row>') for n, text in enumerate(texts)]
-    write_workbook(tmp_path / "2022.xlsx", [text_row("own", "shared"), *rows], [f"<si><t>{t}</t></si>" for t in texts])
-    assert tuples_of(read_workbooks(workbook_files(spark, str(tmp_path)))) == sorted(zip(texts, texts))
+    write_workbook(tmp_path / "2022.xlsx", [text_row("own", "NUM_BO"), *rows], [f"<si><t>{t}</t></si>" for t in texts])
+    assert tuples_of(cells_in(spark, tmp_path)) == sorted(zip(texts, texts))
+
+
+def test_every_data_sheet_is_loaded_and_all_else_is_reported(spark, namespace, config, tmp_path):
+    rows = [text_row("NUM_BO", "Ano_Bo"), text_row("1"), '<row r="4"><c><v>2</v></c></row>', '<row r="9"><c/></row>']
+    write_workbook(tmp_path / "a 2022.xlsx", rows, more=[text_row("ANO_BO", "num_bo"), text_row("x", "3")])
+    write_workbook(tmp_path / "b_2024.xlsx", [text_row("NUM_BO"), text_row("4")])
+    write_workbook(tmp_path / "c_2024.xlsx", rows, more=['<row><c t="s"><v>7</v></c></row>'])
+    for name in ("d_2023.xlsx", "e_2019.xlsx", "legend.xlsx"):
+        (tmp_path / name).write_text("<html>not found</html>")
+    bronze = update_bronze(namespace, workbook_delivery(workbook_files(spark, str(tmp_path)), 1), config)
+
+    assert tuples_of(bronze.read(), "file_year", "sheet_no", "row_no", "NUM_BO", "ano") == [
+        (2022, 1, 2, "1", "2022"),
+        (2022, 1, 3, None, "2022"),
+        (2022, 1, 4, "2", "2022"),
+        (2022, 2, 2, "3", "x"),
+        (2024, 1, 2, "4", "2024"),
+    ]
+    left_out = namespace.table("bronze_occurrences_left_out").read()
+    assert tuples_of(left_out.selectExpr("substring_index(path, '/', -1)", "sheet_no", "reason")) == [
+        ("b_2024.xlsx", 2, "no_data_header"),
+        ("c_2024.xlsx", None, "unreadable"),
+        ("d_2023.xlsx", None, "unreadable"),
+        ("d_2023.xlsx", None, "year_not_loaded"),
+        ("e_2019.xlsx", None, "year_not_loaded"),
+        ("legend.xlsx", None, "no_year"),
+    ]
 
 
-def test_a_year_is_read_without_the_others_and_a_corrupt_one_fails(spark, tmp_path):
-    rows = [text_row("NUM_BO", "Ano_Bo"), text_row("1"), text_row("2", "x")]
-    write_workbook(tmp_path / "occurrences 2022.xlsx", rows)
-    (tmp_path / "occurrences_2023.xlsx").write_text("<html>not found</html>")
-    (tmp_path / "legend.xlsx").write_text("no year")
-    delivery = workbook_delivery(workbook_files(spark, str(tmp_path)), 1)
+def test_the_job_loads_every_row_of_the_sample_workbooks(spark, data_root):
+    expected = 0
+    for book in pq.read_table(data_root / "sf0.01" / "workbooks.parquet").to_pylist():
+        if 2022 <= book["file_year"] <= 2025 and is_zipfile(content := io.BytesIO(book["content"])):
+            members = (name for name in ZipFile(content).namelist() if name.startswith("xl/worksheets/"))
+            for rows in (ElementTree.parse(ZipFile(content).open(name)).findall(".//{*}row") for name in members):
+                filled = [row for row in rows if row.findall("*/{*}v") or row.findall("*/{*}is")]
+                expected += int(filled[-1].get("r")) - 1 if len(rows[0]) > 10 else 0
 
-    assert delivery.years == {2022, 2023}
-    assert tuples_of(delivery.read(2022), "NUM_BO", "ano", "file_year") == [("1", "2022", 2022), ("2", "x", 2022)]
-    with pytest.raises(Exception, match="not a zip file"):
-        delivery.read(2023)
+    bronze = bronze_workbook_load(spark, str(data_root / "sf0.01"))
+    assert bronze.count() == bronze.select("workbook_id", "sheet_no", "row_no").distinct().count() == expected
+    assert silver_columns(bronze, REPORT_DATE).dropna().count() > 0.9 * expected

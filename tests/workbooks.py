@@ -22,8 +22,10 @@ def text_row(*texts: str) -> str:
     return "<row>" + "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts) + "</row>"
 
 
-def write_workbook(path: Path, rows: Sequence[str], shared: Sequence[str] = (), from_1904: bool = False) -> None:
-    """Write a workbook whose first sheet has these rows. A second sheet holds only a note."""
+def write_workbook(
+    path: Path, rows: Sequence[str], shared: Sequence[str] = (), from_1904: bool = False, more: Sequence[str] = ()
+) -> None:
+    """Write a workbook whose first sheet has these rows. Its second has ``more`` rows, or else only a note."""
     links = {"notes": ("worksheet", "worksheets/sheet1.xml"), "rows": ("worksheet", "/xl/worksheets/sheet2.xml")}
     links |= {"texts": ("sharedStrings", "sharedStrings.xml"), "styles": ("styles", "styles.xml")}
     sheets = '<sheet name="Rows" sheetId="2" r:id="rows"/><sheet name="Notes" sheetId="1" r:id="notes"/>'
@@ -31,7 +33,7 @@ def write_workbook(path: Path, rows: Sequence[str], shared: Sequence[str] = (),
     members = {
         "workbook.xml": ("workbook", f'<workbookPr date1904="{from_1904:d}"/><sheets>{sheets}</sheets>'),
         "_rels/workbook.xml.rels": ("Relationships", "".join(listed)),
-        "worksheets/sheet1.xml": ("worksheet", f"<sheetData>{text_row('note')}</sheetData>"),
+        "worksheets/sheet1.xml": ("worksheet", f"<sheetData>{''.join(more) or text_row('note')}</sheetData>"),
         "worksheets/sheet2.xml": ("worksheet", f"<sheetData>{''.join(rows)}</sheetData><rowBreaks/>"),
         "sharedStrings.xml": ("sst", "".join(shared)),
         "styles.xml": ("styleSheet", _STYLES),
