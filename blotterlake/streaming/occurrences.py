@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
+from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.bronze.ingest import WIDENED_BRONZE_SCHEMA
 from blotterlake.plans.indicators.lookups import landed_indicators
 from blotterlake.plans.silver.rebuild import by_report_date, silver_schema
@@ -19,7 +20,7 @@ from blotterlake.sources.landed import DELIVERY_COLUMNS, DELIVERY_TABLES, extrac
 from blotterlake.sources.scratch import checkpointed
 from blotterlake.sources.tables import Namespace, Table
 from blotterlake.sources.year_table import YearTable, year_keys
-from blotterlake.streaming.runner import BATCH, append_batch, arriving_rows, drain, upsert_greatest
+from blotterlake.streaming.runner import BATCH, append_batch, arriving_rows, drain, upsert_greatest, upsert_table
 
 LATE_AFTER_DAYS = 30
 
@@ -43,7 +44,7 @@ def append_to_bronze(arrivals: DataFrame, bronze: YearTable) -> None:
     drain(to_bronze(arrivals), bronze, partial(append_batch, bronze))
 
 
-def append_to_silver(arrivals: DataFrame, silver: YearTable, indicators: DataFrame) -> None:
+def append_to_silver(arrivals: DataFrame, silver: Table, indicators: DataFrame) -> None:
     """Type, clean and enrich arriving rows by the batch rules, and append each to silver exactly once."""
     lookup = by_report_date(indicators)
 
@@ -54,7 +55,7 @@ def append_to_silver(arrivals: DataFrame, silver: YearTable, indicators: DataFra
 
 
 def update_daily_counts(arrivals: DataFrame, counts: Table) -> None:
-    """Keep each city's rows and late rows per day of the event in a table partitioned by ``event_year``."""
+    """Keep each city's rows and late rows per day of the event in an ``upsert_table`` by ``event_year``."""
     is_late = F.datediff(REPORT_DATE, EVENT_DATE) > LATE_AFTER_DAYS
     totals = (
         silver_columns(arrivals, "cidade", EVENT_DATE, REPORT_DATE)
@@ -83,13 +84,19 @@ def append_new_offences(arrivals: DataFrame, offences: YearTable) -> None:
         unseen = firsts.select(*_OFFENCE, "first.*")
         if offences.exists():
             unseen = checkpointed(unseen)
-            emitted = offences.read_years(year_keys(unseen)).where(F.col(BATCH) < batch_id).hint("merge")
-            unseen = unseen.join(emitted, [unseen[name].eqNullSafe(emitted[name]) for name in _OFFENCE], "left_anti")
+            unseen = not_yet_emitted(unseen, offences.read_years(year_keys(unseen)).where(F.col(BATCH) < batch_id))
         append_batch(offences, unseen, batch_id)
 
     drain(silver_columns(arrivals, *_OFFENCE, *_FIRST_SIGHTING), offences, write_unseen)
 
 
+def not_yet_emitted(offences: DataFrame, emitted: DataFrame) -> DataFrame:
+    """A batch's offences that the history lacks. The history is scanned against the batch's keys, not shuffled."""
+    in_batch = Lookup(offences.select(*_OFFENCE), _OFFENCE, null_keys_match=True)
+    seen_before = Lookup(in_batch.join(emitted.select(*_OFFENCE), "left_semi"), _OFFENCE, null_keys_match=True)
+    return seen_before.join(offences, "left_anti")
+
+
 def _batch_table(spark: SparkSession, config: JobConfig, name: str) -> YearTable:
     return YearTable.named(Namespace.open(spark, config.namespace), name, load=(BATCH,))
 
@@ -110,7 +117,7 @@ def stream_silver_enrich(spark: SparkSession, data_dir: str, config: JobConfig =
 
     Returns ``<silver table>_stream``. The indicators are those known when the call began.
     """
-    silver = _batch_table(spark, config, f"{config.silver_table}_stream")
+    silver = Namespace.open(spark, config.namespace).table(f"{config.silver_table}_stream", ["file_year", BATCH])
     indicators = landed_indicators(spark, data_dir, config.series_start)
     append_to_silver(arriving_occurrences(spark, data_dir), silver, indicators)
     return silver.read_as(silver_schema())
@@ -121,7 +128,7 @@ def stream_daily_city_counts(spark: SparkSession, data_dir: str, config: JobConf
 
     Returns the table ``daily_city_counts``. ``late_rows`` were reported over 30 days after the event.
     """
-    counts = Namespace.open(spark, config.namespace).table("daily_city_counts", partition_by=["event_year"])
+    counts = upsert_table(Namespace.open(spark, config.namespace), "daily_city_counts", "event_year")
     update_daily_counts(arriving_occurrences(spark, data_dir), counts)
     return counts.read_as("cidade string, event_day date, row_count bigint, late_rows bigint")
 

@@ -5,10 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotterlake.config import stream_batch_bytes
-from blotterlake.operators.frames import keep_greatest
+from blotterlake.config import stream_batch_bytes, upsert_buckets
+from blotterlake.operators.frames import keep_greatest, union_by_name
+from blotterlake.operators.lookup import Lookup
+from blotterlake.sources.folders import path_exists
 from blotterlake.sources.scratch import checkpointed
-from blotterlake.sources.tables import Table
+from blotterlake.sources.tables import Namespace, Table
 
 BATCH = "batch_id"
 
@@ -32,19 +34,39 @@ def drain(stream: DataFrame, table: Table, write_batch: Callable[[DataFrame, int
     writer.option("checkpointLocation", f"{table.folder}/_progress").start().awaitTermination()
 
 
+def replayable_batches(table: Table) -> set[str]:
+    """The table's latest batch, if its stream stopped between writing and committing it; otherwise none."""
+    latest, progress = max(table.partition_values(BATCH), key=int, default="-1"), f"{table.folder}/_progress"
+    is_streamed = int(latest) >= 0 and path_exists(table.spark, progress)
+    return {latest} if is_streamed and not path_exists(table.spark, f"{progress}/commits/{latest}") else set()
+
+
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Add a batch to a table partitioned by ``batch_id``; a replayed batch takes its own earlier place."""
     numbered = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
     table.replace(numbered, lambda partition: partition[BATCH] == str(batch_id))
 
 
+def upsert_table(namespace: Namespace, name: str, period: str) -> Table:
+    """A table for ``upsert_greatest``, partitioned by a period and by a hash bucket of the key.
+
+    The number of buckets is part of the column's name, so that a table refuses to be written with another.
+    """
+    return namespace.table(name, partition_by=[period, f"bucket_of_{upsert_buckets(namespace.spark)}"])
+
+
 def upsert_greatest(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
     """Keep, per key, the greatest of the stored and the new rows. Replays and late rows so do no harm.
 
-    The table's partition columns must follow from the keys. Only the partitions that the new rows fall
-    into are rewritten.
+    The period of the ``upsert_table`` must follow from the keys. Only the buckets that the new rows fall
+    into are rewritten, and their rows of other keys are copied without a shuffle.
     """
+    bucket = F.pmod(F.xxhash64(*keys), upsert_buckets(table.spark)).cast("int")
+    rows = keep_greatest(rows.withColumn(table.partition_by[-1], bucket), keys, order)
+    untouched = []
     if table.exists():
         rows = checkpointed(rows)
-        rows = table.read_partitions_of(rows).unionByName(rows)
-    table.replace(keep_greatest(rows, keys, order))
+        stored, changed = table.read_partitions_of(rows), Lookup(rows.select(*keys), keys, null_keys_match=True)
+        rows = keep_greatest(changed.join(stored, "left_semi").unionByName(rows), keys, order)
+        untouched = [changed.join(stored, "left_anti")]
+    table.replace(union_by_name([rows.hint("rebalance", *table.partition_by), *untouched]))

@@ -9,7 +9,7 @@ from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.plans.series.points import OBSERVATION, RECENCY, dated_points, valid_points
 from blotterlake.sources.landed import SCHEMAS
 from blotterlake.sources.tables import Namespace, Table
-from blotterlake.streaming.runner import BATCH, append_batch, arriving_rows, drain, upsert_greatest
+from blotterlake.streaming.runner import BATCH, append_batch, arriving_rows, drain, upsert_greatest, upsert_table
 
 _CURRENT_SCHEMA = "cidade string, serie string, data date, valor string, fetched_at timestamp_ntz, point_id bigint"
 
@@ -19,7 +19,7 @@ def update_current_values(arrivals: DataFrame, namespace: Namespace, start: date
 
     The point fetched last wins, in whatever order the points arrive.
     """
-    current = namespace.table("series_current", partition_by=["obs_year"])
+    current = upsert_table(namespace, "series_current", "obs_year")
     quarantine = namespace.table("series_current_quarantine", partition_by=[BATCH])
 
     def write_points(points: DataFrame, batch_id: int) -> None:

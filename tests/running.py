@@ -1,6 +1,7 @@
 """Running jobs under other settings, and many at once, since a small job alone leaves most cores idle."""
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 
@@ -33,6 +34,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], None]) -> int:
+    """Do the work, and count the rows that its jobs write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
     """The rows, or the error, of the ``job`` of every selected test that uses the requesting fixture."""
     jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]

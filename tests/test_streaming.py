@@ -11,9 +11,11 @@ from blotterlake.config import STREAM_BATCH_BYTES_SETTING
 from blotterlake.jobs import JOBS
 from blotterlake.plain_sql import plain_sql, with_dependencies
 from blotterlake.sources.tables import Table
-from tests.compare import assert_same_rows, query_files, rows_of
+from blotterlake.streaming.occurrences import not_yet_emitted
+from blotterlake.streaming.runner import upsert_greatest, upsert_table
+from tests.compare import assert_same_rows, query_files, rows_of, tuples_of
 from tests.landing import FAILURE
-from tests.running import settings
+from tests.running import settings, shuffled_rows
 
 STREAMED_TABLES = ("occurrences", "occurrences_reissue", "local_series")
 
@@ -64,3 +66,25 @@ def test_each_offence_is_emitted_once_as_one_of_its_rows(run_with_stops, odd_dir
     assert offences(emitted) == offences(query_files(odd_dir, plain_sql("stream_distinct_offences")))
     every_row = with_dependencies(f"-- uses: typed_rows\nSELECT {', '.join(emitted[0])} FROM typed_rows")
     assert set(map(repr, emitted)) <= set(map(repr, query_files(odd_dir, every_row)))
+
+
+def test_a_batch_of_one_row_rewrites_one_bucket_and_shuffles_no_history(spark, namespace):
+    def upsert(rows, version: int) -> None:
+        upsert_greatest(table, rows.selectExpr("id", "id % 2 AS year", f"{version} AS version"), ["id"], ["version"])
+
+    table = upsert_table(namespace, "latest", "year")
+    upsert(spark.range(5000), 1)
+    files_before = set(table.read().inputFiles())
+    assert shuffled_rows(spark, lambda: upsert(spark.range(7, 8), 2)) < 20
+    assert len({Path(file).parent for file in set(table.read().inputFiles()) - files_before}) == 1
+    assert tuples_of(table.read().groupBy("version").count()) == [(1, 4999), (2, 1)]
+
+
+def test_new_offences_are_told_from_old_ones_without_shuffling_the_history(spark):
+    def offences(first: int, end: int):
+        numbers = spark.range(first, end)
+        return numbers.selectExpr("'A' AS nome_delegacia", "'2025' AS ano", "id AS num_bo", "string(NULL) AS rubrica")
+
+    batch, history, new = offences(4999, 5001), offences(0, 5000), []
+    assert shuffled_rows(spark, lambda: new.extend(not_yet_emitted(batch, history).collect())) == 0
+    assert [row.num_bo for row in new] == [5000]
