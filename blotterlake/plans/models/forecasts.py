@@ -1,93 +1,91 @@
 """Forecasts for the three months from a cut-off date, set beside what then happened.
 
-Both models split a forecast into the total for all places, which has little noise, and each place's
-share of it, a mean over the past in which older periods count less. Rows reported from the cut-off
-on are only ever counted as the outcome.
+Both models take each place's level from its own past, in which older periods count less, and what moves
+all places together from their total, which has little noise. Rows reported from the cut-off on are only
+ever counted as the outcome.
 """
 
 from collections.abc import Mapping
 from datetime import date
-from statistics import fmean, median
+from statistics import median
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
-from blotterlake.functions.aggregates import sum_if
 from blotterlake.functions.geo import is_located, map_cell
 from blotterlake.functions.periods import month_number
 from blotterlake.functions.text import are_named
+from blotterlake.operators.frames import once
 from blotterlake.plans.silver.rules import COORDINATES, REPORT_DATE, read_silver
 from blotterlake.sources.scratch import checkpointed
 
 HORIZON_MONTHS = 3
 
-# A month counts this much less than the one after it in a city's share.
-MONTHLY_DECAY = 0.85
-SEASONAL_YEARS = 5
-
-# A month with less than this share of a usual recent month's rows is not on record. The months before
-# the first file are such: they have only the few reports that were booked late.
-ON_RECORD_SHARE = 0.2
-
-# A month is a flood of repeated or misdated rows if it has over three times the rows of its city's
-# fourth busiest month, plus ten.
-FLOOD_FACTOR, BUSY_MONTH_RANK, FLOOD_MARGIN = 3, 4, 10
+# A month counts this much less than the one after it in a city's level.
+MONTHLY_DECAY = 0.9
 
 # How much less a quarter counts than the next in a cell's share; a back-test chooses among these.
 QUARTERLY_DECAYS = (0.9, 0.8, 0.7, 0.5, 0.3, 1.0)
 
 
-def forecast_cities(silver: DataFrame, cut_off: date) -> DataFrame:
-    """Per city and coming month: the ``forecast`` from earlier rows, the ``actual`` count and ``last_year``'s."""
+def forecast_cities(silver: DataFrame, cut_off: date, first_month: date = DEFAULTS.covered_months[0]) -> DataFrame:
+    """Per city and coming month: the ``forecast`` from earlier rows, the ``actual`` count and ``last_year``'s.
+
+    A city's level is the weighted median of its seasonally adjusted counts, over the months from its own first
+    report on. So a new city is not held down by the months before it, and a month flooded by repeated rows
+    moves nothing, without any count being capped. The files cover no month before ``first_month`` in full.
+    """
     dated = silver.where(are_named("cidade")).dropna(subset=REPORT_DATE)
-    months = checkpointed(_with_evidence(dated.groupBy("cidade", _months_from(cut_off).alias("offset")).count()))
+    months = checkpointed(dated.groupBy("cidade", _months_from(cut_off).alias("offset")).count())
+    covered_from = min(12 * (first_month.year - cut_off.year) + first_month.month - cut_off.month, -1)
+    covered = months.where(F.col("offset").between(covered_from, -1))
+    season = seasonal_factors(dict(covered.groupBy("offset").sum("count").collect()))
 
-    totals = dict(sorted(months.where("offset < 0").groupBy("offset").sum("evidence").collect()))
-    newest = max(totals, default=-1)
-    weighted_total = sum(total * MONTHLY_DECAY ** (newest - offset) for offset, total in totals.items())
-    share = F.sum(F.col("evidence") * F.pow(MONTHLY_DECAY, newest - F.col("offset"))) / (weighted_total or 1)
+    def count_in(offset: Column) -> Column:
+        return F.coalesce(F.col("counts")[offset], F.lit(0))
 
+    def adjusted(offset: Column) -> Column:
+        value = count_in(offset) / F.lit(season)[F.pmod(offset, 12)]
+        return F.struct(value.alias("value"), F.pow(MONTHLY_DECAY, -offset).alias("weight"))
+
+    cities = months.groupBy("cidade").agg(
+        F.min("offset").alias("first"), F.map_from_entries(F.collect_list(F.struct("offset", "count"))).alias("counts")
+    )
+    own_months = F.transform(F.sequence(F.greatest("first", F.lit(covered_from)), F.lit(-1)), adjusted)
+    ranked = cities.where("first < 0").select("cidade", "counts", once(F.sort_array(own_months).alias("months")))
     outlook = (
         F.struct(
             F.add_months(F.lit(cut_off.replace(day=1)), ahead).alias("forecast_month"),
-            (share * forecast_total(totals, ahead)).alias("forecast"),
-            sum_if(f"offset = {ahead}").alias("actual"),
-            sum_if(f"offset = {ahead - 12}").alias("last_year"),
+            (F.col("level") * season[ahead]).alias("forecast"),
+            count_in(F.lit(ahead)).alias("actual"),
+            count_in(F.lit(ahead - 12)).alias("last_year"),
         )
         for ahead in range(HORIZON_MONTHS)
     )
-    cities = months.groupBy("cidade").agg(F.min("offset").alias("first_offset"), F.array(*outlook).alias("outlook"))
-    return cities.where("first_offset < 0").select("cidade", F.inline("outlook"))
+    return ranked.withColumn("level", _weighted_median(F.col("months"))).select("cidade", F.inline(F.array(*outlook)))
 
 
-def _with_evidence(months: DataFrame) -> DataFrame:
-    """Add the count to learn from: none from the cut-off on, and for a flood that of a merely busy month."""
-    past = F.when(F.col("offset") < 0, F.col("count"))
-    busiest_first = Window.partitionBy("cidade").orderBy(past.desc())
-    all_months = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy = F.coalesce(F.nth_value(past, BUSY_MONTH_RANK).over(all_months), F.lit(0))
-    return months.withColumn("evidence", F.when(past > FLOOD_FACTOR * busy + FLOOD_MARGIN, busy).otherwise(past))
+def seasonal_factors(totals: Mapping[int, int]) -> list[float]:
+    """How each of the twelve months from the cut-off stands to a usual month, from earlier totals by offset.
 
+    Every year before the cut-off that has rows in all its months gives one ratio per month. Their median is
+    taken together with a neutral 1, which outvotes a freak month as soon as there are two years.
+    """
+    years = ([totals.get(start + month, 0) for month in range(12)] for start in range(-12, min([0, *totals]) - 1, -12))
+    ratios = [[total / median(year) for total in year] for year in years if all(year)]
+    return [median(month) for month in zip([1.0] * 12, *ratios)]
 
-def forecast_total(totals: Mapping[int, int], ahead: int) -> float:
-    """The expected total of the month ``ahead`` of the cut-off, from the totals of earlier months by offset.
 
-    It is the mean of the last twelve months, times the ratio that the same calendar month bore to the
-    same mean in those earlier years whose twelve months are all on record.
-    """
-    usual = median(totals.get(month, 0) for month in range(-12, 0))
-    on_record = {month: total for month, total in totals.items() if total > ON_RECORD_SHARE * usual}
+def _weighted_median(ascending: Column) -> Column:
+    """The least ``value`` of an array at which the ``weight`` so far is half of the whole."""
 
-    def year_before(offset: int) -> list[int]:
-        return [on_record[month] for month in range(offset - 12, offset) if month in on_record]
+    def step(state: Column, item: Column) -> Column:
+        taken = F.struct((state.missing - item.weight).alias("missing"), item.value.alias("value"))
+        return F.when(state.missing > 0, taken).otherwise(state)
 
-    level = fmean(year_before(0) or [0])
-    earlier_cut_offs = [offset for offset in range(-12 * SEASONAL_YEARS, 0, 12) if len(year_before(offset)) == 12]
-    if not earlier_cut_offs:
-        return level
-    same_month = sum(totals.get(offset + ahead, 0) for offset in earlier_cut_offs)
-    return level * same_month / sum(fmean(year_before(offset)) for offset in earlier_cut_offs)
+    half = F.aggregate(ascending, F.lit(0.0), lambda total, item: total + item.weight) / 2
+    return F.aggregate(ascending, F.struct(half.alias("missing"), F.lit(0.0).alias("value")), step).value
 
 
 def score_cells(silver: DataFrame, cut_off: date) -> DataFrame:
@@ -133,7 +131,8 @@ def city_month_forecast(spark: SparkSession, data_dir: str, config: JobConfig =
 
     Three rows per city that has rows before the cut-off. ``last_year`` is the naive forecast to beat.
     """
-    return forecast_cities(read_silver(spark, data_dir, "cidade", REPORT_DATE), config.forecast_from)
+    silver = read_silver(spark, data_dir, config, "cidade", REPORT_DATE)
+    return forecast_cities(silver, config.forecast_from, config.covered_months[0])
 
 
 def cell_risk_model(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
@@ -141,4 +140,4 @@ def cell_risk_model(spark: SparkSession, data_dir: str, config: JobConfig = DEFA
 
     One row per cell that has rows before the cut-off. ``last_quarter`` is the naive score to beat.
     """
-    return score_cells(read_silver(spark, data_dir, *COORDINATES, REPORT_DATE), config.forecast_from)
+    return score_cells(read_silver(spark, data_dir, config, *COORDINATES, REPORT_DATE), config.forecast_from)

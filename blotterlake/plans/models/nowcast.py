@@ -16,28 +16,30 @@ from blotterlake.functions.text import are_named
 from blotterlake.plans.silver.rules import EVENT_DATE, REPORT_DATE, read_silver
 from blotterlake.sources.scratch import checkpointed
 
-# A month's count is final after this many further months; later reports of it are not expected.
+# Months younger than this are estimated. Longer lags are too rare for factors of their own, and share one.
 SETTLED_AFTER_MONTHS = 14
+_TAIL_LAG = SETTLED_AFTER_MONTHS + 1
 
 
 def complete_recent_months(silver: DataFrame, first_month: date, cut_off: date) -> DataFrame:
     """Per heading and unsettled month of the event: the rows known at the cut-off and their final ``estimate``.
 
     Months before ``first_month`` teach nothing, because the files hold only their late reports.
-    ``later_count`` is what has been reported since the cut-off; it has no part in the estimate.
+    ``later_count`` is what has been reported since the cut-off; it has no part in the estimate. The two counts
+    add up to all rows of the month: one without a report date, or reported before its event, has lag 0.
     """
-    lags = range(SETTLED_AFTER_MONTHS + 1)
+    lags = range(_TAIL_LAG)
     # ``age`` is the greatest lag that a month had reached at the cut-off.
     age = month_number(F.lit(cut_off)) - month_number(EVENT_DATE) - 1
     months = checkpointed(
-        silver.where(are_named("rubrica") & F.col(EVENT_DATE).between(first_month, F.col(REPORT_DATE)))
-        .withColumns({"age": age, "lag": month_number(REPORT_DATE) - month_number(EVENT_DATE)})
-        .where(f"age >= 0 AND lag <= {SETTLED_AFTER_MONTHS}")
+        silver.where(are_named("rubrica") & (F.col(EVENT_DATE) >= first_month))
+        .withColumns({"age": age, "lag": F.greatest(month_number(REPORT_DATE) - month_number(EVENT_DATE), F.lit(0))})
+        .where("age >= 0")
         .groupBy("rubrica", month_of(EVENT_DATE).alias("event_month"), "age", "lag")
         .count()
         .groupBy("rubrica", "event_month", "age")
         .agg(
-            F.array(*(sum_if(f"lag <= least({lag}, age)") for lag in lags)).alias("known"),
+            F.array(*(sum_if(f"lag <= least({lag}, age)") for lag in lags), sum_if("lag <= age")).alias("known"),
             sum_if("lag > age").alias("later_count"),
         )
     )
@@ -52,7 +54,7 @@ def _growth_ahead(months: DataFrame) -> DataFrame:
     step = F.try_divide(sum_if("lag < age", "known[lag + 1]"), sum_if("lag < age", "known[lag]"))
     from_the_end = Window.partitionBy("rubrica").orderBy(F.desc("lag"))
     return (
-        months.withColumn("lag", F.explode(F.lit(list(range(SETTLED_AFTER_MONTHS)))))
+        months.withColumn("lag", F.explode(F.lit(list(range(_TAIL_LAG)))))
         .groupBy("rubrica", "lag")
         .agg(F.coalesce(step, F.lit(1.0)).alias("step"))
         .select("rubrica", F.col("lag").alias("age"), F.product("step").over(from_the_end).alias("growth"))
@@ -64,5 +66,5 @@ def offence_count_nowcast(spark: SparkSession, data_dir: str, config: JobConfig
 
     Without this, the latest months always look like a fall in crime. One row per heading and month.
     """
-    silver = read_silver(spark, data_dir, "rubrica", REPORT_DATE, EVENT_DATE)
+    silver = read_silver(spark, data_dir, config, "rubrica", REPORT_DATE, EVENT_DATE)
     return complete_recent_months(silver, config.covered_months[0], config.forecast_from)

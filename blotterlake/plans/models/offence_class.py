@@ -53,13 +53,21 @@ def train_rules(examples: DataFrame) -> DataFrame:
 
 
 def apply_rules(rules: DataFrame, rows: DataFrame) -> DataFrame:
-    """Give each row the ``predicted`` class and ``confidence`` of its most specific rule."""
-    lookup = Lookup(rules.selectExpr("context", "struct(predicted, confidence) AS rule"), ["context"])
-    for depth in _DEPTHS:
-        keyed = rows.withColumn("context", F.col("contexts")[depth])
-        rows = lookup.join(keyed).withColumnRenamed("rule", f"rule_{depth}")
-    most_specific = F.coalesce(*(f"rule_{depth}" for depth in reversed(_DEPTHS)))
-    return rows.withColumn("rule", most_specific).select("row_id", "label", "rule.*")
+    """Give each row the ``predicted`` class and ``confidence`` of its most specific rule.
+
+    The rules are looked up for the distinct contexts, each depth in a table of its own size, and the
+    rows are joined once with the outcome.
+    """
+    rules = rules.selectExpr("depth", "context", "struct(predicted, confidence) AS rule")
+    overall = rules.where("depth = 0").select("rule").scalar()
+    resolved = rows.groupBy("contexts").count().withColumn("best", overall)
+    for depth in _DEPTHS[1:]:
+        of_depth = Lookup(rules.where(F.col("depth") == depth).drop("depth"), ["context"])
+        matched = of_depth.join(resolved.withColumn("context", F.col("contexts")[depth]))
+        resolved = matched.withColumn("best", F.coalesce("rule", "best")).drop("rule")
+    by_context = Lookup(resolved.drop("contexts"), ["context"], weight="count")
+    keyed = rows.select("row_id", "label", F.element_at("contexts", -1).alias("context"))
+    return by_context.join(keyed).select("row_id", "label", "best.*")
 
 
 def offence_class_model(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
@@ -68,7 +76,7 @@ def offence_class_model(spark: SparkSession, data_dir: str, config: JobConfig =
     The model is the table ``offence_class_rules``. Scored rows keep their own ``label``, if they have
     one, so that accuracy can be read off the result.
     """
-    rows = with_contexts(read_silver(spark, data_dir, "row_id", "file_year", LABEL, *FEATURES))
+    rows = with_contexts(read_silver(spark, data_dir, config, "row_id", "file_year", LABEL, *FEATURES))
     is_example = F.isnotnull("label") & (F.col("file_year") < config.current_year)
     model = Namespace.open(spark, config.namespace).table("offence_class_rules")
     model.overwrite(train_rules(rows.where(is_example)))

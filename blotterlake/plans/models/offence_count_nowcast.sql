@@ -2,14 +2,14 @@
 WITH offences AS (
     SELECT heading AS rubrica, date_trunc('month', data_ocorrencia_bo)::DATE AS event_month,
            date_diff('month', data_ocorrencia_bo, DATE '2025-06-01') AS age,
-           date_diff('month', data_ocorrencia_bo, data_comunicacao_bo) AS delay
+           greatest(date_diff('month', data_ocorrencia_bo, data_comunicacao_bo), 0) AS delay
     FROM silver_rows
-    WHERE heading IS NOT NULL AND data_ocorrencia_bo BETWEEN DATE '2022-01-01' AND data_comunicacao_bo
-      AND age >= 0 AND delay <= 14
+    WHERE heading IS NOT NULL AND data_ocorrencia_bo >= DATE '2022-01-01' AND age >= 0
 ), steps AS (
     SELECT rubrica, step,
-           count(*) FILTER (WHERE delay <= step + 1) / nullif(count(*) FILTER (WHERE delay <= step), 0) AS factor
-    FROM (SELECT *, unnest(range(least(age, 14))) AS step FROM offences)
+           count(*) FILTER (WHERE delay <= if(step = 14, age, step + 1))
+               / nullif(count(*) FILTER (WHERE delay <= step), 0) AS factor
+    FROM (SELECT *, unnest(range(least(age, 15))) AS step FROM offences)
     GROUP BY ALL
 ), months AS (
     SELECT rubrica, event_month, age,

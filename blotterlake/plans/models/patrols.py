@@ -1,8 +1,8 @@
 """Patrol bases at the centres of each city's offences: k-means for all cities at once.
 
-Each city's centres are first placed in one task, on a summary of bounded size. Lloyd's passes over the
-real rows, spread over the cluster, then move them until they rest. Most cities rest after one pass,
-and only the others take part in the next.
+Every city, whatever its size, gets its first centres from a summary on a small grid. Lloyd's passes over
+the real rows, spread over the cluster, then move them until they rest. Only the rows of the cities that
+still move are read in the next pass.
 """
 
 import numpy as np
@@ -10,74 +10,86 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.operators.frames import union_by_name
 from blotterlake.operators.kmeans import best_centres
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.silver.rules import COORDINATES, read_silver
 from blotterlake.plans.spatial.outliers import CITY_RADIUS_M, with_city_centre
-from blotterlake.sources.scratch import checkpointed, written
+from blotterlake.sources.scratch import written
 
 BASES_PER_CITY = 5
 
 # A centre rests when it is this close to the mean of its rows: about ten metres.
 REST_DEGREES = 9e-5
 
-# A city with more rows than this is summarized on a grid of about 110 metres. As no row lies beyond
-# the city radius, that grid has under a million cells.
-EXACT_SEED_ROWS = 20_000
-_SEED_CELL_DEGREES = 0.001
+_MOST_PASSES = 1_000
 
+# The cells of a city's summary are this fraction of its spread wide at its centre, and widen outwards by the
+# arc tangent. So an axis has at most 202 of them, however large the city.
+_CELLS_PER_SPREAD = 64
 
-def place_bases(silver: DataFrame, bases: int = BASES_PER_CITY, exact_seed_rows: int = EXACT_SEED_ROWS) -> DataFrame:
+
+def place_bases(silver: DataFrame, bases: int = BASES_PER_CITY) -> DataFrame:
     """Up to ``bases`` centres per city, numbered from south to north, with their rows and squared error.
 
     Distance is planar, in degrees. Rows beyond the city radius are left out as wrongly located.
+
+    Raises:
+        RuntimeError: If some city's centres do not come to rest.
     """
-    cell_width = F.when(F.col("city_rows") > exact_seed_rows, _SEED_CELL_DEGREES / F.cos(F.radians("centre_latitude")))
-    points = checkpointed(
+    points = written(
         with_city_centre(silver)
         .where(F.col("distance_m") <= CITY_RADIUS_M)
-        .withColumn("cell_width", cell_width)
-        .selectExpr("row_id", "cidade", "double(latitude) AS y", "double(longitude) AS x", "cell_width")
+        .selectExpr("cidade", "double(latitude) AS y", "double(longitude) AS x", "centre_latitude", "centre_longitude")
     )
 
-    centres, settled = _seed(points, bases), []
-    while True:
+    centres, settled = _seed(_summaries(points), bases), []
+    for _ in range(_MOST_PASSES):
         clusters = written(_with_status(_assign(points, centres, bases), bases))
         settled.append(clusters.where("at_rest AND complete"))
         moving = clusters.where("NOT (at_rest AND complete)")
         if moving.isEmpty():
-            break
-        centres = _move(moving)
-    centre_no = F.row_number().over(Window.partitionBy("cidade").orderBy(*COORDINATES)).alias("centre_no")
-    return union_by_name(settled).select("cidade", centre_no, *COORDINATES, "row_count", "squared_error")
+            centre_no = F.row_number().over(Window.partitionBy("cidade").orderBy(*COORDINATES)).alias("centre_no")
+            return union_by_name(settled).select("cidade", centre_no, *COORDINATES, "row_count", "squared_error")
+        centres = _by_city(_move(moving))
+        if not settled[-1].isEmpty():
+            points = written(centres.join(points.select("cidade", "y", "x"), "left_semi"))
+    raise RuntimeError(f"The centres of some city were still moving after {_MOST_PASSES} passes.")
+
+
+def _summaries(points: DataFrame) -> DataFrame:
+    """Each city's cells with their mean position and their rows as ``weight``."""
+    north, east = F.expr("y - centre_latitude"), F.expr("x - centre_longitude")
+    # Summed as decimals, the mean distance from the centre does not depend on the order of the rows.
+    spread = F.avg(F.hypot(north, east).cast("decimal(18,12)")).alias("spread")
+    cities = Lookup(points.groupBy("cidade").agg(spread, F.count("*").alias("rows")), ["cidade"], weight="rows")
+    cell = (F.floor(_CELLS_PER_SPREAD * F.atan2(offset, "spread")) for offset in (north, east))
+    cells = cities.join(points).groupBy("cidade", *cell)
+    summaries = cells.agg(_mean("y").alias("y"), _mean("x").alias("x"), F.count("*").alias("weight"))
+    return summaries.select("cidade", "y", "x", "weight")
 
 
-def _seed(points: DataFrame, bases: int) -> DataFrame:
-    """Each city's first centres, from its rows if they are few and otherwise from its grid cells."""
+def _seed(summaries: DataFrame, bases: int) -> Lookup:
+    """Each city's first centres."""
 
     def cluster(city: pa.Table) -> pa.Table:
         centres = best_centres(np.column_stack([city["y"], city["x"]]), city["weight"].to_numpy(), bases)
         return pa.table({"cidade": pa.repeat(city["cidade"][0], len(centres)), "y": centres[:, 0], "x": centres[:, 1]})
 
-    of_small_cities = points.where("cell_width IS NULL").selectExpr("cidade", "y", "x", "1L AS weight")
-    of_large_cities = (
-        points.where("cell_width IS NOT NULL")
-        .groupBy("cidade", F.floor(F.col("y") / _SEED_CELL_DEGREES), F.floor(F.col("x") / F.col("cell_width")))
-        .agg(_mean("y").alias("y"), _mean("x").alias("x"), F.count("*").alias("weight"))
-        .select("cidade", "y", "x", "weight")
-    )
-    summaries = of_small_cities.union(of_large_cities)
-    return summaries.groupBy("cidade").applyInArrow(cluster, "cidade string, y double, x double")
+    return _by_city(summaries.groupBy("cidade").applyInArrow(cluster, "cidade string, y double, x double"))
+
+
+def _by_city(centres: DataFrame) -> Lookup:
+    listed = F.sort_array(F.collect_set(F.struct("y", "x"))).alias("centres")
+    return Lookup(centres.groupBy("cidade").agg(listed), ["cidade"])
 
 
-def _assign(points: DataFrame, centres: DataFrame, bases: int) -> DataFrame:
+def _assign(points: DataFrame, centres: Lookup, bases: int) -> DataFrame:
     """Give each row to its city's nearest centre, and describe the rows of every centre that got any."""
-    by_city = centres.groupBy("cidade").agg(F.sort_array(F.collect_set(F.struct("y", "x"))).alias("centres"))
     squares = (F.expr(f"pow(y - get(centres, {n}).y, 2) + pow(x - get(centres, {n}).x, 2)") for n in range(bases))
     return (
-        Lookup(by_city, ["cidade"])
-        .join(points, "inner")
+        centres.join(points, "inner")
         .withColumn("squares", F.array(*squares))
         .withColumn("centre", F.expr("centres[int(array_position(squares, array_min(squares))) - 1]"))
         .groupBy("cidade", F.col("centre.y").alias("latitude"), F.col("centre.x").alias("longitude"))
@@ -120,9 +132,9 @@ def _move(clusters: DataFrame) -> DataFrame:
     )
 
 
-def patrol_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def patrol_centres(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Place up to five patrol bases per city at the centres of its offences.
 
     One row per base, which lies at the mean position of the ``row_count`` rows that are nearest to it.
     """
-    return place_bases(read_silver(spark, data_dir, "row_id", "cidade", *COORDINATES))
+    return place_bases(read_silver(spark, data_dir, config, "row_id", "cidade", *COORDINATES))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.text import are_named
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.silver.rules import read_silver
@@ -15,6 +16,9 @@ from blotterlake.sources.scratch import checkpointed
 PROFILES = 5
 MIN_ROWS = 30
 
+# The driver holds the list of headings and, for each profile, a share of every one.
+MOST_HEADINGS = 100_000
+
 _PLACE = ["cidade", "bairro"]
 _STARTS = 10
 _PASSES = 200
@@ -26,6 +30,8 @@ _NOISE = 1e-14
 def group_by_mix(silver: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Each large enough neighbourhood with its ``profile`` and its ``distance`` from that profile's mean mix."""
     shares = checkpointed(_shares(silver))
+    if shares.select("rubrica").distinct().count() > MOST_HEADINGS:
+        raise ValueError(f"There are over {MOST_HEADINGS} distinct headings; map them to offence classes first.")
     headings = StringIndexer(inputCol="rubrica", outputCol="heading").fit(shares)
     entry = F.struct(F.col("heading").cast("int").alias("heading"), "share")
     places = checkpointed(
@@ -88,9 +94,9 @@ def _with_distance(places: DataFrame) -> DataFrame:
     )
 
 
-def neighbourhood_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbourhood_profiles(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Group neighbourhoods into five types by their mix of offences.
 
     One row per neighbourhood with at least 30 rows. A large ``distance`` marks one that fits no type.
     """
-    return group_by_mix(read_silver(spark, data_dir, *_PLACE, "rubrica"))
+    return group_by_mix(read_silver(spark, data_dir, config, *_PLACE, "rubrica"))

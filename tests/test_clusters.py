@@ -4,7 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS
 from blotterlake.plain_sql import with_dependencies
 from blotterlake.plans.models.patrols import patrol_centres, place_bases
 from blotterlake.plans.models.profiles import neighbourhood_profiles
@@ -71,10 +73,22 @@ def test_bases_lie_at_the_mean_of_their_nearest_rows(spark, odd_dir, either_meth
 def test_cities_that_the_grid_summarizes_too_coarsely_still_get_all_their_bases(spark, tmp_path):
     offsets = {"Tiny": [0, 1, 2, 30, 50, 70, 71], "Pair": [0, 0, 0, 5], "Long": range(0, 6000, 100)}
     positions = [(city, f"-22.5{offset + 10:04}") for city, steps in offsets.items() for offset in steps]
+    # One far row makes the cells so wide that all other rows of its city share one or two.
+    positions += [("Tiny", "-22.9"), ("Pair", "-22.9")]
     rows = [occurrence(n, cidade=city, latitude=latitude) for n, (city, latitude) in enumerate(positions)]
     data_dir = land(tmp_path, occurrences=rows, occurrences_reissue=[])
-    silver = read_silver(spark, data_dir, "row_id", "cidade", *COORDINATES)
-    check_bases(rows_of(place_bases(silver, exact_seed_rows=0)), data_dir)
+    silver = read_silver(spark, data_dir, DEFAULTS, "row_id", "cidade", *COORDINATES)
+    check_bases(rows_of(place_bases(silver)), data_dir)
+
+
+def test_a_citys_bases_do_not_depend_on_its_number_of_rows(spark):
+    positions = spark.range(300).selectExpr(
+        "cast(-22.5 + sin(id) / 50 AS decimal(18,10)) AS latitude",
+        "cast(-47.5 + sin(id * id) / 50 AS decimal(18,10)) AS longitude",
+        "explode(concat(array('SMALL'), array_repeat('LARGE', 100))) AS cidade",
+    )
+    bases = grouped(rows_of(place_bases(positions.withColumn("row_id", F.lit(0))).orderBy("centre_no")), "cidade")
+    assert [100 * base["row_count"] for base in bases["SMALL",]] == [base["row_count"] for base in bases["LARGE",]]
 
 
 def test_profiles_explain_much_of_the_difference_between_neighbourhoods(spark, large_dir):

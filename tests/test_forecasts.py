@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS
+from blotterlake.operators.frames import local_frame
 from blotterlake.operators.poisson import fit_poisson
 from blotterlake.plain_sql import with_dependencies
 from blotterlake.plans.economy.associations import indicator_count_regression
@@ -16,13 +17,13 @@ from blotterlake.plans.models.forecasts import (
     cell_risk_model,
     city_month_forecast,
     forecast_cities,
-    forecast_total,
     score_cells,
+    seasonal_factors,
 )
 from blotterlake.plans.models.nowcast import offence_count_nowcast
 from blotterlake.plans.models.offence_class import offence_class_model
 from blotterlake.plans.silver.rules import COORDINATES, REPORT_DATE, read_silver
-from tests.compare import assert_same_rows, grouped, query_files, query_silver, rows_of, tuples_of
+from tests.compare import assert_same_rows, grouped, plan_of, query_files, query_silver, rows_of, tuples_of
 from tests.landing import land, occurrence
 
 
@@ -39,24 +40,38 @@ def test_city_forecasts_stand_beside_the_true_counts(spark, odd_dir):
 
 
 @pytest.mark.parametrize("copies_of_one_row", [0, 100_000])
-def test_city_forecasts_beat_last_years_counts(spark, large_dir, copies_of_one_row):
-    silver = read_silver(spark, large_dir, "cidade", REPORT_DATE)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_city_forecasts_beat_last_years_counts(spark, data_root, size, copies_of_one_row):
+    silver = read_silver(spark, str(data_root / size), DEFAULTS, "cidade", REPORT_DATE)
     flood = spark.range(copies_of_one_row).select(F.lit(silver.first().cidade), F.lit(date(2025, 3, 4)))
     forecasts = forecast_cities(silver.union(flood), DEFAULTS.forecast_from)
     ours, naive = forecasts.selectExpr("sum(abs(forecast - actual))", "sum(abs(last_year - actual))").first()
     assert ours < naive
 
 
-def test_the_total_follows_the_season_and_the_level():
+def reports_of(spark, city: str, per_month: dict[date, int]):
+    days = local_frame(spark, [(city, day, n) for day, n in per_month.items()], "cidade string, day date, n int")
+    return days.select("cidade", F.explode(F.array_repeat("day", F.col("n"))).alias(REPORT_DATE))
+
+
+def test_the_season_is_what_most_years_show_whatever_their_level():
     doubled_julys = {month: (200 if month % 12 == 0 else 100) * (3 if month >= -12 else 1) for month in range(-24, 0)}
-    assert forecast_total(doubled_julys, 0) == pytest.approx(2 * forecast_total(doubled_julys, 1))
-    assert forecast_total({-1: 10, -2: 20}, 0) == 15
-    assert forecast_total({}, 0) == 0
+    assert seasonal_factors(doubled_julys) == seasonal_factors(doubled_julys | {-5: 10**6}) == [2] + [1] * 11
+    assert seasonal_factors({-1: 10, -2: 20}) == seasonal_factors({}) == [1] * 12
+
+
+def test_late_reports_from_before_the_first_file_teach_nothing(spark):
+    months = {date(year, month, 9): 40 if year == 2025 else 1 for year in (2023, 2024, 2025) for month in range(1, 13)}
+    forecasts = forecast_cities(reports_of(spark, "OLD", months), DEFAULTS.forecast_from, date(2025, 1, 1))
+    assert tuples_of(forecasts, "forecast", "last_year") == [(40, 1)] * 3
 
 
-def test_late_reports_from_before_the_first_file_are_no_season():
-    totals = dict.fromkeys(range(-60, -42), 5) | dict.fromkeys(range(-42, 0), 400)
-    assert forecast_total(totals, 0) == 400
+@pytest.mark.parametrize("per_month", [10, 11, 500])
+def test_a_new_city_is_forecast_at_its_own_level(spark, data_root, per_month):
+    silver = read_silver(spark, str(data_root / "sf0.01"), DEFAULTS, "cidade", REPORT_DATE)
+    new_city = reports_of(spark, "NEW", {date(2025, month, 9): per_month for month in (4, 5, 6)})
+    forecasts = forecast_cities(silver.union(new_city), DEFAULTS.forecast_from).where("cidade = 'NEW'")
+    assert [row.forecast for row in forecasts.collect()] == pytest.approx([per_month] * 3, rel=0.2)
 
 
 def test_cell_scores_stand_beside_the_true_counts(spark, odd_dir):
@@ -81,7 +96,7 @@ def test_the_top_cells_catch_more_offences_than_last_quarters(spark, large_dir):
 @pytest.mark.parametrize("model", [forecast_cities, score_cells])
 def test_rows_after_the_cut_off_change_no_prediction(spark, odd_dir, model):
     cut_off = DEFAULTS.forecast_from
-    silver = read_silver(spark, odd_dir, "cidade", *COORDINATES, REPORT_DATE)
+    silver = read_silver(spark, odd_dir, DEFAULTS, "cidade", *COORDINATES, REPORT_DATE)
     blind = model(silver.where(F.col(REPORT_DATE) < cut_off), cut_off)
     assert_same_rows(rows_of(model(silver, cut_off).drop("actual")), rows_of(blind.drop("actual")))
 
@@ -92,6 +107,19 @@ def test_the_nowcast_is_closer_to_later_counts_than_the_known_count_is(spark, la
     assert abs(known + later - estimate) < later / 2
 
 
+def test_the_nowcast_counts_rows_of_any_lag_and_learns_the_tail(spark, tmp_path):
+    old = [("2022-01-05", "2022-01-06")] * 4 + [("2022-01-05", "2024-12-01")]
+    recent = [("2024-06-05", day) for day in ("2024-06-06", "2024-06-01", "2025-06-30", None, "2026-03-01")]
+    rows = [occurrence(n, data_ocorrencia_bo=on, data_comunicacao_bo=told) for n, (on, told) in enumerate(old + recent)]
+    nowcast = offence_count_nowcast(spark, land(tmp_path, occurrences=rows))
+    assert tuples_of(nowcast) == [("FURTO", date(2024, 6, 1), 4, 5.0, 1)]
+
+
+def test_scored_rows_are_shuffled_at_most_once(spark, odd_dir, large_data_methods):
+    plan = plan_of(offence_class_model(spark, odd_dir))
+    assert plan.count(") SortMergeJoin") == 1 and plan.count(") Exchange") == 2
+
+
 def test_offence_classes_are_as_accurate_as_the_commonest_per_heading_and_conduct(spark, large_dir):
     def commonest(examples: list[dict]) -> str:
         return min(Counter(row["label"] for row in examples).items(), key=lambda item: (-item[1], item[0]))[0]
