@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.aggregates import commonest
 from blotterlake.functions.geo import is_located, map_cell
 from blotterlake.functions.text import name_or_null
@@ -60,19 +61,19 @@ def hot_zones(silver: DataFrame) -> DataFrame:
     return Lookup(zones, ["component"]).join(zoned).drop("node", "component")
 
 
-def grid_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_heat_map(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Build a yearly crime heat map with each cell's surroundings and leading offence.
 
     One row per report year and cell that has located rows. ``block_count`` adds the eight neighbours,
     which smooths the map.
     """
-    return heat_map(read_silver(spark, data_dir, *COORDINATES, REPORT_DATE, "rubrica"))
+    return heat_map(read_silver(spark, data_dir, config, *COORDINATES, REPORT_DATE, "rubrica"))
 
 
-def hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_zones(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Merge touching high-crime grid cells into hotspot zones of any shape.
 
     One row per cell with at least twice the mean number of rows. A zone is named by its southernmost,
     then westernmost cell.
     """
-    return hot_zones(read_silver(spark, data_dir, *COORDINATES))
+    return hot_zones(read_silver(spark, data_dir, config, *COORDINATES))
