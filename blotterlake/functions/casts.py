@@ -20,6 +20,7 @@ _YEAR = r"(?!0000)\d{4}"
 _WHOLE_NUMBER = rf"^{_SPACE}[+-]?\d++(?:\.\d*+)?{_SPACE}\z"
 _BARE_FRACTION = rf"^{_SPACE}[+-]?\.\d*+{_SPACE}\z"
 _DECIMAL_NUMBER = rf"^{_SPACE}[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{{1,4}})?{_SPACE}\z"
+_VANISHING_NUMBER = rf"^{_SPACE}[+-]?(?:(?:\d++\.?\d*+|\.\d++)[eE]-|(?:0++\.?0*+|\.0++)[eE]\+?)\d++{_SPACE}\z"
 _DATE = rf"^{_YEAR}-\d\d-\d\d\z"
 _TIMESTAMP = rf"^{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DAY_FIRST_DATE = rf"^\d\d/\d\d/{_YEAR}\z"
@@ -38,7 +39,9 @@ def read_integer(text: Column) -> Column:
 
 def read_decimal(text: Column) -> Column:
     """A decimal(18,10), rounded half up. A decimal comma or more than eight whole digits give null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(DECIMAL))
+    # A cast would spell out the power of a long exponent, which can only give zero or an overflow.
+    zero = F.lit(0).cast(DECIMAL)
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(DECIMAL)).when(text.rlike(_VANISHING_NUMBER), zero)
 
 
 def read_date(text: Column) -> Column:

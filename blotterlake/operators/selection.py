@@ -18,8 +18,7 @@ def select_by_rank(rows: DataFrame, keys: Sequence[str], rank: Column, low_bits:
     counted again, by finer buckets, until a bucket is one value. Only counts are shuffled.
 
     Args:
-        rows: The key columns, a bigint ``value`` and a ``row_id``. They are read once per pass,
-            usually twice.
+        rows: The key columns and a bigint ``value``. They are read once per pass, usually twice.
         keys: The group columns; null is a key of its own.
         rank: The wanted position, counted from 1 in ascending order, in terms of ``group_rows``.
         low_bits: How many bits the first histogram ignores. Choose it to leave some thousands of

@@ -128,4 +128,4 @@ def indicator_coverage(spark: SparkSession, data_dir: str, config: JobConfig = D
     A row has no report date, a date that the lookup lacks (such as a weekend), a null there, or a value.
     """
     lookups = stacked_lookups(landed_downloads(spark, data_dir, config.series_start))
-    return coverage_by_month(read_silver(spark, data_dir, REPORT_DATE), lookups)
+    return coverage_by_month(read_silver(spark, data_dir, config, REPORT_DATE), lookups)

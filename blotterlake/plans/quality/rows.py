@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.casts import has_integer_form, read_integer
-from blotterlake.functions.text import are_named, folded, is_missing
+from blotterlake.functions.text import are_named, is_missing
+from blotterlake.operators.folding import fold_columns
 from blotterlake.operators.frames import union_by_name
+from blotterlake.operators.lookup import Lookup
 from blotterlake.operators.ordered_scan import Running, scan_groups
-from blotterlake.operators.skew import has_hot_key
+from blotterlake.operators.skew import hot_keys
 from blotterlake.plans.silver.rules import REPORT, read_silver, silver_columns, silver_value
 from blotterlake.sources.extracts import LINEAGE_COLUMNS
 from blotterlake.sources.landed import REISSUE_COLUMNS, SOURCE_COLUMNS, read_delivery, read_landed
 from blotterlake.sources.scratch import checkpointed
 from blotterlake.sources.tables import Namespace
 
+# However few reports a station has, a shorter run of skipped numbers is no change of block.
+SHORTEST_JUMP = 10
+
 
 class ReconciliationError(RuntimeError):
     """Rows were lost or counted twice between two layers."""
@@ -35,20 +40,26 @@ def missing_numbers(silver: DataFrame) -> DataFrame:
     """The runs of report numbers that a ``station`` skips in a ``report_year``, between numbers that it has.
 
     Station names are folded and years read as integers, so that a report filed under another spelling
-    does not pass for a missing one.
+    does not pass for a missing one. A station also changes to other blocks of numbers. So a run that
+    ``skipped`` more numbers than the station used in that whole year is of the ``kind`` ``jump``, and has no
+    ``missing`` reports; any other is a ``gap``, all of whose numbers are missing.
     """
     register = ["station", "report_year"]
-    numbers = checkpointed(
-        silver.where(are_named("nome_delegacia"))
-        .where("num_bo > 0")
-        .select(folded("nome_delegacia").alias("station"), read_integer(F.col("ano")).alias("report_year"), "num_bo")
-        .dropna()
-        .distinct()
-    )
-    split = has_hot_key(numbers, register)
+    named = silver.where(are_named("nome_delegacia")).where("num_bo > 0")
+    year = read_integer(F.col("ano")).alias("report_year")
+    as_written = checkpointed(named.select(F.col("nome_delegacia").alias("station"), year, "num_bo").dropna())
+    numbers = checkpointed(fold_columns(as_written, ["station"]).distinct())
+
+    sizes = Lookup(numbers.groupBy(*register).count(), register, weight="count")
+    split = not hot_keys(sizes.frame, register, F.col("count")).isEmpty()
     steps = scan_groups(numbers, register, ["num_bo"], split, previous=Running("max", F.col("num_bo")))
-    return steps.where("num_bo - previous > 1").selectExpr(
-        *register, "previous + 1 AS first_missing", "num_bo - 1 AS last_missing", "num_bo - previous - 1 AS missing"
+    return sizes.join(steps.where("num_bo - previous > 1")).selectExpr(
+        *register,
+        "previous + 1 AS first_missing",
+        "num_bo - 1 AS last_missing",
+        "num_bo - previous - 1 AS skipped",
+        f"if(skipped > greatest(count, {SHORTEST_JUMP - 1}), 'jump', 'gap') AS kind",
+        "if(kind = 'gap', skipped, 0) AS missing",
     )
 
 
@@ -98,21 +109,21 @@ def changed_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     return reports.where("differs").selectExpr(*REPORT, change, "old_rows", "new_rows")
 
 
-def silver_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_key_violations(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """List the report numbers that break silver's declared key by occurring more than once.
 
     ``reports`` is 1 where one report has several rows, and more where different reports share a number.
     """
-    return repeated_numbers(read_silver(spark, data_dir, "row_id", *REPORT))
+    return repeated_numbers(read_silver(spark, data_dir, config, "row_id", *REPORT))
 
 
-def report_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_number_gaps(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """List the report numbers that each station's yearly sequence skips.
 
     Stations number their reports consecutively, so a gap is a report that the publisher withheld or
-    that silver dropped. One row per unbroken run of missing numbers.
+    that silver dropped. One row per unbroken run of skipped numbers, with jumps to another block marked.
     """
-    return missing_numbers(read_silver(spark, data_dir, *REPORT))
+    return missing_numbers(read_silver(spark, data_dir, config, *REPORT))
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:

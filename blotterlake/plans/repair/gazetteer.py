@@ -14,6 +14,7 @@ from blotterlake.operators.frames import once
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.repair.spellings import TYPO_EDITS
 from blotterlake.plans.silver.rules import COORDINATES, read_silver
+from blotterlake.plans.spatial.outliers import median_positions
 from blotterlake.sources.scratch import checkpointed
 from blotterlake.sources.tables import Namespace
 
@@ -39,16 +40,18 @@ DOMINANCE = 2
 SAME_CITY_METRES = 30_000
 SAME_STREET_METRES = 1_500
 
-_MEDIAN_ACCURACY = 20
+# What may be directions after a name, such as ", EM FRENTE AO BAR". It may as well be part of the name.
+_SUFFIX = r"(?s)(?<=\S)(?: ?[,;(]| - ).*"
+
+_SPELLING = ["cidade", "logradouro"]
 
 
 def standard_form(name: Column, kinds: Mapping[str, str]) -> Column:
-    """An already folded name without the directions that follow it, and with its first word spelled out."""
-    bare = F.regexp_replace(name, r"(?s)(?<=\S)(?: ?[,;(]| - ).*", "")
+    """An already folded name with its first word spelled out."""
     abbreviation = rf"^({'|'.join(kinds)})(?:\. ?| )(?=\S)"
     spelled_out = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
     first_word = spelled_out[F.regexp_extract(name, abbreviation, 1)]
-    return F.concat_ws(" ", first_word, F.regexp_replace(bare, abbreviation, ""))
+    return F.concat_ws(" ", first_word, F.regexp_replace(name, abbreviation, ""))
 
 
 def build_gazetteer(silver: DataFrame) -> DataFrame:
@@ -59,14 +62,15 @@ def build_gazetteer(silver: DataFrame) -> DataFrame:
 
     Returns:
         Per cleaned ``cidade`` and ``logradouro``: its ``row_count``; the ``city``, ``street`` and stable
-        ``place_id`` of its place; whether a typo or an initial was ``corrected`` to get there; and the
-        place's ``place_rows`` and typical ``latitude`` and ``longitude``.
+        ``place_id`` of its place; whether a typo, an initial or a suffix was ``corrected`` to get there;
+        and the place's ``place_rows`` and typical ``latitude`` and ``longitude``.
     """
     spellings = checkpointed(_standard_spellings(silver))
 
-    cities = checkpointed(_names(spellings, "city"))
-    spellings = _correct(spellings, "city", _typo_links(cities, SAME_CITY_METRES).unionByName(_initial_links(cities)))
+    spellings = _resolve_forms(spellings, "city", SAME_CITY_METRES, initials=True)
+    spellings = _correct(spellings, "city", _typo_links(_names(spellings, "city"), SAME_CITY_METRES))
     spellings = spellings.withColumn("scope", F.col("city"))
+    spellings = _resolve_forms(spellings, "street", SAME_STREET_METRES, initials=False)
     spellings = _correct(spellings, "street", _typo_links(_names(spellings, "street"), SAME_STREET_METRES))
 
     places = Lookup(_names(spellings, "street").withColumnRenamed("name", "street"), ["scope", "street"])
@@ -86,14 +90,13 @@ def build_gazetteer(silver: DataFrame) -> DataFrame:
 
 def _standard_spellings(silver: DataFrame) -> DataFrame:
     """Each spelling's rows, median position and standard form. Copies of the header line name no place."""
-    named = silver.where(are_named("cidade", "logradouro")).where("cidade != 'CIDADE' OR logradouro != 'LOGRADOURO'")
-    medians = (
-        F.approx_percentile(F.when(is_located(), F.col(name).cast("double")), 0.5, _MEDIAN_ACCURACY).alias(name)
-        for name in COORDINATES
-    )
+    named = silver.where(are_named(*_SPELLING)).where("cidade != 'CIDADE' OR logradouro != 'LOGRADOURO'")
+    named = checkpointed(named.select(*_SPELLING, *COORDINATES))
+    counts = F.count("*").alias("row_count"), F.count_if(is_located()).alias("located_rows")
     return (
-        named.groupBy("cidade", "logradouro")
-        .agg(F.count("*").alias("row_count"), F.count_if(is_located()).alias("located_rows"), *medians)
+        named.groupBy(*_SPELLING)
+        .agg(*counts)
+        .join(median_positions(named.where(is_located()), _SPELLING).drop("group_rows"), _SPELLING, "left")
         .withColumns({"city": folded("cidade"), "street": folded("logradouro")})
         .withColumn("city", standard_form(F.col("city"), PLACE_KINDS))
         .withColumn("street", standard_form(F.col("street"), STREET_KINDS))
@@ -113,31 +116,53 @@ def _names(spellings: DataFrame, column: str) -> DataFrame:
 def _typo_links(names: DataFrame, metres: int) -> DataFrame:
     """Links from a ``variant`` to a much more frequent ``target`` that is one slip of the hand away.
 
-    A slip is one wrong, missing or extra letter, or two letters swapped. Names with different digits
-    are different places, and so are names whose offences are known to lie far apart.
+    A slip is one wrong, missing or extra letter, or two letters swapped.
     """
     a, b = (F.expr(f"struct(payload_{side}.*, name_{side} AS name)") for side in "ab")
     sides = F.least(a, b).alias("rare"), F.greatest(a, b).alias("common")
-    apart = great_circle_m("rare.latitude", "rare.longitude", "common.latitude", "common.longitude")
     return (
         similar_names(names, TYPO_EDITS)
         .select("scope", "distance", once(*sides))
         .where(F.col("common.rows") >= DOMINANCE * F.col("rare.rows"))
         .where("distance = 1 OR array_sort(split(rare.name, '')) = array_sort(split(common.name, ''))")
-        .where(r"regexp_replace(rare.name, r'\D', '') = regexp_replace(common.name, r'\D', '')")
-        .where(F.isnull("rare.latitude") | F.isnull("common.latitude") | (apart <= metres))
+        .where(_may_be_one_place("rare", "common", metres))
         .selectExpr("scope", "rare.name AS variant", "common.name AS target", "common.rows AS target_rows")
     )
 
 
-def _initial_links(names: DataFrame) -> DataFrame:
-    """Links from names such as ``P. ALEGRE`` to the names that the initial can stand for."""
-    shortened = names.withColumn("variant", F.regexp_replace("name", r"^(\p{L})\p{L}+ ", "$1. "))
-    return (
-        shortened.where("variant != name")
-        .join(names.selectExpr("scope", "name AS variant"), ["scope", "variant"], "left_semi")
-        .selectExpr("scope", "variant", "name AS target", "payload.rows AS target_rows")
+def _may_be_one_place(one: str, other: str, metres: int) -> Column:
+    """Names with different digits are different places, and so are names whose offences are known to lie far apart."""
+    same_digits = F.expr(rf"regexp_replace({one}.name, r'\D', '') = regexp_replace({other}.name, r'\D', '')")
+    apart = great_circle_m(f"{one}.latitude", f"{one}.longitude", f"{other}.latitude", f"{other}.longitude")
+    return same_digits & (F.isnull(f"{one}.latitude") | F.isnull(f"{other}.latitude") | (apart <= metres))
+
+
+def _resolve_forms(spellings: DataFrame, column: str, metres: int, initials: bool) -> DataFrame:
+    """Replace a name that has a suffix, or an initial as in ``P. ALEGRE``, by a name that it can stand for.
+
+    One form can stand for several places, so each spelling takes the most frequent that fits its own position.
+    If none does, as when its coordinates are wrong, the typical position of its name decides.
+    """
+    names = checkpointed(_names(spellings, column).selectExpr("scope", "name", "struct(payload.*, name) AS target"))
+    shortened = F.regexp_replace("name", r"^(\p{L})\p{L}+ ", "$1. ") if initials else F.col("name")
+    forms = names.where(~F.col("name").rlike(r"^\p{L}\. ") | F.lit(not initials)).select(
+        "scope", F.explode(F.array_distinct(F.array("name", shortened))).alias("form"), "target"
     )
+    typical = Lookup(names.toDF("scope", column, "typical"), ["scope", column])
+    own = F.struct(*COORDINATES, F.col(column).alias("name")).alias("own")
+    written_as = spellings.select(*_SPELLING, "scope", column, own, F.regexp_replace(column, _SUFFIX, "").alias("form"))
+    candidates = Lookup(forms, ["scope", "form"]).join(written_as, "inner", F.col("target.name") != F.col(column))
+
+    fits_own = _may_be_one_place("own", "target", metres)
+    fitting = typical.join(candidates).where(fits_own | _may_be_one_place("typical", "target", metres))
+    preference = F.struct(fits_own, "target.rows", "target.name")
+    best = fitting.groupBy(*_SPELLING).agg(F.max(preference)["name"].alias("target"))
+    return checkpointed(_with_target(spellings.join(best, _SPELLING, "left"), column))
+
+
+def _with_target(spellings: DataFrame, column: str) -> DataFrame:
+    corrections = {column: F.coalesce("target", column), "corrected": F.col("corrected") | F.isnotnull("target")}
+    return spellings.withColumns(corrections).drop("target")
 
 
 def _correct(spellings: DataFrame, column: str, links: DataFrame) -> DataFrame:
@@ -148,8 +173,7 @@ def _correct(spellings: DataFrame, column: str, links: DataFrame) -> DataFrame:
         .groupBy("scope", F.col("variant").alias(column))
         .agg(commonest("target", "target_rows").alias("target"))
     )
-    corrections = {column: F.coalesce("target", column), "corrected": F.col("corrected") | F.isnotnull("target")}
-    return Lookup(best, ["scope", column]).join(spellings).withColumns(corrections).drop("target")
+    return _with_target(Lookup(best, ["scope", column]).join(spellings), column)
 
 
 def address_resolution(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
@@ -158,5 +182,5 @@ def address_resolution(spark: SparkSession, data_dir: str, config: JobConfig = D
     Overwrites the table ``gazetteer``. Join it to silver on ``cidade`` and ``logradouro`` to count
     offences by ``place_id`` instead of by spelling.
     """
-    gazetteer = build_gazetteer(read_silver(spark, data_dir, "cidade", "logradouro", *COORDINATES))
+    gazetteer = build_gazetteer(read_silver(spark, data_dir, config, "cidade", "logradouro", *COORDINATES))
     return Namespace.open(spark, config.namespace).table("gazetteer").overwrite(gazetteer)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
-from blotterlake.functions.text import are_named, folded, name_or_null
+from blotterlake.functions.text import are_named, name_or_null
+from blotterlake.operators.folding import fold_columns
 from blotterlake.operators.lookup import Lookup
 from blotterlake.plans.silver.rules import EVENT_DATE, EVENT_TIME, REPORT, REPORT_DATE, read_silver
 from blotterlake.sources.scratch import checkpointed
@@ -53,9 +54,9 @@ def registered_elsewhere(silver: DataFrame, seconds: int = SAME_EVENT_SECONDS) -
         _with_nearest(contested, block)
         .withColumn("match_count", _rows_within(seconds, block) - _rows_within(seconds, own_station))
         .where((F.col("match_count") > 0) & (F.col("block") == block_at(0)))
-        .select(*_ENTRY, "match_count", "nearest.*")
+        .select(*_ENTRY, "rows", "match_count", "nearest.*")
     )
-    flagged = Lookup(matched, _ENTRY).join(rows, "inner")
+    flagged = Lookup(matched, _ENTRY, weight="rows").join(rows, "inner")
     return flagged.select("row_id", "match_count", "nearest_row_id", "seconds_apart")
 
 
@@ -63,7 +64,7 @@ def _comparable_rows(silver: DataFrame) -> DataFrame:
     """The rows with a full address and time, with folded names and the time as a number of seconds."""
     complete = silver.where(are_named(*_NAMES)).where("numero_logradouro > 0").dropna(subset=EVENT_TIME)
     second = F.expr(f"bigint({EVENT_TIME} - TIMESTAMP_NTZ '1970-01-01 00:00:00')").alias("second")
-    return complete.select("row_id", "numero_logradouro", second, *(folded(name).alias(name) for name in _NAMES))
+    return fold_columns(checkpointed(complete.select("row_id", "numero_logradouro", second, *_NAMES)), _NAMES)
 
 
 def _rows_within(seconds: int, entries: WindowSpec) -> Column:
@@ -101,14 +102,15 @@ def reports_collapse(spark: SparkSession, data_dir: str, config: JobConfig = DEF
 
     Overwrites the table ``reports``. Dates and place all come from the report's earliest-reported row.
     """
-    silver = read_silver(spark, data_dir, "row_id", *REPORT, "rubrica", REPORT_DATE, *_LEAD_COLUMNS)
+    silver = read_silver(spark, data_dir, config, "row_id", *REPORT, "rubrica", REPORT_DATE, *_LEAD_COLUMNS)
     return Namespace.open(spark, config.namespace).table("reports").overwrite(collapse_reports(silver))
 
 
-def double_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_registrations(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Flag the offences that were probably registered at two stations, such as online and in person.
 
     One row per row that another station's row matches in address and heading, whatever their accents
     and spacing, within an hour. It has the number of matches and the one closest in time.
     """
-    return registered_elsewhere(read_silver(spark, data_dir, "row_id", *_NAMES, "numero_logradouro", EVENT_TIME))
+    silver = read_silver(spark, data_dir, config, "row_id", *_NAMES, "numero_logradouro", EVENT_TIME)
+    return registered_elsewhere(silver)

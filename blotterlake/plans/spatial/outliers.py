@@ -1,8 +1,11 @@
 """Coordinates that lie implausibly far from the rest of their city."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.casts import DECIMAL
 from blotterlake.functions.geo import great_circle_m, is_located
 from blotterlake.functions.text import are_named
@@ -18,22 +21,24 @@ _UNITS_PER_DEGREE = 10**10
 _BUCKET_BITS = 26
 
 
-def with_city_centre(silver: DataFrame) -> DataFrame:
-    """The located rows of named cities, with their city's centre, its ``city_rows`` and their ``distance_m``.
+def median_positions(located: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the exact lower median of latitude and of longitude, which stray points do not move.
 
-    The centre is the exact lower median of latitude and of longitude, which stray points do not move.
+    Returns the keys, the two coordinates and the number of ``group_rows``. The rows are read several times.
     """
-    located = checkpointed(silver.where(is_located() & are_named("cidade")).select("row_id", "cidade", *COORDINATES))
     units = F.array(*((F.col(name) * _UNITS_PER_DEGREE).cast("bigint") for name in COORDINATES))
-    values = located.select("row_id", "cidade", F.posexplode(units).alias("axis", "value"))
-    medians = select_by_rank(values, ["cidade", "axis"], F.expr("(group_rows + 1) DIV 2"), _BUCKET_BITS)
-    centres = medians.groupBy("cidade").agg(
-        _degrees_on(axis=0).alias("centre_latitude"),
-        _degrees_on(axis=1).alias("centre_longitude"),
-        F.max("group_rows").alias("city_rows"),
-    )
+    values = located.select(*keys, F.posexplode(units).alias("axis", "value"))
+    medians = select_by_rank(values, [*keys, "axis"], F.expr("(group_rows + 1) DIV 2"), _BUCKET_BITS)
+    position = (_degrees_on(axis).alias(name) for axis, name in enumerate(COORDINATES))
+    return medians.groupBy(*keys).agg(*position, F.max("group_rows").alias("group_rows"))
+
+
+def with_city_centre(silver: DataFrame) -> DataFrame:
+    """The located rows of named cities, with their city's median centre, its ``city_rows`` and their ``distance_m``."""
+    located = checkpointed(silver.where(is_located() & are_named("cidade")).select("row_id", "cidade", *COORDINATES))
+    centres = median_positions(located, ["cidade"]).toDF("cidade", "centre_latitude", "centre_longitude", "city_rows")
     distance = great_circle_m("latitude", "longitude", "centre_latitude", "centre_longitude")
-    return Lookup(centres, ["cidade"]).join(located, "inner").withColumn("distance_m", distance)
+    return Lookup(centres, ["cidade"], weight="city_rows").join(located, "inner").withColumn("distance_m", distance)
 
 
 def _degrees_on(axis: int) -> Column:
@@ -41,10 +46,10 @@ def _degrees_on(axis: int) -> Column:
     return (units.cast("decimal(18,0)") / _UNITS_PER_DEGREE).cast(DECIMAL)
 
 
-def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinate_outliers(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Find the occurrences that lie more than 50 km from the centre of their city.
 
     Such rows have usually lost a sign or a digit. Each is returned with the centre and its distance.
     """
-    placed = with_city_centre(read_silver(spark, data_dir, "row_id", "cidade", *COORDINATES))
+    placed = with_city_centre(read_silver(spark, data_dir, config, "row_id", "cidade", *COORDINATES))
     return placed.where(F.col("distance_m") > CITY_RADIUS_M).drop("city_rows")

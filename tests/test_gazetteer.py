@@ -20,6 +20,12 @@ SPELLINGS = {
     ("PORTO ALTO", "AV. 12"): (9, "-22.5", ("PORTO ALTO", "AVENIDA 12")),
     ("PORTO ALTO", "AVENIDA 13"): (1, "-22.5", ("PORTO ALTO", "AVENIDA 13")),
     ("PORTO ALVO", "RUA DAS FLORES"): (3, "-24.5", ("PORTO ALVO", "RUA DAS FLORES")),
+    ("PORTO ALTO", "RODOVIA SP"): (5, "-22.5", ("PORTO ALTO", "RODOVIA SP")),
+    ("PORTO ALTO", "RODOVIA SP - 330"): (2, "-22.5", ("PORTO ALTO", "RODOVIA SP - 330")),
+    ("PORTO ALTO", "RODOVIA SP - 348"): (2, "-22.75", ("PORTO ALTO", "RODOVIA SP - 348")),
+    ("PORTO ALTO", "RUA DAS FLORES - DISTRITO SUL"): (1, "-22.7", ("PORTO ALTO", "RUA DAS FLORES - DISTRITO SUL")),
+    ("PONTAL ALTO", "RUA DO SOL"): (2, "-19.0", ("PONTAL ALTO", "RUA DO SOL")),
+    ("P. ALTO", "RUA DO SOL"): (1, "-19.0", ("PONTAL ALTO", "RUA DO SOL")),
 }
 
 

@@ -31,7 +31,8 @@ READINGS = {
         ["AB12", "12E4", "1,5", "2147483648", "9" * 60, "1 2", "1.2.3", "-", "١٢"],
     ),
     casts.read_decimal: (
-        {"-23.5505199": Decimal("-23.5505199"), "0.12345678915": Decimal("0.1234567892"), " 2.5e1 ": 25, "5.": 5},
+        {"-23.5505199": Decimal("-23.5505199"), "0.12345678915": Decimal("0.1234567892"), " 2.5e1 ": 25, "5.": 5}
+        | {"1e-10000": 0, "0.0E+99999": 0},
         ["123456789.5", "99999999.99999999995", "-23,55", "1e999999999", ".", "Infinity", "1d", "١٢"],
     ),
     casts.read_date: (
