@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 from pathlib import Path
 
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.jobs import JOBS
-from blotterlake.plans.bronze.ingest import ingest
+from blotterlake.plans.bronze.ingest import update_bronze
 from blotterlake.plans.indicators.lookups import latest_downloads, store_lookups
+from blotterlake.plans.monthly.releases import publish_figures
 from blotterlake.plans.monthly.run import run_month
+from blotterlake.plans.silver.compaction import FILE_ROWS, compact
 from blotterlake.plans.silver.rebuild import rebuild_silver
 from blotterlake.session import session_builder
 from blotterlake.sources.csv_extracts import SEPARATOR, csv_delivery
@@ -24,7 +26,6 @@ from blotterlake.sources.landed import write_landed
 from blotterlake.sources.series_files import NATIONAL_SERIES, read_series_files, series_catalog
 from blotterlake.sources.tables import Namespace
 from blotterlake.sources.workbooks import workbook_delivery, workbook_files
-from blotterlake.sources.year_table import YearTable
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def _bronze(options: argparse.Namespace) -> None:
     """Only ingest a download of the yearly files."""
     namespace = _namespace(options)
     with namespace.exclusive_run():
-        ingest(YearTable.named(namespace, options.bronze_table), _delivery(options), _config(options))
+        update_bronze(namespace, _delivery(options), _config(options))
 
 
 def _indicators(options: argparse.Namespace) -> None:
@@ -63,15 +64,23 @@ def _silver(options: argparse.Namespace) -> None:
         rebuild_silver(namespace, _config(options))
 
 
+def _release(options: argparse.Namespace) -> None:
+    """Add the figures of the stored silver table to the release history, as those of the run date."""
+    publish_figures(_namespace(options), _config(options), options.run_date)
+
+
 def _land(options: argparse.Namespace) -> None:
     """Turn a download into a new folder of landed tables, which the single jobs read."""
-    write_landed(as_landed(_delivery(options)), options.data_dir, "occurrences")
+    delivery = _delivery(options)
+    write_landed(as_landed(delivery), options.data_dir, "occurrences")
+    if delivery.left_out:
+        write_landed(delivery.left_out(delivery.years), options.data_dir, "occurrences_left_out")
     write_landed(read_series_files(_session(), options.series), options.data_dir, "series_responses")
     write_landed(_catalog(options), options.data_dir, "series_catalog")
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Run one job on a folder of landed tables."""
+    """Run one job on a folder of landed tables, and on the namespace's silver table if it has one."""
     job = JOBS[options.job]
     settings = {"config": _config(options)} if "config" in inspect.signature(job).parameters else {}
     result = job(_session(), options.data_dir, **settings)
@@ -92,6 +101,13 @@ def _describe(options: argparse.Namespace) -> None:
     print(inspect.getdoc(JOBS[options.job]))
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite a silver table's small files into few that are ordered by report date."""
+    namespace = _namespace(options)
+    with namespace.exclusive_run():
+        log.info("Rewrote %d partitions", compact(namespace.stored_table(options.table), options.file_rows))
+
+
 def _superseded(options: argparse.Namespace) -> None:
     """List the folders that a table no longer reads, and that can be deleted."""
     namespace = _namespace(options)
@@ -113,7 +129,7 @@ def _namespace(options: argparse.Namespace) -> Namespace:
     spark = _session()
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("This session has no metastore, so later runs will not find the tables of %s", options.namespace)
-    return Namespace.open(spark, options.namespace)
+    return Namespace.open(spark, options.namespace, options.table_format)
 
 
 def _delivery(options: argparse.Namespace) -> Delivery:
@@ -135,7 +151,8 @@ def _downloads(options: argparse.Namespace) -> DataFrame:
 
 
 def _config(options: argparse.Namespace) -> JobConfig:
-    return JobConfig(**{field.name: getattr(options, field.name) for field in fields(JobConfig)})
+    given = {field.name: value for field in fields(JobConfig) if (value := getattr(options, field.name)) is not None}
+    return replace(DEFAULTS.on(options.run_date), **given)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -153,19 +170,24 @@ def _parser() -> argparse.ArgumentParser:
     add(_bronze, _namespace_argument, _extract_arguments, _config_options)
     add(_indicators, _namespace_argument, _series_arguments, _config_options)
     add(_silver, _namespace_argument, _config_options)
+    add(_release, _namespace_argument, _config_options)
     add(_land, _extract_arguments, _series_arguments, _data_dir_argument)
     run = add(_run, _job_argument, _data_dir_argument, _config_options)
     run.add_argument("--namespace", help="where the job keeps its tables (default: a new one in scratch space)")
     run.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
     add(_list)
     add(_describe, _job_argument)
+    compaction = add(_compact, _namespace_argument)
+    compaction.add_argument("table")
+    compaction.add_argument("--file-rows", type=int, default=FILE_ROWS, help="at most (default: %(default)s)")
     add(_superseded, _namespace_argument).add_argument("table")
     add(_unlock, _namespace_argument)
     return parser
 
 
 def _namespace_argument(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("namespace", help="catalog namespace of the tables")
+    parser.add_argument("namespace", help="namespace of the tables: schema, or catalog.schema")
+    parser.add_argument("--table-format", help="keep bronze, lookups and silver as plain tables of this format")
 
 
 def _extract_arguments(parser: argparse.ArgumentParser) -> None:
@@ -195,13 +217,15 @@ def _job_argument(parser: argparse.ArgumentParser) -> None:
 
 def _config_options(parser: argparse.ArgumentParser) -> None:
     for option, parse, default, meaning in (
+        ("--run-date", date.fromisoformat, date.today(), "the day that the run stands for"),
         ("--start-year", int, DEFAULTS.start_year, "first yearly file to ingest"),
-        ("--current-year", int, date.today().year, "the open year, which every run reloads"),
+        ("--current-year", int, None, "the open year, which every run reloads"),
         ("--series-start", date.fromisoformat, DEFAULTS.series_start, "first day of the economic series"),
         ("--bronze-table", str, DEFAULTS.bronze_table, "name of the all-text table"),
         ("--silver-table", str, DEFAULTS.silver_table, "name of the typed and enriched table"),
         ("--archive-start-year", int, DEFAULTS.archive_start_year, "first file of the text archive to ingest"),
-        ("--last-full-month", date.fromisoformat, DEFAULTS.last_full_month, "first day of the last complete month"),
-        ("--forecast-from", date.fromisoformat, DEFAULTS.forecast_from, "first day of the first month to predict"),
+        ("--last-full-month", date.fromisoformat, None, "first day of the last complete month"),
+        ("--forecast-from", date.fromisoformat, None, "first day of the first month to predict"),
     ):
-        parser.add_argument(option, type=parse, default=default, help=f"{meaning} (default: %(default)s)")
+        usual = default or "by the run date"
+        parser.add_argument(option, type=parse, default=default, help=f"{meaning} (default: {usual})")

@@ -5,11 +5,11 @@ from blotterlake.plans.economy import associations
 from blotterlake.plans.enrichment import indicators
 from blotterlake.plans.estimates import sampling, summaries
 from blotterlake.plans.indicators import history, lookups
-from blotterlake.plans.marts import publication, totals, trends
+from blotterlake.plans.marts import publication, star, totals, trends
 from blotterlake.plans.models import forecasts, nowcast, offence_class, patrols, profiles
-from blotterlake.plans.monthly import run
+from blotterlake.plans.monthly import releases, run
 from blotterlake.plans.quality import columns, rows
-from blotterlake.plans.repair import gazetteer, reports, spellings, values
+from blotterlake.plans.repair import gazetteer, jurisdictions, reports, spellings, values
 from blotterlake.plans.series import audits, grids
 from blotterlake.plans.silver import rebuild, updates
 from blotterlake.plans.spatial import grid, outliers, repeats
@@ -19,6 +19,7 @@ _ALL_JOBS = (
     ingest.bronze_first_load,
     ingest.bronze_monthly_refresh,
     ingest.bronze_load_plan,
+    ingest.bronze_workbook_load,
     archive.bronze_archive_load,
     maintenance.bronze_sheet_backfill,
     maintenance.bronze_reload_by_file,
@@ -34,6 +35,7 @@ _ALL_JOBS = (
     updates.silver_indicator_patch,
     run.monthly_run,
     run.monthly_rerun_new_columns,
+    releases.monthly_release_history,
     rows.silver_key_violations,
     rows.report_number_gaps,
     rows.silver_quarantine,
@@ -54,6 +56,7 @@ _ALL_JOBS = (
     indicators.enrich_point_in_time,
     values.lenient_value_recovery,
     values.coordinate_imputation,
+    jurisdictions.jurisdiction_backfill,
     spellings.neighbourhood_spelling_map,
     spellings.street_near_matches,
     gazetteer.address_resolution,
@@ -66,6 +69,7 @@ _ALL_JOBS = (
     totals.jurisdiction_flows,
     totals.offence_pairs,
     publication.publishable_counts,
+    star.star_schema_load,
     trends.year_over_year_change,
     trends.rolling_daily_counts,
     trends.weekday_hour_profile,

@@ -141,7 +141,7 @@ def indicator_lag_correlation(spark: SparkSession, data_dir: str, config: JobCon
 
     One row per heading, indicator and lag, with the number of ``months`` that the correlation rests on.
     """
-    silver = read_silver(spark, data_dir, "rubrica", REPORT_DATE)
+    silver = read_silver(spark, data_dir, config, "rubrica", REPORT_DATE)
     return lagged_correlations(silver, landed_indicators(spark, data_dir, config.series_start), config.covered_months)
 
 
@@ -150,7 +150,7 @@ def city_panel_regression(spark: SparkSession, data_dir: str, config: JobConfig
 
     One row per heading. Each city has a level of its own, so a city's size does not pass for an effect.
     """
-    silver = read_silver(spark, data_dir, "rubrica", "cidade", REPORT_DATE)
+    silver = read_silver(spark, data_dir, config, "rubrica", "cidade", REPORT_DATE)
     employment = month_end_values(read_points(spark, data_dir, "Emprego_Mensal"), config.series_start)
     return within_city_slopes(silver, employment, config.covered_months)
 
@@ -161,5 +161,5 @@ def indicator_count_regression(spark: SparkSession, data_dir: str, config: JobCo
     One row per heading seen on at least 100 days that have both indicators. The coefficients are those
     of a log-linear Poisson model, and are null where the data do not determine them.
     """
-    silver = read_silver(spark, data_dir, "rubrica", REPORT_DATE)
+    silver = read_silver(spark, data_dir, config, "rubrica", REPORT_DATE)
     return daily_count_models(silver, landed_indicators(spark, data_dir, config.series_start))

@@ -73,7 +73,7 @@ def enrich_latest_known(spark: SparkSession, data_dir: str, config: JobConfig =
 
     One row per silver row, with the seven indicators as decimals. Unreadable values are passed over.
     """
-    silver = read_silver(spark, data_dir, "row_id", REPORT_DATE)
+    silver = read_silver(spark, data_dir, config, "row_id", REPORT_DATE)
     return with_latest_values(silver, *landed_responses(spark, data_dir), config.series_start)
 
 
@@ -83,7 +83,8 @@ def enrich_local_series(spark: SparkSession, data_dir: str, config: JobConfig =
     One row per silver row. City names match exactly; an unmatched city or date gives nulls.
     """
     observations = current_observations(read_points(spark, data_dir, *LOCAL_SERIES), config.series_start)
-    return with_city_values(read_silver(spark, data_dir, "row_id", "cidade", REPORT_DATE), observations, LOCAL_SERIES)
+    silver = read_silver(spark, data_dir, config, "row_id", "cidade", REPORT_DATE)
+    return with_city_values(silver, observations, LOCAL_SERIES)
 
 
 def enrich_point_in_time(
@@ -94,4 +95,5 @@ def enrich_point_in_time(
     One row per silver row, with the date and the fetch time of the point that it got.
     """
     points = valid_points(read_points(spark, data_dir, series), config.series_start)
-    return with_value_as_known(read_silver(spark, data_dir, "row_id", "cidade", REPORT_DATE), points, series.lower())
+    silver = read_silver(spark, data_dir, config, "row_id", "cidade", REPORT_DATE)
+    return with_value_as_known(silver, points, series.lower())

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.operators.lookup import Lookup
 from blotterlake.operators.selection import select_by_rank
 from blotterlake.plans.silver.rules import read_silver
@@ -34,9 +35,10 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = SAMP
     return drawn.drop("value", "highest_lot")
 
 
-def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_audit_sample(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Draw a repeatable 1% sample of silver that covers every file and offence.
 
     Every heading of every file gives at least one row, and the same input always gives the same sample.
     """
-    return stratified_sample(read_silver(spark, data_dir, "row_id", "file_year", "rubrica"), ["file_year", "rubrica"])
+    silver = read_silver(spark, data_dir, config, "row_id", "file_year", "rubrica")
+    return stratified_sample(silver, ["file_year", "rubrica"])

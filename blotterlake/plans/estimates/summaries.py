@@ -67,21 +67,21 @@ def approx_distinct_reports(spark: SparkSession, data_dir: str, config: JobConfi
     Overwrites the table ``report_sketches``. Unlike counts, sketches of groups that share reports can
     be combined, so any total is had without reading silver again.
     """
-    sketches = report_sketches(read_silver(spark, data_dir, *REPORT, "cidade", REPORT_DATE))
+    sketches = report_sketches(read_silver(spark, data_dir, config, *REPORT, "cidade", REPORT_DATE))
     return roll_up_sketches(Namespace.open(spark, config.namespace).table("report_sketches").overwrite(sketches))
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Estimate the median and tail of the time from offence to report, per city and heading.
 
     Each quantile is a delay in days that occurs in its group. Negative delays are left out.
     """
-    return delay_quantiles(read_silver(spark, data_dir, "cidade", "rubrica", REPORT_DATE, EVENT_DATE))
+    return delay_quantiles(read_silver(spark, data_dir, config, "cidade", "rubrica", REPORT_DATE, EVENT_DATE))
 
 
-def approx_frequent_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_streets(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Find the streets that hold a noticeable share of all offences.
 
     One row per street with more than one in 10,000 of the ``total_rows`` that name a city and street.
     """
-    return frequent_streets(read_silver(spark, data_dir, "cidade", "logradouro"))
+    return frequent_streets(read_silver(spark, data_dir, config, "cidade", "logradouro"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.text import name_or_null
 from blotterlake.operators.frames import union_by_name
 from blotterlake.plans.silver.rules import REPORT_DATE, read_silver
@@ -33,12 +34,12 @@ def pool_small_groups(rows: DataFrame, details: Sequence[str], smallest: int = S
     return union_by_name(published).select("depth", *details, "row_count")
 
 
-def publishable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publishable_counts(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Count offences per year, heading, city and neighbourhood for publication, hiding small groups.
 
     Groups of under five rows are pooled into "other neighbourhoods", then "other cities" and so on, so
     that the counts still add up to silver.
     """
-    silver = read_silver(spark, data_dir, REPORT_DATE, *_DETAILS[1:])
+    silver = read_silver(spark, data_dir, config, REPORT_DATE, *_DETAILS[1:])
     details = {"report_year": F.year(REPORT_DATE)} | {name: name_or_null(name) for name in _DETAILS[1:]}
     return pool_small_groups(silver.withColumns(details), _DETAILS)

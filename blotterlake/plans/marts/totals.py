@@ -140,25 +140,25 @@ def monthly_crime_mart(spark: SparkSession, data_dir: str, config: JobConfig = D
     Overwrites the table ``monthly_crime``. Rows without a date or name are groups of their own, so the
     counts add up to silver.
     """
-    silver = read_silver(spark, data_dir, *REPORT, REPORT_DATE, "cidade", "rubrica")
+    silver = read_silver(spark, data_dir, config, *REPORT, REPORT_DATE, "cidade", "rubrica")
     mart = monthly_totals(silver, landed_indicators(spark, data_dir, config.series_start))
     return Namespace.open(spark, config.namespace).table("monthly_crime").overwrite(mart)
 
 
-def police_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def police_hierarchy_totals(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Total offences and reports by year, department, section and station, with subtotals.
 
     ``depth`` counts the grouped columns, and so tells a subtotal from a group whose name is null.
     """
-    return hierarchy_totals(read_silver(spark, data_dir, *_HIERARCHY, "num_bo"))
+    return hierarchy_totals(read_silver(spark, data_dir, config, *_HIERARCHY, "num_bo"))
 
 
-def top_streets_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_streets_per_city(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Rank the ten streets with most reports in each city, and show how concentrated crime is.
 
     Streets with equally many reports rank by name. ``cumulative_share`` is of all the city's streets.
     """
-    return leading_streets(read_silver(spark, data_dir, *REPORT, "cidade", "logradouro"))
+    return leading_streets(read_silver(spark, data_dir, config, *REPORT, "cidade", "logradouro"))
 
 
 def rates_per_100k(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
@@ -167,20 +167,20 @@ def rates_per_100k(spark: SparkSession, data_dir: str, config: JobConfig = DEFAU
     One row per city, report year and heading. A city without a known population keeps its count.
     """
     populations = current_observations(read_points(spark, data_dir, "Populacao"), config.series_start)
-    return yearly_rates(read_silver(spark, data_dir, "cidade", "rubrica", REPORT_DATE), populations)
+    return yearly_rates(read_silver(spark, data_dir, config, "cidade", "rubrica", REPORT_DATE), populations)
 
 
-def jurisdiction_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def jurisdiction_flows(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Show where the offences of each station's territory get registered: there, elsewhere or online.
 
     One row per responsible and registering station. The shares of a responsible station add up to 1.
     """
-    return registration_flows(read_silver(spark, data_dir, *REPORT, "nome_delegacia_circunscricao"))
+    return registration_flows(read_silver(spark, data_dir, config, *REPORT, "nome_delegacia_circunscricao"))
 
 
-def offence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def offence_pairs(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Find which offences are recorded in one report more often than chance would give.
 
     One row per two headings that share a report. A ``lift`` above 1 means more often than chance.
     """
-    return headings_together(read_silver(spark, data_dir, *REPORT, "rubrica"))
+    return headings_together(read_silver(spark, data_dir, config, *REPORT, "rubrica"))

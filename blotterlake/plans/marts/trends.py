@@ -7,6 +7,7 @@ large a city is.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.periods import month_number, month_of
 from blotterlake.functions.text import are_named
 from blotterlake.plans.silver.rules import EVENT_DATE, EVENT_TIME, REPORT_DATE, read_silver
@@ -98,43 +99,43 @@ def spike_weeks(silver: DataFrame) -> DataFrame:
     )
 
 
-def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year_change(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Compare monthly and year-to-date offence counts with a year earlier, per city and heading.
 
     One row per report month that has rows. ``change_ratio`` is null if that month had none a year before.
     """
-    return against_last_year(read_silver(spark, data_dir, "cidade", "rubrica", REPORT_DATE))
+    return against_last_year(read_silver(spark, data_dir, config, "cidade", "rubrica", REPORT_DATE))
 
 
-def rolling_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_daily_counts(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Give each city a daily offence series with trailing 7-day and 28-day totals.
 
     Days are those of the event. A quiet day is listed as long as its 28-day total is not zero.
     """
-    return trailing_totals(read_silver(spark, data_dir, "cidade", EVENT_DATE))
+    return trailing_totals(read_silver(spark, data_dir, config, "cidade", EVENT_DATE))
 
 
-def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_hour_profile(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Show at which hours of the week each kind of offence happens.
 
     Times are taken as written. A heading's rows without a time form one group, which has no ``share``.
     """
-    return hours_of_week(read_silver(spark, data_dir, "rubrica", EVENT_TIME))
+    return hours_of_week(read_silver(spark, data_dir, config, "rubrica", EVENT_TIME))
 
 
-def reporting_delay_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_delay_triangle(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Show how each month's offences trickle in later, to tell how complete recent figures are.
 
     One row per heading, month of the event and calendar months until the report. Rows that were
     reported before they happened are left out.
     """
-    return delay_triangle(read_silver(spark, data_dir, "rubrica", REPORT_DATE, EVENT_DATE))
+    return delay_triangle(read_silver(spark, data_dir, config, "rubrica", REPORT_DATE, EVENT_DATE))
 
 
-def weekly_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_spike_alerts(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Flag the weeks in which an offence jumps far above its recent level in a city.
 
     A week is flagged if it has at least five rows and lies more than three standard deviations above
     the mean of the eight weeks before it, of which quiet ones count as zero.
     """
-    return spike_weeks(read_silver(spark, data_dir, "cidade", "rubrica", EVENT_DATE))
+    return spike_weeks(read_silver(spark, data_dir, config, "cidade", "rubrica", EVENT_DATE))

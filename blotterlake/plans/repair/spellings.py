@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.text import are_named, folded
 from blotterlake.operators.edit_distance import similar_names
 from blotterlake.plans.silver.rules import read_silver
@@ -44,17 +45,17 @@ def _count_spellings(silver: DataFrame, name: str) -> DataFrame:
     return counted.select(folded("cidade").alias("city_key"), name, folded(name).alias("name_key"), "count")
 
 
-def neighbourhood_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbourhood_spelling_map(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Map every spelling of a neighbourhood to its most common form.
 
     Spellings belong together if they differ only in accents, case and spacing; typos stay apart.
     """
-    return canonical_neighbourhoods(read_silver(spark, data_dir, "cidade", "bairro"))
+    return canonical_neighbourhoods(read_silver(spark, data_dir, config, "cidade", "bairro"))
 
 
-def street_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_near_matches(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """List the pairs of street names in one city that differ by a likely typo.
 
     Every pair within two edits is listed, with the rows of each name, so that a person can decide.
     """
-    return likely_street_typos(read_silver(spark, data_dir, "cidade", "logradouro"))
+    return likely_street_typos(read_silver(spark, data_dir, config, "cidade", "logradouro"))

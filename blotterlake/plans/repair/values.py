@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotterlake.config import DEFAULTS, JobConfig
 from blotterlake.functions.casts import read_day_first_date, read_decimal, read_timestamp
 from blotterlake.functions.geo import is_located
 from blotterlake.functions.text import are_named
@@ -82,11 +83,11 @@ def lenient_value_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_leniently(read_landed(spark, data_dir, "occurrences"))
 
 
-def coordinate_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def coordinate_imputation(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULTS) -> DataFrame:
     """Give occurrences without coordinates those of the nearest house number known on their street.
 
     One row per silver row that is not located. ``number_gap`` says how far off the donor's number is;
     it is null, like the position, if the address is incomplete or the street has no located row.
     """
     address = ("cidade", "logradouro", "numero_logradouro")
-    return borrow_coordinates(read_silver(spark, data_dir, "row_id", *address, *COORDINATES))
+    return borrow_coordinates(read_silver(spark, data_dir, config, "row_id", *address, *COORDINATES))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from blotterlake.cli import main
+from blotterlake.config import DEFAULTS
 from blotterlake.jobs import JOBS
 from tests.compare import tuples_of
 from tests.landing import land, occurrence
@@ -31,14 +32,14 @@ def series(tmp_path):
 
 def test_monthly_runs_from_text_files(namespace, series, tmp_path, capsys):
     def run_monthly(delivery: str, files: dict[str, str]) -> None:
-        options = ["--format", "csv", "--current-year", "2023", "--delivery", delivery]
+        options = ["--format", "csv", "--run-date", "2023-04-10", "--delivery", delivery]
         main(["monthly", namespace.name, write_files(tmp_path / delivery, files), series, *options])
 
     run_monthly(
         "1",
         {
             "file_year=2022/a.csv": f"\ufeff{HEADER}\r\n1;2022;2022-03-15; são josé ;{OTHER_CELLS}\r\n",
-            "file_year=2023/a.csv": f"{HEADER}\n2;2023;2023-03-01;Vila Alta;{OTHER_CELLS}\n",
+            "file_year=2023/a.csv": f"{HEADER}\n2;2023;2023-03-01;Withdrawn;{OTHER_CELLS}\n",
         },
     )
     run_monthly(
@@ -56,6 +57,15 @@ def test_monthly_runs_from_text_files(namespace, series, tmp_path, capsys):
         (3, "2023", date(2023, 3, 2), "VILA ALTA", 3, None, "ontem"),
     ]
 
+    data_dir = land(tmp_path / "landed", series_catalog=[], series_responses=[])
+    main(["run", "monthly_crime_mart", data_dir, "--namespace", namespace.name, "--output", str(tmp_path / "mart")])
+    main(["release", namespace.name, "--run-date", "2023-04-10"])
+    for table in ("monthly_crime", "release_history"):
+        assert tuples_of(namespace.table(table).read(), "report_month", "cidade") == [
+            (date(2022, 3, 1), "SÃO JOSÉ"),
+            (date(2023, 3, 1), "VILA ALTA"),
+        ]
+
     main(["superseded", namespace.name, "silver_occurrences"])
     (first_write,) = capsys.readouterr().out.split()
     assert not any(Path(first_write).name in file for file in silver.inputFiles())
@@ -94,6 +104,12 @@ def test_run_writes_a_jobs_result_with_the_given_options(spark, tmp_path):
     assert actions == {2022: "before_start", 2023: "load", 2024: "future"}
 
 
+def test_the_open_year_and_the_months_follow_the_run_date():
+    config = DEFAULTS.on(date(2027, 1, 10))
+    assert (config.current_year, config.last_full_month) == (2027, date(2026, 12, 1))
+    assert config.forecast_from == date(2027, 1, 1)
+
+
 def test_unlock_frees_a_held_namespace(namespace):
     with namespace.exclusive_run():
         main(["unlock", namespace.name])

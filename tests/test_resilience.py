@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from blotterlake.config import DEFAULTS
 from blotterlake.plain_sql import plain_sql
 from blotterlake.plans.silver.rules import COORDINATES, read_silver
 from blotterlake.plans.spatial.outliers import CITY_RADIUS_M, with_city_centre
@@ -38,7 +39,7 @@ def test_a_write_whose_tasks_run_twice_stores_each_row_once(spark, namespace, od
 
 
 def test_an_analysis_whose_tasks_run_twice_gives_the_same_rows(spark, odd_dir):
-    silver = losing_first_attempts(read_silver(spark, odd_dir, "row_id", "cidade", *COORDINATES))
+    silver = losing_first_attempts(read_silver(spark, odd_dir, DEFAULTS, "row_id", "cidade", *COORDINATES))
     outliers = with_city_centre(silver).where(f"distance_m > {CITY_RADIUS_M}").drop("city_rows")
     assert_same_rows(rows_of(outliers), query_files(odd_dir, plain_sql("coordinate_outliers")))
 
