@@ -33,9 +33,12 @@ _ASCII = 128
 _MIN_SECRET_CHARS = 16
 
 # The weights of a model's parts: the character pairs seen, the pairs of classes seen, and uniform noise.
-# Keys come in more alphabets than any sample shows, so noise is most of their model.
-_RANDOM_MIX = (0.3, 0.1, 0.6)
-_ORDINARY_MIX = (0.5, 0.42, 0.08)
+# Keys come in more alphabets than any sample shows, so noise is half of their model.
+_RANDOM_MIX = (0.4, 0.1, 0.5)
+_ORDINARY_MIX = (0.75, 0.22, 0.03)
+
+# The models are even at 0. This margin per step makes a random string 20 times likelier at the least length.
+MIN_RANDOMNESS = 0.2
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,7 @@ def labelled_tokens(docs: DataFrame, sample_documents: int = 5_000) -> DataFrame
     return by_label.select(F.explode("samples").alias("sample"), (F.col("label") == 1).alias("is_secret")).distinct()
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel, min_randomness: float = 0.5) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: SecretModel, min_randomness: float = MIN_RANDOMNESS) -> DataFrame:
     """Find the secrets in every whole text, in one pass without a shuffle.
 
     Each kind is searched on its own, leftmost first and without overlaps, so spans of different kinds may
