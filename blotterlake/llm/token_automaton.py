@@ -15,6 +15,9 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 # The ids of a merge's left part, right part and result.
 Merge = tuple[int, int, int]
 
@@ -24,25 +27,25 @@ NOWHERE = -1
 
 @dataclass(frozen=True)
 class TokenAutomaton:
-    """The automaton's tables. Every state accepts.
+    """The automaton's tables. Every state accepts. A *cell* is ``row * (len(targets) + 1) + column``.
 
     Attributes:
         targets: For each token, the state that its arcs lead to, or ``NOWHERE`` if it has none.
-        columns: For each token, its column in the transition table.
-        gaps: For each state, the sorted starts and ends of the ranges of columns in which it has no arc.
+        columns: For each token, its column in the transition table, whose rows are the states.
+        gaps: The sorted starts and ends of the ranges of that table's cells that have no arc.
         lengths: For each token, the number of symbols that it spells.
         shorter: For each token, the longest other token that its spelling starts with.
-        steps: The tree of all spellings, from ``node * len(targets) + symbol`` to the next node.
+        steps: The tree of all spellings: for each node after the root, the cell of its parent and its symbol.
         longest: For each node of that tree, the longest token spelled on the way to it.
     """
 
-    targets: list[int]
-    columns: list[int]
-    gaps: list[array]
-    lengths: list[int]
-    shorter: list[int]
-    steps: dict[int, int]
-    longest: list[int]
+    targets: np.ndarray
+    columns: np.ndarray
+    gaps: np.ndarray
+    lengths: np.ndarray
+    shorter: np.ndarray
+    steps: pd.Index
+    longest: np.ndarray
 
     @classmethod
     def compile(cls, size: int, symbols: Iterable[int], merges: Sequence[Merge]) -> "TokenAutomaton":
@@ -61,46 +64,57 @@ class TokenAutomaton:
                 gaps_after[merged] = gaps_after[right]
                 gaps_after[left] = _with_range(gaps_after[left], first, end)
 
-        states, targets = {b"": START}, [NOWHERE] * size
+        states, targets = {b"": START}, np.full(size, NOWHERE)
         for token, gaps in gaps_after.items():
             targets[token] = states.setdefault(gaps.tobytes(), len(states))
-        lengths = [len(spellings.get(token, ())) for token in range(size)]
+        rows = [np.frombuffer(gaps, np.intc) + np.int64(state * (size + 1)) for gaps, state in states.items()]
+        lengths = np.array([len(spellings.get(token, ())) for token in range(size)])
         tree = _spelling_tree(size, {token: spellings[token] for token in gaps_after})
-        return cls(targets, columns, [array("i", gaps) for gaps in states], lengths, *tree)
+        return cls(targets, np.array(columns), np.concatenate(rows), lengths, *tree)
 
-    def transition(self, state: int, token: int) -> int:
-        """The state after the token, or ``NOWHERE`` if byte-pair encoding never puts it there."""
-        return NOWHERE if bisect_right(self.gaps[state], self.columns[token]) % 2 else self.targets[token]
+    def transition(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The state after each token, or ``NOWHERE`` if byte-pair encoding never puts it there."""
+        cells = states * (len(self.targets) + 1) + self.columns[tokens]
+        has_arc = (np.searchsorted(self.gaps, cells, "right") % 2 == 0) & (np.minimum(states, tokens) != NOWHERE)
+        return np.where(has_arc, self.targets[tokens], NOWHERE)
 
-    def encode(self, symbols: Sequence[int]) -> list[int]:
-        """The labels of the one path that spells the symbols.
+    def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The labels of the one path that spells each word between the bounds, and the words' bounds among them.
 
-        The longest arc is tried first, and taken back if the path cannot go on. Every prefix has just one
-        path too, so no position is reached twice and the time is linear in the length of the word.
+        All words advance together. The longest arc is tried first, and taken back if the path cannot go on.
+        Every prefix has just one path too, so no position is reached twice and the time is linear.
         """
-        path, states, position = [], [START], 0
-        token = self._longest_token(symbols, position)
-        while position < len(symbols):
-            if token == NOWHERE:
-                states.pop()
-                position -= self.lengths[path[-1]]
-                token = self.shorter[path.pop()]
-            elif (state := self.transition(states[-1], token)) == NOWHERE:
-                token = self.shorter[token]
-            else:
-                path.append(token)
-                states.append(state)
-                position += self.lengths[token]
-                token = self._longest_token(symbols, position)
-        return path
-
-    def _longest_token(self, symbols: Sequence[int], position: int) -> int:
-        node, size, steps = 0, len(self.targets), self.steps
-        for index in range(position, len(symbols)):
-            if (child := steps.get(node * size + symbols[index])) is None:
-                break
-            node = child
-        return self.longest[node]
+        longest = self._longest_tokens(symbols, bounds)
+        labels, states, previous = (np.full(len(symbols), value) for value in (NOWHERE, START, 0))
+        ends = bounds[1:][np.diff(bounds) > 0]
+        positions = bounds[:-1][np.diff(bounds) > 0]
+        labels[positions] = longest[positions]
+        while len(positions):
+            tokens = labels[positions]
+            reached = self.transition(states[positions], tokens)
+            moves = reached != NOWHERE
+
+            retried = np.where(tokens == NOWHERE, previous[positions], positions)[~moves]
+            labels[retried] = self.shorter[labels[retried]]
+
+            goes_on = moves & (positions + self.lengths[tokens] < ends)
+            advanced = positions[goes_on] + self.lengths[tokens[goes_on]]
+            labels[advanced], states[advanced] = longest[advanced], reached[goes_on]
+            previous[advanced] = positions[goes_on]
+            positions, ends = np.append(retried, advanced), np.append(ends[~moves], ends[goes_on])
+        starts = np.flatnonzero(labels != NOWHERE)
+        return labels[starts], np.searchsorted(starts, bounds)
+
+    def _longest_tokens(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For every position, the longest token that starts there and stays within its word."""
+        nodes, ends = np.zeros(len(symbols), np.int64), np.repeat(bounds[1:], np.diff(bounds))
+        walking, depth = np.arange(len(symbols)), 0
+        while len(walking):
+            children = self.steps.get_indexer(nodes[walking] * (len(self.targets) + 1) + symbols[walking + depth]) + 1
+            walking, depth = walking[children > 0], depth + 1
+            nodes[walking] = children[children > 0]
+            walking = walking[walking + depth < ends[walking]]
+        return self.longest[nodes]
 
 
 def _spellings(symbols: list[int], merges: Sequence[Merge]) -> dict[int, tuple[int, ...]]:
@@ -140,13 +154,13 @@ def _with_range(bounds: array, first: int, end: int) -> array:
     return bounds[:before] + array("i", new_bounds) + bounds[after:]
 
 
-def _spelling_tree(size: int, spellings: dict[int, tuple[int, ...]]) -> tuple[list[int], dict[int, int], list[int]]:
+def _spelling_tree(size: int, spellings: dict[int, tuple[int, ...]]) -> tuple[np.ndarray, pd.Index, np.ndarray]:
     shorter, steps, longest = [NOWHERE] * size, {}, [NOWHERE]
     for token in sorted(spellings, key=lambda token: len(spellings[token])):
         node = 0
         for symbol in spellings[token]:
-            parent, node = node, steps.setdefault(node * size + symbol, len(longest))
+            parent, node = node, steps.setdefault(node * (size + 1) + symbol, len(longest))
             if node == len(longest):
                 longest.append(longest[parent])
         shorter[token], longest[node] = longest[node], token
-    return shorter, steps, longest
+    return np.array(shorter), pd.Index(list(steps)), np.array(longest)

@@ -6,9 +6,9 @@ Token ids are *packed*: a binary of little-endian unsigned 32-bit integers, as t
 import json
 import os
 import re
-import struct
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blotterlake.llm.batches import apply_in_slices, cut_bytes, flat_bytes, offsets_of
-from blotterlake.llm.token_automaton import TokenAutomaton
+from blotterlake.llm.token_automaton import NOWHERE, TokenAutomaton
 from blotterlake.llm.words import BY_WHITE_SPACE
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -27,8 +27,11 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-# The bytes that no white space of Unicode begins with in UTF-8.
-_STARTS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
+# The bytes with which some white space of Unicode may begin in UTF-8.
+_STARTS_OF_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+
+# The surrogates, which no text holds. Each special token is a word of one of them.
+_SPECIAL_CODE_POINTS = range(0xD800, 0xE000)
 
 # A tokenizer must split this text into the same words whether it is given whole or in chunks.
 _SPLITTING_PROBE = "It's  a\ttest.\n\nOf 12 345 (new)\r\n  words, é \u0301x\n"
@@ -50,23 +53,33 @@ class WordSplitter:
     """
 
     rules: str
+    special_words: dict[str, str]
 
     @classmethod
     def of(cls, definition: dict) -> "WordSplitter":
         """The splitter of a parsed tokenizer file."""
         rules = {step: definition.get(step) for step in ("normalizer", "pre_tokenizer")}
-        return cls(json.dumps(rules | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
-
-    def words(self, text: str) -> list[str]:
-        """The words, spelled in the vocabulary's symbols."""
-        normalizer, pre_tokenizer = self._steps
-        text = normalizer.normalize_str(text) if normalizer else text
-        return [word for word, _ in pre_tokenizer.pre_tokenize_str(text)] if pre_tokenizer else [text]
+        added = enumerate(definition["added_tokens"], _SPECIAL_CODE_POINTS.start)
+        special_words = {token["content"]: chr(code_point) for code_point, token in added}
+        return cls(json.dumps(rules | {"model": {"type": "BPE", "vocab": {}, "merges": []}}), special_words)
 
-    @cached_property
-    def _steps(self) -> tuple:
+    def split(self, texts: Iterable[str]) -> tuple[list[str], list[int]]:
+        """The texts' words, spelled in the vocabulary's symbols, and the bounds of each text among them."""
         loaded = tokenizers.Tokenizer.from_str(self.rules)
-        return loaded.normalizer, loaded.pre_tokenizer
+        normalise = loaded.normalizer.normalize_str if loaded.normalizer else str
+        pre_tokenize = (loaded.pre_tokenizer or tokenizers.pre_tokenizers.Sequence([])).pre_tokenize_str
+        longest_first = sorted(self.special_words, key=len, reverse=True)
+        at_special_tokens = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+
+        words, bounds = [], [0]
+        for text in texts:
+            for part in at_special_tokens(text):
+                if part in self.special_words:
+                    words.append(self.special_words[part])
+                else:
+                    words += [word for word, _ in pre_tokenize(normalise(part))]
+            bounds.append(len(words))
+        return words, bounds
 
 
 @dataclass(frozen=True)
@@ -79,18 +92,14 @@ class BpeTokenizer:
     Attributes:
         automaton: The merges, compiled.
         splitter: What turns a text into words.
-        symbols: The id of each character inside a word.
-        final_symbols: The id of each character at the end of a word.
-        special_tokens: The id of each text that is one token wherever it stands.
+        symbols: The id of each code point: in the first row inside a word, and in the second at its end.
         labels: What the arcs of each token emit when decoded; null for an unused id.
         separator: What stands between two labels.
     """
 
     automaton: TokenAutomaton
     splitter: WordSplitter
-    symbols: dict[str, int]
-    final_symbols: dict[str, int]
-    special_tokens: dict[str, int]
+    symbols: np.ndarray
     labels: pa.Array
     separator: bytes
 
@@ -106,42 +115,36 @@ class BpeTokenizer:
         model = definition["model"]
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         special_tokens = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        symbols = {token: number for token, number in ids.items() if len(token) == 1}
-        final_symbols = {token[0]: number for token, number in ids.items() if token[1:] == suffix}
+        splitter = WordSplitter.of(definition)
+        special_symbols = {splitter.special_words[text] + suffix: number for text, number in special_tokens.items()}
+        symbols = _symbol_table(ids | special_symbols, suffix)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
 
         labels = _arc_labels(ids | special_tokens, byte_level=bool(definition["decoder"]))
-        automaton = TokenAutomaton.compile(len(labels), sorted({*symbols.values(), *final_symbols.values()}), merges)
-        separator = b"" if definition["decoder"] else b" "
-        return cls(automaton, WordSplitter.of(definition), symbols, final_symbols, special_tokens, labels, separator)
+        automaton = TokenAutomaton.compile(len(labels), np.unique(symbols[symbols != NOWHERE]).tolist(), merges)
+        return cls(automaton, splitter, symbols, labels, b"" if definition["decoder"] else b" ")
 
     def encode(self, text: Column) -> Column:
         """The packed ids of a whole text of any length, with no token added. A null or empty text has none."""
         valid_text = F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
-        return apply_in_slices(partial(_encode_texts, _ChunkMemory(self)), valid_text, "binary")
+        return apply_in_slices(partial(_encode_texts, self, {}), valid_text, "binary")
 
     def decode(self, token_ids: Column) -> Column:
         """The text that the arcs of packed ids emit. Null gives an empty text, and unknown ids are skipped."""
         emit = partial(_emit_labels, self.labels, self.separator)
         return F.make_valid_utf8(apply_in_slices(emit, F.coalesce(token_ids, F.lit(b"")), "binary").cast("string"))
 
-    def encode_text(self, text: str) -> list[int]:
-        """The ids of one text."""
-        ids = []
-        for position, part in enumerate(self._special_pattern.split(text)):
-            if position % 2:
-                ids.append(self.special_tokens[part])
-                continue
-            for word in self.splitter.words(part):
-                spelled = [*map(self.symbols.get, word[:-1]), self.final_symbols.get(word[-1:])]
-                ids += self.automaton.encode([symbol for symbol in spelled if symbol is not None])
-        return ids
-
-    @cached_property
-    def _special_pattern(self) -> re.Pattern:
-        longest_first = sorted(self.special_tokens, key=len, reverse=True)
-        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+    def encode_chunks(self, chunks: Iterable[bytes]) -> pa.Array:
+        """The packed ids of each piece of text. Characters that the vocabulary lacks are left out."""
+        words, chunk_bounds = self.splitter.split(map(bytes.decode, chunks))
+        code_points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
+        word_bounds = offsets_of(np.fromiter(map(len, words), np.int64))
+        is_last = np.bincount(word_bounds)[1:].clip(max=1)
+        symbols = self.symbols[is_last, code_points.clip(max=self.symbols.shape[1] - 1)]
+        is_known = symbols != NOWHERE
+        tokens, token_bounds = self.automaton.encode(symbols[is_known], offsets_of(is_known)[word_bounds])
+        return cut_bytes(tokens.astype("<u4").tobytes(), 4 * token_bounds[chunk_bounds])
 
 
 def token_count(token_ids: Column) -> Column:
@@ -149,38 +152,32 @@ def token_count(token_ids: Column) -> Column:
     return (F.octet_length(token_ids) / 4).cast("bigint")
 
 
-class _ChunkMemory(dict):
-    """The packed ids of the short chunks that a task has met. It starts afresh when it is full."""
-
-    def __init__(self, tokenizer: BpeTokenizer):
-        self.tokenizer = tokenizer
-
-    def __missing__(self, chunk: bytes) -> bytes:
-        ids = self.tokenizer.encode_text(chunk.decode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= _REMEMBERED_CHUNKS:
-            self.clear()
-        if len(chunk) <= _REMEMBERED_CHUNK_BYTES:
-            self[chunk] = packed
-        return packed
-
-
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _chunks(texts: pa.Array, special_tokens: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before the last white space ahead of a word, and the bounds of each text among the chunks."""
     data, offsets = flat_bytes(texts)
-    is_blank = ~np.frombuffer(data.translate(BY_WHITE_SPACE), bool)
+    others = _STARTS_OF_SPACE + bytes(token.encode()[0] for token in special_tokens)
+    starts_word = np.frombuffer(data.translate(bytes(byte not in others for byte in range(256))), bool)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = is_blank[:-1] & np.frombuffer(data.translate(_STARTS_VISIBLE), bool)[1:]
+    is_cut[:-2] = ~np.frombuffer(data.translate(BY_WHITE_SPACE), bool)[:-1] & starts_word[1:]
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def _encode_texts(memory: _ChunkMemory, texts: pa.Array) -> pa.Array:
-    chunks, bounds = _chunks(texts)
+def _encode_texts(tokenizer: BpeTokenizer, remembered: dict[bytes, bytes], texts: pa.Array) -> pa.Array:
+    """Encode the distinct chunks that the task does not remember. The first that it meets are mostly the frequent."""
+    chunks, bounds = _chunks(texts, tokenizer.splitter.special_words)
     chunks = chunks.dictionary_encode()
-    encoded = pa.array([memory[chunk] for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)], pa.large_binary())
-    packed, offsets = flat_bytes(encoded.take(chunks.indices))
+    distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+    encoded = np.fromiter(map(remembered.get, distinct), object, len(distinct))
+    is_new = np.equal(encoded, None)
+    encoded[is_new] = tokenizer.encode_chunks(distinct[is_new]).to_numpy(zero_copy_only=False)
+    if len(remembered) < _REMEMBERED_CHUNKS:
+        is_new &= pc.binary_length(chunks.dictionary).to_numpy() <= _REMEMBERED_CHUNK_BYTES
+        remembered.update(zip(distinct[is_new], encoded[is_new]))
+
+    packed, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
     return cut_bytes(packed, offsets[bounds]).cast(pa.binary())
 
 
@@ -193,6 +190,15 @@ def _emit_labels(labels: pa.Array, separator: bytes, token_ids: pa.Array) -> pa.
     return pc.binary_join(pa.ListArray.from_arrays(bounds, emitted), separator)
 
 
+def _symbol_table(ids: dict[str, int], suffix: str) -> np.ndarray:
+    """The ids of the single characters by code point. The last column stands for all higher ones."""
+    singles = {token: number for token, number in ids.items() if token[1:] in ("", suffix)}
+    table = np.full((2, max(ord(token[0]) for token in singles) + 2), NOWHERE, np.int32)
+    for token, number in singles.items():
+        table[[token[1:] == "", token[1:] == suffix], ord(token[0])] = number
+    return table
+
+
 def _arc_labels(ids: dict[str, int], byte_level: bool) -> pa.Array:
     # A byte-level vocabulary writes the printable bytes of Latin-1 as themselves and the others from U+0100 on.
     printable = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
@@ -216,10 +222,11 @@ def _check_supported(definition: dict) -> None:
         found.append(f"the decoder {decoder['type']}")
     if any(re.search(r"\s", token["content"]) for token in added):
         found.append("white space in added tokens")
+    if len(added) > len(_SPECIAL_CODE_POINTS):
+        found.append(f"more than {len(_SPECIAL_CODE_POINTS)} added tokens")
 
-    splitter, (chunks, _) = WordSplitter.of(definition), _chunks(pa.array([_SPLITTING_PROBE]))
-    in_chunks = [word for chunk in chunks.to_pylist() for word in splitter.words(chunk.decode())]
-    if in_chunks != splitter.words(_SPLITTING_PROBE):
+    splitter, (chunks, _) = WordSplitter.of(definition), _chunks(pa.array([_SPLITTING_PROBE]), [])
+    if splitter.split(map(bytes.decode, chunks.to_pylist()))[0] != splitter.split([_SPLITTING_PROBE])[0]:
         found.append("words that span white space")
     if found:
         raise ValueError(f"The tokenizer uses what the automaton does not support: {', '.join(found)}.")
