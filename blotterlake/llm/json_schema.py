@@ -9,7 +9,7 @@ import operator
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotterlake.llm.expressions import let, names_of_true
+from blotterlake.llm.expressions import let
 
 # The JSON type that each first character of a value tells; any other begins a number.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
@@ -26,6 +26,11 @@ _BOUNDS = {
     "maxItems": ("array", operator.gt),
 }
 
+# The keyword that stands for the schema ``false``.
+_NOTHING_ALLOWED = "unexpected"
+
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+
 
 def violations(value: Column, schema: Column) -> Column:
     """What a variant breaks of a schema, also a variant, as sorted texts such as ``$.limit: maximum``.
@@ -38,74 +43,67 @@ def violations(value: Column, schema: Column) -> Column:
         found = F.concat(walk.found, F.flatten(F.transform(walk.nodes, _broken_keywords)))
         return F.struct(F.flatten(F.transform(walk.nodes, _children)).alias("nodes"), found.alias("found"))
 
-    root = _checkable(F.array(_node(F.lit("$"), value, schema)))
+    root = F.array_compact(F.array(_node(F.lit("$"), value, schema)))
     start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
     steps = F.sequence(F.lit(0), F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0)))
-    walk_type = "struct<nodes array<struct<path string, value variant, schema variant>>, found array<string>>"
+    walk_type = f"struct<nodes array<struct<path string, value variant, keywords {_OBJECT}>>, found array<string>>"
     return F.aggregate(steps, start.cast(walk_type), descend, lambda walk: F.sort_array(walk.found))
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
-
-
-def _checkable(nodes: Column) -> Column:
-    return F.filter(nodes, lambda node: node.value.isNotNull() & node.schema.isNotNull())
-
+    """A value with the ``keywords`` of its schema, or null if there is nothing to check."""
+    is_false = _as(schema, "boolean") == F.lit(False)
+    keywords = F.when(is_false, F.create_map(F.lit(_NOTHING_ALLOWED), F.lit(None))).otherwise(_as(schema, _OBJECT))
+    node = F.struct(path.alias("path"), value.alias("value"), keywords.alias("keywords"))
+    return F.when(value.isNotNull() & schema.isNotNull(), node)
 
-def _keyword(node: Column, name: str, data_type: str) -> Column:
-    return F.try_variant_get(node.schema, f"$.{name}", data_type)
 
-
-def _members(node: Column) -> Column:
-    return F.try_variant_get(node.value, "$", "map<string, variant>")
-
-
-def _items(node: Column) -> Column:
-    return F.try_variant_get(node.value, "$", "array<variant>")
+def _as(variant: Column, data_type: str) -> Column:
+    return F.try_variant_get(variant, "$", data_type)
 
 
 def _children(node: Column) -> Column:
     def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), entry.key)
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat(node.path, F.lit("."), entry.key), entry.value, schema)
+        declared = F.try_element_at(_as(node.keywords["properties"], _OBJECT), entry.key)
+        schema = F.coalesce(declared, node.keywords["additionalProperties"])
+        return let(schema, lambda found: _node(F.concat(node.path, F.lit("."), entry.key), entry.value, found))
 
     def item(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node.path, index), value, _keyword(node, "items", "variant"))
+        return _node(F.concat(node.path, F.lit("["), index.cast("string"), F.lit("]")), value, node.keywords["items"])
 
-    members, items = F.transform(F.map_entries(_members(node)), member), F.transform(_items(node), item)
-    return _checkable(F.coalesce(members, items, F.array()))
+    members = F.transform(F.map_entries(_as(node.value, _OBJECT)), member)
+    return F.array_compact(F.coalesce(members, F.transform(_as(node.value, _ARRAY), item), F.array()))
 
 
 def _broken_keywords(node: Column) -> Column:
-    def of_type(kind: Column) -> Column:
-        size = (
-            F.when(kind == "number", F.try_variant_get(node.value, "$", "double"))
-            .when(kind == "string", F.length(F.try_variant_get(node.value, "$", "string")))
-            .when(kind == "array", F.size(_items(node)))
+    """Only the keywords that the node's schema has are evaluated."""
+    text = F.to_json(node.value)
+    types = F.create_map(*(F.lit(word) for entry in _TYPES.items() for word in entry))
+    kind = F.coalesce(F.try_element_at(types, F.substring(text, 1, 1)), F.lit("number"))
+    sizes = {
+        "number": F.when(kind == "number", _as(node.value, "double")),
+        "string": F.when(kind == "string", F.length(_as(node.value, "string"))),
+        "array": F.array_size(_as(node.value, _ARRAY)),
+    }
+
+    def has_type(name: Column) -> Column:
+        return F.when(name == "integer", (sizes["number"] % 1).eqNullSafe(0)).otherwise(name == kind)
+
+    def is_broken(keyword: Column, given: Column) -> Column:
+        type_names = F.coalesce(_as(given, "array<string>"), F.array(_as(given, "string")))
+        broken = (
+            F.when(keyword == "type", ~F.exists(type_names, has_type))
+            .when(keyword == "enum", ~F.exists(_as(given, _ARRAY), lambda allowed: F.to_json(allowed) == text))
+            .when(keyword == "const", F.to_json(given) != text)
+            .when(keyword == _NOTHING_ALLOWED, F.isnull(given))
         )
-        narrowest = F.when((kind == "number") & (size % 1 == 0), "integer").otherwise(kind)
-        allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
-        bounds = {
-            name: (kind == bounded) & breaks(size, _keyword(node, name, "double"))
-            for name, (bounded, breaks) in _BOUNDS.items()
-        }
-        return names_of_true(
-            unexpected=F.try_variant_get(node.schema, "$", "boolean") == F.lit(False),
-            type=~F.arrays_overlap(allowed, F.array(kind, narrowest)),
-            enum=~F.exists(_keyword(node, "enum", "array<variant>"), equals_value),
-            const=~equals_value(_keyword(node, "const", "variant")),
-            **bounds,
-        )
-
-    def equals_value(other: Column) -> Column:
-        return F.to_json(other) == F.to_json(node.value)
+        for name, (bounded, breaks) in _BOUNDS.items():
+            broken = broken.when(keyword == name, breaks(sizes[bounded], _as(given, "double")))
+        return broken
 
-    types = F.create_map(*(F.lit(text) for entry in _TYPES.items() for text in entry))
-    kind = F.coalesce(F.try_element_at(types, F.substring(F.to_json(node.value), 1, 1)), F.lit("number"))
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(node)))
+    broken_names = F.map_keys(F.map_filter(node.keywords, is_broken))
+    absent = F.array_except(_as(node.keywords["required"], "array<string>"), F.map_keys(_as(node.value, _OBJECT)))
     return F.concat(
-        F.transform(let(kind, of_type), lambda name: F.format_string("%s: %s", node.path, name)),
+        F.transform(F.coalesce(broken_names, F.array()), lambda name: F.format_string("%s: %s", node.path, name)),
         F.transform(F.coalesce(absent, F.array()), lambda key: F.format_string("%s.%s: required", node.path, key)),
     )

@@ -34,9 +34,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     message. A result may have ``no_call``, and then stays at its turn, or be a ``repeated_result``. The results
     of a reused id go to its first call. A text may have ``no_role``.
 
-    Repeats of a row count once. Messages of one turn are ordered by a hash of their content, and a null turn
-    comes last. A null ``conv_id`` is a conversation of its own, a null text is empty, and texts of any length
-    are kept whole. Other columns are ignored, and no rows give no rows.
+    Repeats of a row give equal events and are no fault. Messages of one turn are ordered by a hash of their
+    content, and a null turn comes last. A null ``conv_id`` is a conversation of its own, a null text is empty,
+    and texts of any length are kept whole. Other columns are ignored, and no rows give no rows.
 
     Args:
         messages: Rows of ``MESSAGE_SCHEMA``; absent columns are null. A message is a result if it has a
@@ -45,10 +45,10 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
             greatest text counts.
 
     Returns:
-        ``conv_id``, ``position`` from 0, ``kind``, ``call_id``, ``problems``, and the event as canonical ``json``:
-        without blanks, with keys in order at every depth, and with the arguments as an object.
+        ``conv_id``, a ``place`` to sort by, ``kind``, ``call_id``, ``problems``, and the event as canonical
+        ``json``: without blanks, with keys in order at every depth, and with the arguments as an object.
     """
-    messages = written(_distinct_messages(messages))
+    messages = _logged_messages(messages)
     is_result = F.isnotnull("tool_call_id") | F.col("role").eqNullSafe("tool")
     results = messages.where(is_result).withColumnRenamed("tool_call_id", "call_id")
     texts = messages.where(~is_result & ((F.col("text") != "") | (F.size("tool_calls") == 0)))
@@ -56,34 +56,46 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     identifiers = written(_identifiers(calls, results))
 
     call_events = _call_events(_with_unmet_dependencies(_linked(calls, identifiers), calls, identifiers), tools)
-    events = written(union_by_name([call_events, _result_events(_linked(results, identifiers)), _text_events(texts)]))
-    numbered = scan_groups(events, ["conv_id"], ["place"], split=True, position=Running("sum", F.lit(1)))
-    return numbered.fillna({"position": 0}).select("conv_id", "position", "kind", "call_id", "problems", "json")
+    tool_events = written(call_events.unionByName(_result_events(_linked(results, identifiers))))
+    return tool_events.unionByName(_text_events(texts))
 
 
 def serialise_conversations(events: DataFrame, part_events: int = 256) -> DataFrame:
     """One canonical JSON document per conversation, or per ``part`` of ``part_events`` events of a longer one.
 
+    Equal events are written once. Only the places of the long conversations' events are numbered, over many
+    tasks, and the events' texts travel straight to their part.
+
     Returns:
         ``conv_id``, ``part`` from 0, ``n_events``, ``n_calls``, the distinct ``problems`` in order and joined by
         semicolons, whether the part is ``valid`` for having none, and its ``json``.
     """
-    parts = events.groupBy("conv_id", F.expr(f"position DIV {part_events:d} AS part")).agg(
-        F.count("*").alias("n_events"),
-        F.count_if(F.col("kind") == "call").alias("n_calls"),
-        F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))), "; ").alias("problems"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "json")))["json"], ",").alias("events"),
+    sizes = events.groupBy("conv_id").count().where(F.col("count") > part_events)
+    long_ones = Lookup(sizes, ["conv_id"], null_keys_match=True, weight="count")
+    places = long_ones.join(events.select("conv_id", "place"), "left_semi").distinct()
+    numbered = scan_groups(places, ["conv_id"], ["place"], split=True, position=Running("sum", F.lit(1)))
+    later_parts = numbered.selectExpr("conv_id", "place", f"position DIV {part_events:d} AS part").where("part > 0")
+    placed = Lookup(later_parts, ["conv_id", "place"], null_keys_match=True).join(events).fillna({"part": 0})
+
+    in_order = F.sort_array(F.collect_set(F.struct("place", "kind", "problems", "json"))).alias("events")
+    problems = F.array_join(F.sort_array(F.array_distinct(F.flatten("events.problems"))), "; ")
+    listed = F.array_join("events.json", ",")
+    return placed.groupBy("conv_id", "part").agg(in_order).select(
+        "conv_id",
+        "part",
+        F.size("events").alias("n_events"),
+        F.size(F.filter("events.kind", lambda kind: kind == "call")).alias("n_calls"),
+        problems.alias("problems"),
+        (problems == "").alias("valid"),
+        F.format_string('{"conv_id":%s,"events":[%s],"part":%s}', "conv_id", listed, "part").alias("json"),
     )
-    document = F.format_string('{"conv_id":%s,"events":[%s],"part":%s}', "conv_id", "events", "part")
-    return parts.withColumns({"valid": F.col("problems") == "", "json": document}).drop("events")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once, with a value ``logged`` that orders it within its conversation."""
-    fields = StructType.fromDDL(MESSAGE_SCHEMA)
-    typed = with_schema(messages, MESSAGE_SCHEMA).to(fields).fillna({"text": ""})
-    typed = typed.withColumn("tool_calls", F.coalesce(F.array_compact("tool_calls"), F.array())).distinct()
-    content = F.xxhash64(F.to_json(F.struct("*")))
+def _logged_messages(messages: DataFrame) -> DataFrame:
+    """The messages with a value ``logged`` that orders them within their conversation, and is equal for repeats."""
+    typed = with_schema(messages, MESSAGE_SCHEMA).to(StructType.fromDDL(MESSAGE_SCHEMA)).fillna({"text": ""})
+    typed = typed.withColumn("tool_calls", F.coalesce(F.array_compact("tool_calls"), F.array()))
+    content = F.xxhash64("text", F.to_json(F.struct("role", "tool_calls", "tool_call_id")))
     return typed.withColumn("logged", F.struct(F.isnull("turn").alias("unplaced"), "turn", content.alias("content")))
 
 
@@ -109,14 +121,16 @@ def _layered_calls(messages: DataFrame) -> DataFrame:
 
     layers_type = f"array<array<{CALL_TYPE.removesuffix('>')}, index int, needs array<string>>>>"
     layers = F.aggregate(calls, F.array(F.transform(calls, waiting)).cast(layers_type), peel)
-    layered = messages.select("conv_id", "logged", F.posexplode(layers).alias("layer", "calls"))
+    layered = messages.where(F.size(calls) > 0)
+    layered = layered.select("conv_id", "logged", F.posexplode(layers).alias("layer", "calls"))
     return layered.select("conv_id", "logged", "layer", F.inline("calls")).withColumnRenamed("id", "call_id")
 
 
 def _identifiers(calls: DataFrame, results: DataFrame) -> DataFrame:
     """One row per identifier, so that no join multiplies the rows of one that is used over and over."""
-    uses = union_by_name([calls.selectExpr("conv_id", "call_id", "struct(logged, layer, index) AS made"), results])
-    return uses.where("call_id IS NOT NULL").groupBy(F.struct("conv_id", "call_id").alias("identifier")).agg(
+    made = calls.selectExpr("conv_id", "call_id", "struct(logged, layer, index) AS made")
+    uses = union_by_name([made, results.select("conv_id", "call_id", "logged")]).where("call_id IS NOT NULL").distinct()
+    return uses.groupBy(F.struct("conv_id", "call_id").alias("identifier")).agg(
         F.min("made").alias("made"), F.count("made").alias("n_calls"), F.count_if(F.isnull("made")).alias("n_results")
     )
 
@@ -135,13 +149,14 @@ def _with_unmet_dependencies(linked_calls: DataFrame, calls: DataFrame, identifi
         .groupBy("call")
         .agg(F.bool_or(F.isnull("made")).alias("needs_unknown"), F.bool_or(F.isnotnull("made")).alias("needs_later"))
     )
-    return linked_calls.withColumn("call", call).join(unmet, "call", "left")
+    return Lookup(unmet, ["call"]).join(linked_calls.withColumn("call", call))
 
 
 def _call_events(calls: DataFrame, tools: DataFrame) -> DataFrame:
     schemas = tools.groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters"))
+    schemas = schemas.withColumn("schema", F.try_parse_json("parameters"))
     parsed = F.try_parse_json(F.coalesce("arguments", F.lit("{}")))
-    as_object = F.when(F.to_json(parsed).startswith("{"), parsed)
+    as_object = F.when(F.isnull("arguments") | F.col("arguments").rlike(r"^\s*\{"), parsed)
     calls = Lookup(schemas, ["name"]).join(calls).withColumn("parsed", as_object)
     problems = names_of_true(
         no_id=F.isnull("call_id"),
@@ -161,7 +176,7 @@ def _call_events(calls: DataFrame, tools: DataFrame) -> DataFrame:
         raw_arguments=F.when(F.isnull("parsed"), F.col("arguments")),
         depends_on=F.when(F.size("depends_on") > 0, F.col("depends_on")),
     )
-    problems = F.concat(problems, violations(F.col("parsed"), F.try_parse_json("parameters")))
+    problems = F.concat(problems, violations(F.col("parsed"), F.col("schema")))
     return _events(calls, "call", _place("logged", "layer", "false", "index"), problems, json)
 
 

@@ -106,7 +106,7 @@ def test_calls_come_in_the_layers_of_a_topological_sort(spark, random):
             expected.setdefault((conv_id,), []).extend((kind, each) for kind in ("call", "result") for each in layer)
             sorter.done(*layer)
 
-    found = grouped(rows_of(events_of(spark, messages).orderBy("position")), "conv_id")
+    found = grouped(rows_of(events_of(spark, messages).orderBy("place")), "conv_id")
     assert {key: [(event["kind"], event["call_id"]) for event in events] for key, events in found.items()} == expected
 
 
