@@ -71,7 +71,10 @@ def raw_file_to_bronze(cells: DataFrame, year: int, delivery: int) -> DataFrame:
 
 
 def as_landed(delivery: Delivery) -> DataFrame:
-    """All files of a download as one landed table: headers in lower case and without accents."""
+    """All files of a download as one landed table: headers in lower case and without accents.
+
+    No partition mixes years, so a reader of one year skips the other years' written files by their statistics.
+    """
 
     def landed_name(header: str) -> str:
         return without_accents(YEAR_HEADER if header == YEAR_COLUMN else header).lower()

@@ -111,9 +111,8 @@ class Table(CatalogTable):
 
     def stage(self, rows: DataFrame, file_rows: int | None = None) -> Staged:
         """Write the rows where no reader of the table sees them yet, with at most ``file_rows`` in a file."""
-        if (version := self._version()) and (stored := self._layout(version)) != list(self.partition_by):
-            layouts = (f"({', '.join(columns)})" for columns in (stored, self.partition_by))
-            raise ValueError(f"{self.name} is partitioned by {', not by '.join(layouts)}.")
+        # This refuses another tool's table before anything is written into its folder.
+        self._version()
         folder = f"{self.folder}/{WRITE}={uuid.uuid4().hex}"
         limits = {"maxRecordsPerFile": file_rows} if file_rows else {}
         rows.write.options(**limits).parquet(folder, partitionBy=list(self.partition_by))
@@ -132,6 +131,9 @@ class Table(CatalogTable):
         The version that is replaced stays in the catalog until the next call, for running readers.
         """
         version = self._version()
+        if version and (stored := self._layout(version)) != list(self.partition_by):
+            layouts = (f"({', '.join(columns)})" for columns in (stored, self.partition_by))
+            raise ValueError(f"{self.name} is partitioned by {', not by '.join(layouts)}.")
         fields = self._widened_fields(staged.schema) if version else staged.schema.fields
         new = partition_folders(self.spark, staged.folder, self.partition_by)
         kept = [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotterlake.functions.names import YEAR_COLUMN
 from blotterlake.operators.frames import union_by_name
+from blotterlake.sources.extracts import with_published_headers
 from blotterlake.sources.tables import Namespace, PlainTable, Staged, Table
 
 YEAR_KEY = "year_key"
@@ -89,10 +90,17 @@ class PlainYearTable(PlainTable):
         return rows
 
     def publish_year(self, staged: DataFrame, year: int) -> None:
-        """Delete the rows whose ``ano`` is exactly that year, and add all staged rows, whatever theirs."""
-        is_other_year = ~F.col(YEAR_COLUMN).eqNullSafe(str(year))
-        others = [with_year_as_text(self.read()).where(is_other_year)] if self.exists() else []
-        self.overwrite(union_by_name([staged, *others]))
+        """Delete the rows whose ``ano`` is exactly that year, and add all staged rows, whatever theirs.
+
+        Rows that an earlier attempt at the same load has left go too.
+        """
+        if self.exists():
+            stored = union_by_name([staged.limit(0), with_year_as_text(with_published_headers(self.read()))])
+            is_replaced = F.col(YEAR_COLUMN).eqNullSafe(str(year))
+            if load := staged.select(*LOAD_COLUMNS).first():
+                is_replaced |= F.struct(*LOAD_COLUMNS) == F.struct(*map(F.lit, load))
+            staged = staged.unionByName(stored.where(~is_replaced), allowMissingColumns=True)
+        self.overwrite(staged)
 
 
 def with_year_as_text(rows: DataFrame) -> DataFrame:

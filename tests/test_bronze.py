@@ -5,10 +5,12 @@ from dataclasses import replace
 import pytest
 
 from blotterlake.config import DEFAULTS
+from blotterlake.operators.frames import local_frame
 from blotterlake.plans.bronze.archive import bronze_archive_load
-from blotterlake.plans.bronze.ingest import action_for, ingest
+from blotterlake.plans.bronze.ingest import action_for, ingest, update_bronze
 from blotterlake.plans.bronze.maintenance import bronze_reload_by_file, extract_csv_round_trip
 from blotterlake.sources.extracts import landed_delivery
+from blotterlake.sources.tables import Namespace
 from blotterlake.sources.year_table import YearTable
 from tests.compare import tuples_of
 from tests.landing import FAILURE, failing, land, occurrence
@@ -58,6 +60,18 @@ def test_a_failed_year_stops_the_load_and_a_second_attempt_reads_only_what_is_mi
     assert bronze.read().count() == 6
 
 
+def test_another_writers_table_is_taken_over_and_a_repeated_load_adds_nothing(spark, namespace, tmp_path):
+    qualified = Namespace.open(spark, f"spark_catalog.{namespace.name}", table_format="orc")
+    inherited = local_frame(spark, [(1, 2024), (2, 2025), (3, None)], "row_id bigint, ano int")
+    inherited.write.format("orc").saveAsTable(f"{qualified.name}.{DEFAULTS.bronze_table}")
+    files = [occurrence(4, 2024), occurrence(5, 2025), occurrence(6, 2025, ano_bo="2024.0")]
+    delivery = landed_delivery(spark, land(tmp_path, occurrences=files))
+    for _ in range(2):
+        bronze = update_bronze(qualified, delivery, replace(DEFAULTS, start_year=2024))
+    assert tuples_of(spark.table(bronze.name), "row_id", "ano") == [(1, "2024"), (3, None), (5, "2025"), (6, "2024.0")]
+    assert all(file.endswith(".orc") for file in bronze.read().inputFiles())
+
+
 def test_a_download_without_the_current_file_reloads_nothing(spark, tmp_path):
     data_dir = land(tmp_path, occurrences=[occurrence(1, 2025)], occurrences_reissue=[occurrence(2, 2024)])
     assert tuples_of(bronze_reload_by_file(spark, data_dir), "delivery", "row_id") == [(1, 1)]

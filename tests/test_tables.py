@@ -101,6 +101,11 @@ def test_a_table_can_be_rewritten_from_itself_with_other_columns(table):
     assert len(table.superseded_folders()) == 1
 
 
+def test_a_namespace_can_be_named_with_its_catalog(spark, namespace):
+    table = Namespace.open(spark, f"spark_catalog.{namespace.name}").table("numbers")
+    assert [table.overwrite(spark.range(rows)).count() for rows in (1, 2, 3)] == [1, 2, 3]
+
+
 def test_overwriting_with_nothing_leaves_no_rows(table):
     assert table.overwrite(table.read().limit(0)).isEmpty()
 
