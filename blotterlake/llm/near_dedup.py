@@ -1,12 +1,12 @@
 """Near deduplication: sketch bands propose, whole shingle sets confirm, and the links form components.
 
-Texts that share a band lie in one *bucket*. The result is as if all pairs in every bucket had been compared,
-but no such pairs are listed:
+Texts that share a band lie in one *bucket*. No link between two texts of a bucket is lost, yet a bucket's
+pairs are never listed:
 
 1. Texts with the same words become one *node*, so that a crowd of copies costs no more than one.
-2. Every bucket compares its members with its most central one. That settles a bucket of two, and links most
-   of a crowd of near copies in linear time.
-3. Where a bucket still spans several components, the members outside its largest one meet all others.
+2. The most central node of a bucket is its *leader*, and is compared with its followers, once however many
+   buckets they share. That settles a bucket of two, and links most of a crowd of near copies in linear time.
+3. Where a leader's followers still span several components, those outside the largest meet all others.
 
 Texts meet in *tiles* of bounded size, so a crowded bucket spreads over many tasks.
 """
@@ -99,7 +99,7 @@ def _candidates(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The nodes that share ``buckets``, with their ``text``, and those buckets' total size as ``centrality``."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = written(entries.groupBy("bucket").count().where("count > 1"))
-    sharing = entries.join(shared.hint("shuffle_hash"), "bucket").groupBy("node")
+    sharing = entries.join(shared, "bucket").groupBy("node")
     sharing = sharing.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     candidates = with_texts(sharing.join(nodes.select("node", "first.doc_id", "first.text_key"), "node"), docs)
     sized = candidates.dropDuplicates(["node"]).withColumn("bytes", F.octet_length("text") + _MEMBER_BYTES)
@@ -107,46 +107,40 @@ def _candidates(nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _followers(candidates: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` but the most central one, which is its ``leader``."""
+    """Each ``leader``, the most central node of some buckets, with each other ``node`` of those buckets, once."""
     members = candidates.select("node", "centrality", "bytes", F.explode("buckets").alias("bucket"))
     leaders = written(members.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("leader")))
-    return written(members.drop("centrality").join(leaders, "bucket").where("node != leader"))
+    return written(members.join(leaders, "bucket").where("node != leader").select("leader", "node", "bytes").distinct())
 
 
 def _leader_tiles(followers: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """Seats that put each leader before blocks of its followers, once however many buckets they share."""
-    following = followers.select("leader", "node", "bytes").distinct()
-    leaders = written(following.groupBy("leader").agg(_blocks(F.sum("bytes"), settings).alias("blocks")))
-    behind = following.join(leaders, "leader").select("leader", "node", _block_of_node("blocks").alias("block"))
+    """Seats that put each leader before every block of its followers."""
+    leaders = written(followers.groupBy("leader").agg(_blocks(F.sum("bytes"), settings).alias("blocks")))
+    behind = followers.join(leaders, "leader").select("leader", "node", _block_of_node("blocks").alias("block"))
     ahead = leaders.selectExpr("leader", "leader AS node", "explode(sequence(0, blocks - 1)) AS block")
     seats = "struct(leader, block) AS tile", "node", "node AS component", "node = leader AS probes"
     return behind.union(ahead).selectExpr(*seats)
 
 
 def _remaining_tiles(followers: DataFrame, components: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """Seats that let every *stray*, a follower outside its bucket's largest component, meet all other followers.
+    """Seats that let every *stray*, a follower outside the largest component behind its leader, meet all others.
 
-    The strays take a bucket's first blocks, and each of those makes a tile with itself and every later block.
-    Of buckets with the same followers, one is enough.
+    The strays take a leader's first blocks, and each of those makes a tile with itself and every later block.
     """
-    members = followers.join(components, "node", "left")
-    members = members.select("bucket", "node", "bytes", F.coalesce("component", "node").alias("component"))
-    parts = members.groupBy("bucket", "component").agg(
-        F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("node")).alias("nodes")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.bit_xor("nodes").alias("nodes"),
+    members = followers.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = members.groupBy("leader", "component").agg(F.sum("bytes").alias("bytes"))
+    leaders = parts.groupBy("leader").agg(
         F.max_by("component", "bytes").alias("largest"),
         _blocks(F.max("bytes"), settings).alias("largest_blocks"),
         _blocks(F.sum("bytes") - F.max("bytes"), settings).alias("stray_blocks"),
     )
-    unsettled = written(buckets.where("stray_blocks > 0").dropDuplicates(["nodes"]).drop("nodes"))
+    unsettled = written(leaders.where("stray_blocks > 0"))
 
     in_largest = F.col("stray_blocks") + _block_of_node("largest_blocks")
     block = F.when(F.col("component") == F.col("largest"), in_largest).otherwise(_block_of_node("stray_blocks"))
     partners = F.expr("sequence(0, stray_blocks + IF(block < stray_blocks, largest_blocks, 0) - 1)")
-    seated = members.join(unsettled, "bucket").withColumn("block", block).withColumn("partner", F.explode(partners))
-    tile = "struct(bucket, least(block, partner), greatest(block, partner)) AS tile"
+    seated = members.join(unsettled, "leader").withColumn("block", block).withColumn("partner", F.explode(partners))
+    tile = "struct(leader, least(block, partner), greatest(block, partner)) AS tile"
     return seated.selectExpr(tile, "node", "component", "block <= partner AS probes")
 
 
