@@ -17,7 +17,6 @@ from blotterlake.llm.quality_rules import assess_quality
 from blotterlake.llm.secret_scan import PATTERNS, SecretModel, labelled_tokens, scan_secrets
 from blotterlake.llm.tokenization import BpeTokenizer, token_count
 from blotterlake.llm.url_filter import RULE_SCHEMA, content_outcomes, judge_urls
-from blotterlake.operators.frames import once
 from blotterlake.sources.landed import read_as_found
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -33,15 +32,14 @@ URL_RULES = (
 
 def tokenized(docs: DataFrame, *carried: str) -> DataFrame:
     """Each row's ``doc_id``, token count, digests of its ids and of their decoding, and the packed ``token_ids``."""
-    tokenizer = BpeTokenizer.load()
-    encoded = docs.select("doc_id", *carried, once(tokenizer.encode(F.col("text")).alias("token_ids")))
-    return encoded.select(
+    token_ids, decoded = BpeTokenizer.load().round_trip(F.col("text"))
+    return docs.select(
         "doc_id",
-        token_count(F.col("token_ids")).alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        token_count(token_ids).alias("n_tokens"),
+        F.sha2(token_ids, 256).alias("ids_sha256"),
+        F.sha2(decoded, 256).alias("decoded_sha256"),
         *carried,
-        "token_ids",
+        token_ids.alias("token_ids"),
     )
 
 

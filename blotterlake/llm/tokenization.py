@@ -84,7 +84,7 @@ class WordSplitter:
 
 @dataclass(frozen=True)
 class BpeTokenizer:
-    """A vocabulary compiled once on the driver. Its few megabytes of tables travel with the tasks.
+    """A vocabulary compiled once on the driver. Its tables, some ten megabytes, travel with the tasks.
 
     Encoding and decoding work row by row and shuffle nothing, so repeated rows give repeated results, an
     empty table gives none, and no other column is looked at.
@@ -127,13 +127,22 @@ class BpeTokenizer:
 
     def encode(self, text: Column) -> Column:
         """The packed ids of a whole text of any length, with no token added. A null or empty text has none."""
-        valid_text = F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
-        return apply_in_slices(partial(_encode_texts, self, {}), valid_text, "binary")
+        return apply_in_slices(partial(_encode_texts, self, {}), _as_text(text), "binary")
 
     def decode(self, token_ids: Column) -> Column:
         """The text that the arcs of packed ids emit. Null gives an empty text, and unknown ids are skipped."""
         emit = partial(_emit_labels, self.labels, self.separator)
-        return F.make_valid_utf8(apply_in_slices(emit, F.coalesce(token_ids, F.lit(b"")), "binary").cast("string"))
+        return _as_text(apply_in_slices(emit, F.coalesce(token_ids, F.lit(b"")), "binary"))
+
+    def round_trip(self, text: Column) -> tuple[Column, Column]:
+        """What ``encode`` gives and what ``decode`` makes of that, from one Python worker per task instead of two."""
+
+        def there_and_back(remembered: dict, texts: pa.Array) -> pa.Array:
+            ids = _encode_texts(self, remembered, texts)
+            return pa.StructArray.from_arrays([ids, _emit_labels(self.labels, self.separator, ids)], ["ids", "decoded"])
+
+        both = apply_in_slices(partial(there_and_back, {}), _as_text(text), "ids binary, decoded binary")
+        return both["ids"], _as_text(both["decoded"])
 
     def encode_chunks(self, chunks: Iterable[bytes]) -> pa.Array:
         """The packed ids of each piece of text. Characters that the vocabulary lacks are left out."""
@@ -152,6 +161,11 @@ def token_count(token_ids: Column) -> Column:
     return (F.octet_length(token_ids) / 4).cast("bigint")
 
 
+def _as_text(value: Column) -> Column:
+    """Valid UTF-8, in which a broken character is U+FFFD. Null is the empty text."""
+    return F.make_valid_utf8(F.coalesce(value.cast("string"), F.lit("")))
+
+
 def _chunks(texts: pa.Array, special_tokens: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before the last white space ahead of a word, and the bounds of each text among the chunks."""
     data, offsets = flat_bytes(texts)

@@ -98,5 +98,5 @@ def test_the_job_digests_every_text_and_encodes_it_once(spark, sample_rows, corp
         expected.append((doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(decoded.encode()).hexdigest()))
 
     report = token_round_trip(spark, corpus_dir(sample_rows))
-    assert plan_of(report).count("sliced(") == 2 and "Exchange" not in plan_of(report)
+    assert plan_of(report).count("sliced(") == 1 and "Exchange" not in plan_of(report)
     assert tuples_of(report) == in_order(expected)
