@@ -4,12 +4,26 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _SLICE_BYTES = 1 << 20
 _SLICE_ROWS = 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 * _SLICE_BYTES // 2
+
+
+def limit_batches() -> None:
+    """Have Spark hand Python a few slices at a time, unless the session names a size of its own.
+
+    By default a batch of documents grows to 64 MB, which the JVM and the worker each hold several times over,
+    outside the heap. This is the only setting that the package touches, and it changes no result.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """The values in order, about a megabyte at a time. A larger value is a slice of its own, and is never cut."""
@@ -27,7 +41,10 @@ def apply_in_slices(function: Callable[[pa.Array], pa.Array], values: Column, re
     def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch))
+        # The worker outlives its task, and would keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
+    limit_batches()
     return sliced(values)
 
 

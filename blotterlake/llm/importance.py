@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotterlake.llm.batches import apply_in_slices, scrambled, slices
+from blotterlake.llm.batches import apply_in_slices, limit_batches, scrambled, slices
 from blotterlake.llm.documents import document_text, identity
 from blotterlake.llm.sampling import budget_cutoffs, uniform
 from blotterlake.llm.words import KEEPING_PUNCTUATION, Words, owners
@@ -42,7 +42,7 @@ class ImportanceModel:
         return cls(np.log1p((1 - _RAW_SHARE) * (target_model / raw_model - 1)))
 
     def weigh(self, text: Column) -> Column:
-        """A struct of a whole text's ``n_features`` and ``log_weight``, which is above 0 if it is like the target."""
+        """A struct of a whole text's ``n_features`` and ``log_weight``, the higher the more like the target it is."""
         return apply_in_slices(partial(_weigh_texts, self.log_ratios), text, "n_features bigint, log_weight double")
 
 
@@ -98,6 +98,7 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
                 seen += np.bincount(_features(texts, buckets)[0].ravel(), minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(seen), "count": seen[seen > 0]})
 
+    limit_batches()
     partial_counts = docs.select(document_text().alias("text")).mapInArrow(count_partition, "bucket long, count long")
     totals = partial_counts.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["count"].to_numpy(), buckets)
