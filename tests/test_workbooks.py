@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from blotterlake.plans.bronze.ingest import bronze_workbook_load, update_bronze
 from blotterlake.plans.silver.rules import REPORT_DATE, silver_columns
+from blotterlake.sources.landed import read_landed
 from blotterlake.sources.workbooks import read_workbooks, workbook_delivery, workbook_files
 from tests.compare import tuples_of
 from tests.workbooks import DATE, DAYS, MOMENT, TIME, text_row, write_workbook
@@ -116,6 +117,12 @@ def test_the_job_loads_every_row_of_the_sample_workbooks(spark, data_root):
                 filled = [row for row in rows if row.findall("*/{*}v") or row.findall("*/{*}is")]
                 expected += int(filled[-1].get("r")) - 1 if len(rows[0]) > 10 else 0
 
-    bronze = bronze_workbook_load(spark, str(data_root / "sf0.01"))
-    assert bronze.count() == bronze.select("workbook_id", "sheet_no", "row_no").distinct().count() == expected
+    data_dir, key = str(data_root / "sf0.01"), ("workbook_id", "sheet_no", "row_no")
+    files = read_landed(spark, data_dir, "workbooks").where("file_year BETWEEN 2022 AND 2025")
+    read = read_workbooks(files)[0].join(files, "workbook_id")
+    assert read.count() == read.select(*key).distinct().count() == expected
+
+    # Loading the open year replaces the rows of earlier files that state it.
+    bronze = bronze_workbook_load(spark, data_dir)
+    assert tuples_of(bronze, *key) == tuples_of(read.where("file_year = 2025 OR NOT ano_bo <=> '2025'"), *key)
     assert silver_columns(bronze, REPORT_DATE).dropna().count() > 0.9 * expected
