@@ -55,7 +55,11 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calls = written(_layered_calls(messages))
     identifiers = written(_identifiers(calls, results))
 
-    call_events = _call_events(_with_unmet_dependencies(_linked(calls, identifiers), calls, identifiers), tools)
+    # A call needs to hear of its identifier only if something is wrong with it, so its arguments stay where they are.
+    is_unmet = F.isnotnull("first_needed") & F.expr("made IS NULL OR made.logged > first_needed")
+    is_faulty = F.expr("n_calls > 1 OR n_results = 0") | is_unmet
+    faulty = Lookup(identifiers.where(is_faulty).drop("first_needed"), ["identifier"], weight="n_calls")
+    call_events = _call_events(_with_faults(calls, faulty), tools)
     tool_events = written(call_events.unionByName(_result_events(_linked(results, identifiers))))
     return tool_events.unionByName(_text_events(texts))
 
@@ -100,13 +104,17 @@ def _logged_messages(messages: DataFrame) -> DataFrame:
 
 
 def _layered_calls(messages: DataFrame) -> DataFrame:
-    """One row per call, with its ``layer`` by Kahn's algorithm and the calls of its message that it still ``needs``."""
+    """One row per call, with its ``layer`` by Kahn's algorithm.
+
+    Of its dependencies, it lists those of its message that it still ``needs``, and those made ``elsewhere``.
+    """
     calls = F.col("tool_calls")
 
     def waiting(call: Column, index: Column) -> Column:
         depends_on = F.sort_array(F.array_distinct(F.array_compact(F.coalesce(call.depends_on, F.array()))))
         needs = F.array_intersect(depends_on, calls.id)
-        return call.withField("depends_on", depends_on).withField("index", index).withField("needs", needs)
+        placed = call.withField("depends_on", depends_on).withField("index", index).withField("needs", needs)
+        return placed.withField("elsewhere", F.array_except(depends_on, calls.id))
 
     def peel(layers: Column, _: Column) -> Column:
         rest = F.element_at(layers, -1)
@@ -119,37 +127,51 @@ def _layered_calls(messages: DataFrame) -> DataFrame:
 
         return let(F.filter(rest, lambda call: F.size(call.needs) == 0), after)
 
-    layers_type = f"array<array<{CALL_TYPE.removesuffix('>')}, index int, needs array<string>>>>"
-    layers = F.aggregate(calls, F.array(F.transform(calls, waiting)).cast(layers_type), peel)
+    waiting_type = f"{CALL_TYPE.removesuffix('>')}, index int, needs array<string>, elsewhere array<string>>"
+    layers = F.aggregate(calls, F.array(F.transform(calls, waiting)).cast(f"array<array<{waiting_type}>>"), peel)
     layered = messages.where(F.size(calls) > 0)
     layered = layered.select("conv_id", "logged", F.posexplode(layers).alias("layer", "calls"))
     return layered.select("conv_id", "logged", "layer", F.inline("calls")).withColumnRenamed("id", "call_id")
 
 
 def _identifiers(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per identifier, so that no join multiplies the rows of one that is used over and over."""
+    """One row per identifier, so that no join multiplies the rows of one that is used over and over.
+
+    It tells where the call was first ``made``, where another message ``first_needed`` it, and its numbers of
+    calls and results.
+    """
     made = calls.selectExpr("conv_id", "call_id", "struct(logged, layer, index) AS made")
-    uses = union_by_name([made, results.select("conv_id", "call_id", "logged")]).where("call_id IS NOT NULL").distinct()
-    return uses.groupBy(F.struct("conv_id", "call_id").alias("identifier")).agg(
-        F.min("made").alias("made"), F.count("made").alias("n_calls"), F.count_if(F.isnull("made")).alias("n_results")
+    needed = calls.selectExpr("conv_id", "explode(elsewhere) AS call_id", "logged AS needed")
+    answered = results.selectExpr("conv_id", "call_id", "logged AS answered")
+    uses = union_by_name([made, needed, answered]).where("call_id IS NOT NULL").distinct()
+    return _identified(uses).groupBy("identifier").agg(
+        F.min("made").alias("made"),
+        F.min("needed").alias("first_needed"),
+        F.count("made").alias("n_calls"),
+        F.count("answered").alias("n_results"),
     )
 
 
-def _linked(rows: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """Add where the row's ``call_id`` was first ``made``, and its numbers of calls and results."""
-    keyed = rows.withColumn("identifier", F.struct("conv_id", "call_id"))
-    return keyed.join(identifiers.hint("shuffle_hash"), "identifier", "left")
+def _identified(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("identifier", F.struct("conv_id", "call_id"))
+
+
+def _linked(results: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Add where the result's call was first ``made``, and its identifier's numbers of calls and results."""
+    return _identified(results).join(identifiers.hint("shuffle_hash"), "identifier", "left")
 
 
-def _with_unmet_dependencies(linked_calls: DataFrame, calls: DataFrame, identifiers: DataFrame) -> DataFrame:
+def _with_faults(calls: DataFrame, faulty: Lookup) -> DataFrame:
+    """Add a call's numbers of calls and results if its identifier is faulty, and how its dependencies are unmet."""
     call = F.struct("conv_id", "logged", "index").alias("call")
-    needed = _linked(calls.select("conv_id", call, F.explode("depends_on").alias("call_id")), identifiers)
+    needed = _identified(calls.select("conv_id", call, F.explode("elsewhere").alias("call_id")))
     unmet = (
-        needed.where("made IS NULL OR made.logged > call.logged")
+        faulty.join(needed, "inner")
+        .where("made IS NULL OR made.logged > call.logged")
         .groupBy("call")
         .agg(F.bool_or(F.isnull("made")).alias("needs_unknown"), F.bool_or(F.isnotnull("made")).alias("needs_later"))
     )
-    return Lookup(unmet, ["call"]).join(linked_calls.withColumn("call", call))
+    return Lookup(unmet, ["call"]).join(faulty.join(_identified(calls)).withColumn("call", call))
 
 
 def _call_events(calls: DataFrame, tools: DataFrame) -> DataFrame:
@@ -161,7 +183,7 @@ def _call_events(calls: DataFrame, tools: DataFrame) -> DataFrame:
     problems = names_of_true(
         no_id=F.isnull("call_id"),
         reused_id=F.col("n_calls") > 1,
-        no_result=F.coalesce("n_results", F.lit(0)) == 0,
+        no_result=F.isnull("call_id") | (F.col("n_results") == 0),
         unknown_tool=F.isnull("parameters"),
         malformed_arguments=F.isnull("parsed"),
         unknown_dependency=F.col("needs_unknown"),

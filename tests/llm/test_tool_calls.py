@@ -124,6 +124,12 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark, either_method):
         ([call(9, 0, free("a")), answer(9, 1, "a"), answer(9, 2, "a")], ["repeated_result"], 3),
         ([say(10, None, None, None)], ["no_role"], 1),
         ([call(11, 0, free("a")), answer(11, 3, "a"), call(11, 2, free("b", "a")), answer(11, 1, "b")], [], 4),
+        ([call(12, 0, free("a", "z")), answer(12, 1, "a"), answer(12, 2, "z")], ["no_call", "unknown_dependency"], 3),
+        (
+            [call(13, 0, free("a", "b")), call(13, 1, free("b")), answer(13, 2, "a"), answer(13, 3, "b")],
+            ["later_dependency"],
+            4,
+        ),
         ([call(None, None, free("a")), answer(None, None, "a"), answer(None, None, "a")], [], 2),
     ]
     events = events_of(spark, [message for messages, _, _ in cases for message in messages])
