@@ -79,7 +79,8 @@ def labelled_tokens(docs: DataFrame, sample_documents: int = 5_000) -> DataFrame
     """Training samples from a random ``sample_documents`` of the corpus, for where no one has labelled any.
 
     What the patterns find is labelled secret. The tokens around it that are too short to be secrets are
-    labelled ordinary, so that no token that the models will judge is among the ordinary ones.
+    labelled ordinary, so that no token that the models will judge is among the ordinary ones. Prose has few
+    identifiers, so each ordinary token also comes doubled in the ways that programs join words.
     """
     sampled = docs.where(uniform("secrets", 0) < sample_documents / max(docs.count(), 1))
     text = document_text()
@@ -88,7 +89,9 @@ def labelled_tokens(docs: DataFrame, sample_documents: int = 5_000) -> DataFrame
     rest = F.regexp_replace(text, "|".join([*PATTERNS.values(), _token_pattern(_MIN_SECRET_CHARS)]), " ")
     ordinary = F.regexp_extract_all(rest, F.lit(_token_pattern(3)), 0)
     by_label = sampled.select(F.posexplode(F.array(ordinary, secrets)).alias("label", "samples"))
-    return by_label.select(F.explode("samples").alias("sample"), (F.col("label") == 1).alias("is_secret")).distinct()
+    found = by_label.select(F.explode("samples").alias("sample"), (F.col("label") == 1).alias("is_secret")).distinct()
+    spellings = F.when(F.col("is_secret"), F.array("sample")).otherwise(_identifier_spellings(F.col("sample")))
+    return found.select(F.explode(spellings).alias("sample"), "is_secret")
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, min_randomness: float = MIN_RANDOMNESS) -> DataFrame:
@@ -116,6 +119,12 @@ def scan_secrets(docs: DataFrame, model: SecretModel, min_randomness: float = MI
     return docs.select("doc_id", F.transform(F.sort_array(F.concat(*spans)), named).alias("spans"))
 
 
+def _identifier_spellings(word: Column) -> Column:
+    """``word``, ``word_word``, ``WORD_WORD`` and ``wordWord``."""
+    snake_case = F.concat_ws("_", word, word)
+    return F.array(word, snake_case, F.upper(snake_case), F.concat(word, F.initcap(word)))
+
+
 def _token_pattern(min_chars: int) -> str:
     return f"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{{min_chars},}}"
 

@@ -3,6 +3,7 @@
 import re
 import string
 from hashlib import sha256
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,13 @@ def test_models_trained_on_a_corpus_find_keys_that_no_pattern_knows(spark, rando
     assert spans.count([("random", start, start + 32)]) >= 196 and all(len(found) <= 1 for found in spans)
 
 
+def test_models_trained_on_prose_leave_the_identifiers_of_programs_alone(spark, corpus_model):
+    styles = ("_".join, lambda name: "_".join(name).upper(), lambda name: "".join(map(str.title, name)))
+    names = list(permutations(NAME_PARTS, 3))
+    docs = documents(spark, enumerate(" ".join(map(style, names)) for style in styles))
+    assert [len(row.spans) for row in scan_secrets(docs, corpus_model).orderBy("doc_id").collect()] == [0, 0, 0]
+
+
 def test_the_models_leave_clean_prose_alone(spark, large_dir, corpus_model):
     scanned = scan_secrets(read_as_found(spark, large_dir, "documents"), corpus_model)
     kinds = [{span.kind for span in row.spans} for row in scanned.collect() if row.spans]
