@@ -1,10 +1,11 @@
-"""Splitting the semicolon-separated lines of the text archive."""
+"""Lines of delimited text: splitting those of the archive, and telling whether one is a whole record."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a cell is.
-_CELL = r'(?>"(?:[^"]++|"")*+"|[^;"]*+)'
+_QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+_CELL = rf'(?>{_QUOTED_CELL}|[^;"]*+)'
 _LINE = rf"^{_CELL}(?:;{_CELL})*+\z"
 
 
@@ -19,6 +20,13 @@ def split_cells(line: Column) -> Column:
     return without_quotes.when(line.rlike(_LINE), F.transform(raw_cells, _unquoted))
 
 
+def is_whole_record(line: Column, separator: str) -> Column:
+    """Whether every quote of a line belongs to a quoted cell that also ends in it."""
+    between = rf"\Q{separator}\E"
+    cell = rf'(?>{_QUOTED_CELL}|(?:(?!{between})[^"])*+)'
+    return ~line.contains('"') | line.rlike(rf"^{cell}(?:{between}{cell})*+\z")
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inner).otherwise(cell)

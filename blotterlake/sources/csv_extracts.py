@@ -3,7 +3,9 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotterlake.functions.delimited import is_whole_record
 from blotterlake.sources.extracts import Delivery, raw_file_to_bronze
 from blotterlake.sources.folders import partition_folders
 
@@ -18,9 +20,12 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Cells may hold line breaks, so one task reads a whole file; this bounds what it gets.
+# Where cells hold line breaks, one task reads a whole file; this bounds what it gets.
 _ROWS_PER_FILE = 500_000
 
+# Spark skips such a line when it reads line by line, although it is a record.
+_ONLY_WHITE_SPACE = r"^[\x00-\x20]+\z"
+
 
 def write_csv_extracts(extract: DataFrame, folder: str, separator: str = SEPARATOR) -> None:
     """Write one folder of text files per year. Null is an empty cell; the empty text is ``""``."""
@@ -29,24 +34,38 @@ def write_csv_extracts(extract: DataFrame, folder: str, separator: str = SEPARAT
 
 
 def read_csv_extracts(
-    spark: SparkSession, folder: str, year: int | None = None, separator: str = SEPARATOR
+    spark: SparkSession, folder: str, year: int | None = None, separator: str = SEPARATOR, by_line: bool = False
 ) -> DataFrame:
     """Read one year or all years, with names from the headers and every cell as text.
 
-    Files that are read together must have the same header; a differing one is an error.
+    Files that are read together must have the same header; a differing one is an error. With ``by_line``,
+    every line must be a record, and a large file is shared among many tasks.
     """
     # By default Spark reads both an empty cell and "" as null. With a null marker that no cell
     # holds, only the empty cell is.
-    reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
-    path = folder if year is None else f"{folder}/file_year={year}"
+    reader = spark.read.options(**_FORMAT, multiLine=not by_line, enforceSchema=False, nullValue=uuid.uuid4().hex)
+    path = folder if year is None else _year_folder(folder, year)
     return reader.option("basePath", folder).csv(path, sep=separator)
 
 
 def csv_delivery(spark: SparkSession, folder: str, number: int, separator: str = SEPARATOR) -> Delivery:
-    """A folder of text extracts as a download. Each year is read by its own header."""
+    """A folder of text extracts as a download. Each year is read by its own header.
+
+    A year's files are split among tasks if a scan, itself split, shows that each of their lines is a record.
+    """
 
     def read_year(year: int) -> DataFrame:
-        return raw_file_to_bronze(read_csv_extracts(spark, folder, year, separator), year, number)
+        by_line = _lines_are_records(spark.read.text(_year_folder(folder, year)), separator)
+        return raw_file_to_bronze(read_csv_extracts(spark, folder, year, separator, by_line), year, number)
 
     years = frozenset(int(year) for (year,) in partition_folders(spark, folder, ["file_year"]))
     return Delivery(number, years, read_year)
+
+
+def _year_folder(folder: str, year: int) -> str:
+    return f"{folder}/file_year={year}"
+
+
+def _lines_are_records(lines: DataFrame, separator: str) -> bool:
+    line = F.col("value")
+    return lines.where(~is_whole_record(line, separator) | line.rlike(_ONLY_WHITE_SPACE)).isEmpty()
