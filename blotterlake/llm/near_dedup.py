@@ -6,7 +6,9 @@ pairs are never listed:
 1. Texts with the same words become one *node*, so that a crowd of copies costs no more than one.
 2. The most central node of a bucket is its *leader*, and is compared with its followers, once however many
    buckets they share. That settles a bucket of two, and links most of a crowd of near copies in linear time.
-3. Where a leader's followers still span several components, those outside the largest meet all others.
+3. Where a leader's followers still span several components, those outside the largest, its *strays*, meet all
+   others. Many strays are mostly texts around one passage. There, a count of the shingles that no other component
+   has first proves which of them can have no further link, in linear time.
 
 Texts meet in *tiles* of bounded size, so a crowded bucket spreads over many tasks.
 """
@@ -30,6 +32,12 @@ from blotterlake.sources.scratch import written
 # What a text takes in a tile besides its own bytes. It also bounds the number of short texts in a block.
 _MEMBER_BYTES = 1_024
 
+# Up to so many blocks of strays, comparing them costs less than counting their shingles. It changes no result.
+_FEW_BLOCKS = 4
+
+# The part of the strays of which no two can be linked. Other parts are named after a node, and so are not negative.
+_DISSIMILAR_PART = -1
+
 
 @dataclass(frozen=True)
 class NearDedupSettings:
@@ -74,7 +82,7 @@ def near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSett
     candidates = _candidates(nodes, docs)
     followers = _followers(candidates)
     to_leaders = written(_confirmed_links(_leader_tiles(followers, settings), candidates, settings))
-    remaining = _remaining_tiles(followers, written(connected_components(to_leaders)), settings)
+    remaining = _remaining_tiles(followers, written(connected_components(to_leaders)), candidates, settings)
     components = connected_components(to_leaders.union(_confirmed_links(remaining, candidates, settings)))
 
     keeper = F.coalesce("keeper", precedence())
@@ -91,7 +99,8 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedu
 def _nodes(rows: DataFrame) -> DataFrame:
     """Each distinct word sequence with its ``first`` document and its ``buckets``. Writing fixes its number."""
     distinct = rows.where("n_shingles > 0").groupBy("digest")
-    nodes = distinct.agg(F.min(precedence()).alias("first"), F.any_value("buckets").alias("buckets"))
+    alike = (F.any_value(name).alias(name) for name in ("n_shingles", "buckets"))
+    nodes = distinct.agg(F.min(precedence()).alias("first"), *alike)
     return written(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -101,7 +110,8 @@ def _candidates(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     shared = written(entries.groupBy("bucket").count().where("count > 1"))
     sharing = entries.join(shared, "bucket").groupBy("node")
     sharing = sharing.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-    candidates = with_texts(sharing.join(nodes.select("node", "first.doc_id", "first.text_key"), "node"), docs)
+    named = sharing.join(nodes.select("node", "n_shingles", "first.doc_id", "first.text_key"), "node")
+    candidates = with_texts(named, docs)
     sized = candidates.dropDuplicates(["node"]).withColumn("bytes", F.octet_length("text") + _MEMBER_BYTES)
     return written(sized.drop(*IDENTITY))
 
@@ -122,28 +132,74 @@ def _leader_tiles(followers: DataFrame, settings: NearDedupSettings) -> DataFram
     return behind.union(ahead).selectExpr(*seats)
 
 
-def _remaining_tiles(followers: DataFrame, components: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """Seats that let every *stray*, a follower outside the largest component behind its leader, meet all others.
+def _remaining_tiles(
+    followers: DataFrame, components: DataFrame, candidates: DataFrame, settings: NearDedupSettings
+) -> DataFrame:
+    """Seats that let every stray, a follower outside the largest ``part`` behind its leader, meet all others.
 
-    The strays take a leader's first blocks, and each of those makes a tile with itself and every later block.
+    The followers of one part need not meet, being linked already or too dissimilar. The strays take a leader's
+    first blocks, and each of those makes a tile with itself and every later block.
     """
-    members = followers.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = members.groupBy("leader", "component").agg(F.sum("bytes").alias("bytes"))
-    leaders = parts.groupBy("leader").agg(
-        F.max_by("component", "bytes").alias("largest"),
-        _blocks(F.max("bytes"), settings).alias("largest_blocks"),
-        _blocks(F.sum("bytes") - F.max("bytes"), settings).alias("stray_blocks"),
-    )
-    unsettled = written(leaders.where("stray_blocks > 0"))
+    component = F.coalesce("component", "node")
+    members = followers.join(components, "node", "left").withColumns({"component": component, "part": component})
+    unsettled = _unsettled_leaders(members, settings)
+    crowded = unsettled.where(F.col("stray_blocks") > _FEW_BLOCKS).select("leader", "largest")
+    if not crowded.isEmpty():
+        thinned = _thinned(written(members.join(crowded, "leader")), candidates, settings)
+        members = written(members.join(crowded, "leader", "left_anti").unionByName(thinned.select(members.columns)))
+        unsettled = _unsettled_leaders(members, settings)
 
     in_largest = F.col("stray_blocks") + _block_of_node("largest_blocks")
-    block = F.when(F.col("component") == F.col("largest"), in_largest).otherwise(_block_of_node("stray_blocks"))
+    block = F.when(F.col("part") == F.col("largest"), in_largest).otherwise(_block_of_node("stray_blocks"))
     partners = F.expr("sequence(0, stray_blocks + IF(block < stray_blocks, largest_blocks, 0) - 1)")
     seated = members.join(unsettled, "leader").withColumn("block", block).withColumn("partner", F.explode(partners))
     tile = "struct(leader, least(block, partner), greatest(block, partner)) AS tile"
     return seated.selectExpr(tile, "node", "component", "block <= partner AS probes")
 
 
+def _unsettled_leaders(members: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Each ``leader`` that has strays, with its ``largest`` part and the blocks which that and the strays fill."""
+    parts = members.groupBy("leader", "part").agg(F.sum("bytes").alias("bytes"))
+    leaders = parts.groupBy("leader").agg(
+        F.max_by("part", "bytes").alias("largest"),
+        _blocks(F.max("bytes"), settings).alias("largest_blocks"),
+        _blocks(F.sum("bytes") - F.max("bytes"), settings).alias("stray_blocks"),
+    )
+    return written(leaders.where("stray_blocks > 0"))
+
+
+def _thinned(members: DataFrame, candidates: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """The members that may yet be linked with another component among them.
+
+    A node with ``n`` shingles shares at most those ``s`` that are not private to its component. For a least
+    similarity ``t`` it can have no link if ``s < t n``, nor can two nodes that each have ``(1 + t) s < 2 t n``
+    be linked with each other. Strays of the second kind become one part.
+    """
+    nodes = members.select("node", "component").distinct()
+    sized = nodes.join(candidates.select("node", "n_shingles"), "node")
+    counted = sized.join(written(_private_shingles(nodes, candidates, settings)), "component", "left")
+
+    size, least = F.col("n_shingles"), settings.min_percent
+    sharable = size - F.coalesce("private", F.lit(0))
+    is_dissimilar = (F.col("part") != F.col("largest")) & ((100 + least) * sharable < 2 * least * size)
+    linkable = members.join(counted.where(100 * sharable >= least * size).drop("component"), "node")
+    return linkable.withColumn("part", F.when(is_dissimilar, _DISSIMILAR_PART).otherwise(F.col("part")))
+
+
+def _private_shingles(nodes: DataFrame, candidates: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Per ``component``, the number of ``private`` shingles: those that all of its nodes have, and no other node.
+
+    Hashes stand for the shingles. A collision can only lower the number, and so loses no link.
+    """
+    hashes = F.array_distinct(apply_in_slices(partial(_hash_shingles, settings), F.col("text"), "array<bigint>"))
+    shingles = nodes.join(candidates, "node").select("component", F.explode(hashes).alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(
+        F.min("component").alias("component"), F.max("component").alias("last"), F.count("*").alias("count")
+    )
+    within_one = holders.where("component = last").groupBy("component", "count").agg(F.count("*").alias("private"))
+    return within_one.join(nodes.groupBy("component").count(), ["component", "count"]).drop("count")
+
+
 def _blocks(total_bytes: Column, settings: NearDedupSettings) -> Column:
     return F.ceil(total_bytes / settings.block_bytes)
 
@@ -172,6 +228,11 @@ def _shingles(texts: pa.Array, settings: NearDedupSettings) -> Windows:
     return Words.of(texts, BY_WHITE_SPACE, lower=True).windows(settings.shingle_words, short_texts=True)
 
 
+def _hash_shingles(settings: NearDedupSettings, texts: pa.Array) -> pa.Array:
+    shingles = _shingles(texts, settings)
+    return pa.ListArray.from_arrays(shingles.bounds, shingles.hashes().view(np.int64))
+
+
 def _sketch_texts(settings: NearDedupSettings, texts: pa.Array) -> pa.Array:
     shingles = _shingles(texts, settings)
     distinct, bounds = shingles.distinct()

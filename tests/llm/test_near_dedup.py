@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from blotterlake.llm import near_dedup
 from blotterlake.llm.jobs import near_copy_components
 from blotterlake.llm.near_dedup import NearDedupSettings, drop_near_duplicates, near_duplicates
 from blotterlake.llm.similarity_sketch import EMPTY_BIN, band_keys, sketch_sets
@@ -81,6 +82,28 @@ def test_components_are_those_of_all_similar_pairs(spark, random, width, block_b
         assert tuples_of(found.drop("text_key")) == in_order(components_by_all_pairs(rows, width))
 
 
+def test_texts_around_one_passage_do_not_meet_each_other_yet_keep_every_link(spark, random, monkeypatch):
+    passage = prose(random, 104)
+    distant = [f"{passage} {prose(random, random.randint(26, 40))}" for _ in range(300)]
+    texts = [
+        *distant,
+        *(f"{text} more" for text in distant[:100]),
+        *(f"{passage} {prose(random, random.randint(14, 25))}" for _ in range(300)),
+        # Beside the passage's 100 shingles, two texts are linked if they have up to 25 of their own together.
+        *(f"{passage} {prose(random, words)}" for words in (11, 12, 13)),
+    ]
+    rows, seats_taken, confirm = list(enumerate(random.sample(texts, len(texts)))), [], near_dedup._confirmed_links
+
+    def confirm_and_count(seats, *others):
+        seats_taken.append(seats.count())
+        return confirm(seats, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", confirm_and_count)
+    found = near_duplicates(documents(spark, rows), NearDedupSettings(block_bytes=8_000))
+    assert tuples_of(found.drop("text_key")) == in_order(components_by_all_pairs(rows, 5))
+    assert sum(seats_taken) < 40 * len(rows)
+
+
 def test_one_whole_row_of_each_component_stays(spark, random):
     text, other = prose(random, 30_000), prose(random, 100)
     differs_late = f"{text[: len(text) // 2]} {prose(random, 15_000)}"
