@@ -1,61 +1,102 @@
 """The nearest target of every point, however far away, without comparing all pairs.
 
-The search descends through ever finer grids. Any target of a cell bounds a point's distance from above, and
-the cell's bounds do so from below; a point looks only into the cells that could still hold a nearer target.
+A sample of the targets cuts space into tiles of about equally many, and each target goes to its one tile. The
+nearest sampled target bounds a point's distance from above, and a tile's box does so from below; a point goes
+only to the tiles that could hold its nearest target. The sample decides how work is spread, never what is found.
 """
 
-from itertools import count
+import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from blotterlake.operators.frames import union_by_name
+from blotterlake.config import task_rows
+from blotterlake.operators.box_tree import Boxes, BoxTree, halvings, positions
 from blotterlake.operators.lookup import Lookup
 from blotterlake.sources.scratch import written
 
 _AXES = ("x", "y", "z")
-_CUTS_PER_AXIS = 8
+_SAMPLED_PER_TILE = 500
 
+# Bounds the sample at about 12 MB, which is enough to cut 65,536 tiles.
+_MOST_SAMPLED = 500_000
 
-def nearest_targets(points: DataFrame, targets: DataFrame, first_cell: float, tolerance: float) -> DataFrame:
-    """Each ``point_id`` with the ``target_id`` nearest to it in a straight line; null if there is no target.
+
+def nearest_targets(points: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each point with the target nearest to it in a straight line; of equally near ones, the least ``target_id``.
 
     Args:
-        points: ``point_id``, ``x``, ``y`` and ``z``.
-        targets: Stored rows of ``target_id``, ``x``, ``y`` and ``z``. They are read once per grid.
-        first_cell: The width of the coarsest grid's cells, of which the targets should fill some hundreds at most.
-        tolerance: How much farther than the nearest the chosen target may be. Being above 0, it ends the descent.
+        points: ``x``, ``y``, ``z`` and other columns, which together tell a point from all others.
+        targets: Stored rows of ``target_id``, ``x``, ``y``, ``z`` and any other columns. They are read several times.
+
+    Returns:
+        The columns of both but for the axes. Those of the target are null if there is no target at all.
     """
-    unknown = F.expr("struct(double('inf') AS distance, bigint(NULL) AS target_id)")
-    searching, found = points.withColumns({"best": unknown, "open": F.array(_cell(first_cell, 0))}), []
-    for level in count(1):
-        parent, cell = _cell(first_cell, level - 1), _cell(first_cell, level)
-        cells = targets.groupBy(parent.alias("parent"), cell.alias("cell")).agg(
-            F.min(F.struct("target_id", *_AXES)).alias("sample"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
-        )
-        searched = written(_look_into(searching, Lookup(cells, ["parent"]), tolerance))
-        found.append(searched.where("size(open) = 0").select("point_id", "best.target_id"))
-        searching = searched.where("size(open) > 0")
-        if searching.isEmpty():
-            return union_by_name(found)
-
-
-def _cell(first_cell: float, level: int) -> Column:
-    width = first_cell / _CUTS_PER_AXIS ** (level - 1)
-    return F.xxhash64(F.lit(level), *(F.floor(F.col(axis) / width) for axis in _AXES if level))
-
-
-def _look_into(searching: DataFrame, cells: Lookup, tolerance: float) -> DataFrame:
-    """Improve each point's ``best`` by the parts of its ``open`` cells, and leave those open that may beat it."""
-    to_sample = F.sqrt(sum(F.expr(f"pow({axis} - sample.{axis}, 2)") for axis in _AXES))
-    gap = F.sqrt(sum(F.expr(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)") for axis in _AXES))
-    offered = F.when(F.isnotnull("sample"), F.struct(to_sample.alias("distance"), "sample.target_id"))
-    may_beat = gap < F.least("best.distance", to_sample) - tolerance
-    parts = cells.join(searching.select("point_id", *_AXES, "best", F.explode("open").alias("parent")))
-    looked = parts.groupBy("point_id", *_AXES).agg(
-        F.min(F.least("best", offered)).alias("best"),
-        F.collect_list(F.when(F.isnotnull("sample") & may_beat, F.struct(gap.alias("gap"), "cell"))).alias("open"),
-    )
-    return looked.withColumn("open", F.filter("open", lambda part: part.gap < F.col("best.distance") - tolerance).cell)
+    own, carried = points.drop(*_AXES), targets.drop(*_AXES)
+    if not (target_count := targets.count()):
+        return own.unionByName(carried.limit(0), allowMissingColumns=True)
+
+    # A task holds a tile's targets and as many points, with room for what the sample misjudges.
+    tile_rows = math.ceil(task_rows(points.sparkSession) / 4)
+    level = halvings(target_count, tile_rows)
+    fraction = min(_SAMPLED_PER_TILE << level, _MOST_SAMPLED, target_count) / target_count
+    sample = BoxTree(positions(*targets.select(*_AXES).sample(fraction, seed=0).toArrow().columns))
+    level = min(level, sample.depth)
+
+    tiled = _in_tiles(targets, sample, level)
+    visits = written(_visits(points, sample, _tile_boxes(tiled, level)))
+    best = F.min(F.struct("squared_distance", "target_id", *carried.drop("target_id").columns)).alias("best")
+    found = _search_tiles(visits, tiled, tile_rows).groupBy(*own.columns).agg(best)
+    return found.select(*own.columns, "best.*").drop("squared_distance")
+
+
+def _in_tiles(targets: DataFrame, sample: BoxTree, level: int) -> DataFrame:
+    @F.arrow_udf("bigint")
+    def tile_of(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+        return pa.array(sample.node_of(positions(x, y, z), level))
+
+    return targets.withColumn("tile", tile_of(*_AXES))
+
+
+def _tile_boxes(tiled: DataFrame, level: int) -> Boxes:
+    """The bounds of all targets of each tile, sampled or not."""
+    low, high = np.full((len(_AXES), 2**level), np.inf), np.full((len(_AXES), 2**level), -np.inf)
+    corners = (F.array(*map(extreme, _AXES)) for extreme in (F.min, F.max))
+    for tile, least, greatest in tiled.groupBy("tile").agg(*corners).collect():
+        low[:, tile], high[:, tile] = least, greatest
+    return Boxes(low, high)
+
+
+def _visits(points: DataFrame, sample: BoxTree, boxes: Boxes) -> DataFrame:
+    """Each point once for every ``tile`` that may hold its nearest target. There is always one."""
+
+    @F.arrow_udf("array<bigint>")
+    def tiles_near(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+        xyz = positions(x, y, z)
+        visitors, tiles = map(np.concatenate, zip(*boxes.candidates(xyz, sample.nearest(xyz)[0])))
+        offsets = np.concatenate([[0], np.bincount(visitors, minlength=len(x)).cumsum()])
+        return pa.ListArray.from_arrays(offsets, tiles[visitors.argsort()])
+
+    return points.withColumn("tile", F.explode_outer(tiles_near(*_AXES)))
+
+
+def _search_tiles(visits: DataFrame, tiled: DataFrame, tile_rows: int) -> DataFrame:
+    """The nearest target of each visit. A tile with many visitors is searched in parts, each with all its targets."""
+    own, carried = (side.drop("tile", *_AXES).schema for side in (visits, tiled))
+    schema = StructType([*own, *carried]).add("squared_distance", "double").toNullable()
+
+    def search(points: pa.Table, targets: pa.Table) -> pa.Table:
+        targets = targets.sort_by("target_id")
+        tree = BoxTree(positions(*targets.select(_AXES).columns))
+        squares, found = tree.nearest(positions(*points.select(_AXES).columns))
+        columns = [*points.select(own.names).columns, *targets.select(carried.names).take(found).columns, squares]
+        return pa.table(columns, schema.names)
+
+    parts = Lookup(visits.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("parts")), ["tile"])
+    spread = parts.join(visits).withColumn("part", F.pmod(F.xxhash64(*own.names), "parts"))
+    copied = parts.join(tiled).withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    left, right = (side.drop("parts").groupBy("tile", "part") for side in (spread, copied))
+    return left.cogroup(right).applyInArrow(search, schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.config import DEFAULTS, JobConfig
-from blotterlake.functions.geo import EARTH_RADIUS_M, cartesian, great_circle_m, is_located
+from blotterlake.functions.geo import cartesian, great_circle_m, is_located
 from blotterlake.functions.text import cleaned, is_missing
 from blotterlake.operators.lookup import Lookup
 from blotterlake.operators.nearest import nearest_targets
@@ -13,9 +13,6 @@ from blotterlake.sources.scratch import written
 
 RESPONSIBLE = "nome_delegacia_circunscricao"
 
-# In a straight line. Towards the far side of the Earth, that makes much more along the surface.
-_TOLERANCE_M = 1e-7
-
 
 def borrow_stations(silver: DataFrame) -> DataFrame:
     """Each located row without a responsible station, with that of the nearest row that has one.
@@ -26,16 +23,15 @@ def borrow_stations(silver: DataFrame) -> DataFrame:
     located = written(silver.where(is_located()).select("row_id", *COORDINATES, station))
     is_lacking = F.isnull("responsible")
     positions = located.groupBy(*COORDINATES).agg(
-        F.min("row_id").alias("id"),
         F.count_if(is_lacking).alias("lacking"),
-        F.min(F.when(~is_lacking, F.struct("row_id", "responsible", *COORDINATES))).alias("donor"),
+        F.min(F.when(~is_lacking, F.struct("row_id", "responsible"))).alias("donor"),
     )
-    positions = written(positions.withColumns(cartesian()))
-    points = positions.where("lacking > 0").withColumnRenamed("id", "point_id").drop("donor")
-    targets = positions.where("donor IS NOT NULL").withColumnRenamed("id", "target_id")
+    positions = written(positions).withColumns(cartesian())
+    points = positions.where("lacking > 0").drop("donor")
+    placed = {"target_id": F.col("donor.row_id"), "donor": F.struct("donor.row_id", "donor.responsible", *COORDINATES)}
+    targets = positions.where("donor IS NOT NULL").withColumns(placed).drop(*COORDINATES, "lacking")
 
-    nearest = nearest_targets(points, targets, EARTH_RADIUS_M / 8, _TOLERANCE_M)
-    donors = Lookup(targets.select("target_id", "donor"), ["target_id"]).join(points.join(nearest, "point_id"))
+    donors = nearest_targets(points, targets)
     by_position = Lookup(donors.select(*COORDINATES, "lacking", "donor"), COORDINATES, weight="lacking")
     distance = F.when(F.isnotnull("donor"), great_circle_m(*COORDINATES, "donor.latitude", "donor.longitude"))
     filled = by_position.join(located.where(is_lacking)).withColumn("distance_m", distance)

@@ -36,6 +36,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], None]) -> int:
     """Do the work, and count the rows that its jobs write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def moved_bytes(spark: SparkSession, work: Callable[[], None]) -> int:
+    """Do the work, and count the bytes that its jobs write to shuffles or spill."""
+    return sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], None]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     work()
@@ -43,7 +52,7 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], None]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
