@@ -13,6 +13,7 @@ from tests.landing import catalog, land, occurrence, response
 WRITING_JOBS = [
     "monthly_release_history",
     "monthly_run",
+    "monthly_rerun_new_columns",
 ]
 
 
