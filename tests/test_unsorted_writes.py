@@ -60,3 +60,9 @@ def test_a_sessions_own_number_of_writers_is_kept(session):
     session.conf.set(OPEN_WRITERS_SETTING, "0")
     keep_writers_open(session)
     assert session.conf.get(OPEN_WRITERS_SETTING) == "0"
+
+
+def test_a_resumed_run_writes_its_rows_unsorted(session, config, data_dir):
+    JOBS["bronze_first_load"](session, data_dir, config)
+    session.conf.unset(OPEN_WRITERS_SETTING)
+    assert sorts_before_writing(session, lambda: JOBS["monthly_run"](session, data_dir, config)) == {False}
