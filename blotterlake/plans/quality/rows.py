@@ -85,10 +85,16 @@ def check_balance(whole: DataFrame, *parts: DataFrame) -> None:
 
 
 def without_repeats(extract: DataFrame) -> DataFrame:
-    """The first of each set of rows that differ only in ``row_id``, with the number of ``copies``."""
+    """The first of each set of rows that differ only in ``row_id``, with the number of ``copies``.
+
+    Hashes are counted first. Only rows that share theirs are grouped, by all their cells, so a collision does no harm.
+    """
     cells = extract.drop("row_id").columns
-    firsts = extract.groupBy(*cells).agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
-    return firsts.select(*extract.columns, "copies")
+    hashed = extract.withColumn("cells_hash", F.xxhash64(*cells))
+    shared = Lookup(hashed.groupBy("cells_hash").count().where("count > 1").drop("count"), ["cells_hash"])
+    singles = shared.join(hashed, "left_anti").select(*extract.columns, F.lit(1).cast("bigint").alias("copies"))
+    alike = shared.join(hashed, "left_semi").groupBy(*cells)
+    return singles.unionByName(alike.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies")))
 
 
 def changed_reports(old: DataFrame, new: DataFrame) -> DataFrame:
