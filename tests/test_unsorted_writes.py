@@ -14,6 +14,7 @@ WRITING_JOBS = [
     "monthly_release_history",
     "monthly_run",
     "monthly_rerun_new_columns",
+    "silver_rebuild",
 ]
 
 
