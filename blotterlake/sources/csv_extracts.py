@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotterlake.functions.delimited import is_whole_record
+from blotterlake.session import keep_writers_open
 from blotterlake.sources.extracts import Delivery, raw_file_to_bronze
 from blotterlake.sources.folders import partition_folders
 
@@ -29,6 +30,7 @@ _ONLY_WHITE_SPACE = r"^[\x00-\x20]+\z"
 
 def write_csv_extracts(extract: DataFrame, folder: str, separator: str = SEPARATOR) -> None:
     """Write one folder of text files per year. Null is an empty cell; the empty text is ``""``."""
+    keep_writers_open(extract.sparkSession)
     writer = extract.write.partitionBy("file_year").options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(folder, sep=separator, lineSep="\n")
 

@@ -16,6 +16,7 @@ WRITING_JOBS = [
     "monthly_rerun_new_columns",
     "silver_rebuild",
     "stream_silver_enrich",
+    "extract_csv_round_trip",
 ]
 
 
