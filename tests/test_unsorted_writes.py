@@ -17,6 +17,7 @@ WRITING_JOBS = [
     "silver_rebuild",
     "stream_silver_enrich",
     "extract_csv_round_trip",
+    "silver_incremental_refresh",
 ]
 
 
