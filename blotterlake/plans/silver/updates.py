@@ -14,9 +14,9 @@ from blotterlake.plans.silver.rebuild import by_report_date, silver_schema
 from blotterlake.plans.silver.rules import COORDINATES, REPORT, REPORT_DATE, to_silver
 from blotterlake.sources.extracts import landed_bronze
 from blotterlake.sources.responses import landed_responses
-from blotterlake.sources.scratch import checkpointed
+from blotterlake.sources.scratch import checkpointed, written
 from blotterlake.sources.tables import Namespace
-from blotterlake.sources.year_table import YEAR_KEY, YearTable, year_keys
+from blotterlake.sources.year_table import YEAR_KEY, YearTable, with_year_key, year_keys
 
 
 def refresh_year(silver: YearTable, bronze_file: DataFrame, year: int, indicators: Lookup) -> None:
@@ -31,23 +31,41 @@ def merge_reports(target: YearTable, source: DataFrame) -> None:
 
     ``action`` relates a row to the table's first load: it is ``kept`` from it, has ``updated`` one of
     its reports, or was ``inserted`` since. So merging a source twice changes nothing.
+
+    Reports are matched by their keys alone, and whole rows are joined only with lists of the exceptions.
     """
     years = year_keys(source)
-    stored = target.read_years(years).withColumn("incoming", F.lit(False))
-    rows = union_by_name([stored, source.withColumn("incoming", F.lit(True))])
+    stored = target.read_years(years)
+    rows = union_by_name([stored.withColumn("incoming", F.lit(False)), source.withColumn("incoming", F.lit(True))])
     reports = rows.groupBy(*REPORT).agg(
-        F.bool_or("incoming").alias("sent"), F.bool_or(F.expr("NOT incoming AND action != 'inserted'")).alias("known")
+        F.expr("bool_or(incoming) AS sent"),
+        F.expr("bool_or(NOT incoming) AS held"),
+        F.expr("bool_or(NOT incoming AND action != 'inserted') IS TRUE AS known"),
     )
+    reports = written(reports)
+    new = Lookup(reports.where("sent AND NOT known").select(*REPORT, "known"), REPORT, null_keys_match=True)
     merged = (
-        Lookup(reports.where("sent"), REPORT, null_keys_match=True)
-        .join(rows)
-        .where("incoming OR sent IS NULL")
+        union_by_name([_not_sent(stored, reports.where("held")), new.join(source).fillna({"known": True})])
         .withColumn("action", F.coalesce("action", F.when(F.col("known"), "updated").otherwise("inserted")))
-        .drop("incoming", "sent", "known")
+        .drop("known")
     )
     target.replace(merged, lambda partition: int(partition[YEAR_KEY]) in years)
 
 
+def _not_sent(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """The stored rows of those of their ``reports`` that were not ``sent`` again.
+
+    A download repeats nearly all of its open year and little of the others. So the list to look rows up in
+    holds, for each year, only the reports that fare otherwise than most.
+    """
+    reports = with_year_key(reports)
+    years = reports.groupBy(YEAR_KEY).agg(F.expr("2 * count_if(sent) > count(*) AS mostly_sent"))
+    mostly_sent = F.col(YEAR_KEY).isin([year[YEAR_KEY] for year in years.where("mostly_sent").collect()])
+    exceptions = reports.where(F.col("sent") != mostly_sent).select(*REPORT, "sent")
+    marked = Lookup(exceptions, REPORT, null_keys_match=True).join(stored)
+    return marked.where(~F.coalesce("sent", mostly_sent)).drop("sent")
+
+
 def patch_indicators(silver: YearTable, indicators: DataFrame) -> DataFrame:
     """Give the stored rows these indicators by day, and return the rows that changed with their new values.
 
