@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blotterlake.functions.names import YEAR_COLUMN
 from blotterlake.operators.frames import union_by_name
 from blotterlake.sources.extracts import with_published_headers
+from blotterlake.sources.folders import path_exists, remove_folder
 from blotterlake.sources.tables import Namespace, PlainTable, Staged, Table
 
 YEAR_KEY = "year_key"
@@ -16,6 +17,12 @@ YEAR_KEY = "year_key"
 # The key of rows whose ``ano`` is not exactly a year, such as ``2023.0`` and ``nan``.
 OTHER_YEARS = 0
 
+# The key under which rows wait during a write if they state a year far from that of their file.
+_STRAY_YEARS = -1
+
+# Late reports go back two years, and a few rows already state the next one.
+_IS_STRAY = f"{YEAR_KEY} != {OTHER_YEARS} AND try_cast(file_year AS int) NOT BETWEEN {YEAR_KEY} - 1 AND {YEAR_KEY} + 2"
+
 # The columns that tell which load brought a row.
 LOAD_COLUMNS = ("file_year", "delivery")
 
@@ -46,8 +53,18 @@ class YearTable(Table):
         return cls(table.spark, table.name, table.folder, (YEAR_KEY, *load))
 
     def stage(self, rows: DataFrame, file_rows: int | None = None) -> Staged:
-        """Write the rows, by year and load, where no reader of the table sees them yet."""
-        return super().stage(with_year_key(rows), file_rows)
+        """Write the rows, by year and load, where no reader of the table sees them yet.
+
+        Every mistyped year is a folder, and a task that meets too many folders sorts all its remaining rows. So
+        stray years share one folder at first, and only their rows are then shuffled to their own. Rows that the
+        caller has laid out in files of ``file_rows``, or that have no ``file_year``, are written as they come.
+        """
+        rows = with_year_key(rows)
+        if file_rows or "file_year" not in rows.columns:
+            return super().stage(rows, file_rows)
+        staged = super().stage(rows.withColumn(YEAR_KEY, F.expr(f"if({_IS_STRAY}, {_STRAY_YEARS}, {YEAR_KEY})")))
+        self._place_strays(staged)
+        return staged
 
     def is_loaded(self) -> bool:
         """Whether the table holds any row."""
@@ -73,6 +90,15 @@ class YearTable(Table):
         """Replace every row that came from that year's file, whatever its ``ano``."""
         self.replace(rows, lambda partition: partition["file_year"] == str(file_year))
 
+    def _place_strays(self, staged: Staged) -> None:
+        """Move the rows that this write has set aside, if any, to the folders of the years that they state."""
+        waiting = f"{staged.folder}/{YEAR_KEY}={_STRAY_YEARS}"
+        if path_exists(self.spark, waiting):
+            strays = with_year_key(self.read_staged(staged).where(F.col(YEAR_KEY) == _STRAY_YEARS))
+            writer = strays.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+            writer.parquet(staged.folder, mode="append")
+            remove_folder(self.spark, waiting)
+
 
 @dataclass(frozen=True)
 class PlainYearTable(PlainTable):
