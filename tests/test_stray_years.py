@@ -9,7 +9,7 @@ import pytest
 from blotterlake.jobs import JOBS
 from blotterlake.operators.frames import local_frame
 from blotterlake.session import OPEN_WRITERS_SETTING, RECOMMENDED_SETTINGS
-from blotterlake.sources.tables import Namespace
+from blotterlake.sources.tables import Namespace, Table
 from blotterlake.sources.year_table import OTHER_YEARS, YEAR_KEY, YearTable
 from tests.landing import catalog, land, occurrence, response
 
@@ -69,3 +69,20 @@ def test_a_monthly_run_sets_stray_years_aside(session, namespace, config, data_d
     silver = JOBS["monthly_run"](session, data_dir, config).collect()
     assert sorted(int(row.ano) for row in silver) == [*range(2022, 2026), *STRAY_YEARS]
     assert most_folders_of_a_task(namespace) < OPEN_WRITERS
+
+
+def test_a_run_that_stopped_before_placing_stray_years_resumes(session, namespace, config, data_dir, monkeypatch):
+    write = Table.stage
+
+    def write_and_stop(*arguments):
+        write(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "stage", write_and_stop)
+        JOBS["monthly_run"](session, data_dir, config)
+    assert not namespace.table(config.bronze_table).exists()
+
+    silver = JOBS["monthly_run"](session, data_dir, config).collect()
+    assert sorted(int(row.ano) for row in silver) == [*range(2022, 2026), *STRAY_YEARS]
+    assert most_folders_of_a_task(namespace) < OPEN_WRITERS
