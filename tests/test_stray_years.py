@@ -86,3 +86,9 @@ def test_a_run_that_stopped_before_placing_stray_years_resumes(session, namespac
     silver = JOBS["monthly_run"](session, data_dir, config).collect()
     assert sorted(int(row.ano) for row in silver) == [*range(2022, 2026), *STRAY_YEARS]
     assert most_folders_of_a_task(namespace) < OPEN_WRITERS
+
+
+def test_a_rebuild_sets_stray_years_aside(session, namespace, config, data_dir):
+    silver = JOBS["silver_rebuild"](session, data_dir, config).collect()
+    assert sorted(int(row.ano) for row in silver) == [*range(2022, 2026), *STRAY_YEARS]
+    assert most_folders_of_a_task(namespace) < OPEN_WRITERS
