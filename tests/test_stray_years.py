@@ -92,3 +92,10 @@ def test_a_rebuild_sets_stray_years_aside(session, namespace, config, data_dir):
     silver = JOBS["silver_rebuild"](session, data_dir, config).collect()
     assert sorted(int(row.ano) for row in silver) == [*range(2022, 2026), *STRAY_YEARS]
     assert most_folders_of_a_task(namespace) < OPEN_WRITERS
+
+
+def test_a_refreshed_year_sets_its_stray_years_aside(session, namespace, config, data_dir):
+    silver = JOBS["silver_incremental_refresh"](session, data_dir, config).collect()
+    assert sorted(int(row.ano) for row in silver if row.delivery == 1) == [*range(2022, 2025), *STRAY_YEARS]
+    assert sorted(int(row.ano) for row in silver if row.delivery == 2) == [2025, *STRAY_YEARS]
+    assert most_folders_of_a_task(namespace) < OPEN_WRITERS
