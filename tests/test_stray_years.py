@@ -99,3 +99,12 @@ def test_a_refreshed_year_sets_its_stray_years_aside(session, namespace, config,
     assert sorted(int(row.ano) for row in silver if row.delivery == 1) == [*range(2022, 2025), *STRAY_YEARS]
     assert sorted(int(row.ano) for row in silver if row.delivery == 2) == [2025, *STRAY_YEARS]
     assert most_folders_of_a_task(namespace) < OPEN_WRITERS
+
+
+def test_a_patch_reaches_the_rows_of_stray_years(session, namespace, config, data_dir):
+    changed = JOBS["silver_indicator_patch"](session, data_dir, config).collect()
+    assert sorted(row.row_id for row in changed) == [2022, *STRAY_YEARS]
+    silver = namespace.table(config.silver_table).read().collect()
+    assert sorted(row[YEAR_KEY] for row in silver if row.ipca_mensal == "0.5") == [2022, *STRAY_YEARS]
+    assert sorted(row[YEAR_KEY] for row in silver if row.ipca_mensal != "0.5") == [2023, 2024, 2025]
+    assert most_folders_of_a_task(namespace) < OPEN_WRITERS
