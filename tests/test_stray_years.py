@@ -71,6 +71,13 @@ def test_a_monthly_run_sets_stray_years_aside(session, namespace, config, data_d
     assert most_folders_of_a_task(namespace) < OPEN_WRITERS
 
 
+def test_a_rerun_sets_the_stray_years_of_both_downloads_aside(session, namespace, config, data_dir):
+    silver = JOBS["monthly_rerun_new_columns"](session, data_dir, config).collect()
+    assert sorted(int(row.ano) for row in silver if row.delivery == 1) == [*range(2022, 2025), *STRAY_YEARS]
+    assert sorted(int(row.ano) for row in silver if row.delivery == 2) == [2025, *STRAY_YEARS]
+    assert most_folders_of_a_task(namespace) < OPEN_WRITERS
+
+
 def test_a_run_that_stopped_before_placing_stray_years_resumes(session, namespace, config, data_dir, monkeypatch):
     write = Table.stage
 
