@@ -46,7 +46,7 @@ def by_report_date(indicators: DataFrame) -> Lookup:
 
 
 def rebuild_silver(namespace: Namespace, config: JobConfig, bronze: DataFrame | None = None) -> CatalogTable:
-    """Overwrite the silver table from the stored bronze table and lookups, in one pass without a shuffle.
+    """Overwrite the silver table from the stored bronze table and lookups, without shuffling its rows.
 
     Any all-text table with ``ano`` and the mandatory columns will do, or such rows given as ``bronze``.
     """

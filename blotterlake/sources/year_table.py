@@ -1,13 +1,17 @@
 """Bronze and silver tables, laid out so that a year or a file can be replaced without touching the rest."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotterlake.functions.names import YEAR_COLUMN
 from blotterlake.operators.frames import union_by_name
+from blotterlake.session import OPEN_WRITERS_SETTING, RECOMMENDED_SETTINGS
 from blotterlake.sources.extracts import with_published_headers
 from blotterlake.sources.folders import path_exists, remove_folder
 from blotterlake.sources.tables import Namespace, PlainTable, Staged, Table
@@ -23,6 +27,9 @@ _STRAY_YEARS = -1
 # Late reports go back two years, and a few rows already state the next one.
 _IS_STRAY = f"{YEAR_KEY} != {OTHER_YEARS} AND try_cast(file_year AS int) NOT BETWEEN {YEAR_KEY} - 1 AND {YEAR_KEY} + 2"
 
+# A task that meets more folders than this sorts all its remaining rows.
+_TASK_FOLDERS = int(RECOMMENDED_SETTINGS[OPEN_WRITERS_SETTING]) - 1
+
 # The columns that tell which load brought a row.
 LOAD_COLUMNS = ("file_year", "delivery")
 
@@ -52,6 +59,24 @@ class YearTable(Table):
         table = namespace.table(name)
         return cls(table.spark, table.name, table.folder, (YEAR_KEY, *load))
 
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace all rows, of however many loads, and return the table as read back."""
+        self.publish(self.stage_loads(rows), lambda partition: True)
+        return self.read()
+
+    def stage_loads(self, rows: DataFrame) -> Staged:
+        """Like ``stage``, for rows of any number of loads, whose folders together may be too many for one task.
+
+        The folders are listed first, from their columns alone. The loads are then written in as many passes as keep
+        every task from sorting. Each pass is a filter, so a scan skips the files that hold only other loads.
+        """
+        first, *others = self._groups_of_loads(rows)
+        staged = self.stage(first)
+        for group in others:
+            self._add_to(staged, _with_strays_aside(with_year_key(group)))
+            self._place_strays(staged)
+        return staged
+
     def stage(self, rows: DataFrame, file_rows: int | None = None) -> Staged:
         """Write the rows, by year and load, where no reader of the table sees them yet.
 
@@ -62,7 +87,7 @@ class YearTable(Table):
         rows = with_year_key(rows)
         if file_rows or "file_year" not in rows.columns:
             return super().stage(rows, file_rows)
-        staged = super().stage(rows.withColumn(YEAR_KEY, F.expr(f"if({_IS_STRAY}, {_STRAY_YEARS}, {YEAR_KEY})")))
+        staged = super().stage(_with_strays_aside(rows))
         self._place_strays(staged)
         return staged
 
@@ -90,13 +115,30 @@ class YearTable(Table):
         """Replace every row that came from that year's file, whatever its ``ano``."""
         self.replace(rows, lambda partition: partition["file_year"] == str(file_year))
 
+    def _groups_of_loads(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows in groups of whole loads, each with no more folders than a task can keep open."""
+        columns = self.partition_by[1:]
+        if "file_year" not in columns:
+            return [rows]
+        folders = _with_strays_aside(with_year_key(rows)).select(*self.partition_by).distinct().collect()
+        groups, room = [], 0
+        for load, count in sorted(Counter(folder[1:] for folder in folders).items(), key=str):
+            if count > room:
+                groups.append(F.lit(False))
+                room = _TASK_FOLDERS
+            groups[-1] |= reduce(and_, (F.col(column).eqNullSafe(value) for column, value in zip(columns, load)))
+            room -= count
+        return [rows.where(group) for group in groups] if len(groups) > 1 else [rows]
+
+    def _add_to(self, staged: Staged, rows: DataFrame) -> None:
+        rows.write.partitionBy(*self.partition_by).parquet(staged.folder, mode="append")
+
     def _place_strays(self, staged: Staged) -> None:
         """Move the rows that this write has set aside, if any, to the folders of the years that they state."""
         waiting = f"{staged.folder}/{YEAR_KEY}={_STRAY_YEARS}"
         if path_exists(self.spark, waiting):
             strays = with_year_key(self.read_staged(staged).where(F.col(YEAR_KEY) == _STRAY_YEARS))
-            writer = strays.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-            writer.parquet(staged.folder, mode="append")
+            self._add_to(staged, strays.hint("rebalance", *self.partition_by))
             remove_folder(self.spark, waiting)
 
 
@@ -138,3 +180,7 @@ def year_layer(namespace: Namespace, name: str, load: Sequence[str] = LOAD_COLUM
     """The monthly job's bronze or silver table, in the namespace's table format if it has one."""
     table = namespace.layer(name)
     return PlainYearTable(**vars(table)) if isinstance(table, PlainTable) else YearTable.named(namespace, name, load)
+
+
+def _with_strays_aside(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(YEAR_KEY, F.expr(f"if({_IS_STRAY}, {_STRAY_YEARS}, {YEAR_KEY})"))
