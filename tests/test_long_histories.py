@@ -55,3 +55,10 @@ def test_a_rebuild_writes_a_long_history_unsorted(session, namespace, config, da
     assert sorted((row.file_year, row.ano) for row in silver) == FILE_AND_STATED_YEARS
     assert {row.ipca_mensal for row in silver} == {"0.5"}
     assert most_folders_of_a_task(namespace) < OPEN_WRITERS
+
+
+def test_a_refresh_writes_a_long_history_unsorted(session, namespace, config, data_dir):
+    silver = JOBS["silver_incremental_refresh"](session, data_dir, config).collect()
+    assert sorted((row.file_year, row.ano) for row in silver) == FILE_AND_STATED_YEARS
+    assert [(row.file_year, row.ano) for row in silver if row.delivery == 2] == [(2025, "2025")]
+    assert most_folders_of_a_task(namespace) < OPEN_WRITERS
