@@ -81,7 +81,8 @@ def patch_indicators(silver: YearTable, indicators: DataFrame) -> DataFrame:
         .select("row_id", REPORT_DATE, "latest.*", "filled", "revised", *silver.partition_by)
     )
     affected = latest.join(silver.read_partitions_of(changed))
-    silver.replace(affected.drop(*INDICATORS).select("*", "latest.*").drop("latest"))
+    patched = silver.stage_loads(affected.drop(*INDICATORS).select("*", "latest.*").drop("latest"))
+    silver.publish(patched, lambda partition: False)
     return changed.drop(*silver.partition_by)
 
 

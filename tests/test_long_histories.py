@@ -62,3 +62,12 @@ def test_a_refresh_writes_a_long_history_unsorted(session, namespace, config, da
     assert sorted((row.file_year, row.ano) for row in silver) == FILE_AND_STATED_YEARS
     assert [(row.file_year, row.ano) for row in silver if row.delivery == 2] == [(2025, "2025")]
     assert most_folders_of_a_task(namespace) < OPEN_WRITERS
+
+
+def test_a_patch_rewrites_a_long_history_unsorted(session, namespace, config, data_dir):
+    changed = JOBS["silver_indicator_patch"](session, data_dir, config).collect()
+    assert sorted(row.row_id for row in changed) == list(range(len(FILE_AND_STATED_YEARS)))
+    silver = namespace.table(config.silver_table).read().collect()
+    assert sorted((row.file_year, row.ano) for row in silver) == FILE_AND_STATED_YEARS
+    assert {row.ipca_mensal for row in silver} == {"0.5"}
+    assert most_folders_of_a_task(namespace) < OPEN_WRITERS
