@@ -51,8 +51,14 @@ def _stages_of(spark: SparkSession, work: Callable[[], None]) -> list:
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [store.lastStageAttempt(stage) for stage in stages]
+    stages = {}
+    for job in tracker.getJobIdsForGroup(group):
+        # A long session forgets skipped stages first, however recent. Every stage that ran must still be known.
+        known = [stage for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)]
+        stages |= {stage: store.lastStageAttempt(stage) for stage in known}
+        completed = sum(stages[stage].status().name() == "COMPLETE" for stage in known)
+        assert completed >= store.job(job).numCompletedStages()
+    return list(stages.values())
 
 
 def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
